@@ -1,0 +1,6 @@
+-- The fields of the records that fit the declared dataset and its list of types.
+SELECT fields AS f
+FROM {csv_records} JOIN declared USING (dataset)
+WHERE NOT is_header
+  AND len(fields) = len(kinds)
+  AND (SELECT bool_and({csv_value_fits}) FROM (SELECT unnest(fields) AS value, unnest(kinds) AS kind))
