@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # The Unicode space separators (category Zs).
 SPACE_SEPARATORS = (
-    "                　"
+    " \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
 )
 
 # A lone space is already tidy, so it is not matched and most texts are not rewritten at all.

@@ -7,29 +7,35 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.operators.flags import align_columns, flags_of
+from staygrid.operators.flags import flags_of, pack_like, unpack_like
 from staygrid.operators.ordering import latest_per_key
 from staygrid.runtime import materialize
 from staygrid.sources.warehouse import Warehouse
 
 
 def replace_keys(
-    warehouse: Warehouse, name: str, keys: DataFrame, rows: DataFrame, partitions: Collection[int] | None = None
+    warehouse: Warehouse, name: str, rows: DataFrame, *keys: DataFrame, partitions: Collection[int] | None = None
 ) -> None:
-    """Put ``rows`` in place of all stored rows that match a row of ``keys``, as one change.
+    """Put ``rows`` in place of all stored rows that match a row of any of ``keys``, as one change.
 
-    ``partitions`` are those of the old and new rows; by default they are worked out from ``keys``. The
+    ``partitions`` are those of the old and new rows; by default they are worked out from the keys. The
     table takes on the columns of ``rows``. A new flag has to read false in older rows, which a missing
     Parquet column does not, so only then is every partition written again.
     """
     table = warehouse.tables[name]
-    partitions = table.layout.partitions_of(keys) if partitions is None else set(partitions)
-    if not partitions:
-        return
+    if partitions is None:
+        partitions = set().union(*map(table.layout.partitions_of, keys))
     if flags_of(rows) != flags_of(warehouse.read(name, ())):
-        partitions |= table.partitions
-    kept = warehouse.read(name, partitions).join(keys, keys.columns, "left_anti")
-    warehouse.replace_partitions(name, partitions, align_columns(kept, rows), rows)
+        partitions = {*partitions, *table.partitions}
+    elif not partitions:
+        return
+
+    kept = pack_like(warehouse.read(name, partitions), rows)
+    for replaced in keys:
+        kept = kept.join(replaced, replaced.columns, "left_anti")
+    if table.layout.prearranged:
+        kept = table.layout.sort(kept)
+    warehouse.replace_partitions(name, partitions, unpack_like(kept, rows), rows)
 
 
 def newer_than_stored(
@@ -57,9 +63,9 @@ def upsert(
 
     The keys must decide a row's partition.
     """
-    stored = warehouse.read(name, warehouse.partitions_of(name, updates))
-    winners = newer_than_stored(stored, updates, keys, version)
-    replace_keys(warehouse, name, winners.select(*keys), winners)
+    layout = warehouse.tables[name].layout
+    winners = newer_than_stored(warehouse.read(name, layout.partitions_of(updates)), updates, keys, version)
+    replace_keys(warehouse, name, layout.sort(winners), winners.select(*keys))
     return winners
 
 

@@ -57,4 +57,4 @@ def snapshot_amenities(warehouse: Warehouse, updates: DataFrame) -> None:
         changed = applied.select("listing_id").distinct()
         exports = draft.read(EXPORTS_TABLE, draft.partitions_of(EXPORTS_TABLE, changed))
         versions = versions_of_exports(exports.join(changed, "listing_id", "left_semi"))
-        replace_keys(draft, VERSIONS_TABLE, changed, versions)
+        replace_keys(draft, VERSIONS_TABLE, versions, changed)

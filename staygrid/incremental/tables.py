@@ -12,7 +12,7 @@ from staygrid.models import amenities, calendar, listings
 from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.listings import EXPORT_VERSION
 from staygrid.models.mart import listings_daily_mart
-from staygrid.operators.flags import align_columns, flags_of
+from staygrid.operators.flags import flags_of
 from staygrid.runtime import materialize, run_together
 from staygrid.sources.warehouse import Warehouse
 
@@ -58,27 +58,42 @@ def refresh_dimension(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         wide = listings.verifications_wide(methods, flags)
         replacements = {"verifications_wide": wide, "listing_dimension": listings.listing_dimension(winners, wide)}
         run_together(
-            draft.spark, [partial(replace_keys, draft, name, changed, rows) for name, rows in replacements.items()]
+            draft.spark, [partial(replace_keys, draft, name, rows, changed) for name, rows in replacements.items()]
         )
     return changed
 
 
-def merge_history(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Put new and backdated changes in their place in ``amenity_history``, keeping the table's as-of date.
-
-    Only the listings with an update that the table lacks are worked out again. Returns their history.
-    """
-    stored = warehouse.read("amenity_history")
+def _history_with(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """The new history of just those listings for which there is an update that the table lacks."""
     as_of = dt.date.fromisoformat(warehouse.tables["amenity_history"].notes["as_of"])
     delivered = amenities.amenity_changes_clean(updates.distinct(), carry=["update_id"])
-    known = align_columns(stored.withColumnRenamed("valid_from", "change_at"), delivered)
-
+    stored = warehouse.read("amenity_history")
+    known = stored.selectExpr(
+        "listing_id",
+        "valid_from AS change_at",
+        "amenities_list",
+        "update_id" if "update_id" in stored.columns else "bigint(NULL) AS update_id",
+    )
     fresh = materialize(delivered.join(known, "update_id", "left_anti"))
     changes = known.join(fresh, "listing_id", "left_semi").unionByName(fresh)
-    rebuilt = materialize(amenities.amenity_history(changes, as_of, carry=["update_id"]))
-    months = warehouse.partitions_of("amenity_history", rebuilt)
-    replace_keys(warehouse, "amenity_history", fresh.select("listing_id").distinct(), rebuilt, months)
-    return rebuilt
+    return materialize(amenities.amenity_history(changes, as_of, carry=["update_id"]))
+
+
+def _replace_history(warehouse: Warehouse, history: DataFrame) -> None:
+    months = warehouse.partitions_of("amenity_history", history)
+    replace_keys(warehouse, "amenity_history", history, history.select("listing_id").distinct(), partitions=months)
+
+
+def _replace_wide(warehouse: Warehouse, history: DataFrame) -> None:
+    labels = amenities.amenities_standardized(amenities.amenities_long(history))
+    flags = amenities.amenity_flags(labels, known=flags_of(warehouse.read("amenities_wide")))
+    wide = amenities.amenities_wide(labels, flags)
+    replace_keys(warehouse, "amenities_wide", wide, history.select("listing_id").distinct())
+
+
+def merge_history(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Put new and backdated changes in their place in ``amenity_history``, keeping the table's as-of date."""
+    _replace_history(warehouse, _history_with(warehouse, updates))
 
 
 def refresh_amenities(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -87,12 +102,9 @@ def refresh_amenities(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     New labels become columns after the existing ones, which keep their names.
     """
     with warehouse.transaction() as draft:
-        history = merge_history(draft, updates)
-        changed = history.select("listing_id").distinct()
-        labels = amenities.amenities_standardized(amenities.amenities_long(history))
-        flags = amenities.amenity_flags(labels, known=flags_of(draft.read("amenities_wide")))
-        replace_keys(draft, "amenities_wide", changed, amenities.amenities_wide(labels, flags))
-    return changed
+        history = _history_with(draft, updates)
+        run_together(draft.spark, [partial(_replace_history, draft, history), partial(_replace_wide, draft, history)])
+    return history.select("listing_id").distinct()
 
 
 def refresh_mart(
@@ -111,16 +123,13 @@ def refresh_mart(
                 partial(refresh_amenities, draft, amenity_updates),
             ],
         )
-        changed_listings = relisted.union(refitted).distinct()
-        days = materialize(
+        changed_listings = materialize(relisted.union(refitted).distinct())
+        days = (
             draft.read("calendar_daily")
             .join(changed_listings, "listing_id", "left_semi")
             .unionByName(changed_days.join(changed_listings, "listing_id", "left_anti"), allowMissingColumns=True)
         )
-        involved = changed_listings.union(changed_days.select("listing_id")).distinct()
-        rows = listings_daily_mart(
-            days,
-            draft.read("listing_dimension").join(involved, "listing_id", "left_semi"),
-            draft.read("amenities_wide").join(involved, "listing_id", "left_semi"),
-        )
-        replace_keys(draft, "listings_daily_mart", days.select(*DAY_KEYS), rows)
+        rows = listings_daily_mart(days, draft.read("listing_dimension"), draft.read("amenities_wide"))
+        replaced = (changed_listings, changed_days.select(*DAY_KEYS))
+        months = draft.partitions_of("listings_daily_mart", days)
+        replace_keys(draft, "listings_daily_mart", rows, *replaced, partitions=months)

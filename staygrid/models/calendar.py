@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.functions.parsing import RawField, tf_flag, whole_number
-from staygrid.functions.text import tidy
-from staygrid.sources.layout import Layout
+from staygrid.functions.text import quoted, tidy
+from staygrid.sources.layout import SLICE, Layout
 
 DAY_KEYS = ("listing_id", "calendar_date")
 DAILY_COLUMNS = (
@@ -23,7 +24,11 @@ DAILY_COLUMNS = (
 )
 HAS_DAY_KEYS = "listing_id IS NOT NULL AND calendar_date IS NOT NULL"
 
-DAILY_LAYOUT = Layout.monthly("calendar_date", *DAY_KEYS)
+BY_DAY = Layout.monthly("calendar_date", *DAY_KEYS)
+DAILY_LAYOUT = replace(BY_DAY, prearranged=True)
+
+# How a day's records merge: one closed record closes it, and the greatest price and limits count.
+_DAY_MEASURES = {"is_available": "bool_and", "nightly_price": "max", "minimum_nights": "max", "maximum_nights": "max"}
 
 
 def _says_no_reservation(column: str) -> Column:
@@ -49,36 +54,35 @@ def calendar_clean(calendar: DataFrame, strict: bool = False, carry: Sequence[st
     )
 
 
-def day_measures() -> list[Column]:
-    """How a day's records merge: one closed record closes it, and the greatest price and limits count.
-
-    The results can be merged again by the same aggregates.
-    """
-    return [
-        F.expr("bool_and(is_available) AS is_available"),
-        F.expr("max(nightly_price) AS nightly_price"),
-        F.expr("max(minimum_nights) AS minimum_nights"),
-        F.expr("max(maximum_nights) AS maximum_nights"),
-    ]
+def _merged(measures: Mapping[str, str], over: str = "") -> list[Column]:
+    return [F.expr(f"{function}({name}) {over} AS {name}") for name, function in measures.items()]
 
 
 def calendar_daily(records: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """One row per listing and date, with the day's distinct reservations counted and listed.
 
-    ``summed`` names more columns to add up. Gathering lists is several times slower per row than plain
-    aggregation, so records are first merged per reservation, which removes all repeats before it.
+    ``summed`` names more columns to add up. Records are first merged per reservation by a plain hash
+    aggregation, which removes repeats before any shuffle. The lists, which such an aggregation cannot
+    hold, are then gathered in the shuffle and sort that ``DAILY_LAYOUT`` needs anyway.
     """
-    measures = [*day_measures(), *(F.sum(name).alias(name) for name in summed)]
-    return (
-        records.groupBy(*DAY_KEYS, "reservation_id")
-        .agg(*measures)
-        .groupBy(*DAY_KEYS)
-        .agg(*measures, F.expr("sort_array(collect_list(reservation_id)) AS _ids"))
-        .selectExpr(
-            "*", "bigint(size(_ids)) AS reservation_count", "if(size(_ids) > 0, _ids, NULL) AS reservation_ids"
+    measures = {**_DAY_MEASURES, **dict.fromkeys(summed, "sum")}
+    per_reservation = records.groupBy(*DAY_KEYS, "reservation_id").agg(*_merged(measures))
+
+    day = f"PARTITION BY listing_id, calendar_date, {quoted(SLICE)} ORDER BY reservation_id"
+    whole_day = f"OVER ({day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    days = (
+        DAILY_LAYOUT.with_slice(per_reservation)
+        .repartition(SLICE)
+        .select(
+            *DAY_KEYS,
+            *_merged(measures, whole_day),
+            F.expr(f"collect_list(reservation_id) {whole_day} AS ids"),
+            F.expr(f"row_number() OVER ({day}) AS place"),
         )
-        .select(*DAILY_COLUMNS, *summed)
+        .where("place = 1")
+        .selectExpr("*", "bigint(size(ids)) AS reservation_count", "if(size(ids) > 0, ids, NULL) AS reservation_ids")
     )
+    return DAILY_LAYOUT.sort(days.select(*DAILY_COLUMNS, *summed))
 
 
 def nights_of_records(records: DataFrame) -> DataFrame:
@@ -87,11 +91,10 @@ def nights_of_records(records: DataFrame) -> DataFrame:
     That is all most analyses need, and it takes a single aggregation.
     """
     is_reserved = F.expr("bool_or(reservation_id IS NOT NULL) AS is_reserved")
-    return records.groupBy(*DAY_KEYS).agg(*day_measures(), is_reserved)
+    return records.groupBy(*DAY_KEYS).agg(*_merged(_DAY_MEASURES), is_reserved)
 
 
-def nights_of_days(daily: DataFrame, *more: Column) -> DataFrame:
+def nights_of_days(daily: DataFrame, *more: Column | str) -> DataFrame:
     """The same columns as ``nights_of_records``, and any ``more``, from a built daily calendar or mart."""
     is_reserved = F.expr("reservation_count > 0 AS is_reserved")
-    measures = ("is_available", "nightly_price", "minimum_nights", "maximum_nights")
-    return daily.select(*DAY_KEYS, *measures, is_reserved, *more)
+    return daily.select(*DAY_KEYS, *_DAY_MEASURES, is_reserved, *more)

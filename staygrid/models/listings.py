@@ -112,9 +112,9 @@ def verifications_wide(verifications: DataFrame, flags: Sequence[Flag] | None =
 def listing_dimension(listings: DataFrame, verifications: DataFrame) -> DataFrame:
     """Each cleaned listing with its verification flags, which are null if it names no method."""
     attributes = listings.drop("host_verifications_list")
-    joined = attributes.join(pack_flags(verifications, "_flags"), "listing_id", "left")
     flags = place_flags(flags_of(verifications), [*attributes.columns, *EXPORT_VERSION])
-    return unpack_flags(joined, {"_flags": flags})
+    joined = attributes.join(pack_flags(verifications, flags), "listing_id", "left")
+    return unpack_flags(joined, [*attributes.columns, *flags])
 
 
 def listing_neighborhoods(listings: DataFrame) -> DataFrame:

@@ -35,23 +35,22 @@ def listings_daily_mart(daily: DataFrame, dimension: DataFrame, amenities: DataF
     No day is lost: without a listing or an amenity state its columns are null, flags included. A day
     comes more than once only where the dimension repeats its listing.
 
-    The calendar is shuffled once, by listing, while it is still narrow. Both joins and the sort for
-    ``MART_LAYOUT`` reuse that, and the flags travel as two arrays that become columns only at the end.
+    The calendar is shuffled once, by listing and while it is still narrow. Both joins and the
+    sort for ``MART_LAYOUT`` reuse that, and the flags travel packed until the very end.
     """
-    daily = daily.select(*DAILY_COLUMNS)
-    listings = pack_flags(dimension.drop(*EXPORT_VERSION), "_verifications")
-    states = pack_flags(amenities, "_amenities")
-    days = join_point_in_time(daily.repartition("listing_id"), states, "listing_id", "calendar_date")
-    joined = (
-        left_join_with_fan_out(days, listings, "listing_id")
-        .select(*dict.fromkeys([*daily.columns, *listings.columns, *states.columns]))
-        .withColumnsRenamed(_MART_NAMES)
-    )
-    taken = [*joined.drop("_verifications", "_amenities").columns, MART_LAYOUT.partition_name]
+    attributes = (name for name in plain_columns(dimension) if name not in ("listing_id", *EXPORT_VERSION))
+    fixed = [*DAILY_COLUMNS, *(_MART_NAMES.get(name, name) for name in attributes)]
+    taken = [*fixed, *_PERIOD_BOUNDS, MART_LAYOUT.partition_name]
     verification_flags = place_flags(flags_of(dimension), taken)
     amenity_flags = place_flags(flags_of(amenities), [*taken, *(flag.column for flag in verification_flags)])
-    packed = {"_verifications": verification_flags, "_amenities": amenity_flags}
-    return unpack_flags(MART_LAYOUT.sort(joined), packed)
+
+    days = daily.select(*DAILY_COLUMNS).repartition("listing_id")
+    equipped = join_point_in_time(days, pack_flags(amenities, amenity_flags), "listing_id", "calendar_date")
+    joined = left_join_with_fan_out(equipped, pack_flags(dimension, verification_flags), "listing_id")
+    return unpack_flags(
+        MART_LAYOUT.sort(joined.withColumnsRenamed(_MART_NAMES)),
+        [*fixed, *verification_flags, *_PERIOD_BOUNDS, *amenity_flags],
+    )
 
 
 def mart_overview(mart: DataFrame, shown_amenities: Sequence[str]) -> DataFrame:

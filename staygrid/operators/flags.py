@@ -26,7 +26,9 @@ MAX_FLAGS = 10_000
 _NAME_SPELLING = str.maketrans(
     {**dict.fromkeys(" -/\\", "_"), "&": "and", **dict.fromkeys(",.:;’'\"()[]{}", "")}
 )
-_WORD_BITS = 64
+
+# A packed column is a 64-bit number that leaves its sign bit unused.
+_WORD_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -94,60 +96,79 @@ def discover_labels(rows: DataFrame, column: str, limit: int = MAX_FLAGS) -> lis
     return sorted(label for (label,) in labels)
 
 
-def _select_flags(rows: DataFrame, plain: Sequence[str], values: dict[Flag, str]) -> DataFrame:
-    selected = rows.selectExpr(
-        *map(quoted, plain), *(f"{value} AS {quoted(flag.column)}" for flag, value in values.items())
-    )
-    return selected.to(StructType([rows.schema[name] for name in plain] + [f.as_field() for f in values]))
+def _balanced(terms: Sequence[str], operator: str) -> str:
+    """Combine terms as a balanced tree; a chain of thousands would overflow the planner's stack."""
+    if len(terms) <= 2:
+        return f"({f' {operator} '.join(terms) or 0})"
+    middle = len(terms) // 2
+    return f"({_balanced(terms[:middle], operator)} {operator} {_balanced(terms[middle:], operator)})"
+
+
+def _label_tests(table: DataFrame, family: str, labels: Iterable[str]) -> list[str]:
+    columns = {flag.label: quoted(flag.column) for flag in flags_of(table, family)}
+    # A family's flags are null together, so any of them tells whether a row's labels are known.
+    absent = f"if({next(iter(columns.values()), 'NULL')} IS NULL, NULL, false)"
+    return [columns.get(label, absent) for label in labels]
+
+
+def _bit_places(flags: Sequence[Flag]) -> dict[str, list[tuple[Flag, int]]]:
+    """The columns that hold a family's flags when packed, each with its flags and their bit masks."""
+    masks = [1 << bit for bit in range(_WORD_BITS)]
+    starts = range(0, len(flags), _WORD_BITS)
+    return {f"{flags[start].family}-{start}": list(zip(flags[start:], masks)) for start in starts}
+
+
+def packed_columns(flags: Sequence[Flag]) -> list[str]:
+    """The names of the columns in which ``pack_flags`` puts these flags of one family."""
+    return list(_bit_places(flags))
+
+
+def pack_flags(table: DataFrame, flags: Sequence[Flag]) -> DataFrame:
+    """Replace a family's flag columns by whole numbers with a bit for each of ``flags``, matched by label.
+
+    A row spends eight bytes on every column, so this is how flags should pass through a shuffle or sort.
+    """
+    words = []
+    for word, places in _bit_places(flags).items():
+        tests = _label_tests(table, flags[0].family, (flag.label for flag, _ in places))
+        bits = _balanced([f"if({test}, {mask}L, 0L)" for test, (_, mask) in zip(tests, places)], "|")
+        words.append(f"if({tests[0]} IS NULL, NULL, {bits}) AS {quoted(word)}")
+    replaced = {flag.column for flag in flags_of(table, flags[0].family)} if flags else ()
+    return table.selectExpr(*(quoted(name) for name in table.columns if name not in replaced), *words)
+
+
+def unpack_flags(table: DataFrame, columns: Sequence[str | Flag]) -> DataFrame:
+    """Select plain columns by name and flags from their packed columns, in the order given."""
+    flags = [column for column in columns if isinstance(column, Flag)]
+    if not flags:
+        return table.selectExpr(*map(quoted, columns))
+    selection = {field.name: (quoted(field.name), field) for field in table.schema}
+    for family in {flag.family for flag in flags}:
+        for word, places in _bit_places([flag for flag in flags if flag.family == family]).items():
+            for flag, mask in places:
+                selection[flag] = (f"{quoted(word)} & {mask}L > 0L AS {quoted(flag.column)}", flag.as_field())
+    values, fields = zip(*(selection[column] for column in columns))
+    return table.selectExpr(*values).to(StructType(list(fields)))
 
 
 def pivot_flags(rows: DataFrame, keys: Sequence[str], column: str, flags: Sequence[Flag]) -> DataFrame:
     """One row per key, with a flag for each label: whether any of the key's rows has it.
 
     All flags are null where a key has only null labels. Labels are gathered as bits, so the shuffle
-    carries one number for 64 flags and an input row costs one lookup instead of a test per flag.
+    carries packed flags and an input row costs one lookup instead of a test per flag.
     """
-    places = [(flag.label, *divmod(position, _WORD_BITS)) for position, flag in enumerate(flags)]
-    lookup = local_table(rows.sparkSession, places, f"{quoted(column)} string, _word int, _bit int")
-    words = [
-        F.expr(f"bit_or(if(_word = {word}, shiftleft(1L, _bit), _no_bits)) AS _word_{word}")
-        for word in range(len(flags) // _WORD_BITS + 1)
-    ]
+    if not flags:
+        return rows.select(*keys).distinct()
+    words = _bit_places(flags)
+    bits = [(flag.label, index, mask) for index, places in enumerate(words.values()) for flag, mask in places]
+    lookup = local_table(rows.sparkSession, bits, f"{quoted(column)} string, _word int, _mask bigint")
     gathered = (
-        rows.selectExpr("*", f"if({quoted(column)} IS NULL, NULL, 0L) AS _no_bits")
+        rows.selectExpr("*", f"if({quoted(column)} IS NULL, NULL, 0L) AS _none")
         .join(F.broadcast(lookup), column, "left")
         .groupBy(*keys)
-        .agg(*words)
+        .agg(*(F.expr(f"bit_or(if(_word = {i}, _mask, _none)) AS {quoted(word)}") for i, word in enumerate(words)))
     )
-    values = {flag: f"bit_get(_word_{word}, {bit}) = 1" for flag, (_, word, bit) in zip(flags, places)}
-    return _select_flags(gathered, keys, values)
-
-
-def pack_flags(table: DataFrame, name: str) -> DataFrame:
-    """Replace all flag columns by one array, which takes an eighth of the room in a shuffle or sort."""
-    values = ", ".join(quoted(flag.column) for flag in flags_of(table))
-    packed = f"CAST(array({values}) AS ARRAY<BOOLEAN>) AS {quoted(name)}"
-    return table.selectExpr(*map(quoted, plain_columns(table)), packed)
-
-
-def unpack_flags(table: DataFrame, packed: dict[str, Sequence[Flag]]) -> DataFrame:
-    """Replace each array made by ``pack_flags`` by its flag columns, in the array's place."""
-    values, fields = [], []
-    for field in table.schema:
-        if field.name not in packed:
-            values.append(quoted(field.name))
-            fields.append(field)
-        for position, flag in enumerate(packed.get(field.name, ())):
-            values.append(f"{quoted(field.name)}[{position}] AS {quoted(flag.column)}")
-            fields.append(flag.as_field())
-    return table.selectExpr(*values).to(StructType(fields))
-
-
-def _label_tests(table: DataFrame, family: str, labels: Iterable[str]) -> list[str]:
-    columns = {flag.label: quoted(flag.column) for flag in flags_of(table, family)}
-    # A family's flags are null together, so any of them tells whether a row's labels are known.
-    absent = f"if({next(iter(columns.values()), 'NULL')} IS NULL, NULL, false)"
-    return [columns.get(label, absent) for label in labels]
+    return unpack_flags(gathered, [*keys, *flags])
 
 
 def has_label(table: DataFrame, family: str, label: str) -> Column:
@@ -155,23 +176,18 @@ def has_label(table: DataFrame, family: str, label: str) -> Column:
     return F.expr(_label_tests(table, family, [label])[0])
 
 
-def align_columns(table: DataFrame, template: DataFrame) -> DataFrame:
-    """Give a table the columns of ``template``. Flags match by label; other new columns are null."""
+def pack_like(table: DataFrame, template: DataFrame) -> DataFrame:
+    """The table with the plain columns of ``template``, null where it lacks them, and its flags packed."""
     missing = (template.schema[name] for name in plain_columns(template) if name not in plain_columns(table))
-    table = table.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
-    values = {}
-    for family in {flag.family for flag in flags_of(template)}:
-        flags = flags_of(template, family)
-        values.update(zip(flags, _label_tests(table, family, (flag.label for flag in flags))))
-    return _select_flags(table, plain_columns(template), values).selectExpr(*map(quoted, template.columns))
+    for family in dict.fromkeys(flag.family for flag in flags_of(template)):
+        table = pack_flags(table, flags_of(template, family))
+    return table.selectExpr("*", *(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in missing))
 
 
-def _balanced(terms: Sequence[str], operator: str) -> str:
-    """Combine terms as a balanced tree; a chain of thousands would overflow the planner's stack."""
-    if len(terms) <= 2:
-        return f"({f' {operator} '.join(terms) or 0})"
-    middle = len(terms) // 2
-    return f"({_balanced(terms[:middle], operator)} {operator} {_balanced(terms[middle:], operator)})"
+def unpack_like(table: DataFrame, template: DataFrame) -> DataFrame:
+    """Turn the result of ``pack_like`` into exactly the columns of ``template``."""
+    flags = {flag.column: flag for flag in flags_of(template)}
+    return unpack_flags(table, [flags.get(name, name) for name in template.columns])
 
 
 def count_true(table: DataFrame, family: str) -> Column:
@@ -179,14 +195,6 @@ def count_true(table: DataFrame, family: str) -> Column:
     return F.expr(_balanced([f"if({quoted(flag.column)}, 1, 0)" for flag in flags_of(table, family)], "+"))
 
 
-def label_bits(table: DataFrame, family: str, labels: Sequence[str]) -> list[Column]:
-    """A row's true labels as bits in the order of ``labels``, 64 to a column."""
-    tests = _label_tests(table, family, labels)
-    bits = [f"if({test}, shiftleft(1L, {index % _WORD_BITS}), 0L)" for index, test in enumerate(tests)]
-    starts = range(0, len(bits) + 1, _WORD_BITS)
-    return [F.expr(_balanced(bits[start : start + _WORD_BITS], "|")) for start in starts]
-
-
 def fold_flags(table: DataFrame, by_label: bool = False) -> DataFrame:
     """Show a table of any width with fixed columns in place of its flags.
 

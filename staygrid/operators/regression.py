@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +49,30 @@ def fit_ridge(examples: DataFrame, target: str, penalty: float, weight: str | No
     """
     weighted = examples.selectExpr("features", f"{target} AS label", f"double({weight or 1}) AS weight")
     mean = "sum(weight * label) / sum(weight)"
-    variance = f"sum(weight * label * label) / sum(weight) - pow({mean}, 2)"
-    count, deviation = weighted.selectExpr("count(*)", f"sqrt(greatest({variance}, 0))").first()
-    if not count:
+    spread = weighted.select(
+        F.expr(f"{mean} AS mean"),
+        F.expr(f"sqrt(greatest(sum(weight * label * label) / sum(weight) - pow({mean}, 2), 0)) AS deviation"),
+        F.expr("min(label) < max(label) AS target_varies"),
+    ).first()
+    if spread.mean is None:
         return None
-    # Spark divides its penalty by the deviation of the target.
+
+    # A constant feature has no weight. Left in, it would turn Spark to a solver that only approximates.
+    least, greatest = weighted.select(Summarizer.metrics("min", "max").summary(F.col("features"))).first()[0]
+    varying = np.flatnonzero(least.toArray() < greatest.toArray()).tolist()
+    weights = np.zeros(least.size)
+    if not (varying and spread.target_varies):
+        return LinearFit(spread.mean, weights.tolist())
+
     trainer = LinearRegression(
-        regParam=penalty * deviation, standardization=False, weightCol="weight", tol=1e-12, maxIter=1_000
+        featuresCol="varying",
+        weightCol="weight",
+        # Spark divides its penalty by the deviation of the target.
+        regParam=penalty * spread.deviation,
+        standardization=False,
+        tol=1e-12,
+        maxIter=1_000,
     )
-    model = trainer.fit(weighted)
-    return LinearFit(model.intercept, model.coefficients.toArray().tolist())
+    model = trainer.fit(VectorSlicer(inputCol="features", outputCol="varying", indices=varying).transform(weighted))
+    weights[varying] = model.coefficients.toArray()
+    return LinearFit(model.intercept, weights.tolist())

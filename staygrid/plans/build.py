@@ -96,6 +96,11 @@ class Build:
             self.warehouse.publish_view(name, self._define(MODELS[name]))
         return self.warehouse.read(name)
 
+    def expose(self) -> None:
+        """Make every model and stored table available to Spark SQL in this session, under its name."""
+        for name in {*MODELS, *self.warehouse.tables}:
+            self.read(name).createOrReplaceTempView(self.warehouse.view_prefix + name)
+
     def _define(self, model: Model) -> DataFrame:
         settings = {setting: getattr(self, setting) for setting in model.settings}
         return model.define(*map(self.read, model.inputs), **settings)

@@ -14,8 +14,12 @@ from staygrid.runtime import collect_at_most
 DEFAULT_BUCKETS = 8
 MAX_PARTITIONS = 200_000
 
-# A year of months. It only steers how finely a partition is split among the writing tasks.
-_USUAL_PARTITIONS = 12
+# Helper columns have a hyphen in their name, which no flag column can have.
+SLICE = "write-slice"
+
+# A partition has a slice for every few shuffle tasks, and enough to keep the cores of one machine busy.
+_TASKS_PER_SLICE = 6
+_LEAST_SLICES = 64
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,19 @@ class Layout:
         values = rows.selectExpr(self.partition_value).distinct()
         return {value for (value,) in collect_at_most(values, MAX_PARTITIONS, "partitions")}
 
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``, the unit in which rows go to writing tasks: some keys of one partition.
+
+        A task so writes a few large files, where a shuffle by key alone would give it a small one for
+        every partition.
+        """
+        key = self.cluster_by[0]
+        if not self.partition_name:
+            return rows.selectExpr("*", f"hash({key}) AS {quoted(SLICE)}")
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = max(tasks // _TASKS_PER_SLICE, _LEAST_SLICES)
+        return rows.selectExpr("*", f"hash({self.partition_value}, pmod(hash({key}), {slices})) AS {quoted(SLICE)}")
+
     def sort(self, rows: DataFrame) -> DataFrame:
         """Put each task's rows in the order in which they are written."""
         partition = [F.expr(self.partition_value)] if self.partition_name else []
@@ -55,18 +72,10 @@ class Layout:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows as they are written, with the partition column added.
 
-        Each partition is cut into a few slices by the first cluster column, so that a task writes a
-        few large files and not one small file for every partition. Adaptive execution then merges
-        small slices and splits those of a busy key.
+        Adaptive execution merges small slices and splits those of a busy key.
         """
         if self.cluster_by and not self.prearranged:
-            spread = [F.col(self.cluster_by[0])]
-            if self.partition_name:
-                tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-                slices = tasks // _USUAL_PARTITIONS + 1
-                spread = [F.expr(self.partition_value), F.pmod(F.hash(*spread), slices)]
-            rows = self.sort(rows.withColumn("_slice", F.hash(*spread)).hint("rebalance", "_slice"))
-            rows = rows.drop("_slice")
+            rows = self.sort(self.with_slice(rows).hint("rebalance", F.col(SLICE)).drop(SLICE))
         if self.partition_name:
             rows = rows.selectExpr("*", f"{self.partition_value} AS {quoted(self.partition_name)}")
         return rows

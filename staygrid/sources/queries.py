@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staygrid.runtime import spread
 from staygrid.sources.csv_inference import FORCED_TYPES, infer_schema, infer_types
 from staygrid.sources.csv_load import DATASETS, land_files, load_csv, load_delivery
-from staygrid.sources.tables import read_table
+from staygrid.sources.tables import SCHEMAS, read_table
 from staygrid.sources.warehouse import Warehouse
 
 
@@ -53,5 +54,8 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str, dataset: str = "CALEND
     warehouse = Warehouse.scratch(spark, "csv_scan_inferred")
     path = f"{land_delivery(warehouse, data_dir, [dataset])}/{dataset}"
     forced = {column: type_name for (owner, column), type_name in FORCED_TYPES.items() if owner == dataset}
-    load_csv(warehouse, DATASETS[dataset], path, infer_schema(spark, path, forced))
-    return warehouse.read(DATASETS[dataset])
+    table = DATASETS[dataset]
+    # Without a single file there is no header to go by.
+    schema = infer_schema(spark, path, forced) or StructType.fromDDL(SCHEMAS[table])
+    load_csv(warehouse, table, path, schema)
+    return warehouse.read(table)

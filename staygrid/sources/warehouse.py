@@ -193,11 +193,12 @@ class Warehouse:
         return [written] if self._folder.exists(written) else []
 
     def _publish(self, tables: Mapping[str, StoredTable], views: Mapping[str, DataFrame] | None = None) -> None:
+        """A name belongs to a table or to a view, whichever was published last."""
         views = views or {}
         with self._lock:
-            merged = {**self._tables, **tables}
+            merged = {name: table for name, table in self._tables.items() if name not in views} | tables
             if not self._is_draft:
-                if tables:
+                if merged != self._tables:
                     manifest = json.dumps({name: asdict(table) for name, table in merged.items()})
                     self._folder.create_text(_manifest(self._version + 1), manifest)
                     self._version += 1

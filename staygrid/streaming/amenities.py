@@ -60,7 +60,7 @@ class CurrentAmenities(StreamJob):
         run_together(
             draft.spark,
             [
-                partial(replace_keys, draft, self.table, listings, current, buckets),
+                partial(replace_keys, draft, self.table, current, listings, partitions=buckets),
                 partial(draft.append, self.change_times, new_times),
             ],
         )

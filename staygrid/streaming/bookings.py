@@ -11,7 +11,7 @@ from staygrid.analyses.inputs import equipped_nights, month_of_day, sums
 from staygrid.analyses.revenue import NIGHT_REVENUE, monthly_shares
 from staygrid.incremental.merge import newer_than_stored, replace_keys, unseen
 from staygrid.incremental.tables import NIGHT_VERSION, updated_days
-from staygrid.models.calendar import DAILY_LAYOUT, DAY_KEYS, nights_of_days
+from staygrid.models.calendar import BY_DAY, DAY_KEYS, nights_of_days
 from staygrid.models.listings import listing_neighborhoods
 from staygrid.operators.ordering import with_neighbors
 from staygrid.operators.stacking import union_all
@@ -46,7 +46,7 @@ class BookingEvents(StreamJob):
     """
 
     def prepare(self, draft: Warehouse) -> None:
-        draft.create_if_missing(self.table, self._SCHEMA, DAILY_LAYOUT)
+        draft.create_if_missing(self.table, self._SCHEMA, BY_DAY)
 
     def apply(self, draft: Warehouse, batch: DataFrame) -> None:
         updates = cleaned_updates(batch).select(*self._UPDATE)
@@ -62,7 +62,7 @@ class BookingEvents(StreamJob):
             "reservation_id",
             "previous.reservation_id AS previous_reservation_id",
         )
-        replace_keys(draft, self.table, nights, events, months)
+        replace_keys(draft, self.table, events, nights, partitions=months)
 
     def result(self) -> DataFrame:
         return super().result().where("event_type IS NOT NULL")
@@ -152,7 +152,7 @@ class LiveRevenue(StreamJob):
         self._amenity = amenity
 
     def prepare(self, draft: Warehouse) -> None:
-        draft.create_if_missing(self.updated_nights, self._NIGHTS_SCHEMA, DAILY_LAYOUT)
+        draft.create_if_missing(self.updated_nights, self._NIGHTS_SCHEMA, BY_DAY)
         if self.table not in draft:
             draft.replace(self.table, self._totals(self._signed(nights_of_days(draft.read("calendar_daily")), 1)))
 
@@ -171,7 +171,7 @@ class LiveRevenue(StreamJob):
             draft.spark,
             [
                 partial(draft.replace, self.table, totals.agg(*sums("days", "valued_days", "revenue"))),
-                partial(replace_keys, draft, self.updated_nights, winners.select(*keys), winners, months),
+                partial(replace_keys, draft, self.updated_nights, winners, winners.select(*keys), partitions=months),
             ],
         )
 

@@ -86,7 +86,7 @@ class LiveCalendar(StreamJob):
         run_together(
             draft.spark,
             [
-                partial(replace_keys, draft, self.table, days.select(*keys), days, months),
+                partial(replace_keys, draft, self.table, days, days.select(*keys), partitions=months),
                 partial(draft.append, self.alerts, alerts.select(*keys, "reservation_ids")),
             ],
         )

@@ -45,7 +45,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
             reader.parquet(inbox)
-            .writeStream.foreachBatch(self._apply_once)
+            .writeStream.foreachBatch(self.apply_once)
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.table}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
@@ -56,7 +56,8 @@ class StreamJob(ABC):
         self.start(inbox, files_per_batch).awaitTermination()
         return self.result()
 
-    def _apply_once(self, batch: DataFrame, number: int) -> None:
+    def apply_once(self, batch: DataFrame, number: int) -> None:
+        """Apply and publish a numbered batch, unless the tables already hold it."""
         last = self.warehouse.tables[self.table].notes.get("last_batch", -1)
         if number < last:
             raise RuntimeError(f"{self.table} holds batch {last}, but the stream's checkpoint is at {number}")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -44,3 +47,20 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     connection = connect(data_dir)
     assert_same_table(result.toArrow(), pa.table(connection.sql(statement(name))))
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples sorted with nulls first."""
+    chosen = table.select(*columns) if columns else table
+    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+
+
+def sql_frame(data_dir: str, query: str) -> pd.DataFrame:
+    """The result of DuckDB SQL, in which ``{name}`` stands for a query's definition."""
+    filled = re.sub(r"\{(\w+)\}", lambda match: f"({statement(match[1])})", query)
+    connection = connect(data_dir)
+    return pa.table(connection.sql(filled)).to_pandas()
