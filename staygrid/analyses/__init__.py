@@ -2,5 +2,5 @@
 
 Most take ``nights``: one row per listing and date, as made by ``models.calendar.nights_of_records`` from
 raw records or by ``nights_of_days`` from a stored daily calendar. ``listings`` is the cleaned listings
-or the dimension, and ``history`` the amenity history.
+or the dimension, and ``history`` the amenity history or its stand-in ``amenity_periods``.
 """

@@ -9,6 +9,7 @@ from staygrid.analyses.inputs import month_of_day, night_totals, sums
 from staygrid.functions.numbers import SKETCH_BITS
 from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.listings import listing_neighborhoods
+from staygrid.operators.joins import lookup
 
 
 def occupancy_by_neighborhood(nights: DataFrame, listings: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def distinct_reservations(records: DataFrame, listings: DataFrame) -> DataFrame:
     grain = "elt(int(grouping_id()) + 1, 'neighborhood_month', 'neighborhood', 'month', 'all') AS grain"
     return (
         records.where("reservation_id IS NOT NULL")
-        .join(listing_neighborhoods(listings), "listing_id", "left")
+        .join(lookup(listing_neighborhoods(listings)), "listing_id", "left")
         .groupBy("host_neighborhood", month_of_day("calendar_month"))
         .agg(F.expr("count(*) AS records"), F.hll_sketch_agg("reservation_id", SKETCH_BITS).alias("sketch"))
         .cube("host_neighborhood", "calendar_month")

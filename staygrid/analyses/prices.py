@@ -12,7 +12,7 @@ from staygrid.analyses.inputs import month_of_day
 from staygrid.functions.numbers import constant_vector
 from staygrid.models.listings import listing_neighborhoods
 from staygrid.operators.series import MAX_DATES, change_between_dates, consecutive_runs
-from staygrid.runtime import collect_at_most, local_table, materialize
+from staygrid.runtime import collect_at_most, local_table, materialize, materialize_as_table
 
 # A quantile's rank is off by at most one in this many of its group's rows.
 QUANTILE_ACCURACY = 1_000
@@ -56,7 +56,7 @@ def seasonal_price_index(nights: DataFrame, sweeps: int = 10) -> DataFrame:
     days, since the effects over a run are a difference of two running sums.
     """
     spark = nights.sparkSession
-    priced = materialize(
+    priced = materialize_as_table(
         nights.where("nightly_price > 0").selectExpr("listing_id", "calendar_date", "ln(nightly_price) AS y")
     )
     per_date = priced.groupBy(F.expr("unix_date(calendar_date) AS day")).agg(F.count("*"), F.avg("y"))

@@ -23,7 +23,7 @@ def monthly_revenue_by_amenity(
 ) -> DataFrame:
     """Each month's revenue, split by whether the listing had the amenity on the night."""
     market = Market(spark, data_dir, as_of)
-    return revenue.monthly_revenue_by_amenity(equipped_nights(market.nights, market.history, [amenity]), amenity)
+    return revenue.monthly_revenue_by_amenity(equipped_nights(market.nights, market.periods, [amenity]), amenity)
 
 
 def price_change_by_neighborhood(
@@ -39,7 +39,7 @@ def longest_possible_stay(
 ) -> DataFrame:
     """Each listing's longest possible stay with all the given amenities."""
     market = Market(spark, data_dir, as_of)
-    return stays.longest_possible_stay(equipped_nights(market.nights, market.history, amenities))
+    return stays.longest_possible_stay(equipped_nights(market.nights, market.periods, amenities))
 
 
 def availability_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def reservation_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_all_amenities(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The monthly revenue earned with each amenity, for all amenities at once."""
     market = Market(spark, data_dir, as_of)
-    return revenue.monthly_revenue_all_amenities(market.nights, market.history)
+    return revenue.monthly_revenue_all_amenities(market.nights, market.periods)
 
 
 def top_listings_by_revenue(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
@@ -123,7 +123,7 @@ def amenity_lifetimes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 def amenity_adoption(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Day by day, how many listings offered each amenity and what share of the market that was."""
     market = Market(spark, data_dir, as_of)
-    return amenity_trends.amenity_adoption(market.records, market.history)
+    return amenity_trends.amenity_adoption(market.records, market.periods)
 
 
 def amenity_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:

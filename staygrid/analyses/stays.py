@@ -50,10 +50,11 @@ def bookable_stays(nights: DataFrame, listings: DataFrame, guests: int, length:
     """
     if length < 1:
         raise ValueError("A stay lasts at least one night")
+    large_enough = listings.where(F.col("accommodates_count") >= guests).select("listing_id").distinct()
     stay = Window.partitionBy("listing_id").orderBy(F.unix_date("calendar_date")).rangeBetween(0, length - 1)
     return (
         nights.where("is_available AND NOT is_reserved")
-        .join(listings.where(F.col("accommodates_count") >= guests), "listing_id", "left_semi")
+        .join(large_enough, "listing_id")
         .withColumns(
             {
                 "free_nights": F.count("*").over(stay),

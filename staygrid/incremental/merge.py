@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.operators.flags import flags_of, pack_like, unpack_like
+from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import latest_per_key
 from staygrid.runtime import materialize
 from staygrid.sources.warehouse import Warehouse
@@ -32,7 +33,7 @@ def replace_keys(
 
     kept = pack_like(warehouse.read(name, partitions), rows)
     for replaced in keys:
-        kept = kept.join(replaced, replaced.columns, "left_anti")
+        kept = kept.join(lookup(replaced), replaced.columns, "left_anti")
     if table.layout.prearranged:
         kept = table.layout.sort(kept)
     warehouse.replace_partitions(name, partitions, unpack_like(kept, rows), rows)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from staygrid.functions.parsing import label_list
 from staygrid.incremental.merge import replace_keys, upsert
 from staygrid.models.listings import BY_LISTING, keyed_listings
+from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import with_neighbors, with_position
 from staygrid.operators.relabel import relabelled_set
 from staygrid.sources.warehouse import Warehouse
@@ -56,5 +57,5 @@ def snapshot_amenities(warehouse: Warehouse, updates: DataFrame) -> None:
         applied = upsert(draft, EXPORTS_TABLE, exported_sets(updates), ["listing_id", "exported_at"], ["update_id"])
         changed = applied.select("listing_id").distinct()
         exports = draft.read(EXPORTS_TABLE, draft.partitions_of(EXPORTS_TABLE, changed))
-        versions = versions_of_exports(exports.join(changed, "listing_id", "left_semi"))
+        versions = versions_of_exports(exports.join(lookup(changed), "listing_id", "left_semi"))
         replace_keys(draft, VERSIONS_TABLE, versions, changed)

@@ -13,6 +13,7 @@ from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.listings import EXPORT_VERSION
 from staygrid.models.mart import listings_daily_mart
 from staygrid.operators.flags import flags_of
+from staygrid.operators.joins import lookup
 from staygrid.runtime import materialize, run_together
 from staygrid.sources.warehouse import Warehouse
 
@@ -74,8 +75,8 @@ def _history_with(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         "amenities_list",
         "update_id" if "update_id" in stored.columns else "bigint(NULL) AS update_id",
     )
-    fresh = materialize(delivered.join(known, "update_id", "left_anti"))
-    changes = known.join(fresh, "listing_id", "left_semi").unionByName(fresh)
+    fresh = materialize(delivered.join(known.where("update_id IS NOT NULL"), "update_id", "left_anti"))
+    changes = known.join(lookup(fresh.select("listing_id").distinct()), "listing_id", "left_semi").unionByName(fresh)
     return materialize(amenities.amenity_history(changes, as_of, carry=["update_id"]))
 
 

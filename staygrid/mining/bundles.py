@@ -5,37 +5,24 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.runtime import materialize
+from staygrid.operators.itemsets import frequent_itemsets
 
 
 def frequent_bundles(amenity_sets: DataFrame, least_support: float = 0.15, largest: int = 4) -> DataFrame:
-    """Every bundle of two to ``largest`` amenities that this share of the listings has, with its lift.
-
-    PrefixSpan over sequences of one set finds frequent sets and, unlike FP-growth, stops at a size. That
-    matters: one set of forty amenities copied by many listings has a trillion frequent subsets.
-    """
-    baskets = materialize(amenity_sets.selectExpr("array(amenities) AS sequence"))
-    total = max(baskets.count(), 1)
+    """Every bundle of two to ``largest`` amenities that this share of the listings has, with its lift."""
+    total = amenity_sets.count()
     least_count = math.ceil(Fraction(str(least_support)) * total)
-    # Half a listing below the count, so that floating point cannot move the threshold.
-    miner = PrefixSpan(minSupport=(least_count - 0.5) / total, maxPatternLength=largest)
-    frequent = materialize(
-        miner.findFrequentSequentialPatterns(baskets).selectExpr(
-            "sort_array(sequence[0]) AS amenities", "freq AS listing_count", f"freq / {total} AS support"
-        )
+    frequent = frequent_itemsets(amenity_sets.selectExpr("amenities AS items"), least_count, largest).selectExpr(
+        "items AS amenities", "size(items) AS bundle_size", "count AS listing_count", f"count / {total} AS support"
     )
-    singles = frequent.where("size(amenities) = 1").selectExpr("amenities[0] AS amenity", "support AS own_support")
+    singles = frequent.where("bundle_size = 1").selectExpr("amenities[0] AS amenity", "support AS own_support")
     return (
-        frequent.where("size(amenities) > 1")
+        frequent.where("bundle_size > 1")
         .selectExpr("*", "explode(amenities) AS amenity")
         .join(singles, "amenity")
-        .groupBy("amenities", "listing_count", "support")
-        .agg(F.product("own_support").alias("by_chance"))
-        .selectExpr(
-            "amenities", "size(amenities) AS bundle_size", "listing_count", "support", "support / by_chance AS lift"
-        )
+        .groupBy(*frequent.columns)
+        .agg((F.col("support") / F.product("own_support")).alias("lift"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staygrid.models.amenities import standard_set
 from staygrid.operators.components import linked_groups
+from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import latest_per_key
 from staygrid.runtime import materialize
 
@@ -50,7 +51,7 @@ def spelling_groups(changes: DataFrame) -> DataFrame:
     groups = grouped.groupBy("root").agg(
         F.expr("min(struct(-listing_count, amenity)).amenity AS suggested_label"), F.expr("count(*) AS group_size")
     )
-    return grouped.join(groups, "root").drop("root")
+    return grouped.join(lookup(groups), "root").drop("root")
 
 
 def _letter_pairs(label: str) -> str:

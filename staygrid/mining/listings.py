@@ -9,6 +9,7 @@ from staygrid.functions.parsing import label_list
 from staygrid.functions.text import tidy
 from staygrid.models.listings import keyed_listings, listing_neighborhoods
 from staygrid.operators.components import linked_groups
+from staygrid.operators.joins import lookup
 from staygrid.operators.relabel import relabelled_set
 from staygrid.operators.similarity import similar_sets
 from staygrid.runtime import materialize
@@ -36,7 +37,9 @@ def similar_listing_pairs(
     )
     sets = materialize(
         members.groupBy(*block, "elements").agg(
-            F.expr("min(listing_id) AS set_id"), F.expr("count(*) AS copies"), F.expr(f"ceil(count(*) / {tile_size}) AS tiles")
+            F.expr("min(listing_id) AS set_id"),
+            F.expr("count(*) AS copies"),
+            F.expr(f"ceil(count(*) / {tile_size}) AS tiles"),
         )
     )
     identical = sets.where("copies > 1").selectExpr(
@@ -75,9 +78,8 @@ def duplicate_listing_groups(raw_listings: DataFrame) -> DataFrame:
         label_list("amenities").alias("labels"),
     )
     same_name = "if(host_id IS NOT NULL AND name IS NOT NULL, to_json(struct(host_id, name)), NULL)"
-    same_place = (
-        f"if(neighborhood IS NOT NULL AND size(labels) >= {LEAST_AMENITIES}, to_json(struct(neighborhood, labels)), NULL)"
-    )
+    is_telling = f"neighborhood IS NOT NULL AND size(labels) >= {LEAST_AMENITIES}"
+    same_place = f"if({is_telling}, to_json(struct(neighborhood, labels)), NULL)"
     memberships = (
         rows.withColumn("labels", relabelled_set("labels"))
         .selectExpr("listing_id AS item", f"stack(2, {same_name}, {same_place}) AS traits")
@@ -91,6 +93,6 @@ def duplicate_listing_groups(raw_listings: DataFrame) -> DataFrame:
         .distinct()
         .join(linked, "listing_id", "left")
         .selectExpr("listing_id", "coalesce(group_id, listing_id) AS group_id")
-        .join(sizes, "group_id", "left")
+        .join(lookup(sizes), "group_id", "left")
         .selectExpr("listing_id", "group_id", "coalesce(group_size, 1) AS group_size")
     )

@@ -12,7 +12,7 @@ from staygrid.functions.parsing import RawField, is_json_but_no_array, label_lis
 from staygrid.functions.text import surrogate_key, tidy
 from staygrid.models.listings import WIDE_TABLE_KEYS, keyed_listings
 from staygrid.operators.flags import Flag, discover_labels, name_flags, pivot_flags
-from staygrid.operators.periods import changelog_to_periods
+from staygrid.operators.periods import changelog_to_periods, periods_by_day
 from staygrid.operators.relabel import Rule, relabel, relabelled_set
 from staygrid.sources.layout import Layout
 
@@ -59,10 +59,21 @@ def amenity_history(changes: DataFrame, as_of: dt.date | None = None, carry: Seq
     return periods.select(key, "listing_id", "amenities_list", "valid_from", "valid_to", *carry)
 
 
+def amenity_periods(changes: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """A cheaper stand-in for the history where only days matter: it lacks only periods that hold no day."""
+    return periods_by_day(changes, ["listing_id"], "change_at", as_of, ["amenities_list"])
+
+
 def amenities_long(history: DataFrame) -> DataFrame:
-    """One row per period and distinct label. Null and empty lists give none."""
-    label = "explode(amenities_list) AS amenity"
-    return history.selectExpr("listing_id", label, "valid_from", "valid_to").distinct()
+    """One row per period and distinct label. Null and empty lists give none.
+
+    Two versions can share their bounds only if these are inverted or unknown, so the labels of all other
+    versions need no shuffle to be distinct.
+    """
+    columns = ("listing_id", "explode(array_distinct(amenities_list)) AS amenity", "valid_from", "valid_to")
+    is_sound = "(valid_from <= valid_to) IS TRUE"
+    others = history.where(f"NOT {is_sound}").selectExpr(*columns).distinct()
+    return history.where(is_sound).selectExpr(*columns).union(others)
 
 
 def amenities_standardized(amenities: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:

@@ -27,6 +27,9 @@ HAS_DAY_KEYS = "listing_id IS NOT NULL AND calendar_date IS NOT NULL"
 BY_DAY = Layout.monthly("calendar_date", *DAY_KEYS)
 DAILY_LAYOUT = replace(BY_DAY, prearranged=True)
 
+# A window's shuffle is not split adaptively, so a month needs enough slices to even out a few tasks.
+_LEAST_SLICES = 32
+
 # How a day's records merge: one closed record closes it, and the greatest price and limits count.
 _DAY_MEASURES = {"is_available": "bool_and", "nightly_price": "max", "minimum_nights": "max", "maximum_nights": "max"}
 
@@ -71,7 +74,7 @@ def calendar_daily(records: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     day = f"PARTITION BY listing_id, calendar_date, {quoted(SLICE)} ORDER BY reservation_id"
     whole_day = f"OVER ({day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     days = (
-        DAILY_LAYOUT.with_slice(per_reservation)
+        DAILY_LAYOUT.with_slice(per_reservation, _LEAST_SLICES)
         .repartition(SLICE)
         .select(
             *DAY_KEYS,

@@ -19,6 +19,7 @@ from staygrid.operators.flags import (
     place_flags,
     unpack_flags,
 )
+from staygrid.operators.joins import lookup
 from staygrid.sources.layout import Layout
 
 VERIFICATION = "verification"
@@ -113,7 +114,7 @@ def listing_dimension(listings: DataFrame, verifications: DataFrame) -> DataFram
     """Each cleaned listing with its verification flags, which are null if it names no method."""
     attributes = listings.drop("host_verifications_list")
     flags = place_flags(flags_of(verifications), [*attributes.columns, *EXPORT_VERSION])
-    joined = attributes.join(pack_flags(verifications, flags), "listing_id", "left")
+    joined = attributes.join(lookup(pack_flags(verifications, flags)), "listing_id", "left")
     return unpack_flags(joined, [*attributes.columns, *flags])
 
 

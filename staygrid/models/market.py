@@ -54,6 +54,10 @@ class Market:
     def history(self) -> DataFrame:
         return amenities.amenity_history(self.changes, self._as_of)
 
+    @cached_property
+    def periods(self) -> DataFrame:
+        return amenities.amenity_periods(self.changes, self._as_of)
+
     @cached_property
     def labels(self) -> DataFrame:
         return amenities.amenities_long(self.history)

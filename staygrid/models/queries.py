@@ -12,6 +12,7 @@ from staygrid.functions.text import tidy
 from staygrid.models import amenities, calendar, listings
 from staygrid.models.market import AS_OF, Market
 from staygrid.operators.flags import MAX_FLAGS, fold_flags, name_flags
+from staygrid.operators.joins import lookup
 from staygrid.operators.relabel import match_rule_table
 from staygrid.runtime import collect_at_most, local_table, run_together
 from staygrid.sources.layout import Layout
@@ -130,6 +131,6 @@ def relabel_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = match_rule_table(labels.select("raw_label").distinct(), "raw_label", market.raw("amenity_rules"))
     return (
         labels.distinct()
-        .join(vocabulary, "raw_label")
+        .join(lookup(vocabulary), "raw_label")
         .selectExpr("listing_id", "change_at", "raw_label", "explode(new_labels) AS amenity", "rule_no")
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygrid.operators.joins import lookup
 from staygrid.runtime import materialize
 
 
 def _link_to_least(members: DataFrame) -> DataFrame:
-    """``item`` and ``hub`` with the hub's least item as ``least``. Adaptive execution splits a large hub."""
-    return members.join(members.groupBy("hub").agg(F.expr("min(item) AS least")), "hub")
+    """``item`` and ``hub`` with the hub's least item as ``least``."""
+    return members.join(lookup(members.groupBy("hub").agg(F.expr("min(item) AS least"))), "hub")
 
 
 def _flatten(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A left join that stays balanced when the right side repeats a key."""
+"""Joins that stay balanced when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -15,6 +15,15 @@ MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 10_000
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join in which the other side may have a very busy key.
+
+    Adaptive execution splits such a key only if both sides come straight from a shuffle. An aggregate by
+    the join key doesn't, as the join would reuse its partitioning; this gives it a shuffle of its own.
+    """
+    return table.hint("rebalance")
+
+
 def left_join_with_fan_out(
     left: DataFrame, right: DataFrame, key: str, copies_per_task: int = COPIES_PER_TASK
 ) -> DataFrame:

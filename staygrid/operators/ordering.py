@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygrid.functions.text import quoted
+from staygrid.operators.joins import lookup
 from staygrid.runtime import local_table, materialize
 
 
@@ -114,4 +115,4 @@ def with_global_rank(rows: DataFrame, value: str) -> DataFrame:
             f"{total_above}L AS grand_total",
         )
     )
-    return banded.drop("_band").join(ranks, value)
+    return banded.drop("_band").join(lookup(ranks), value)

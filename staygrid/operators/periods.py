@@ -47,17 +47,37 @@ def changelog_to_periods(
     )
 
 
+def _next_midnight(time: str) -> str:
+    """SQL for the first date that starts at or after a time."""
+    return f"date_add(CAST({quoted(time)} - INTERVAL 1 MICROSECOND AS DATE), 1)"
+
+
+def periods_by_day(
+    changes: DataFrame, keys: Sequence[str], time: str, as_of: dt.date | None = None, state: Sequence[str] = ()
+) -> DataFrame:
+    """The keys, ``state`` and bounds of those periods of ``changelog_to_periods`` that can hold a midnight.
+
+    Only the last change up to each midnight can, with ``state`` breaking ties. An aggregation finds it and
+    leaves one row per key and date, few enough for a plain window.
+    """
+    next_time = F.lead("_earliest").over(Window.partitionBy(*keys).orderBy("_earliest"))
+    return (
+        changes.where(F.isnotnull(time))
+        .groupBy(*keys, F.expr(_next_midnight(time)))
+        .agg(F.min(time).alias("_earliest"), F.max(F.struct(time, *state)).alias("_last"))
+        .select(*keys, "_last.*", next_time.alias("_next"))
+        .select(*keys, *state, F.col(time).alias("valid_from"), period_end("_next", as_of).alias("valid_to"))
+    )
+
+
 def with_covered_days(periods: DataFrame) -> DataFrame:
     """Keep the periods that hold a midnight, and add the first and last such date.
 
     The new columns are ``first_day`` and ``last_day``. Of the periods made from a changelog this
     leaves at most one per key and date, however often the key changed.
     """
-    return periods.selectExpr(
-        "*",
-        "date_add(CAST(valid_from - INTERVAL 1 MICROSECOND AS DATE), 1) AS first_day",
-        "CAST(valid_to AS DATE) AS last_day",
-    ).where("first_day <= last_day")
+    days = (f"{_next_midnight('valid_from')} AS first_day", "CAST(valid_to AS DATE) AS last_day")
+    return periods.selectExpr("*", *days).where("first_day <= last_day")
 
 
 def join_point_in_time(

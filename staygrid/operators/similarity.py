@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygrid.operators.joins import lookup
 from staygrid.runtime import materialize
 
 # A single element is shared by too many sets when the vocabulary is small; three rare ones are not.
@@ -25,7 +26,7 @@ _LONGEST_COMBINED_PREFIX = 16
 def _rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
     members = sets.selectExpr("set_id", *block, "explode(elements) AS element")
     return (
-        members.join(members.groupBy("element").count(), "element")
+        members.join(lookup(members.groupBy("element").count()), "element")
         .groupBy("set_id", *block)
         .agg(F.expr("sort_array(collect_list(struct(count, xxhash64(element) AS code))).code AS codes"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.listings import BY_LISTING
-from staygrid.runtime import local_table, materialize, run_together
+from staygrid.runtime import local_table, materialize, materialize_as_table, run_together
 from staygrid.sources.warehouse import Warehouse
 
 WEIGHTS_TABLE = "booking_model_weights"
@@ -64,7 +64,7 @@ def _fit(nights: DataFrame, months: DataFrame, profiles: DataFrame, market_rate:
 def train_booking_model(warehouse: Warehouse, nights: DataFrame) -> None:
     """Learn from these nights and store the model: its weights, and a profile of each listing."""
     training = nights.selectExpr("*", "trunc(calendar_date, 'month') AS month")
-    months = materialize(
+    months = materialize_as_table(
         training.groupBy("listing_id", "month").agg(
             F.expr("count(*) AS month_days"),
             F.expr("count_if(is_reserved) AS month_reserved_days"),
@@ -105,7 +105,7 @@ def backtest_booking_model(warehouse: Warehouse, nights: DataFrame, cutoff: dt.d
 
     Stores the model, and in ``booking_model_errors`` its Brier score beside that of the training share.
     """
-    known = materialize(nights.select(*DAY_KEYS, "is_reserved", "nightly_price"))
+    known = materialize_as_table(nights.select(*DAY_KEYS, "is_reserved", "nightly_price"))
     train_booking_model(warehouse, known.where(F.col("calendar_date") < cutoff))
     scored = score_nights(warehouse, known.where(F.col("calendar_date") >= cutoff)).drop("nightly_price")
 

@@ -94,7 +94,7 @@ def fair_prices(warehouse: Warehouse, listings: DataFrame, amenity_sets: DataFra
     weights = []
     if priced_total and vocabulary:
         examples = with_features(described.where("actual_price IS NOT NULL"), "traits", vocabulary)
-        train = partial(fit_ridge, target="ln(actual_price)", penalty=_PRIOR_LISTINGS / priced_total)
+        train = partial(fit_ridge, target="ln(actual_price)", penalty=_PRIOR_LISTINGS / total)
         fits = run_together(spark, [partial(train, examples.where(f"fold != {fold}")) for fold in range(folds)])
         for fold, fit in enumerate(fits):
             if fit:
@@ -103,7 +103,7 @@ def fair_prices(warehouse: Warehouse, listings: DataFrame, amenity_sets: DataFra
     model = local_table(spark, weights, "fold int, trait string, weight double")
     predictions = materialize(
         described.selectExpr("*", "explode(array_append(traits, 'intercept')) AS trait")
-        .join(F.broadcast(model), ["fold", "trait"], "left")
+        .join(model, ["fold", "trait"], "left")
         .groupBy("listing_id", "actual_price")
         .agg(F.expr("exp(sum(weight)) AS predicted_price"))
     )

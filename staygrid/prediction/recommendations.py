@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygrid.analyses.inputs import labelled_periods, month_of_day, night_totals, sums
+from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import latest_per_key
 from staygrid.operators.periods import join_point_in_time, with_covered_days
 from staygrid.operators.regression import fit_ridge, token_counts, with_features
@@ -34,7 +35,7 @@ def _performance(nights: DataFrame, periods: DataFrame, peer_groups: DataFrame)
     )
     usual = monthly.groupBy("peers", "month").agg(F.expr("sum(revenue) / sum(listing_days) AS usual_per_day"))
     return (
-        monthly.join(usual, ["peers", "month"])
+        monthly.join(lookup(usual), ["peers", "month"])
         .groupBy("listing_id", "valid_from")
         .agg(*sums("listing_days", "revenue"), F.expr("sum(listing_days * usual_per_day) AS peer_revenue"))
     )
@@ -77,12 +78,12 @@ def amenity_recommendations(
         .join(current.groupBy("peers").agg(F.expr("count(*) AS peer_count")), "peers")
         .selectExpr("*", "count / peer_count AS peer_share")
         .where(F.col("peer_share") >= least_peer_share)
-        .join(F.broadcast(_uplifts(performance, periods)), "amenity")
+        .join(_uplifts(performance, periods), "amenity")
     )
     potential = performance.groupBy("listing_id").agg(F.expr("sum(peer_revenue) / sum(listing_days) AS per_day"))
     best_first = Window.partitionBy("listing_id").orderBy(F.desc("revenue_uplift"), "amenity")
     return (
-        current.join(options, "peers")
+        current.join(lookup(options), "peers")
         .where("NOT array_contains(amenities, amenity)")
         .withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= top)

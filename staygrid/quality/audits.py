@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from staygrid.functions.numbers import SKETCH_BITS
 from staygrid.functions.parsing import RawField
 from staygrid.functions.text import quoted, text_literal
-from staygrid.models.amenities import exported_amenities
-from staygrid.models.calendar import DAY_KEYS
-from staygrid.models.listings import keyed_listings
+from staygrid.models.amenities import AMENITIES, exported_amenities
+from staygrid.models.calendar import DAY_KEYS, HAS_DAY_KEYS, RESERVATION
+from staygrid.models.listings import BATHROOMS, PRICE, VERIFICATIONS, keyed_listings
+from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import latest_per_key
 from staygrid.operators.periods import join_point_in_time
 from staygrid.operators.series import missing_stretches
@@ -27,8 +28,7 @@ _AGREED_COLUMNS = {
 }
 
 
-def unreadable_values(rows: DataFrame, fields: Sequence[RawField]) -> DataFrame:
-    """Each text on which a strict build would stop, with its number of rows and its least listing id."""
+def _unreadable(rows: DataFrame, *fields: RawField) -> DataFrame:
     lost = [F.when(field.is_unreadable(), F.col(field.column)).alias(field.column) for field in fields]
     return (
         rows.select("listing_id", *lost)
@@ -39,6 +39,16 @@ def unreadable_values(rows: DataFrame, fields: Sequence[RawField]) -> DataFrame:
     )
 
 
+def unreadable_values(exports: Mapping[str, DataFrame]) -> DataFrame:
+    """Each text on which a strict build would stop, with its number of rows and its least listing id."""
+    found = {
+        "listings": _unreadable(keyed_listings(exports["listings"]), BATHROOMS, PRICE, VERIFICATIONS),
+        "listing_calendar": _unreadable(exports["listing_calendar"].where(HAS_DAY_KEYS), RESERVATION),
+        "amenities_changelog": _unreadable(exports["amenities_changelog"].where("listing_id IS NOT NULL"), AMENITIES),
+    }
+    return stack(found, "source_table")
+
+
 def calendar_conflicts(records: DataFrame) -> DataFrame:
     """The days whose records disagree on price, stay limits or availability.
 
@@ -48,7 +58,7 @@ def calendar_conflicts(records: DataFrame) -> DataFrame:
     differs = " OR ".join(f"min({column}) != max({column})" for column in _AGREED_COLUMNS)
     conflicting = records.groupBy(*DAY_KEYS).agg(F.expr(f"{differs} AS differs")).where("differs")
     return (
-        records.join(conflicting, list(DAY_KEYS), "left_semi")
+        records.join(lookup(conflicting), list(DAY_KEYS), "left_semi")
         .groupBy(*DAY_KEYS)
         .agg(
             F.expr("count(*) AS row_count"),
@@ -115,7 +125,7 @@ def amenity_drift(raw_listings: DataFrame, changes: DataFrame) -> DataFrame:
     timed = changes.where("change_at IS NOT NULL")
     logged = (
         latest_per_key(timed, ["listing_id"], ["change_at", "amenities_list"])
-        .join(keyed_listings(raw_listings), "listing_id", "left_semi")
+        .join(keyed_listings(raw_listings).select("listing_id").distinct(), "listing_id")
         .selectExpr("listing_id", "coalesce(array_compact(amenities_list), array()) AS logged")
     )
     exported = exported_amenities(raw_listings).groupBy("listing_id").agg(F.expr("collect_set(amenity) AS labels"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staygrid.models import amenities, calendar, listings
+from staygrid.models import amenities, listings
 from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.market import AS_OF, Market
 from staygrid.models.mart import listings_daily_mart
@@ -139,13 +139,7 @@ def check_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that stop a strict build and become null in a lenient one."""
-    raw = read_exports(spark, data_dir)
-    parsed = {
-        "listings": (listings.keyed_listings(raw["listings"]), [listings.BATHROOMS, listings.PRICE, listings.VERIFICATIONS]),
-        "listing_calendar": (raw["listing_calendar"].where(calendar.HAS_DAY_KEYS), [calendar.RESERVATION]),
-        "amenities_changelog": (raw["amenities_changelog"].where("listing_id IS NOT NULL"), [amenities.AMENITIES]),
-    }
-    return stack({name: audits.unreadable_values(*source) for name, source in parsed.items()}, "source_table")
+    return audits.unreadable_values(read_exports(spark, data_dir))
 
 
 def audit_calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +160,7 @@ def audit_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_amenity_coverage(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Why calendar days have no known amenities in the mart."""
     market = Market(spark, data_dir, as_of)
-    return audits.amenity_coverage(market.nights, market.changes, market.history, as_of)
+    return audits.amenity_coverage(market.nights, market.changes, market.periods, as_of)
 
 
 def audit_amenity_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: far smaller for many rows, and of a size that the planner knows."""
+    folder = scratch_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Share a scan out over all cores before costly work per row. A large scan is left as it is."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

@@ -17,9 +17,8 @@ MAX_PARTITIONS = 200_000
 # Helper columns have a hyphen in their name, which no flag column can have.
 SLICE = "write-slice"
 
-# A partition has a slice for every few shuffle tasks, and enough to keep the cores of one machine busy.
+# With a year of monthly partitions, this gives every shuffle task about two slices.
 _TASKS_PER_SLICE = 6
-_LEAST_SLICES = 64
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class Layout:
         values = rows.selectExpr(self.partition_value).distinct()
         return {value for (value,) in collect_at_most(values, MAX_PARTITIONS, "partitions")}
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
+    def with_slice(self, rows: DataFrame, least_slices: int = 1) -> DataFrame:
         """Add the column ``SLICE``, the unit in which rows go to writing tasks: some keys of one partition.
 
         A task so writes a few large files, where a shuffle by key alone would give it a small one for
@@ -61,7 +60,7 @@ class Layout:
         if not self.partition_name:
             return rows.selectExpr("*", f"hash({key}) AS {quoted(SLICE)}")
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = max(tasks // _TASKS_PER_SLICE, _LEAST_SLICES)
+        slices = max(tasks // _TASKS_PER_SLICE, least_slices)
         return rows.selectExpr("*", f"hash({self.partition_value}, pmod(hash({key}), {slices})) AS {quoted(SLICE)}")
 
     def sort(self, rows: DataFrame) -> DataFrame:

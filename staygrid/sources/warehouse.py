@@ -167,7 +167,7 @@ class Warehouse:
         )
 
     def superseded_folders(self) -> list[str]:
-        """The writes that no table uses any more, for a retention job to remove once readers are done."""
+        """The writes that no table uses any more, which a retention job may remove while no job is running."""
         in_use = {"/".join(f.split("/")[:3]) for table in self._tables.values() for f in table.folders}
         tables = (f"tables/{name}" for name in self._folder.names("tables"))
         writes = (f"{table}/{write}" for table in tables for write in self._folder.names(table))

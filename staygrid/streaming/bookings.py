@@ -13,6 +13,7 @@ from staygrid.incremental.merge import newer_than_stored, replace_keys, unseen
 from staygrid.incremental.tables import NIGHT_VERSION, updated_days
 from staygrid.models.calendar import BY_DAY, DAY_KEYS, nights_of_days
 from staygrid.models.listings import listing_neighborhoods
+from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import with_neighbors
 from staygrid.operators.stacking import union_all
 from staygrid.runtime import materialize, run_together
@@ -52,7 +53,7 @@ class BookingEvents(StreamJob):
         updates = cleaned_updates(batch).select(*self._UPDATE)
         nights = updates.select(*DAY_KEYS).distinct()
         months = draft.partitions_of(self.table, updates)
-        earlier = draft.read(self.table, months).join(nights, list(DAY_KEYS), "left_semi")
+        earlier = draft.read(self.table, months).join(lookup(nights), list(DAY_KEYS), "left_semi")
         sequence = updates.union(earlier.select(*self._UPDATE)).distinct()
         events = with_neighbors(sequence, DAY_KEYS, "updated_at", ["reservation_id"], ["update_id"]).selectExpr(
             "update_id",

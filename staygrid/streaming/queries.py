@@ -67,5 +67,5 @@ def stream_monthly_revenue(
     """The monthly revenue by an amenity after all bookings, cancellations and price changes in the feed."""
     market, warehouse = Market(spark, data_dir, as_of), Warehouse.scratch(spark, "live_revenue")
     store_calendar = partial(warehouse.replace, "calendar_daily", market.daily, DAILY_LAYOUT)
-    history, _ = run_together(spark, [partial(materialize, market.history), store_calendar])
+    history, _ = run_together(spark, [partial(materialize, market.periods), store_calendar])
     return _play(LiveRevenue(warehouse, history, amenity), data_dir, batches)

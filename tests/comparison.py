@@ -33,7 +33,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floating-point values agree to nine digits."""
     connection = duckdb.connect()
     actual, expected = _in_fixed_order(connection, actual), _in_fixed_order(connection, expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name, got, wanted in zip(actual.schema.names, actual.columns, expected.columns):
         if pa.types.is_floating(got.type):

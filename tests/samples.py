@@ -108,7 +108,9 @@ _IDS = [None, -5, 0, 2**62, *[1] * 12, *range(2, 22)]
 _TEXTS = [None, "", " ", "\t", "Loft", " loft ", "LOFT\u3000", "\xa0Dock\xa0 Row", "\tDock  Row\r\n", 'a "b", c\\', "🏠"]
 _PLACES = [None, "US", " us", "MASSACHUSETTS", "A, B", "A, B, US", "A,  B, C", ", , x", "A, B, C, D", "A,B,C"]
 _PRICES = [None, "", "$1,180.00", " $55.50 ", "-$45.00", "+7", "$0", "on request", "€95,00", "1e3", "NaN", "$.5", "80"]
-_METHODS = ["email", "Email", " email", "phone", "price", "listing price", "listing id", "update_id", "lockbox", "", None]
+_METHODS = [
+    "email", "Email", " email", "phone", "price", "listing price", "listing id", "update_id", "lockbox", "", None,
+]
 _COMMON_LABELS = ["Wifi", "Oven", "Iron", "Towels", "Heating", "Kettle", "Crib", "Gym", "Lockbox", "First aid kit"]
 _ODD_LABELS = [
     None, "", ".", "a`b", "100%", "it's", "back\\slash", "Valid from", "first day", "calendar date month", "phone",

@@ -154,7 +154,8 @@ def test_a_build_that_dies_while_writing_resumes_to_the_same_mart(spark, warehou
 
 
 @pytest.mark.parametrize(
-    ("as_of", "input_id", "run"), [(AS_OF, "tiny", 1), (day("2022-08-01"), "tiny", 2), (AS_OF, "new", 2), (AS_OF, None, 2)]
+    ("as_of", "input_id", "run"),
+    [(AS_OF, "tiny", 1), (day("2022-08-01"), "tiny", 2), (AS_OF, "new", 2), (AS_OF, None, 2)],
 )
 def test_a_table_is_kept_only_for_the_same_input_and_date(spark, warehouse, as_of, input_id, run):
     with pytest.raises(BuildStoppedError):

@@ -52,7 +52,8 @@ def test_any_text_survives_a_round_trip_with_mixed_line_ends(load):
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_every_record_is_accepted_or_rejected_with_its_text(load, line_end, multiline):
-    lines = ["ID,DATE,NOTE", "1,2022-01-31, x ", "", ",,", "2,2022-01-31", "3,2022-01-31,x,", " 4,,x", '5,2022-02-30,"a,b"']
+    lines = ["ID,DATE,NOTE", "1,2022-01-31, x ", "", ",,"]
+    lines += ["2,2022-01-31", "3,2022-01-31,x,", " 4,,x", '5,2022-02-30,"a,b"']
     accepted, rejected = load(line_end.join(lines), "id int, date date, note string", multiline)
     assert accepted == [(None, None, None), (1, day("2022-01-31"), " x ")]
     assert rejected == [

@@ -11,7 +11,8 @@ from tests.comparison import assert_same_rows, rows_of
 
 def pivoted(spark, rows):
     long = local_table(spark, rows, "id int, label string")
-    return flags.pivot_flags(long, ["id"], "label", flags.name_flags("tag", flags.discover_labels(long, "label"), ["id"]))
+    named = flags.name_flags("tag", flags.discover_labels(long, "label"), ["id"])
+    return flags.pivot_flags(long, ["id"], "label", named)
 
 
 def test_names_are_spelled_safely_and_never_clash():

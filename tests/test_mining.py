@@ -65,7 +65,8 @@ def test_spelling_groups_count_code_points_and_no_swaps(spark):
 
 def test_synonyms_are_found_without_shared_wording_and_look_alikes_are_not(spark):
     chance = random.Random(4)
-    wordings = [["elevator", "elevator", "lift"], ["wifi"] * 20 + ["wi-fi"], ["dryer"], ["hair dryer"], ["pool"], ["oven"]]
+    wordings = [["elevator", "elevator", "lift"], ["wifi"] * 20 + ["wi-fi"]]
+    wordings += [["dryer"], ["hair dryer"], ["pool"], ["oven"]]
     lists = [[chance.choice(words) for words in wordings if chance.random() < 0.6] for _ in range(3000)]
     suggestions = synonym_suggestions(changes_of(spark, [*lists, [None], []]))
     assert rows_of(suggestions, "amenity", "suggested_label") == [("lift", "elevator"), ("wi-fi", "wifi")]

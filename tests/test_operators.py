@@ -92,7 +92,9 @@ def test_the_day_of_a_change_after_midnight_has_no_period(spark):
 
 def test_fan_out_join_is_a_left_join_spread_over_tasks(spark):
     left = spark.range(60).selectExpr("nullif(id % 6, 5) AS key", "id AS day")
-    right = spark.range(900, numPartitions=3).selectExpr("if(id % 9 = 0, nullif(id % 4, 3), 1) AS key", "id % 2 AS copy")
+    right = spark.range(900, numPartitions=3).selectExpr(
+        "if(id % 9 = 0, nullif(id % 4, 3), 1) AS key", "id % 2 AS copy"
+    )
     joined = left_join_with_fan_out(left, right, "key", copies_per_task=20)
     assert_same_rows(joined, left.join(right, "key", "left"))
 
@@ -136,7 +138,8 @@ def test_checks_report_planted_faults(spark):
 def test_linked_groups_follow_long_chains_and_large_keys(spark):
     chain = random.Random(1).sample(range(1000, 1300), 300)
     memberships = [(item, f"link {index}") for index, pair in enumerate(itertools.pairwise(chain)) for item in pair]
-    memberships += [(item, f"step {item // 2}") for item in range(64)] + [(n, f"rung {(n + 1) // 2}") for n in range(64)]
+    memberships += [(item, f"step {item // 2}") for item in range(64)]
+    memberships += [(item, f"rung {(item + 1) // 2}") for item in range(64)]
     memberships += [(item, "crowd") for item in range(5000, 7000)] + [(9000, "alone")] * 2
     expected = [
         *((item, 0) for item in range(1, 64)),
