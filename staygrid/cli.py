@@ -18,6 +18,7 @@ from staygrid.plans.build import Build
 from staygrid.plans.lineage import MART, MODELS, with_downstream, with_upstream
 from staygrid.plans.quarantine import build_with_quarantine
 from staygrid.quality.suite import ChecksFailedError
+from staygrid.runtime import local_table
 from staygrid.sources.csv_load import load_delivery
 from staygrid.sources.tables import EXPORTS, FEEDS, fingerprint, read_exports, read_table
 from staygrid.sources.warehouse import Warehouse
@@ -84,8 +85,9 @@ def _monthly_revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 def _price_change(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Average the change in nightly price between two dates per neighborhood."""
     warehouse = Warehouse(spark, args.warehouse)
-    days, listings = warehouse.read("calendar_daily"), warehouse.read("listing_dimension")
-    return prices.price_change_by_neighborhood(days, listings, args.start, args.end)
+    dates = local_table(spark, [(args.start,), (args.end,)], "calendar_date date")
+    days = warehouse.read("calendar_daily", warehouse.partitions_of("calendar_daily", dates))
+    return prices.price_change_by_neighborhood(days, warehouse.read("listing_dimension"), args.start, args.end)
 
 
 def _longest_stay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

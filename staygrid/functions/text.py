@@ -13,8 +13,8 @@ SPACE_SEPARATORS = (
     " \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
 )
 
-# A lone space is already tidy, so it is not matched and most texts are not rewritten at all.
-_UNTIDY_WHITE_SPACE = r"[ \t\n\f\r]{2,}|[\t\n\f\r]"
+# Java's \s would also take the vertical tab.
+_WHITE_SPACE_RUN = r"[ \t\n\f\r]+"
 
 # Locations that name a place without its other pieces, in lower case, with their state and country.
 KNOWN_PLACES = {
@@ -46,7 +46,7 @@ def tidy(text: Column | str) -> Column:
     Tabs and line breaks are not spaces for the first step, so an outer tab leaves one space.
     """
     stripped = F.btrim(text, F.lit(SPACE_SEPARATORS))
-    return F.nullif(F.regexp_replace(stripped, _UNTIDY_WHITE_SPACE, " "), F.lit(""))
+    return F.nullif(F.regexp_replace(stripped, _WHITE_SPACE_RUN, " "), F.lit(""))
 
 
 def mentions(text: Column | str, word: str) -> Column:

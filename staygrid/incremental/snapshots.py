@@ -10,6 +10,7 @@ from staygrid.models.listings import BY_LISTING, keyed_listings
 from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import with_neighbors, with_position
 from staygrid.operators.relabel import relabelled_set
+from staygrid.runtime import materialize
 from staygrid.sources.warehouse import Warehouse
 
 EXPORTS_TABLE = "amenity_exports"
@@ -54,7 +55,8 @@ def snapshot_amenities(warehouse: Warehouse, updates: DataFrame) -> None:
     with warehouse.transaction() as draft:
         draft.create_if_missing(EXPORTS_TABLE, _EXPORTS_SCHEMA, BY_LISTING)
         draft.create_if_missing(VERSIONS_TABLE, _VERSIONS_SCHEMA, BY_LISTING)
-        applied = upsert(draft, EXPORTS_TABLE, exported_sets(updates), ["listing_id", "exported_at"], ["update_id"])
+        delivered = materialize(exported_sets(updates))
+        applied = upsert(draft, EXPORTS_TABLE, delivered, ["listing_id", "exported_at"], ["update_id"])
         changed = applied.select("listing_id").distinct()
         exports = draft.read(EXPORTS_TABLE, draft.partitions_of(EXPORTS_TABLE, changed))
         versions = versions_of_exports(exports.join(lookup(changed), "listing_id", "left_semi"))

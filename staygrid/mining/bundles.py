@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +10,9 @@ from staygrid.operators.itemsets import frequent_itemsets
 
 def frequent_bundles(amenity_sets: DataFrame, least_support: float = 0.15, largest: int = 4) -> DataFrame:
     """Every bundle of two to ``largest`` amenities that this share of the listings has, with its lift."""
-    total = amenity_sets.count()
-    least_count = math.ceil(Fraction(str(least_support)) * total)
-    frequent = frequent_itemsets(amenity_sets.selectExpr("amenities AS items"), least_count, largest).selectExpr(
-        "items AS amenities", "size(items) AS bundle_size", "count AS listing_count", f"count / {total} AS support"
+    baskets = amenity_sets.selectExpr("amenities AS items")
+    frequent = frequent_itemsets(baskets, least_support, largest).selectExpr(
+        "items AS amenities", "size(items) AS bundle_size", "count AS listing_count", "support"
     )
     singles = frequent.where("bundle_size = 1").selectExpr("amenities[0] AS amenity", "support AS own_support")
     return (

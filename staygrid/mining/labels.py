@@ -31,8 +31,7 @@ def spelling_groups(changes: DataFrame) -> DataFrame:
     filed together are exactly those one edit apart, so no two labels are ever compared.
     """
     labels = materialize(
-        changes.selectExpr("listing_id", "explode(amenities_list) AS amenity")
-        .where("amenity IS NOT NULL")
+        changes.selectExpr("listing_id", "explode(array_compact(amenities_list)) AS amenity")
         .groupBy("amenity")
         .agg(F.expr("count(DISTINCT listing_id) AS listing_count"))
     )
@@ -89,8 +88,8 @@ def synonym_suggestions(changes: DataFrame, least_confidence: float = 0.5) -> Da
     ``confidence`` weighs that evidence, from each listing's latest list, against how alike the two are
     worded; labels with no wording in common need many more listings to be suggested.
     """
-    stated = changes.where("array_max(amenities_list) IS NOT NULL")
-    latest = latest_per_key(stated, ["listing_id"], ["change_at", "amenities_list"])
+    marked = changes.selectExpr("*", "array_max(amenities_list) IS NOT NULL AS has_labels")
+    latest = latest_per_key(marked, ["listing_id"], ["has_labels", "change_at", "amenities_list"]).where("has_labels")
     sets = materialize(latest.groupBy(standard_set().alias("amenities")).agg(F.expr("count(*) AS listings")))
     listing_total = sets.selectExpr("coalesce(sum(listings), 1)").first()[0]
 

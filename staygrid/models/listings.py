@@ -94,7 +94,7 @@ def listings_clean(listings: DataFrame, strict: bool = False, carry: Sequence[st
 
 def verifications_long(listings: DataFrame) -> DataFrame:
     """One row per listing, host and verification method, as written. Null and empty lists give none."""
-    method = "explode(host_verifications_list) AS host_verification"
+    method = "explode(array_distinct(host_verifications_list)) AS host_verification"
     return listings.selectExpr("listing_id", "host_id", method).distinct()
 
 

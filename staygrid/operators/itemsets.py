@@ -7,6 +7,9 @@ frequent subsets. This is a level-wise search on bitmaps instead (Zaki, 2000): r
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,7 @@ from staygrid.operators.stacking import union_all
 from staygrid.runtime import materialize, materialize_as_table
 
 
-def _single_items(baskets: DataFrame) -> DataFrame:
-    # The numbers are arbitrary, so they are stored before anything depends on them.
-    numbered = materialize(baskets.withColumn("number", F.monotonically_increasing_id()))
+def _single_items(numbered: DataFrame) -> DataFrame:
     return (
         numbered.selectExpr("number", "explode(items) AS item")
         .groupBy(F.expr("number div 64 AS block"), "item")
@@ -42,15 +43,20 @@ def _one_item_larger(frequent: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(baskets: DataFrame, least_count: int, largest: int) -> DataFrame:
-    """The sorted ``items`` and ``count`` of each set of up to ``largest`` items that enough baskets hold.
+def frequent_itemsets(baskets: DataFrame, least_support: float, largest: int) -> DataFrame:
+    """Each set of up to ``largest`` items that at least this share of the baskets holds.
 
-    ``baskets`` has ``items``, an array without nulls.
+    ``baskets`` has ``items``, an array without nulls. Returns sorted ``items``, ``count`` and ``support``.
     """
-    candidates, found = _single_items(baskets), []
+    # The numbers are arbitrary, so they are stored before anything depends on them.
+    numbered = materialize(baskets.withColumn("number", F.monotonically_increasing_id()))
+    total = numbered.count()
+    least_count = math.ceil(Fraction(str(least_support)) * total)
+
+    candidates, found = _single_items(numbered), []
     for size in range(1, largest + 1):
         counts = candidates.groupBy("prefix", "item").agg(F.expr("sum(bit_count(holders)) AS count"))
         found.append(materialize_as_table(counts.where(F.col("count") >= least_count)))
         if size < largest:
             candidates = _one_item_larger(candidates.join(found[-1], ["prefix", "item"], "left_semi"))
-    return union_all(found).selectExpr("array_append(prefix, item) AS items", "count")
+    return union_all(found).selectExpr("array_append(prefix, item) AS items", "count", f"count / {total} AS support")

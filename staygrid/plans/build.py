@@ -41,6 +41,7 @@ class Build:
     as_of: dt.date = field(default_factory=dt.date.today)
     strict: bool = False
     input_id: str | None = None
+    _current_views: set[str] = field(default_factory=set, init=False, repr=False)
 
     def run(self, select: Collection[str] = MODELS, should_stop: Callable[[str], bool] | None = None) -> None:
         """Publish the selected models without checking them. Other tables are used as they are stored.
@@ -83,17 +84,19 @@ class Build:
 
         Stores the table ``quality_report``, then raises ``ChecksFailedError`` if any check failed.
         """
+        self._current_views.clear()
         checks = [partial(check_model, name, self.read(name)) for name in select]
         findings = run_together(self.warehouse.spark, checks)
         store_report(self.warehouse, findings)
         raise_on_failures(findings)
 
     def read(self, name: str) -> DataFrame:
-        """A raw table or model by name. A view, which ends with its session, is published again if needed."""
+        """A raw table or model by name. A view is published anew unless this run has done so."""
         if name in self.sources:
             return self.sources[name]
-        if name not in self.warehouse and name in MODELS and not MODELS[name].layout:
-            self.warehouse.publish_view(name, self._define(MODELS[name]))
+        is_view = name in MODELS and not MODELS[name].layout and name not in self.warehouse.tables
+        if is_view and name not in self._current_views:
+            self._publish_view(MODELS[name])
         return self.warehouse.read(name)
 
     def expose(self) -> None:
@@ -105,9 +108,13 @@ class Build:
         settings = {setting: getattr(self, setting) for setting in model.settings}
         return model.define(*map(self.read, model.inputs), **settings)
 
+    def _publish_view(self, model: Model) -> None:
+        self.warehouse.publish_view(model.name, self._define(model))
+        self._current_views.add(model.name)
+
     def _publish(self, model: Model, run: int) -> None:
         if not model.layout:
-            self.warehouse.publish_view(model.name, self._define(model))
+            self._publish_view(model)
         elif self._is_finished(model.name):
             _log.info("Kept %s", model.name)
         else:
@@ -123,6 +130,7 @@ class Build:
                 if model.name in select:
                     step(model)
 
+        self._current_views.clear()
         run_together(self.warehouse.spark, [partial(follow, chain) for chain in CHAINS])
         follow([MART])
 

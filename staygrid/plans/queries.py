@@ -88,7 +88,7 @@ def rebuild_amenity_branch(spark: SparkSession, data_dir: str, as_of: dt.date =
     changelog = first.read("amenities_changelog")
     updates = read_table(spark, data_dir, "amenity_updates").distinct().select(*changelog.columns)
     second = Build(first.warehouse, {"amenities_changelog": changelog.unionByName(updates)}, as_of)
-    second.run(with_downstream("amenity_changes_clean"))
+    second.run(with_downstream("amenity_history"))
     return amenity_changes_between(before, second.read(MART.name))
 
 

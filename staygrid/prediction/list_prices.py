@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from functools import partial
 
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,11 @@ _SIZE_AND_ROOM = ("accommodates_count", "bedrooms_count", "bathroom_count", "is_
 # A trait is learned if this share of the listings has it, and three at least. That also bounds their number.
 _LEAST_TRAIT_SHARE = 1e-4
 # The penalty weighs as much as this many listings, so it matters less the more there are.
-_PRIOR_LISTINGS = 5
+_PRIOR_LISTINGS = 8
+# One amenity is expected to move the price by this fraction of what size or place do, and is penalized to match.
+_AMENITY_SCALE = 0.3
+# Counts beyond this many steps are told apart no further.
+_MOST_STEPS = 16
 
 
 def amenity_price_premiums(listings: DataFrame, amenity_sets: DataFrame, penalty: float = 0.01) -> DataFrame:
@@ -49,70 +55,73 @@ def amenity_price_premiums(listings: DataFrame, amenity_sets: DataFrame, penalty
     return local_table(listings.sparkSession, rows, "feature string, price_factor double, listing_count bigint")
 
 
-def _traits(listings: DataFrame, amenity_sets: DataFrame) -> DataFrame:
-    """Each listing's greatest usable price, and its other attributes as a set of tokens.
+def _steps(name: str, count: str) -> str:
+    """SQL for a token per whole step up to a listing's count.
 
-    A count gives a token for each step up to its value, so neighboring sizes share most of their weights
-    and an absurd one cannot run away with the prediction.
+    Neighboring sizes so share most of their weights, and an absurd one cannot run away with a prediction.
     """
+    steps = f"sequence(0, int(least(greatest(max({count}), 0), {_MOST_STEPS})))"
+    return f"if(max({count}) IS NULL, array('{name}:unknown'), transform({steps}, step -> '{name}:' || step))"
+
+
+def _traits(listings: DataFrame, amenity_sets: DataFrame) -> DataFrame:
+    """Each listing's greatest usable price, and its other attributes as a set of tokens."""
     kinds = ("host_neighborhood", "property_type", "is_entire_property", "is_private_room")
-    counts = {
-        "guests": "accommodates_count",
-        "bedrooms": "bedrooms_count",
-        "half_baths": "bathroom_count * 2",
-        "rating": "review_scores_rating * 4 - 14",
-    }
-    steps = (
-        f"if({value} IS NULL, array('{name}:unknown'),"
-        f" transform(sequence(0, int(least(greatest({value}, 0), 16))), step -> '{name}:' || step))"
-        for name, value in ((name, f"max({value})") for name, value in counts.items())
-    )
-    named = ", ".join(f"'{kind}:' || coalesce(string(min({kind})), '')" for kind in kinds)
+    tokens = [
+        *(f"array('{kind}:' || coalesce(string(min({kind})), ''))" for kind in kinds),
+        _steps("guests", "accommodates_count"),
+        _steps("bedrooms", "bedrooms_count"),
+        _steps("half_baths", "bathroom_count * 2"),
+        _steps("quarter_stars", "(review_scores_rating - 3.5) * 4"),
+    ]
     offered = "transform(coalesce(amenities, array()), label -> 'amenity:' || label)"
     return (
         listings.groupBy("listing_id")
-        .agg(
-            F.expr(f"max({_USABLE_PRICE}) AS actual_price"),
-            F.expr(f"concat(array({named}), {', '.join(steps)}) AS traits"),
-        )
+        .agg(F.expr(f"max({_USABLE_PRICE}) AS actual_price"), F.expr(f"concat({', '.join(tokens)}) AS traits"))
         .join(amenity_sets, "listing_id", "left")
         .selectExpr("listing_id", "actual_price", f"concat(traits, {offered}) AS traits")
     )
 
 
-def fair_prices(warehouse: Warehouse, listings: DataFrame, amenity_sets: DataFrame, folds: int = 4) -> DataFrame:
+def _weights_by_fold(described: DataFrame, folds: int) -> DataFrame:
+    """For each ``fold``, the ``weight`` of each ``trait`` and of the intercept, learned from the other folds."""
+    spark, total = described.sparkSession, described.count()
+    traits = list(token_counts(described, "traits", max(3, math.ceil(total * _LEAST_TRAIT_SHARE))))
+    scales = [_AMENITY_SCALE if trait.startswith("amenity:") else 1.0 for trait in traits]
+
+    def learn(fold: int) -> list[tuple]:
+        fit = fit_ridge(examples.where(f"fold != {fold}"), "ln(actual_price)", _PRIOR_LISTINGS / total)
+        if fit is None:
+            return []
+        weights = ((fold, trait, weight * scale) for trait, weight, scale in zip(traits, fit.weights, scales))
+        return [(fold, "intercept", fit.intercept), *weights]
+
+    learned = []
+    if traits:
+        priced = with_features(described.where("actual_price IS NOT NULL"), "traits", traits)
+        scaling = ElementwiseProduct(scalingVec=scales, inputCol="unscaled", outputCol="features")
+        examples = scaling.transform(priced.withColumnRenamed("features", "unscaled"))
+        learned = run_together(spark, [partial(learn, fold) for fold in range(folds)])
+    return local_table(spark, itertools.chain(*learned), "fold int, trait string, weight double")
+
+
+def fair_prices(warehouse: Warehouse, listings: DataFrame, amenity_sets: DataFrame, folds: int = 5) -> DataFrame:
     """A predicted list price for every listing, from a model that has not seen the listing's own price.
 
     Listings fall into folds by their id, and each fold is scored by a ridge regression of the log price
-    trained on the others. Stores the table ``price_model_errors``, whose errors are so out of sample.
+    trained on the others. Stores the table ``price_model_errors``, whose errors are therefore out of sample.
     """
-    spark = warehouse.spark
     described = materialize(_traits(listings, amenity_sets).selectExpr("*", f"pmod(hash(listing_id), {folds}) AS fold"))
-    total, priced_total = described.selectExpr("count(*)", "count(actual_price)").first()
-    vocabulary = list(token_counts(described, "traits", max(3, math.ceil(total * _LEAST_TRAIT_SHARE))))
-
-    weights = []
-    if priced_total and vocabulary:
-        examples = with_features(described.where("actual_price IS NOT NULL"), "traits", vocabulary)
-        train = partial(fit_ridge, target="ln(actual_price)", penalty=_PRIOR_LISTINGS / total)
-        fits = run_together(spark, [partial(train, examples.where(f"fold != {fold}")) for fold in range(folds)])
-        for fold, fit in enumerate(fits):
-            if fit:
-                weights += [(fold, *pair) for pair in zip(["intercept", *vocabulary], [fit.intercept, *fit.weights])]
-
-    model = local_table(spark, weights, "fold int, trait string, weight double")
     predictions = materialize(
         described.selectExpr("*", "explode(array_append(traits, 'intercept')) AS trait")
-        .join(model, ["fold", "trait"], "left")
+        .join(_weights_by_fold(described, folds), ["fold", "trait"], "left")
         .groupBy("listing_id", "actual_price")
         .agg(F.expr("exp(sum(weight)) AS predicted_price"))
     )
-    warehouse.replace(
-        ERRORS_TABLE,
-        predictions.selectExpr(
-            "count(actual_price * predicted_price) AS scored_listings",
-            "sqrt(avg(pow(ln(predicted_price) - ln(actual_price), 2))) AS log_price_error",
-            "stddev_pop(ln(actual_price)) AS log_price_deviation",
-        ),
+    errors = predictions.selectExpr(
+        "count(actual_price * predicted_price) AS scored_listings",
+        "sqrt(avg(pow(ln(predicted_price) - ln(actual_price), 2))) AS log_price_error",
+        "stddev_pop(ln(actual_price)) AS log_price_deviation",
     )
+    warehouse.replace(ERRORS_TABLE, errors)
     return predictions

@@ -37,5 +37,5 @@ def occupancy_forecast(spark: SparkSession, data_dir: str, start: dt.date = dt.d
 
 def amenity_recommendations(spark: SparkSession, data_dir: str, top: int = 3, as_of: dt.date = AS_OF) -> DataFrame:
     """The missing amenities most likely to raise each listing's revenue, learned from similar listings."""
-    market = Market(spark, data_dir, as_of)
-    return recommendations.amenity_recommendations(market.nights, market.listings, market.periods, top)
+    market = Market(spark, data_dir)
+    return recommendations.amenity_recommendations(market.nights, market.raw("listings"), market.changes, as_of, top)

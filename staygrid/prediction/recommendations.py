@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygrid.analyses.inputs import labelled_periods, month_of_day, night_totals, sums
+from staygrid.mining.labels import synonym_suggestions
+from staygrid.models.amenities import amenity_periods, current_amenity_sets
+from staygrid.models.listings import listings_clean
 from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import latest_per_key
 from staygrid.operators.periods import join_point_in_time, with_covered_days
 from staygrid.operators.regression import fit_ridge, token_counts, with_features
-from staygrid.runtime import local_table, materialize
+from staygrid.runtime import local_table, materialize, run_together
 
-# The penalty weighs as much as this many listings; an amenity seen in far fewer gets little credit.
-_PRIOR_LISTINGS = 30
+# The penalty weighs as much as this many listings; listings differ some ten times more than an amenity matters.
+_PRIOR_LISTINGS = 100
 # Revenue beyond this multiple of the peers' is taken for a pricing error.
 _GREATEST_RATIO = 5
 
@@ -55,36 +60,67 @@ def _uplifts(performance: DataFrame, periods: DataFrame) -> DataFrame:
     return local_table(performance.sparkSession, gains, "amenity string, revenue_uplift double")
 
 
-def amenity_recommendations(
-    nights: DataFrame, listings: DataFrame, history: DataFrame, top: int = 3, least_peer_share: float = 0.1
-) -> DataFrame:
-    """For each listing, the ``top`` amenities that it lacks and that promise the most revenue.
-
-    ``revenue_uplift`` is the share of its peers' revenue that listings earn on top while they have the
-    amenity; ``gain_per_day`` is that in money for this listing. Only amenities that ``least_peer_share`` of
-    its peers offer are proposed. These are associations, which hosts' own choices can bias, and no proof.
-    """
-    periods = materialize(labelled_periods(history).where("size(amenities) > 0 AND valid_from IS NOT NULL"))
-    peer_groups = _peer_groups(listings)
-    performance = materialize(_performance(nights, periods, peer_groups))
-
-    current = materialize(
-        latest_per_key(periods, ["listing_id"], ["valid_from", "valid_to", "amenities"]).join(peer_groups, "listing_id")
-    )
-    options = (
+def _options(current: DataFrame, uplifts: DataFrame, least_peer_share: float) -> DataFrame:
+    """For each peer group, the paying amenities that enough of its listings offer."""
+    return (
         current.selectExpr("peers", "explode(amenities) AS amenity")
         .groupBy("peers", "amenity")
         .count()
         .join(current.groupBy("peers").agg(F.expr("count(*) AS peer_count")), "peers")
         .selectExpr("*", "count / peer_count AS peer_share")
         .where(F.col("peer_share") >= least_peer_share)
-        .join(_uplifts(performance, periods), "amenity")
+        .join(uplifts, "amenity")
+    )
+
+
+def _owned(amenity_sets: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """``owned``: every label in any of a listing's sets, together with the labels that mean the same."""
+    both_ways = synonyms.selectExpr("stack(2, amenity, suggested_label, suggested_label, amenity) AS (amenity, other)")
+    others = both_ways.groupBy("amenity").agg(F.expr("collect_set(other) AS others"))
+    return (
+        amenity_sets.selectExpr("listing_id", "explode(amenities) AS amenity")
+        .join(lookup(others), "amenity", "left")
+        .selectExpr("listing_id", "explode(array_append(coalesce(others, array()), amenity)) AS label")
+        .groupBy("listing_id")
+        .agg(F.expr("collect_set(label) AS owned"))
+    )
+
+
+def amenity_recommendations(
+    nights: DataFrame,
+    raw_listings: DataFrame,
+    changes: DataFrame,
+    as_of: dt.date | None = None,
+    top: int = 3,
+    least_peer_share: float = 0.1,
+) -> DataFrame:
+    """For each listing with an amenity history, the ``top`` amenities that it lacks and that promise most.
+
+    ``revenue_uplift`` is the share of its peers' revenue that listings earn on top while they have the
+    amenity; ``gain_per_day`` is that in money for this listing. An amenity is proposed only if
+    ``least_peer_share`` of the peers offer it, and neither the listing's export nor its latest change names
+    it in any wording. These are associations, which hosts' own choices can bias, and no proof of an effect.
+    """
+    changes = materialize(changes)
+    periods = materialize(labelled_periods(amenity_periods(changes, as_of))).where("size(amenities) > 0")
+    peer_groups = _peer_groups(listings_clean(raw_listings))
+    latest = latest_per_key(periods, ["listing_id"], ["valid_from"]).select("listing_id", "amenities")
+    performance, current, synonyms = run_together(
+        nights.sparkSession,
+        [
+            lambda: materialize(_performance(nights, periods, peer_groups)),
+            lambda: materialize(latest.join(peer_groups, "listing_id")),
+            lambda: materialize(synonym_suggestions(changes)),
+        ],
     )
+    owned = _owned(current.drop("peers").unionByName(current_amenity_sets(raw_listings)), synonyms)
+    options = _options(current, _uplifts(performance, periods), least_peer_share)
     potential = performance.groupBy("listing_id").agg(F.expr("sum(peer_revenue) / sum(listing_days) AS per_day"))
     best_first = Window.partitionBy("listing_id").orderBy(F.desc("revenue_uplift"), "amenity")
     return (
-        current.join(lookup(options), "peers")
-        .where("NOT array_contains(amenities, amenity)")
+        current.join(owned, "listing_id")
+        .join(lookup(options), "peers")
+        .where("NOT array_contains(owned, amenity)")
         .withColumn("recommendation_rank", F.row_number().over(best_first))
         .where(F.col("recommendation_rank") <= top)
         .join(potential, "listing_id", "left")

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from staygrid.functions.parsing import typed_field
 from staygrid.functions.text import quoted, text_literal
+from staygrid.operators.stacking import stack
 from staygrid.runtime import run_together
 from staygrid.sources.tables import SCHEMAS
 from staygrid.sources.warehouse import Warehouse
@@ -112,3 +113,13 @@ def load_delivery(warehouse: Warehouse, folder: str, datasets: Iterable[str] = D
 
     with warehouse.transaction() as draft:
         run_together(warehouse.spark, [partial(load, draft, dataset) for dataset in datasets])
+
+
+def load_summary(warehouse: Warehouse) -> DataFrame:
+    """The records of the last load, counted per raw table and ``rejected_reason``, which is null if accepted."""
+    outcomes = {
+        table: warehouse.read(rejects_of(table)).unionByName(warehouse.read(table).select(), allowMissingColumns=True)
+        for table in DATASETS.values()
+    }
+    by_outcome = stack(outcomes, "source_table").groupBy("source_table", "rejected_reason")
+    return by_outcome.agg(F.expr("count(*) AS record_count"))

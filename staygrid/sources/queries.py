@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from staygrid.runtime import spread
 from staygrid.sources.csv_inference import FORCED_TYPES, infer_schema, infer_types
-from staygrid.sources.csv_load import DATASETS, land_files, load_csv, load_delivery
+from staygrid.sources.csv_load import DATASETS, land_files, load_csv, load_delivery, load_summary
 from staygrid.sources.tables import SCHEMAS, read_table
 from staygrid.sources.warehouse import Warehouse
 
@@ -59,3 +59,10 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str, dataset: str = "CALEND
     schema = infer_schema(spark, path, forced) or StructType.fromDDL(SCHEMAS[table])
     load_csv(warehouse, table, path, schema)
     return warehouse.read(table)
+
+
+def csv_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole delivery and count each table's records by why they were rejected; null if accepted."""
+    warehouse = Warehouse.scratch(spark, "csv_load_summary")
+    load_delivery(warehouse, land_delivery(warehouse, data_dir))
+    return load_summary(warehouse)

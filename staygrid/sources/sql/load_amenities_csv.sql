@@ -1,6 +1,4 @@
 -- The sound records of the delivered changelog files.
-WITH declared AS (
-    SELECT 'AMENITIES_CHANGELOG' AS dataset, ['bigint', 'timestamp', 'string'] AS kinds
-), accepted AS MATERIALIZED {csv_accepted_fields}
 SELECT try_cast(f[1] AS BIGINT) AS listing_id, try_cast(f[2] AS TIMESTAMP) AS change_at, f[3] AS amenities
-FROM accepted
+FROM {csv_verdicts}
+WHERE source_table = 'amenities_changelog' AND rejected_reason IS NULL

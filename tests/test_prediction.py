@@ -10,8 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staygrid.models.amenities import amenity_changes_clean, amenity_history
-from staygrid.models.listings import listings_clean
+from staygrid.models.amenities import amenity_changes_clean
 from staygrid.models.market import AS_OF, Market
 from staygrid.prediction import bookings, list_prices, queries
 from staygrid.prediction.forecast import occupancy_forecast
@@ -149,25 +148,31 @@ def test_later_outcomes_do_not_move_the_forecast(spark, small_dir):
 
 
 def test_recommendations_find_the_amenity_that_pays_and_not_the_one_of_dear_places(spark):
-    """A sauna adds 30%. A piano adds nothing, but is common in the neighborhood where everything costs more."""
+    """A sauna adds 30%. A piano adds nothing, but is common in the neighborhood where everything costs more.
+
+    A few listings word their sauna differently, and a few have a new one that only the export knows.
+    """
     chance = random.Random(5)
     listings, changes, nights, without_sauna = [], [], [], set()
-    for listing in range(1500):
+    for listing in range(4000):
         is_dear = listing % 2
         offers = {"sauna": 0.4, "piano": 0.8 if is_dear else 0.2, "wifi": 1}
         amenities = [label for label, share in offers.items() if chance.random() < share]
         price = (300 if is_dear else 100) * (1.3 if "sauna" in amenities else 1) * chance.uniform(0.9, 1.1)
-        listings.append({"id": listing, "neighborhood": f"Area {is_dear}"})
-        changes.append((listing, at("2021-01-01"), json.dumps(amenities)))
+        logged = json.dumps(amenities).replace("sauna", "a sauna" if listing % 51 == 0 else "sauna")
+        exported = '["Sauna"]' if listing % 97 == 0 else None
+        listings.append({"id": listing, "neighborhood": f"Area {is_dear}", "amenities": exported})
+        changes.append((listing, at("2021-01-01"), logged))
         nights.append((listing, day("2022-01-01"), False, True, int(price)))
-        if "sauna" not in amenities:
+        if "sauna" not in amenities and not exported:
             without_sauna.add(listing)
 
     schema = "listing_id bigint, calendar_date date, is_available boolean, is_reserved boolean, nightly_price bigint"
     result = amenity_recommendations(
         local_table(spark, nights, schema),
-        listings_clean(raw(spark, "listings", listings)),
-        amenity_history(amenity_changes_clean(raw(spark, "amenities_changelog", changes)), AS_OF),
+        raw(spark, "listings", listings),
+        amenity_changes_clean(raw(spark, "amenities_changelog", changes)),
+        AS_OF,
     ).toPandas()
     saunas = result[result.amenity == "sauna"]
     assert set(saunas.listing_id) == without_sauna and (saunas.recommendation_rank == 1).all()
