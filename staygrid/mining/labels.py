@@ -34,18 +34,18 @@ def spelling_groups(changes: DataFrame) -> DataFrame:
         changes.selectExpr("listing_id", "explode(array_compact(amenities_list)) AS amenity")
         .groupBy("amenity")
         .agg(F.expr("count(DISTINCT listing_id) AS listing_count"))
+        .selectExpr("*", "sha2(amenity, 256) AS item")
     )
+    # Digests stand for labels and patterns, so that a long label is not copied once for each character.
+    pattern = "concat(before, ':', left(amenity, before), substring(amenity, through + 1))"
     memberships = (
         labels.where(F.length("amenity") >= LEAST_SPELLING_LENGTH)
-        .selectExpr("amenity", "explode(sequence(0, length(amenity))) AS before")
+        .selectExpr("*", "explode(sequence(0, length(amenity))) AS before")
         .selectExpr("*", "explode(sequence(before, least(before + 1, length(amenity)))) AS through")
-        .selectExpr(
-            "amenity AS item",
-            "sha2(concat(before, ':', left(amenity, before), substring(amenity, through + 1)), 256) AS key",
-        )
+        .selectExpr("item", f"sha2({pattern}, 256) AS key")
     )
-    grouped = labels.join(linked_groups(memberships).toDF("amenity", "root"), "amenity", "left").selectExpr(
-        "amenity", "listing_count", "coalesce(root, amenity) AS root"
+    grouped = labels.join(linked_groups(memberships), "item", "left").selectExpr(
+        "amenity", "listing_count", "coalesce(root, item) AS root"
     )
     groups = grouped.groupBy("root").agg(
         F.expr("min(struct(-listing_count, amenity)).amenity AS suggested_label"), F.expr("count(*) AS group_size")

@@ -14,10 +14,10 @@ PROFILE_TABLE = "segment_profiles"
 
 
 def _cluster(sets: DataFrame, count: int, seed: int) -> DataFrame:
-    vocabulary = list(token_counts(sets, "amenities"))
-    if not vocabulary:
+    """With no more sets than segments there is nothing to cluster, and all start in the first."""
+    if sets.count() <= count:
         return sets.selectExpr("*", "0 AS segment")
-    vectors = with_features(sets, "amenities", vocabulary)
+    vectors = with_features(sets, "amenities", list(token_counts(sets, "amenities")))
     model = KMeans(k=count, seed=seed, weightCol="listings", predictionCol="segment").fit(vectors)
     return materialize(model.transform(vectors).drop("features"))
 

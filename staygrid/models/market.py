@@ -66,6 +66,12 @@ class Market:
     def standardized(self) -> DataFrame:
         return amenities.amenities_standardized(self.labels)
 
+    @cached_property
+    def logged_amenities(self) -> DataFrame:
+        """The listings and labels of ``standardized`` without the periods, and so without a shuffle."""
+        labels = self.changes.selectExpr("listing_id", "explode(array_compact(amenities_list)) AS amenity")
+        return amenities.amenities_standardized(labels)
+
     @cached_property
     def amenity_sets(self) -> DataFrame:
         return amenities.current_amenity_sets(self.raw("listings"))

@@ -62,7 +62,8 @@ def amenities_standardized(spark: SparkSession, data_dir: str, as_of: dt.date =
 
 def amenities_wide(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The stored table with a flag per amenity, its flags folded into fixed columns."""
-    wide = amenities.amenities_wide(Market(spark, data_dir, as_of).standardized)
+    market = Market(spark, data_dir, as_of)
+    wide = amenities.amenities_wide(market.standardized, amenities.amenity_flags(market.logged_amenities))
     return fold_flags(_as_table("amenities_wide", wide, listings.BY_LISTING))
 
 
@@ -112,9 +113,8 @@ def flag_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
         return [(family, f.label, position, f.name, counts[f.label]) for position, f in enumerate(flags, 1)]
 
     market = Market(spark, data_dir)
-    # Periods have no bearing on which labels occur, so the history is not needed here.
     families = {
-        amenities.AMENITY: market.changes.select("listing_id", F.explode(amenities.standard_set()).alias("label")),
+        amenities.AMENITY: market.logged_amenities.withColumnRenamed("amenity", "label"),
         listings.VERIFICATION: market.verifications.selectExpr("listing_id", "host_verification AS label"),
     }
     described = run_together(spark, [partial(describe, *family) for family in families.items()])

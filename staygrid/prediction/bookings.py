@@ -45,7 +45,7 @@ def _signals(days: str, reserved_days: str, market_rate: float) -> list[str]:
 
 
 def _fit(nights: DataFrame, months: DataFrame, profiles: DataFrame, market_rate: float) -> dict[str, float]:
-    # A night is judged by its listing's other months, or its own outcome would leak into its features.
+    # A night sees only its listing's other months, or its own outcome would leak into its features.
     signals = _signals("days - month_days", "reserved_days - month_reserved_days", market_rate)
     # Nights with nearly equal signals merge into weighted cells, of which there are only so many.
     cells = materialize(

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from staygrid.functions.parsing import typed_field
 from staygrid.functions.text import quoted, text_literal
 from staygrid.operators.stacking import stack
-from staygrid.runtime import run_together
+from staygrid.runtime import run_together, spread
 from staygrid.sources.tables import SCHEMAS
 from staygrid.sources.warehouse import Warehouse
 
@@ -43,7 +43,7 @@ def land_files(files: DataFrame, folder: str, datasets: Iterable[str] = DATASETS
     """Turn a table of ``dataset`` and ``csv_text`` into a delivery; executors write a file for each row."""
 
     def land(dataset: str) -> None:
-        texts = files.where(F.col("dataset") == dataset).select("csv_text")
+        texts = spread(files.where(F.col("dataset") == dataset).select("csv_text"), "csv_text")
         texts.write.option("maxRecordsPerFile", 1).text(f"{folder}/{dataset}")
 
     run_together(files.sparkSession, [partial(land, dataset) for dataset in datasets])

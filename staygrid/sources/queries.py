@@ -45,7 +45,7 @@ def load_amenities_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_types(
     spark: SparkSession, data_dir: str, forced: Mapping[tuple[str, str], str] = FORCED_TYPES
 ) -> DataFrame:
-    """The type of every delivered column, judged from all its values."""
+    """The type of every delivered column, inferred from all its values."""
     return infer_types(spread(read_table(spark, data_dir, "csv_files"), "file_name"), forced).drop("position")
 
 

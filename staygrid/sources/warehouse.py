@@ -52,7 +52,7 @@ def _manifest(version: int) -> str:
 class Warehouse:
     """The tables under ``root`` as they were when it was opened, plus the changes made through it.
 
-    One process may write at a time, from any number of threads. A change made through an object that
+    One process may write at a time, with one thread for each table. A change made through an object that
     has missed another's change fails with ``FileExistsError``. Views last as long as the session and
     are registered under their name after ``view_prefix``.
     """
@@ -104,6 +104,7 @@ class Warehouse:
         return self._tables[name].layout.partitions_of(rows)
 
     def publish_view(self, name: str, rows: DataFrame) -> None:
+        """Name a plan without storing its rows."""
         self._publish({}, {name: rows})
 
     def create_if_missing(self, name: str, schema: str, layout: Layout = Layout()) -> None:
@@ -142,6 +143,7 @@ class Warehouse:
         self._publish({name: replace(table, schema=parts[-1].schema.jsonValue(), folders=kept + added)})
 
     def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table as new files."""
         self.replace_partitions(name, (), rows)
 
     def add_columns(self, name: str, columns: str) -> None:
@@ -151,6 +153,7 @@ class Warehouse:
         self._publish({name: replace(table, schema=schema.jsonValue())})
 
     def annotate(self, name: str, **notes) -> None:
+        """Add to what is remembered with a table."""
         table = self._tables[name]
         self._publish({name: replace(table, notes={**table.notes, **notes})})
 

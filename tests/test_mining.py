@@ -63,6 +63,12 @@ def test_spelling_groups_count_code_points_and_no_swaps(spark):
     ]
 
 
+def test_very_long_labels_are_compared_to_their_last_character(spark):
+    stem = "abcdefghij" * 500
+    groups = spelling_groups(changes_of(spark, [[stem + "xx", stem + "xy", stem + "zz"]]))
+    assert [size for _, size in rows_of(groups, "amenity", "group_size")] == [2, 2, 1]
+
+
 def test_synonyms_are_found_without_shared_wording_and_look_alikes_are_not(spark):
     chance = random.Random(4)
     wordings = [["elevator", "elevator", "lift"], ["wifi"] * 20 + ["wi-fi"]]
@@ -95,7 +101,7 @@ def test_segments_are_tight_and_their_distances_exact(request, spark, warehouse,
 
 @pytest.mark.parametrize("different_sets", [1, 4, 6, 7])
 def test_as_many_segments_are_used_as_the_sets_allow(spark, warehouse, different_sets):
-    sets = ["a"] * 500 + ["abcdefg"[:size] for size in range(1, different_sets + 1)]
+    sets = ["abc"] * 500 + ["abcdefghi"[: 3 + more] for more in range(different_sets)]
     result = segments.listing_segments(warehouse, amenity_sets(spark, sets))
     assert result.select("segment").distinct().count() == min(different_sets, 6)
     assert result.select("amenity_count", "segment").distinct().count() == different_sets

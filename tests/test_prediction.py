@@ -34,7 +34,8 @@ def test_premiums_solve_the_ridge_equations(request, spark, folder):
     listings = sql_frame(
         data_dir,
         """
-        SELECT listing_id, price, accommodates_count, bedrooms_count, bathroom_count, is_entire_property, is_private_room
+        SELECT listing_id, price, accommodates_count, bedrooms_count, bathroom_count,
+               is_entire_property, is_private_room
         FROM {listings_clean} QUALIFY count(*) OVER (PARTITION BY listing_id) = 1 AND price > 0
         """,
     ).set_index("listing_id")
