@@ -10,7 +10,7 @@ from staygrid.functions.numbers import percentage
 from staygrid.models.amenities import AMENITY
 from staygrid.models.listings import listing_neighborhoods
 from staygrid.operators.flags import name_flags
-from staygrid.operators.ordering import with_global_rank
+from staygrid.operators.ordering import top_per_key, with_global_rank
 from staygrid.operators.periods import join_point_in_time, with_covered_days
 from staygrid.runtime import materialize
 
@@ -75,10 +75,8 @@ def top_listings_by_revenue(nights: DataFrame, listings: DataFrame, top: int = 3
         .join(listing_neighborhoods(listings), "listing_id")
         .select(*group, "listing_id", "reserved_days", "revenue")
     )
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("revenue"), "listing_id"))
     return (
-        earners.withColumn("revenue_rank", rank)
-        .where(F.col("revenue_rank") <= top)
+        top_per_key(earners, group, [F.desc("revenue"), "listing_id"], top, "revenue_rank")
         .join(earners.groupBy(*group).agg(F.expr("sum(revenue) AS group_revenue")), group)
         .selectExpr(
             *group,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygrid.models.calendar import DAY_KEYS
+from staygrid.operators.ordering import top_per_key
 from staygrid.operators.series import consecutive_runs
 
 _WINDOW_NAMES = {"run_from": "available_from", "run_to": "available_to", "run_days": "available_days"}
@@ -32,12 +33,10 @@ def longest_possible_stay(equipped: DataFrame) -> DataFrame:
     tie. ``equipped`` comes from ``equipped_nights`` or ``equipped_nights_of_mart``.
     """
     stay = "longest_possible_stay_days"
-    best_first = Window.partitionBy("listing_id").orderBy(F.desc(stay), "available_from")
+    windows = availability_windows(equipped.where("is_equipped"))
+    capped = windows.withColumn(stay, F.least("available_days", "maximum_nights"))
     return (
-        availability_windows(equipped.where("is_equipped"))
-        .withColumn(stay, F.least("available_days", "maximum_nights"))
-        .withColumn("_choice", F.row_number().over(best_first))
-        .where("_choice = 1")
+        top_per_key(capped, ["listing_id"], [F.desc(stay), "available_from"])
         .select("listing_id", *_WINDOW_NAMES.values(), "maximum_nights", stay)
         .orderBy(F.desc(stay), "listing_id")
     )

@@ -19,9 +19,9 @@ from staygrid.plans.lineage import MART, MODELS, with_downstream, with_upstream
 from staygrid.plans.quarantine import build_with_quarantine
 from staygrid.quality.suite import ChecksFailedError
 from staygrid.runtime import local_table
-from staygrid.sources.csv_load import load_delivery
+from staygrid.sources.csv_load import load_delivery, load_summary
 from staygrid.sources.tables import EXPORTS, FEEDS, fingerprint, read_exports, read_table
-from staygrid.sources.warehouse import Warehouse
+from staygrid.sources.warehouse import NotBuiltError, Warehouse
 
 
 def _selection(text: str) -> set[str]:
@@ -42,16 +42,22 @@ def _open_build(spark: SparkSession, args: argparse.Namespace) -> Build:
     return Build(Warehouse(spark, args.warehouse), sources, args.as_of, args.strict)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the raw tables with a folder of CSV files."""
-    load_delivery(Warehouse(spark, args.warehouse), args.delivery)
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the raw tables with a folder of CSV files, and count what was accepted and rejected."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load_delivery(warehouse, args.delivery, multiline=not args.single_line)
+    return load_summary(warehouse).orderBy("source_table", "rejected_reason")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the models without checking them."""
     build = _open_build(spark, args)
-    if args.resume:
-        build.input_id = fingerprint(spark, map(build.read, EXPORTS))
+    if args.resume and args.data:
+        build.input_id = fingerprint(spark, args.data)
+    elif args.resume:
+        # Every load writes to new folders, so their names identify it.
+        loaded = (table for name, table in build.warehouse.tables.items() if name in EXPORTS)
+        build.input_id = " ".join(sorted(folder for table in loaded for folder in table.folders))
     build.run(_selected(args))
 
 
@@ -130,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(_load, stored).add_argument("delivery", help="a folder with LISTINGS*, CALENDAR*, AMENITIES_CHANGELOG*")
+    load = command(_load, stored, printing)
+    load.add_argument("delivery", help="a folder with LISTINGS*, CALENDAR* and AMENITIES_CHANGELOG*")
+    load.add_argument("--single-line", action="store_true", help="no field has a line break, so files may be split")
     command(_run, stored, built, selecting).add_argument(
         "--resume", action="store_true", help="keep the tables that a run with --resume finished from this input"
     )
@@ -151,13 +159,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if data checks fail."""
+    """Run one command. The exit status is 1 if data checks fail or a needed table is missing."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("staygrid").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.builder.appName("staygrid").getOrCreate(), args)
-    except ChecksFailedError as failure:
+    except (ChecksFailedError, NotBuiltError) as failure:
         print(failure, file=sys.stderr)
         return 1
     if result is not None and args.output:

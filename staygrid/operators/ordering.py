@@ -75,13 +75,20 @@ def with_position(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``, in which nulls come first.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1, rank: str = "rank"
+) -> DataFrame:
+    """Each key's first ``count`` rows by ``order``, numbered from 1 in the column ``rank``.
 
-    Spark keeps only the best row per key before the shuffle, so a busy key does no harm.
+    Spark keeps only that many rows per key before the shuffle, so a busy key does no harm.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(f"{quoted(rank)} <= {count}")
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by ``order``, in which nulls come first."""
+    return top_per_key(rows, keys, [F.desc(column) for column in order], rank="_age").drop("_age")
 
 
 def with_global_rank(rows: DataFrame, value: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -14,7 +15,7 @@ from staygrid.plans.lineage import CHAINS, MART, MODELS, TABLES, Model, with_ups
 from staygrid.quality.suite import Findings, check_model, raise_on_failures, store_report
 from staygrid.runtime import local_table, run_together
 from staygrid.sources.csv_load import load_delivery
-from staygrid.sources.warehouse import Warehouse
+from staygrid.sources.warehouse import NotBuiltError, Warehouse
 
 STATUS_TABLE = "build_status"
 
@@ -100,9 +101,10 @@ class Build:
         return self.warehouse.read(name)
 
     def expose(self) -> None:
-        """Make every model and stored table available to Spark SQL in this session, under its name."""
+        """Make the stored tables, and the views whose inputs exist, available to Spark SQL by name."""
         for name in {*MODELS, *self.warehouse.tables}:
-            self.read(name).createOrReplaceTempView(self.warehouse.view_prefix + name)
+            with suppress(NotBuiltError):
+                self.read(name).createOrReplaceTempView(self.warehouse.view_prefix + name)
 
     def _define(self, model: Model) -> DataFrame:
         settings = {setting: getattr(self, setting) for setting in model.settings}

@@ -97,9 +97,8 @@ def resume_build(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
     root = Warehouse.scratch(spark, "resume_build").root
 
     def start() -> Build:
-        sources = read_exports(spark, data_dir)
         warehouse = Warehouse(spark, root, view_prefix="resume_build__")
-        return Build(warehouse, sources, as_of, input_id=fingerprint(spark, sources.values()))
+        return Build(warehouse, read_exports(spark, data_dir), as_of, input_id=fingerprint(spark, data_dir))
 
     with suppress(BuildStoppedError):
         start().run(should_stop=lambda table: table not in ("amenity_history", "calendar_daily"))

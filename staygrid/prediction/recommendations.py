@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.analyses.inputs import labelled_periods, month_of_day, night_totals, sums
@@ -12,7 +12,7 @@ from staygrid.mining.labels import synonym_suggestions
 from staygrid.models.amenities import amenity_periods, current_amenity_sets
 from staygrid.models.listings import listings_clean
 from staygrid.operators.joins import lookup
-from staygrid.operators.ordering import latest_per_key
+from staygrid.operators.ordering import latest_per_key, top_per_key
 from staygrid.operators.periods import join_point_in_time, with_covered_days
 from staygrid.operators.regression import fit_ridge, token_counts, with_features
 from staygrid.runtime import local_table, materialize, run_together
@@ -116,13 +116,10 @@ def amenity_recommendations(
     owned = _owned(current.drop("peers").unionByName(current_amenity_sets(raw_listings)), synonyms)
     options = _options(current, _uplifts(performance, periods), least_peer_share)
     potential = performance.groupBy("listing_id").agg(F.expr("sum(peer_revenue) / sum(listing_days) AS per_day"))
-    best_first = Window.partitionBy("listing_id").orderBy(F.desc("revenue_uplift"), "amenity")
+    proposals = current.join(owned, "listing_id").join(lookup(options), "peers")
+    lacking = proposals.where("NOT array_contains(owned, amenity)")
     return (
-        current.join(owned, "listing_id")
-        .join(lookup(options), "peers")
-        .where("NOT array_contains(owned, amenity)")
-        .withColumn("recommendation_rank", F.row_number().over(best_first))
-        .where(F.col("recommendation_rank") <= top)
+        top_per_key(lacking, ["listing_id"], [F.desc("revenue_uplift"), "amenity"], top, "recommendation_rank")
         .join(potential, "listing_id", "left")
         .selectExpr(
             "listing_id",

@@ -104,12 +104,14 @@ def load_csv(warehouse: Warehouse, table: str, path: str, schema: StructType, mu
     warehouse.replace_split(records, {table: schema.names, rejects_of(table): REJECT_COLUMNS})
 
 
-def load_delivery(warehouse: Warehouse, folder: str, datasets: Iterable[str] = DATASETS) -> None:
+def load_delivery(
+    warehouse: Warehouse, folder: str, datasets: Iterable[str] = DATASETS, multiline: bool = True
+) -> None:
     """Replace the raw tables, all together, with the datasets in a delivery folder."""
 
     def load(draft: Warehouse, dataset: str) -> None:
         table = DATASETS[dataset]
-        load_csv(draft, table, f"{folder}/{dataset}*", StructType.fromDDL(SCHEMAS[table]))
+        load_csv(draft, table, f"{folder}/{dataset}*", StructType.fromDDL(SCHEMAS[table]), multiline)
 
     with warehouse.transaction() as draft:
         run_together(warehouse.spark, [partial(load, draft, dataset) for dataset in datasets])

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 _LISTING = """
@@ -36,9 +33,13 @@ EXPORTS = ("listings", "listing_calendar", "amenities_changelog")
 FEEDS = ("listing_updates", "calendar_updates", "amenity_updates")
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` in ``data_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -46,13 +47,11 @@ def read_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in EXPORTS}
 
 
-def fingerprint(spark: SparkSession, tables: Iterable[DataFrame]) -> str:
-    """A text that changes whenever a file behind the tables is added, removed or rewritten.
+def fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes whenever a file of the three raw tables is added, removed or rewritten.
 
     It is made from names, sizes and times of change; no content is read.
     """
-    paths = [unquote(path) for table in tables for path in table.inputFiles()]
-    if not paths:
-        return "0"
-    digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
-    return spark.read.format("binaryFile").load(paths).selectExpr(digest).first()[0]
+    paths = [_path(data_dir, name) for name in EXPORTS]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]

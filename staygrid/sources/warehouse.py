@@ -27,6 +27,10 @@ from staygrid.sources.layout import Layout
 _MANIFESTS = "_manifests"
 
 
+class NotBuiltError(LookupError):
+    """The warehouse has no table or view of that name."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's entry in the manifest. ``notes`` is what its writer wants remembered with it."""
@@ -91,7 +95,7 @@ class Warehouse:
         if name in self._views:
             return self._views[name]
         if name not in self._tables:
-            raise LookupError(f"{name} has not been built in {self.root}")
+            raise NotBuiltError(f"{name} has not been built in {self.root}")
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         folders = [f for f in table.folders if partitions is None or _partition_of(f) in partitions]

@@ -12,7 +12,7 @@ from staygrid.plans.inspection import inventory
 from staygrid.plans.lineage import MART, MODELS, TABLES, with_downstream, with_upstream
 from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
 from staygrid.quality.suite import ChecksFailedError
-from staygrid.sources.tables import fingerprint, read_exports
+from staygrid.sources.tables import fingerprint
 from staygrid.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import at, day, tiny_exports, write_delivery, write_tables
@@ -165,14 +165,11 @@ def test_a_table_is_kept_only_for_the_same_input_and_date(spark, warehouse, as_o
 
 
 def test_fingerprint_follows_the_files(spark, tmp_path):
-    def current() -> str:
-        return fingerprint(spark, read_exports(spark, folder).values())
-
     folder = write_tables(tmp_path / "raw data", {})
-    first = current()
-    assert current() == first
+    first = fingerprint(spark, folder)
+    assert fingerprint(spark, folder) == first
     write_tables(tmp_path / "raw data", {"listings": [{"id": 1}]})
-    assert current() != first
+    assert fingerprint(spark, folder) != first
 
 
 def test_unknown_models_are_refused(warehouse):

@@ -22,7 +22,7 @@ def staygrid(spark, tmp_path, capsys):
 
 
 def test_load_build_ask_and_refresh(staygrid, tmp_path):
-    staygrid("load", write_delivery(tmp_path / "delivery"))
+    assert "|listing_calendar|NULL|13|" in staygrid("load", write_delivery(tmp_path / "delivery"), "--single-line")
     staygrid("build", "--as-of", "2022-07-31", "--strict")
 
     assert "|2021-07-01|true|200|200|100.0|" in staygrid("monthly-revenue", "--amenity", "lockbox")
@@ -39,6 +39,9 @@ def test_load_build_ask_and_refresh(staygrid, tmp_path):
 def test_failed_checks_give_a_status_and_quarantine_gets_past_them(staygrid, tmp_path):
     staygrid("load", write_delivery(tmp_path / "delivery", {**TINY_DELIVERY, "LISTINGS": [{"id": 1}]}))
     assert "not_null:host_id(1)" in staygrid("build", "--select", "+listing_dimension", status=1)
+    assert "|listing_dimension|skipped|" in staygrid("sql", "SELECT * FROM build_status")
+    assert "listings_daily_marthasnotbeenbuilt" in staygrid("longest-stay", status=1)
+
     staygrid("quarantine")
     staygrid("check")
     assert "|no_host|" in staygrid("sql", "SELECT quarantine_reason FROM listings_clean_quarantine")

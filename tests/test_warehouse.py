@@ -11,7 +11,7 @@ import pytest
 
 from staygrid.runtime import shared_folder
 from staygrid.sources.layout import Layout
-from staygrid.sources.warehouse import Warehouse
+from staygrid.sources.warehouse import NotBuiltError, Warehouse
 from tests.comparison import rows_of
 
 BY_MONTH = Layout.monthly("date", "key", "date")
@@ -92,7 +92,7 @@ def test_superseded_writes_are_listed_and_kept(spark, warehouse, days):
 
 
 def test_reading_what_was_not_built_says_so(warehouse):
-    with pytest.raises(LookupError, match="missing has not been built"):
+    with pytest.raises(NotBuiltError, match="missing has not been built"):
         warehouse.read("missing")
 
 
