@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,31 +14,42 @@ from staygrid.runtime import materialize
 from staygrid.sources.warehouse import Warehouse
 
 
-def replace_keys(
-    warehouse: Warehouse, name: str, rows: DataFrame, *keys: DataFrame, partitions: Collection[int] | None = None
+def replace_rows(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    partitions: Collection[int],
+    keep: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Put ``rows`` in place of all stored rows that match a row of any of ``keys``, as one change.
+    """Rewrite some partitions with the stored rows that ``keep`` lets through, and add ``rows`` to them.
 
-    ``partitions`` are those of the old and new rows; by default they are worked out from the keys. The
-    table takes on the columns of ``rows``. A new flag has to read false in older rows, which a missing
+    The table takes on the columns of ``rows``. A new flag has to read false in older rows, which a missing
     Parquet column does not, so only then is every partition written again.
     """
     table = warehouse.tables[name]
-    if partitions is None:
-        partitions = set().union(*map(table.layout.partitions_of, keys))
     if flags_of(rows) != flags_of(warehouse.read(name, ())):
         partitions = {*partitions, *table.partitions}
     elif not partitions:
         return
 
-    kept = pack_like(warehouse.read(name, partitions), rows)
-    for replaced in keys:
-        kept = kept.join(lookup(replaced), replaced.columns, "left_anti")
+    kept = keep(pack_like(warehouse.read(name, partitions), rows))
     if table.layout.prearranged:
         kept = table.layout.sort(kept)
     warehouse.replace_partitions(name, partitions, unpack_like(kept, rows), rows)
 
 
+def replace_keys(
+    warehouse: Warehouse, name: str, rows: DataFrame, keys: DataFrame, partitions: Collection[int] | None = None
+) -> None:
+    """Put ``rows`` in place of all stored rows that match a row of ``keys``, as one change.
+
+    ``partitions`` are those of the old and new rows; by default they are worked out from the keys.
+    """
+    if partitions is None:
+        partitions = warehouse.partitions_of(name, keys)
+    replace_rows(warehouse, name, rows, partitions, lambda stored: stored.join(lookup(keys), keys.columns, "left_anti"))
+
+
 def newer_than_stored(
     stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:

@@ -6,15 +6,16 @@ import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staygrid.incremental.merge import newer_than_stored, replace_keys, upsert
+from staygrid.incremental.merge import newer_than_stored, replace_keys, replace_rows, upsert
 from staygrid.models import amenities, calendar, listings
 from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.listings import EXPORT_VERSION
 from staygrid.models.mart import listings_daily_mart
 from staygrid.operators.flags import flags_of
 from staygrid.operators.joins import lookup
-from staygrid.runtime import materialize, run_together
+from staygrid.runtime import materialize, materialize_as_table, run_together
 from staygrid.sources.warehouse import Warehouse
 
 NIGHT_VERSION = ("updated_at", "update_id")
@@ -108,6 +109,16 @@ def refresh_amenities(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     return history.select("listing_id").distinct()
 
 
+def _affected_dates(changed_days: DataFrame, changed_listings: DataFrame) -> DataFrame:
+    """One row per listing, so that a single join finds its affected days: ``all_dates``, or some ``dates``."""
+    changes = changed_days.select(*DAY_KEYS).unionByName(changed_listings, allowMissingColumns=True)
+    return materialize_as_table(
+        changes.groupBy(F.expr("listing_id AS changed_id")).agg(
+            F.expr("bool_or(calendar_date IS NULL) AS all_dates"), F.expr("collect_set(calendar_date) AS dates")
+        )
+    )
+
+
 def refresh_mart(
     warehouse: Warehouse, listing_updates: DataFrame, calendar_updates: DataFrame, amenity_updates: DataFrame
 ) -> None:
@@ -124,13 +135,13 @@ def refresh_mart(
                 partial(refresh_amenities, draft, amenity_updates),
             ],
         )
-        changed_listings = materialize(relisted.union(refitted).distinct())
-        days = (
-            draft.read("calendar_daily")
-            .join(changed_listings, "listing_id", "left_semi")
-            .unionByName(changed_days.join(changed_listings, "listing_id", "left_anti"), allowMissingColumns=True)
+        affected = _affected_dates(changed_days, relisted.union(refitted))
+        is_affected = F.expr("listing_id = changed_id AND (all_dates OR array_contains(dates, calendar_date))")
+        days = draft.read("calendar_daily").join(affected, is_affected, "left_semi")
+        replace_rows(
+            draft,
+            "listings_daily_mart",
+            listings_daily_mart(days, draft.read("listing_dimension"), draft.read("amenities_wide")),
+            draft.partitions_of("listings_daily_mart", days),
+            keep=lambda stored: stored.join(affected, is_affected, "left_anti"),
         )
-        rows = listings_daily_mart(days, draft.read("listing_dimension"), draft.read("amenities_wide"))
-        replaced = (changed_listings, changed_days.select(*DAY_KEYS))
-        months = draft.partitions_of("listings_daily_mart", days)
-        replace_keys(draft, "listings_daily_mart", rows, *replaced, partitions=months)
