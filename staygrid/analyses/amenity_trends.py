@@ -86,7 +86,7 @@ def amenity_adoption(records: DataFrame, history: DataFrame) -> DataFrame:
     Periods are never expanded into days. Each adds one on its first day and takes it back after its
     last, and a running sum over those steps gives the counts.
     """
-    # Every period also counts under a null label, which so counts the listings with any amenity.
+    # Every period also counts under a null label, whose count is that of the listings with any amenity.
     steps = (
         with_covered_days(labelled_periods(history))
         .selectExpr("*", "explode(if(size(amenities) > 0, array_append(amenities, string(NULL)), NULL)) AS amenity")

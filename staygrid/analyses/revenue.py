@@ -51,7 +51,7 @@ def monthly_revenue_all_amenities(nights: DataFrame, history: DataFrame) -> Data
         .agg(*night_totals())
         .join(with_covered_days(periods), ["listing_id", "valid_from"], "left")
     )
-    # Every total also counts under a null label, which so becomes the whole month.
+    # Every total also counts under a null label, which adds up to the whole month.
     per_label = (
         per_period.selectExpr("*", "explode(array_append(coalesce(amenities, array()), string(NULL))) AS amenity")
         .groupBy("revenue_month", "amenity")

@@ -27,7 +27,7 @@ HAS_DAY_KEYS = "listing_id IS NOT NULL AND calendar_date IS NOT NULL"
 BY_DAY = Layout.monthly("calendar_date", *DAY_KEYS)
 DAILY_LAYOUT = replace(BY_DAY, prearranged=True)
 
-# A window's shuffle is not split adaptively, so a month needs enough slices to even out a few tasks.
+# An aggregation's shuffle is not split adaptively, so a month needs enough slices to even out a few tasks.
 _LEAST_SLICES = 32
 
 # How a day's records merge: one closed record closes it, and the greatest price and limits count.
@@ -57,32 +57,24 @@ def calendar_clean(calendar: DataFrame, strict: bool = False, carry: Sequence[st
     )
 
 
-def _merged(measures: Mapping[str, str], over: str = "") -> list[Column]:
-    return [F.expr(f"{function}({name}) {over} AS {name}") for name, function in measures.items()]
+def _merged(measures: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{function}({name}) AS {name}") for name, function in measures.items()]
 
 
 def calendar_daily(records: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """One row per listing and date, with the day's distinct reservations counted and listed.
 
     ``summed`` names more columns to add up. Records are first merged per reservation by a plain hash
-    aggregation, which removes repeats before any shuffle. The lists, which such an aggregation cannot
-    hold, are then gathered in the shuffle and sort that ``DAILY_LAYOUT`` needs anyway.
+    aggregation, which removes repeats before any shuffle. The lists, which are far slower to aggregate,
+    are then gathered after the shuffle that ``DAILY_LAYOUT`` needs anyway.
     """
-    measures = {**_DAY_MEASURES, **dict.fromkeys(summed, "sum")}
-    per_reservation = records.groupBy(*DAY_KEYS, "reservation_id").agg(*_merged(measures))
-
-    day = f"PARTITION BY listing_id, calendar_date, {quoted(SLICE)} ORDER BY reservation_id"
-    whole_day = f"OVER ({day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    measures = _merged({**_DAY_MEASURES, **dict.fromkeys(summed, "sum")})
+    per_reservation = records.groupBy(*DAY_KEYS, "reservation_id").agg(*measures)
     days = (
         DAILY_LAYOUT.with_slice(per_reservation, _LEAST_SLICES)
         .repartition(SLICE)
-        .select(
-            *DAY_KEYS,
-            *_merged(measures, whole_day),
-            F.expr(f"collect_list(reservation_id) {whole_day} AS ids"),
-            F.expr(f"row_number() OVER ({day}) AS place"),
-        )
-        .where("place = 1")
+        .groupBy(*DAY_KEYS, SLICE)
+        .agg(*measures, F.expr("sort_array(collect_list(reservation_id)) AS ids"))
         .selectExpr("*", "bigint(size(ids)) AS reservation_count", "if(size(ids) > 0, ids, NULL) AS reservation_ids")
     )
     return DAILY_LAYOUT.sort(days.select(*DAILY_COLUMNS, *summed))

@@ -33,6 +33,7 @@ def _rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
 
 
 def _signatures(ordered: DataFrame, block: Sequence[str], length: int) -> DataFrame:
+    """A hash of the block and each combination of ``length`` elements of a set's prefix."""
     partial = ordered.selectExpr(
         "set_id", "size", f"xxhash64({', '.join(block)}) AS signature", f"slice(codes, 1, spare + {length}) AS rest"
     )
@@ -60,6 +61,7 @@ def similar_sets(sets: DataFrame, block: Sequence[str], threshold: float) -> Dat
     def least_shared(size: str) -> str:
         return f"int(({size} * {shared}L + {whole - 1}) div {whole})"
 
+    # A set can spare all the elements that a partner need not share.
     ordered = materialize(
         _rarest_first(sets, block)
         .selectExpr("*", "size(codes) AS size")

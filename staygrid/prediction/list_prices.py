@@ -58,7 +58,7 @@ def amenity_price_premiums(listings: DataFrame, amenity_sets: DataFrame, penalty
 def _steps(name: str, count: str) -> str:
     """SQL for a token per whole step up to a listing's count.
 
-    Neighboring sizes so share most of their weights, and an absurd one cannot run away with a prediction.
+    Neighboring sizes then share most of their weights, and an absurd one cannot run away with a prediction.
     """
     steps = f"sequence(0, int(least(greatest(max({count}), 0), {_MOST_STEPS})))"
     return f"if(max({count}) IS NULL, array('{name}:unknown'), transform({steps}, step -> '{name}:' || step))"

@@ -53,7 +53,7 @@ class Layout:
     def with_slice(self, rows: DataFrame, least_slices: int = 1) -> DataFrame:
         """Add the column ``SLICE``, the unit in which rows go to writing tasks: some keys of one partition.
 
-        A task so writes a few large files, where a shuffle by key alone would give it a small one for
+        A task then writes a few large files, where a shuffle by key alone would give it a small one for
         every partition.
         """
         key = self.cluster_by[0]

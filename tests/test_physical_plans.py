@@ -54,7 +54,18 @@ def test_price_change_reads_only_two_dates_and_three_columns(spark, plan_of, sma
 
 def test_daily_calendar_is_one_scan_and_two_shuffles(spark, plan_of, small_dir):
     plan = plan_of(Market(spark, small_dir).daily)
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("ObjectHashAggregate")) == (1, 2, 0)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window")) == (1, 2, 0)
+
+
+def test_a_day_may_have_any_number_of_reservations(spark):
+    records = spark.range(300_000).selectExpr(
+        "id div 1000000 AS listing_id",
+        "DATE '2022-01-01' AS calendar_date",
+        "false AS is_available",
+        *(f"id AS {name}" for name in ("reservation_id", "nightly_price", "minimum_nights", "maximum_nights")),
+    )
+    (day,) = MODELS["calendar_daily"].define(records).collect()
+    assert day.reservation_ids == list(range(300_000))
 
 
 def test_the_mart_shuffles_each_input_once(spark, plan_of, warehouse, small_dir):
