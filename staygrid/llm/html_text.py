@@ -30,7 +30,8 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
-_PROSE = _PARAGRAPHS | frozenset("blockquote dd dl dt figure li ol table tbody td th thead tr ul".split())
+_TABLE_PARTS = frozenset("table tbody td th thead tr".split())
+_PROSE = _PARAGRAPHS | _TABLE_PARTS | frozenset("blockquote dd dl dt figure li ol ul".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -55,7 +56,7 @@ def composite_density(own: Measure, body: Measure) -> float:
     link_load = own.characters / (own.characters - own.link_characters) * own.link_characters
     base = math.log(link_load + max(body.link_characters, 1) / body.characters * own.characters + math.e)
     plainness = own.characters / max(own.link_characters, 1) * tags / max(own.links, 1)
-    return own.characters / tags * math.log(max(plainness, 1), max(base, 2))
+    return own.characters / tags * math.log(1 + plainness, max(base, 2))
 
 
 def _path_to_body(element: Element | None) -> Iterator[Element]:
@@ -132,7 +133,8 @@ def measure_page(elements: list[Element], runs: list[Run]) -> dict[Element, Meas
 
 def _core(elements: list[Element], measures: dict[Element, Measure]) -> Element:
     """The element of the greatest density sum, or the article that the page declares around or within it."""
-    core = max(reversed(elements), key=lambda element: measures[element].density_sum)
+    with_text = (element for element in reversed(elements) if measures[element].density_sum)
+    core = max(with_text, key=lambda element: measures[element].density_sum, default=elements[0])
     around = [element for element in _path_to_body(core) if _is_article(element)]
     if around:
         return around[-1]
@@ -152,16 +154,18 @@ def _build(element: Element) -> tuple:
 
 def _continuations(core: Element, measures: dict[Element, Measure], threshold: float) -> Iterator[Element]:
     """The blocks beside the path to the body that carry on the core: prose, and dense blocks built like it."""
+    is_layout_cell = core.tag == "td" and len(core.children) > 1
+    prose = _PROSE if core.tag in _PROSE and not is_layout_cell else _PROSE - _TABLE_PARTS | {"table"}
     for level, (element, parent) in enumerate(pairwise(_path_to_body(core))):
-        is_near = parent.parent is not None and (level == 0 or element.tag in _PROSE)
+        is_near = parent.parent is not None and (level == 0 or {core.tag, element.tag} <= prose)
         for sibling in parent.children:
             measure = measures[sibling]
             if sibling is element or not measure.density:
                 continue
             is_dense = measure.density >= threshold
             is_large = 2 * measure.density_sum >= measures[core].density_sum
-            if sibling.tag in _PROSE or sibling.tag == element.tag == "section":
-                carries_on = is_near or sibling.tag == "h1" or (is_dense and level == 0)
+            if sibling.tag in prose or sibling.tag == element.tag == "section":
+                carries_on = is_near or (is_dense and level == 0)
             else:
                 is_alike = _build(sibling) == _build(element)
                 carries_on = is_alike and is_dense and (is_large or (is_near and "class" in element.attributes))
@@ -176,6 +180,14 @@ def _is_noise(element: Element, measure: Measure, threshold: float) -> bool:
     return measure.link_characters > measure.characters / 2 and measure.density <= threshold
 
 
+def _headline(elements: list[Element], core: Element, measures: dict[Element, Measure]) -> list[Element]:
+    """The last main heading before the core, unless the core has one of its own."""
+    start = elements.index(core)
+    headings = (at for at, element in enumerate(elements) if element.tag == "h1" and measures[element].density)
+    last = max((at for at in headings if at <= start + measures[core].tags), default=start)
+    return [elements[last]] if last < start else []
+
+
 def main_text(html: str | None) -> str:
     """The content of a page: one line per block, with single spaces in it."""
     elements, runs = parse_page(html or "")
@@ -185,7 +197,9 @@ def main_text(html: str | None) -> str:
     core = _core(elements, measures)
     threshold = min(measures[element].density for element in _path_to_body(core))
 
-    content = {core} if _is_article(core) else {core, *_continuations(core, measures, threshold)}
+    content = {core, *_headline(elements, core, measures)}
+    if not _is_article(core):
+        content.update(_continuations(core, measures, threshold))
     for element in elements:
         if element.parent in content and not _is_noise(element, measures[element], threshold):
             content.add(element)
