@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
-from operator import add, or_
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -97,7 +97,7 @@ def _with_probabilities(scored: DataFrame) -> DataFrame:
     return (
         scored.withColumn("shifted", F.expr(shifted))
         .withColumn("odds", F.expr("transform(shifted, margin -> exp((margin - array_max(shifted)) / temperature))"))
-        .withColumn("total", reduce(add, (F.col("odds")[place] for place in range(len(CLASSES)))))
+        .withColumn("total", F.expr("aggregate(odds, 0D, (so_far, share) -> so_far + share)"))
         .withColumn("probabilities", F.expr("transform(odds, share -> share / total)"))
     )
 
@@ -156,7 +156,9 @@ def scan_licenses(
     described = worded.select("id", "paragraph", "digest", _grams(F.col("words")).alias("grams"))
 
     calibration = {"temperature": F.lit(model.temperature), "unknown_shift": F.lit(model.unknown_shift)}
-    scored = _with_probabilities(_with_margins(described, model).withColumns(calibration))
+    classified = _with_probabilities(_with_margins(described, model).withColumns(calibration))
+    # Stored, or Spark would copy the whole classifier into every condition on its answers.
+    scored = materialize_as_table(classified.select("id", "paragraph", "probabilities", "known"))
     best = F.array_max("probabilities")
     place = F.when(best >= min_probability, F.array_position("probabilities", best).cast("int") - 1)
     answered = scored.withColumn("place", place.otherwise(CLASSES.index(UNKNOWN))).withColumns(
