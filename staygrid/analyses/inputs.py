@@ -39,15 +39,20 @@ def labelled_periods(history: DataFrame) -> DataFrame:
     return history.select("listing_id", "valid_from", "valid_to", standard_set().alias("amenities"))
 
 
+def equipped_periods(history: DataFrame, amenities: Sequence[str]) -> DataFrame:
+    """Each period's bounds and ``is_equipped``: whether it has all these amenities, null if it names none."""
+    wanted = F.lit(list(amenities)).cast("array<string>")
+    has_all = F.array_size(F.array_except(wanted, "amenities")) == 0
+    is_equipped = F.when(F.expr("size(amenities) > 0"), has_all)
+    return labelled_periods(history).withColumn("is_equipped", is_equipped).drop("amenities")
+
+
 def equipped_nights(nights: DataFrame, history: DataFrame, amenities: Sequence[str]) -> DataFrame:
     """Nights with ``is_equipped``: whether the listing had all these amenities then, null if unknown.
 
     This gives what the mart would, without building it: a period joins as one boolean.
     """
-    wanted = F.lit(list(amenities)).cast("array<string>")
-    has_all = F.array_size(F.array_except(wanted, "amenities")) == 0
-    periods = labelled_periods(history).withColumn("is_equipped", F.when(F.expr("size(amenities) > 0"), has_all))
-    joined = join_point_in_time(nights, periods, "listing_id", "calendar_date")
+    joined = join_point_in_time(nights, equipped_periods(history, amenities), "listing_id", "calendar_date")
     return joined.select(*nights.columns, "is_equipped")
 
 

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from staygrid.analyses import prices, queries, revenue, stays
 from staygrid.analyses.inputs import equipped_nights_of_mart
 from staygrid.catalog import ready_made_queries
+from staygrid.incremental.compaction import compact
 from staygrid.incremental.tables import refresh_mart
-from staygrid.plans.build import Build
+from staygrid.operators.flags import MAX_FLAGS
+from staygrid.plans.build import Build, MergedUpdatesError
 from staygrid.plans.lineage import MART, MODELS, with_downstream, with_upstream
+from staygrid.plans.publishing import publish_models
 from staygrid.plans.quarantine import build_with_quarantine
 from staygrid.quality.suite import ChecksFailedError
 from staygrid.runtime import local_table
@@ -37,9 +40,13 @@ def _selected(args: argparse.Namespace) -> set[str]:
     return set().union(*args.select) if args.select else set(MODELS)
 
 
+def _limits(args: argparse.Namespace) -> dict:
+    return {"max_flags": args.max_flags, "discard_updates": args.discard_updates}
+
+
 def _open_build(spark: SparkSession, args: argparse.Namespace) -> Build:
     sources = read_exports(spark, args.data) if args.data else {}
-    return Build(Warehouse(spark, args.warehouse), sources, args.as_of, args.strict)
+    return Build(Warehouse(spark, args.warehouse), sources, args.as_of, args.strict, **_limits(args))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -74,12 +81,28 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all models from the rows that pass the checks, and set the others aside."""
     build = _open_build(spark, args)
-    build_with_quarantine(build.warehouse, build.sources, build.as_of)
+    build_with_quarantine(build.warehouse, build.sources, build.as_of, **_limits(args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a folder with one batch of each feed to the built tables."""
-    refresh_mart(Warehouse(spark, args.warehouse), *(read_table(spark, args.feeds, feed) for feed in FEEDS))
+    feeds = (read_table(spark, args.feeds, feed) for feed in FEEDS)
+    refresh_mart(Warehouse(spark, args.warehouse), *feeds, max_flags=args.max_flags)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fold what merges have written into few files, and list the folders that no table needs any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in args.tables or list(warehouse.tables):
+        if name not in warehouse.tables:
+            raise NotBuiltError(f"{name} has not been built in {warehouse.root}")
+        compact(warehouse, name)
+    return local_table(spark, zip(warehouse.superseded_folders()), "superseded_folder string")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the current models in Spark's catalog, where other sessions find them by name."""
+    publish_models(_open_build(spark, args), args.namespace)
 
 
 def _monthly_revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,11 +138,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     day = dt.date.fromisoformat
-    stored, built, selecting, printing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    stored, built, selecting, widening, replacing, printing = groups
     stored.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     built.add_argument("--data", help="a folder of raw Parquet tables to use instead of the loaded ones")
     built.add_argument("--as-of", type=day, default=dt.date.today(), help="the end of open amenity periods")
-    built.set_defaults(strict=False)
+    built.set_defaults(strict=False, max_flags=MAX_FLAGS, discard_updates=False)
+    widening.add_argument("--max-flags", type=int, default=MAX_FLAGS, help="the most labels of a wide table")
+    replacing.add_argument("--discard-updates", action="store_true", help="also replace tables that were refreshed")
     selecting.add_argument("--strict", action="store_true", help="stop on an unreadable value")
     selecting.add_argument(
         "--select", nargs="+", type=_selection, metavar="MODEL", help="+MODEL adds upstream, MODEL+ downstream"
@@ -139,13 +165,15 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, stored, printing)
     load.add_argument("delivery", help="a folder with LISTINGS*, CALENDAR* and AMENITIES_CHANGELOG*")
     load.add_argument("--single-line", action="store_true", help="no field has a line break, so files may be split")
-    command(_run, stored, built, selecting).add_argument(
+    command(_run, stored, built, selecting, widening, replacing).add_argument(
         "--resume", action="store_true", help="keep the tables that a run with --resume finished from this input"
     )
     command(_check, stored, built, selecting)
-    command(_build, stored, built, selecting)
-    command(_quarantine, stored, built)
-    command(_refresh, stored).add_argument("feeds", help=f"a folder with {', '.join(FEEDS)} as Parquet")
+    command(_build, stored, built, selecting, widening, replacing)
+    command(_quarantine, stored, built, widening, replacing)
+    command(_refresh, stored, widening).add_argument("feeds", help=f"a folder with {', '.join(FEEDS)} as Parquet")
+    command(_compact, stored, printing).add_argument("tables", nargs="*", help="all stored tables by default")
+    command(_publish, stored, built).add_argument("namespace")
     command(_monthly_revenue, stored, printing).add_argument("--amenity", default=queries.REVENUE_AMENITY)
     price_change = command(_price_change, stored, printing)
     price_change.add_argument("--start", type=day, default=queries.PRICE_START)
@@ -159,13 +187,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if data checks fail or a needed table is missing."""
+    """Run one command. The exit status is 1 if data checks fail, a needed table is missing or a build is refused."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("staygrid").setLevel(logging.INFO)
     try:
         result = args.action(SparkSession.builder.appName("staygrid").getOrCreate(), args)
-    except (ChecksFailedError, NotBuiltError) as failure:
+    except (ChecksFailedError, MergedUpdatesError, NotBuiltError) as failure:
         print(failure, file=sys.stderr)
         return 1
     if result is not None and args.output:

@@ -1,53 +1,48 @@
-"""Merging rows into stored tables, rewriting only the partitions that they touch."""
+"""Merging rows into stored tables. What a merge writes follows the batch, not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.operators.flags import flags_of, pack_like, unpack_like
-from staygrid.operators.joins import lookup
+from staygrid.incremental.compaction import fold_recent_merges
+from staygrid.operators.flags import new_flag_values, with_flag_names_of
 from staygrid.operators.ordering import latest_per_key
-from staygrid.runtime import materialize
+from staygrid.runtime import materialize_as_table, temporary_tables
 from staygrid.sources.warehouse import Warehouse
 
 
-def replace_rows(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    partitions: Collection[int],
-    keep: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Rewrite some partitions with the stored rows that ``keep`` lets through, and add ``rows`` to them.
+@contextmanager
+def one_batch(warehouse: Warehouse) -> Iterator[Warehouse]:
+    """A transaction whose intermediate tables are removed when it ends."""
+    with temporary_tables(warehouse.spark), warehouse.transaction() as draft:
+        yield draft
 
-    The table takes on the columns of ``rows``. A new flag has to read false in older rows, which a missing
-    Parquet column does not, so only then is every partition written again.
-    """
-    table = warehouse.tables[name]
-    if flags_of(rows) != flags_of(warehouse.read(name, ())):
-        partitions = {*partitions, *table.partitions}
-    elif not partitions:
-        return
 
-    kept = keep(pack_like(warehouse.read(name, partitions), rows))
-    if table.layout.prearranged:
-        kept = table.layout.sort(kept)
-    warehouse.replace_partitions(name, partitions, unpack_like(kept, rows), rows)
+def append_rows(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Add rows to a table that gets many small batches."""
+    warehouse.append(name, rows)
+    fold_recent_merges(warehouse, name)
 
 
 def replace_keys(
-    warehouse: Warehouse, name: str, rows: DataFrame, keys: DataFrame, partitions: Collection[int] | None = None
+    warehouse: Warehouse, name: str, rows: DataFrame, *keys: DataFrame, partitions: Collection[int] | None = None
 ) -> None:
-    """Put ``rows`` in place of all stored rows that match a row of ``keys``, as one change.
+    """Put ``rows`` in place of all stored rows that match a row of any of the ``keys``, as one change.
 
-    ``partitions`` are those of the old and new rows; by default they are worked out from the keys.
+    ``partitions`` are those of the old and new rows; by default they are worked out from the first keys.
+    Stored flags keep their names, and a new one reads false in older rows whose labels are known.
     """
     if partitions is None:
-        partitions = warehouse.partitions_of(name, keys)
-    replace_rows(warehouse, name, rows, partitions, lambda stored: stored.join(lookup(keys), keys.columns, "left_anti"))
+        partitions = warehouse.partitions_of(name, keys[0])
+    if partitions:
+        stored = warehouse.read(name, ())
+        named = with_flag_names_of(stored, rows)
+        warehouse.merge(name, named, keys, partitions, new_flag_values(stored, named))
+        fold_recent_merges(warehouse, name)
 
 
 def newer_than_stored(
@@ -65,7 +60,7 @@ def newer_than_stored(
         )
         conditions = [*(f"{key} = _stored_{key}" for key in keys), f"struct({columns}) <= _stored_version"]
         newest = newest.join(versioned, F.expr(" AND ".join(conditions)), "left_anti")
-    return materialize(newest)
+    return materialize_as_table(newest)
 
 
 def upsert(
@@ -84,7 +79,10 @@ def upsert(
 def unseen(warehouse: Warehouse, name: str, updates: DataFrame) -> DataFrame:
     """One copy of each update whose ``update_id`` the table lacks.
 
-    A redelivery is an exact copy and lies in the same partition as the first, so no others are searched.
+    A redelivery is an exact copy and lies in the same partition as the first, so no others are searched. There,
+    the batch's range of ids lets the scan skip the files of other batches.
     """
+    first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
     stored = warehouse.read(name, warehouse.partitions_of(name, updates))
-    return updates.distinct().join(stored, "update_id", "left_anti").select(*updates.columns)
+    nearby = stored.where(F.col("update_id").between(first, last))
+    return updates.distinct().join(nearby, "update_id", "left_anti").select(*updates.columns)

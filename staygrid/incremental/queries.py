@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staygrid.analyses.inputs import month_of_day
 from staygrid.incremental import snapshots, tables
+from staygrid.incremental.compaction import compact, stored_records
 from staygrid.incremental.feeds import arrival_batches
 from staygrid.models.listings import BY_LISTING
 from staygrid.models.market import AS_OF, Market
@@ -33,6 +36,27 @@ def calendar_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> Dat
     return warehouse.read("calendar_daily")
 
 
+def compact_stored_table(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
+    """Each month of the daily calendar, as read and as stored, after many merges and two compactions."""
+    warehouse = _built_up_to(spark, data_dir, "calendar_daily")
+    warehouse.add_columns("calendar_daily", "update_id bigint, updated_at timestamp_ntz")
+    for number, batch in enumerate(arrival_batches(read_table(spark, data_dir, "calendar_updates"), batches), 1):
+        tables.upsert_calendar(warehouse, batch)
+        if number in (batches // 2, batches):
+            compact(warehouse, "calendar_daily")
+
+    month = month_of_day("calendar_month")
+    days, records = warehouse.read("calendar_daily"), stored_records(warehouse, "calendar_daily", "calendar_date")
+    stored = records.groupBy(month).agg(F.expr("count(*) AS stored_rows"), F.expr("count(DISTINCT file) AS file_count"))
+    seen = days.groupBy(month).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(reservation_count > 0) AS reserved_days"),
+        F.expr("count(update_id) AS updated_days"),
+        F.expr("max(update_id) AS latest_update_id"),
+    )
+    return seen.join(stored, "calendar_month")
+
+
 def listing_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The cleaned listings with each listing as in its newest export."""
     warehouse = Warehouse.scratch(spark, "listing_upsert")

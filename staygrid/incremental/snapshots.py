@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from staygrid.functions.parsing import label_list
-from staygrid.incremental.merge import replace_keys, upsert
+from staygrid.incremental.merge import one_batch, replace_keys, upsert
 from staygrid.models.listings import BY_LISTING, keyed_listings
 from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import with_neighbors, with_position
 from staygrid.operators.relabel import relabelled_set
-from staygrid.runtime import materialize
+from staygrid.runtime import materialize_as_table
 from staygrid.sources.warehouse import Warehouse
 
 EXPORTS_TABLE = "amenity_exports"
@@ -52,10 +52,10 @@ def snapshot_amenities(warehouse: Warehouse, updates: DataFrame) -> None:
     A late export can split a version anywhere, so the sets of all exports are kept in a second table,
     from which the versions of the batch's listings are made again.
     """
-    with warehouse.transaction() as draft:
+    with one_batch(warehouse) as draft:
         draft.create_if_missing(EXPORTS_TABLE, _EXPORTS_SCHEMA, BY_LISTING)
         draft.create_if_missing(VERSIONS_TABLE, _VERSIONS_SCHEMA, BY_LISTING)
-        delivered = materialize(exported_sets(updates))
+        delivered = materialize_as_table(exported_sets(updates))
         applied = upsert(draft, EXPORTS_TABLE, delivered, ["listing_id", "exported_at"], ["update_id"])
         changed = applied.select("listing_id").distinct()
         exports = draft.read(EXPORTS_TABLE, draft.partitions_of(EXPORTS_TABLE, changed))

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.incremental.merge import newer_than_stored, replace_keys, replace_rows, upsert
+from staygrid.incremental.merge import newer_than_stored, one_batch, replace_keys, upsert
 from staygrid.models import amenities, calendar, listings
 from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.listings import EXPORT_VERSION
 from staygrid.models.mart import listings_daily_mart
-from staygrid.operators.flags import flags_of
+from staygrid.operators.flags import MAX_FLAGS, flags_of
 from staygrid.operators.joins import lookup
-from staygrid.runtime import materialize, materialize_as_table, run_together
+from staygrid.runtime import materialize_as_table, run_together
 from staygrid.sources.warehouse import Warehouse
 
 NIGHT_VERSION = ("updated_at", "update_id")
@@ -34,34 +34,39 @@ def updated_days(updates: DataFrame) -> DataFrame:
     )
 
 
-def upsert_calendar(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Give each night of ``calendar_daily`` its newest state, and return the days that changed."""
-    return upsert(warehouse, "calendar_daily", updated_days(updates), DAY_KEYS, NIGHT_VERSION)
+def _upsert_days(draft: Warehouse, updates: DataFrame) -> DataFrame:
+    return upsert(draft, "calendar_daily", updated_days(updates), DAY_KEYS, NIGHT_VERSION).select(*DAY_KEYS)
+
+
+def upsert_calendar(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Give each night of ``calendar_daily`` its newest state."""
+    with one_batch(warehouse) as draft:
+        _upsert_days(draft, updates)
 
 
 def _exported_listings(updates: DataFrame) -> DataFrame:
     return listings.listings_clean(updates, carry=("update_id", "exported_at"))
 
 
-def upsert_listings(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Give each listing of a stored ``listings_clean`` its newest export, and return the new rows."""
-    return upsert(warehouse, "listings_clean", _exported_listings(updates), ["listing_id"], EXPORT_VERSION)
+def upsert_listings(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Give each listing of a stored ``listings_clean`` its newest export."""
+    with one_batch(warehouse) as draft:
+        upsert(draft, "listings_clean", _exported_listings(updates), ["listing_id"], EXPORT_VERSION)
 
 
-def refresh_dimension(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+def _refresh_dimension(draft: Warehouse, updates: DataFrame, max_flags: int) -> DataFrame:
     """Apply listing exports to ``verifications_wide`` and ``listing_dimension``; return the changed ids."""
-    with warehouse.transaction() as draft:
-        stored = draft.read("listing_dimension")
-        winners = newer_than_stored(stored, _exported_listings(updates), ["listing_id"], EXPORT_VERSION)
-        changed = winners.select("listing_id")
-
-        methods = listings.verifications_long(winners)
-        flags = listings.verification_flags(methods, known=flags_of(draft.read("verifications_wide")))
-        wide = listings.verifications_wide(methods, flags)
-        replacements = {"verifications_wide": wide, "listing_dimension": listings.listing_dimension(winners, wide)}
-        run_together(
-            draft.spark, [partial(replace_keys, draft, name, rows, changed) for name, rows in replacements.items()]
-        )
+    stored = draft.read("listing_dimension")
+    winners = newer_than_stored(stored, _exported_listings(updates), ["listing_id"], EXPORT_VERSION)
+    changed = winners.select("listing_id")
+
+    methods = listings.verifications_long(winners)
+    flags = listings.verification_flags(methods, flags_of(draft.read("verifications_wide", ())), max_flags)
+    wide = listings.verifications_wide(methods, flags)
+    replacements = {"verifications_wide": wide, "listing_dimension": listings.listing_dimension(winners, wide)}
+    if "listings_clean" in draft.tables:
+        replacements["listings_clean"] = winners
+    run_together(draft.spark, [partial(replace_keys, draft, *table, changed) for table in replacements.items()])
     return changed
 
 
@@ -76,9 +81,9 @@ def _history_with(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         "amenities_list",
         "update_id" if "update_id" in stored.columns else "bigint(NULL) AS update_id",
     )
-    fresh = materialize(delivered.join(known.where("update_id IS NOT NULL"), "update_id", "left_anti"))
+    fresh = materialize_as_table(delivered.join(known.where("update_id IS NOT NULL"), "update_id", "left_anti"))
     changes = known.join(lookup(fresh.select("listing_id").distinct()), "listing_id", "left_semi").unionByName(fresh)
-    return materialize(amenities.amenity_history(changes, as_of, carry=["update_id"]))
+    return materialize_as_table(amenities.amenity_history(changes, as_of, carry=["update_id"]))
 
 
 def _replace_history(warehouse: Warehouse, history: DataFrame) -> None:
@@ -86,62 +91,69 @@ def _replace_history(warehouse: Warehouse, history: DataFrame) -> None:
     replace_keys(warehouse, "amenity_history", history, history.select("listing_id").distinct(), partitions=months)
 
 
-def _replace_wide(warehouse: Warehouse, history: DataFrame) -> None:
+def _replace_wide(warehouse: Warehouse, history: DataFrame, max_flags: int) -> None:
     labels = amenities.amenities_standardized(amenities.amenities_long(history))
-    flags = amenities.amenity_flags(labels, known=flags_of(warehouse.read("amenities_wide")))
+    flags = amenities.amenity_flags(labels, flags_of(warehouse.read("amenities_wide", ())), max_flags)
     wide = amenities.amenities_wide(labels, flags)
     replace_keys(warehouse, "amenities_wide", wide, history.select("listing_id").distinct())
 
 
 def merge_history(warehouse: Warehouse, updates: DataFrame) -> None:
     """Put new and backdated changes in their place in ``amenity_history``, keeping the table's as-of date."""
-    _replace_history(warehouse, _history_with(warehouse, updates))
+    with one_batch(warehouse) as draft:
+        _replace_history(draft, _history_with(draft, updates))
 
 
-def refresh_amenities(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Apply amenity changes to ``amenity_history`` and ``amenities_wide``; return the changed ids.
+def _refresh_amenities(draft: Warehouse, updates: DataFrame, max_flags: int) -> DataFrame:
+    history = _history_with(draft, updates)
+    replacements = [partial(_replace_history, draft, history), partial(_replace_wide, draft, history, max_flags)]
+    run_together(draft.spark, replacements)
+    return history.select("listing_id")
+
+
+def refresh_amenities(warehouse: Warehouse, updates: DataFrame, max_flags: int = MAX_FLAGS) -> None:
+    """Apply amenity changes to ``amenity_history`` and ``amenities_wide``.
 
     New labels become columns after the existing ones, which keep their names.
     """
-    with warehouse.transaction() as draft:
-        history = _history_with(draft, updates)
-        run_together(draft.spark, [partial(_replace_history, draft, history), partial(_replace_wide, draft, history)])
-    return history.select("listing_id").distinct()
+    with one_batch(warehouse) as draft:
+        _refresh_amenities(draft, updates, max_flags)
 
 
-def _affected_dates(changed_days: DataFrame, changed_listings: DataFrame) -> DataFrame:
-    """One row per listing, so that a single join finds its affected days: ``all_dates``, or some ``dates``."""
-    changes = changed_days.select(*DAY_KEYS).unionByName(changed_listings, allowMissingColumns=True)
-    return materialize_as_table(
+def _affected_days(draft: Warehouse, changed_days: DataFrame, changed_listings: DataFrame) -> DataFrame:
+    """The changed days and all days of the changed listings, found with one join on the listing."""
+    changes = changed_days.unionByName(changed_listings, allowMissingColumns=True)
+    affected = materialize_as_table(
         changes.groupBy(F.expr("listing_id AS changed_id")).agg(
             F.expr("bool_or(calendar_date IS NULL) AS all_dates"), F.expr("collect_set(calendar_date) AS dates")
         )
     )
+    is_affected = F.expr("listing_id = changed_id AND (all_dates OR array_contains(dates, calendar_date))")
+    return materialize_as_table(draft.read("calendar_daily").join(affected, is_affected, "left_semi"))
 
 
 def refresh_mart(
-    warehouse: Warehouse, listing_updates: DataFrame, calendar_updates: DataFrame, amenity_updates: DataFrame
+    warehouse: Warehouse,
+    listing_updates: DataFrame,
+    calendar_updates: DataFrame,
+    amenity_updates: DataFrame,
+    max_flags: int = MAX_FLAGS,
 ) -> None:
-    """Apply a batch of each feed to all six tables of a build, as one change.
+    """Apply a batch of each feed to all six tables of a build, and to a stored ``listings_clean``, as one change.
 
-    Joined again are only the changed days and the days of listings whose attributes or amenities changed.
+    Joined and written are only the changed days and the days of listings whose attributes or amenities changed.
     """
-    with warehouse.transaction() as draft:
+    with one_batch(warehouse) as draft:
         changed_days, relisted, refitted = run_together(
             draft.spark,
             [
-                partial(upsert_calendar, draft, calendar_updates),
-                partial(refresh_dimension, draft, listing_updates),
-                partial(refresh_amenities, draft, amenity_updates),
+                partial(_upsert_days, draft, calendar_updates),
+                partial(_refresh_dimension, draft, listing_updates, max_flags),
+                partial(_refresh_amenities, draft, amenity_updates, max_flags),
             ],
         )
-        affected = _affected_dates(changed_days, relisted.union(refitted))
-        is_affected = F.expr("listing_id = changed_id AND (all_dates OR array_contains(dates, calendar_date))")
-        days = draft.read("calendar_daily").join(affected, is_affected, "left_semi")
-        replace_rows(
-            draft,
-            "listings_daily_mart",
-            listings_daily_mart(days, draft.read("listing_dimension"), draft.read("amenities_wide")),
-            draft.partitions_of("listings_daily_mart", days),
-            keep=lambda stored: stored.join(affected, is_affected, "left_anti"),
-        )
+        changed_listings = relisted.union(refitted).distinct()
+        days = _affected_days(draft, changed_days, changed_listings)
+        rows = listings_daily_mart(days, draft.read("listing_dimension"), draft.read("amenities_wide"))
+        months = draft.partitions_of("listings_daily_mart", days)
+        replace_keys(draft, "listings_daily_mart", rows, changed_days, changed_listings, partitions=months)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staygrid.functions.parsing import RawField, is_json_but_no_array, label_list
 from staygrid.functions.text import surrogate_key, tidy
 from staygrid.models.listings import WIDE_TABLE_KEYS, keyed_listings
-from staygrid.operators.flags import Flag, discover_labels, name_flags, pivot_flags
+from staygrid.operators.flags import MAX_FLAGS, Flag, discover_labels, name_flags, pivot_flags
 from staygrid.operators.periods import changelog_to_periods, periods_by_day
 from staygrid.operators.relabel import Rule, relabel, relabelled_set
 from staygrid.sources.layout import Layout
@@ -81,14 +81,19 @@ def amenities_standardized(amenities: DataFrame, rules: Sequence[Rule] = STANDAR
     return relabel(amenities, "amenity", rules)
 
 
-def amenity_flags(standardized: DataFrame, known: Sequence[Flag] = ()) -> list[Flag]:
+def amenity_flags(standardized: DataFrame, known: Sequence[Flag] = (), max_flags: int = MAX_FLAGS) -> list[Flag]:
     """The ``known`` flags, followed by one for each other amenity that occurs."""
-    return name_flags(AMENITY, discover_labels(standardized, "amenity"), WIDE_TABLE_KEYS, known)
+    return name_flags(AMENITY, discover_labels(standardized, "amenity", max_flags), WIDE_TABLE_KEYS, known)
 
 
-def amenities_wide(standardized: DataFrame, flags: Sequence[Flag] | None = None) -> DataFrame:
-    """One row per period with a flag per amenity. Without ``flags``, a job finds the amenities first."""
-    flags = amenity_flags(standardized) if flags is None else flags
+def amenities_wide(
+    standardized: DataFrame, flags: Sequence[Flag] | None = None, max_flags: int = MAX_FLAGS
+) -> DataFrame:
+    """One row per period with a flag per amenity.
+
+    Without ``flags``, a job finds the amenities first; more than ``max_flags`` are an error.
+    """
+    flags = amenity_flags(standardized, max_flags=max_flags) if flags is None else flags
     return pivot_flags(standardized, WIDE_TABLE_KEYS, "amenity", flags)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.functions.parsing import RawField, tf_flag, whole_number
-from staygrid.functions.text import quoted, tidy
-from staygrid.sources.layout import SLICE, Layout
+from staygrid.functions.text import tidy
+from staygrid.sources.layout import Layout
 
 DAY_KEYS = ("listing_id", "calendar_date")
 DAILY_COLUMNS = (
@@ -27,9 +27,6 @@ HAS_DAY_KEYS = "listing_id IS NOT NULL AND calendar_date IS NOT NULL"
 BY_DAY = Layout.monthly("calendar_date", *DAY_KEYS)
 DAILY_LAYOUT = replace(BY_DAY, prearranged=True)
 
-# An aggregation's shuffle is not split adaptively, so a month needs enough slices to even out a few tasks.
-_LEAST_SLICES = 32
-
 # How a day's records merge: one closed record closes it, and the greatest price and limits count.
 _DAY_MEASURES = {"is_available": "bool_and", "nightly_price": "max", "minimum_nights": "max", "maximum_nights": "max"}
 
@@ -64,17 +61,13 @@ def _merged(measures: Mapping[str, str]) -> list[Column]:
 def calendar_daily(records: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """One row per listing and date, with the day's distinct reservations counted and listed.
 
-    ``summed`` names more columns to add up. Records are first merged per reservation by a plain hash
-    aggregation, which removes repeats before any shuffle. The lists, which are far slower to aggregate,
-    are then gathered after the shuffle that ``DAILY_LAYOUT`` needs anyway.
+    ``summed`` names more columns to add up. Each task merges its own records before the only shuffle, whose key
+    is the day. So tasks get even shares, whatever share one listing or month has.
     """
     measures = _merged({**_DAY_MEASURES, **dict.fromkeys(summed, "sum")})
-    per_reservation = records.groupBy(*DAY_KEYS, "reservation_id").agg(*measures)
     days = (
-        DAILY_LAYOUT.with_slice(per_reservation, _LEAST_SLICES)
-        .repartition(SLICE)
-        .groupBy(*DAY_KEYS, SLICE)
-        .agg(*measures, F.expr("sort_array(collect_list(reservation_id)) AS ids"))
+        records.groupBy(*DAY_KEYS)
+        .agg(*measures, F.expr("sort_array(collect_set(reservation_id)) AS ids"))
         .selectExpr("*", "bigint(size(ids)) AS reservation_count", "if(size(ids) > 0, ids, NULL) AS reservation_ids")
     )
     return DAILY_LAYOUT.sort(days.select(*DAILY_COLUMNS, *summed))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staygrid.functions.parsing import RawField, dollar_amount, first_number, is_json_but_no_array, string_list
 from staygrid.functions.text import mentions, split_location, tidy
 from staygrid.operators.flags import (
+    MAX_FLAGS,
     Flag,
     discover_labels,
     flags_of,
@@ -98,15 +99,20 @@ def verifications_long(listings: DataFrame) -> DataFrame:
     return listings.selectExpr("listing_id", "host_id", method).distinct()
 
 
-def verification_flags(verifications: DataFrame, known: Sequence[Flag] = ()) -> list[Flag]:
+def verification_flags(verifications: DataFrame, known: Sequence[Flag] = (), max_flags: int = MAX_FLAGS) -> list[Flag]:
     """The ``known`` flags, followed by one for each other method that occurs."""
-    labels = discover_labels(verifications, "host_verification")
+    labels = discover_labels(verifications, "host_verification", max_flags)
     return name_flags(VERIFICATION, labels, WIDE_TABLE_KEYS, known)
 
 
-def verifications_wide(verifications: DataFrame, flags: Sequence[Flag] | None = None) -> DataFrame:
-    """One row per listing with a flag per method. Without ``flags``, a job finds the methods first."""
-    flags = verification_flags(verifications) if flags is None else flags
+def verifications_wide(
+    verifications: DataFrame, flags: Sequence[Flag] | None = None, max_flags: int = MAX_FLAGS
+) -> DataFrame:
+    """One row per listing with a flag per method.
+
+    Without ``flags``, a job finds the methods first; more than ``max_flags`` are an error.
+    """
+    flags = verification_flags(verifications, max_flags=max_flags) if flags is None else flags
     return pivot_flags(verifications, ["listing_id"], "host_verification", flags)
 
 

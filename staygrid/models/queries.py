@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,11 @@ from pyspark.sql import functions as F
 from staygrid.functions.text import tidy
 from staygrid.models import amenities, calendar, listings
 from staygrid.models.market import AS_OF, Market
-from staygrid.operators.flags import MAX_FLAGS, fold_flags, name_flags
+from staygrid.operators.flags import fold_flags, with_column_names
 from staygrid.operators.joins import lookup
+from staygrid.operators.ordering import with_sorted_position
 from staygrid.operators.relabel import match_rule_table
-from staygrid.runtime import collect_at_most, local_table, run_together
+from staygrid.operators.stacking import stack
 from staygrid.sources.layout import Layout
 from staygrid.sources.warehouse import Warehouse
 
@@ -105,21 +105,15 @@ def clean_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label that becomes a flag, with its position, its column name and its number of listings."""
-
-    def describe(family: str, labelled: DataFrame) -> list[tuple]:
-        usage = labelled.dropna().groupBy("label").agg(F.count_distinct("listing_id"))
-        counts = dict(collect_at_most(usage, MAX_FLAGS, f"{family} labels"))
-        flags = name_flags(family, sorted(counts), listings.WIDE_TABLE_KEYS)
-        return [(family, f.label, position, f.name, counts[f.label]) for position, f in enumerate(flags, 1)]
-
     market = Market(spark, data_dir)
     families = {
         amenities.AMENITY: market.logged_amenities.withColumnRenamed("amenity", "label"),
         listings.VERIFICATION: market.verifications.selectExpr("listing_id", "host_verification AS label"),
     }
-    described = run_together(spark, [partial(describe, *family) for family in families.items()])
-    schema = "family string, label string, flag_position int, column_name string, listing_count bigint"
-    return local_table(spark, [row for rows in described for row in rows], schema)
+    by_label = stack(families, "family").dropna().groupBy("family", "label")
+    usage = by_label.agg(F.expr("count(DISTINCT listing_id) AS listing_count"))
+    named = with_column_names(with_sorted_position(usage, ["family"], "label"), listings.WIDE_TABLE_KEYS)
+    return named.selectExpr("family", "label", "int(position) AS flag_position", "column_name", "listing_count")
 
 
 def relabel_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:

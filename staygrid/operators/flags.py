@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from staygrid.functions.text import quoted, text_literal
 from staygrid.runtime import collect_at_most, local_table
 
+# A table's columns must fit in its plan, so more labels than this are an error unless a caller allows them.
 MAX_FLAGS = 10_000
 
 # How the characters of a label are written in a column name; the last group is left out.
@@ -45,17 +46,12 @@ class Flag:
         return StructField(self.column, BooleanType(), metadata=metadata)
 
 
-def _caseless(name: str) -> str:
-    """Spark compares column names letter by letter, whatever their case."""
-    return "".join(letter.upper() if len(letter.upper()) == 1 else letter for letter in name)
-
-
 def _free_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
-    used, names = {"", *map(_caseless, taken)}, []
+    used, names = {"", *map(str.lower, taken)}, []
     for base in wanted:
         candidates = itertools.chain([base], (f"{base}_{number}" for number in itertools.count(1)))
-        names.append(next(name for name in candidates if _caseless(name) not in used))
-        used.add(_caseless(names[-1]))
+        names.append(next(name for name in candidates if name not in used))
+        used.add(names[-1])
     return names
 
 
@@ -73,6 +69,33 @@ def name_flags(
     return [*known, *(Flag(family, label, name, name) for label, name in zip(new_labels, names))]
 
 
+def with_column_names(labels: DataFrame, taken: Sequence[str] = ()) -> DataFrame:
+    """Add to distinct rows of ``family`` and ``label`` the ``column_name`` that ``name_flags`` would give.
+
+    It works for any number of labels. Names can clash only if they are equal but for suffixes, so only such a
+    group, and only if it has a clash, is named one label after the other.
+    """
+    base = F.lower("label")
+    for code, written in _NAME_SPELLING.items():
+        base = F.replace(base, F.lit(chr(code)), F.lit(written))
+    groups = (
+        labels.select(F.struct("label", base.alias("base"), F.struct("*").alias("row")).alias("member"), "family")
+        .groupBy("family", F.regexp_replace("member.base", r"(_[0-9]+)++\z", ""))
+        .agg(F.expr("sort_array(collect_list(member)) AS members"))
+        .withColumn("reserved", F.lit(["", *map(str.lower, taken)]))
+        .withColumn("wanted", F.concat("reserved", "members.base"))
+    )
+    suffixed = "transform(sequence(1, size(used)), number -> base || '_' || number)"
+    first_free = f"if(array_contains(used, base), array_except({suffixed}, used)[0], base)"
+    one_by_one = f"aggregate(members.base, reserved, (used, base) -> array_append(used, {first_free}))"
+    names = f"if(size(array_distinct(wanted)) = size(wanted), wanted, {one_by_one})"
+    return (
+        groups.selectExpr("members", f"slice({names}, size(reserved) + 1, size(members)) AS column_name")
+        .selectExpr("inline(arrays_zip(members, column_name))")
+        .select("members.row.*", "column_name")
+    )
+
+
 def place_flags(flags: Sequence[Flag], taken: Iterable[str]) -> list[Flag]:
     """The same flags in a table that already has the columns ``taken``."""
     columns = _free_names((flag.column for flag in flags), taken)
@@ -146,9 +169,12 @@ def unpack_flags(table: DataFrame, columns: Sequence[str | Flag]) -> DataFrame:
     for family in {flag.family for flag in flags}:
         for word, places in _bit_places([flag for flag in flags if flag.family == family]).items():
             for flag, mask in places:
-                selection[flag] = (f"{quoted(word)} & {mask}L > 0L AS {quoted(flag.column)}", flag.as_field())
+                selection[flag] = (f"{quoted(word)} & {mask}L > 0L", flag.as_field())
     values, fields = zip(*(selection[column] for column in columns))
-    return table.selectExpr(*values).to(StructType(list(fields)))
+    # The metadata is attached by position, because ``to`` takes names such as i and ı for one.
+    numbered = StructType([StructField(f"_{at}", f.dataType, metadata=f.metadata) for at, f in enumerate(fields)])
+    selected = table.selectExpr(*(f"{value} AS _{at}" for at, value in enumerate(values)))
+    return selected.to(numbered).toDF(*(field.name for field in fields))
 
 
 def pivot_flags(rows: DataFrame, keys: Sequence[str], column: str, flags: Sequence[Flag]) -> DataFrame:
@@ -190,6 +216,23 @@ def unpack_like(table: DataFrame, template: DataFrame) -> DataFrame:
     return unpack_flags(table, [flags.get(name, name) for name in template.columns])
 
 
+def with_flag_names_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with each flag named as in ``stored``, and their other flags under names that are free there."""
+    kept = {(flag.family, flag.label): flag.column for flag in flags_of(stored)}
+    new = [flag for flag in flags_of(rows) if (flag.family, flag.label) not in kept]
+    kept |= {(flag.family, flag.label): flag.column for flag in place_flags(new, stored.columns + plain_columns(rows))}
+    renamed = {flag.column: kept[flag.family, flag.label] for flag in flags_of(rows)}
+    names = [renamed.get(name, name) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
+def new_flag_values(stored: DataFrame, rows: DataFrame) -> dict[str, str]:
+    """SQL for what each flag that only ``rows`` have is in the rows of ``stored``."""
+    known = set(stored.columns)
+    new = [flag for flag in flags_of(rows) if flag.column not in known]
+    return {flag.column: _label_tests(stored, flag.family, [flag.label])[0] for flag in new}
+
+
 def count_true(table: DataFrame, family: str) -> Column:
     """The number of a row's true flags in one family."""
     return F.expr(_balanced([f"if({quoted(flag.column)}, 1, 0)" for flag in flags_of(table, family)], "+"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staygrid.functions.text import quoted
 from staygrid.operators.joins import lookup
-from staygrid.runtime import local_table, materialize
+from staygrid.runtime import local_table, materialize, materialize_as_table
 
 
 def _hour_number(time: str) -> Column:
@@ -57,21 +57,30 @@ def with_position(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
 
     Keys and times must not be null, and a key's times must differ.
     """
-    blocked = rows.withColumn("_hour", _hour_number(time))
+    return _position_in_blocks(rows.withColumn("_block", _hour_number(time)), keys, time)
+
+
+def with_sorted_position(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Like ``with_position`` for a column of any type. The blocks are ranges that Spark cuts by sampling."""
+    ranged = rows.repartitionByRange(*keys, order).withColumn("_block", F.spark_partition_id())
+    return _position_in_blocks(materialize_as_table(ranged), keys, order)
+
+
+def _position_in_blocks(blocked: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     of_key = Window.partitionBy(*keys)
-    earlier_hours = of_key.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = of_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        blocked.groupBy(*keys, "_hour")
+        blocked.groupBy(*keys, "_block")
         .agg(F.expr("count(*) AS _rows"))
         .withColumns(
-            {"_before": F.sum("_rows").over(earlier_hours), "last_position": F.sum("_rows").over(of_key)}
+            {"_before": F.sum("_rows").over(earlier_blocks), "last_position": F.sum("_rows").over(of_key)}
         )
     )
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     return (
-        blocked.join(offsets, [*keys, "_hour"])
-        .withColumn("position", F.zeroifnull("_before") + F.row_number().over(in_hour))
-        .drop("_hour", "_rows", "_before")
+        blocked.join(offsets, [*keys, "_block"])
+        .withColumn("position", F.zeroifnull("_before") + F.row_number().over(in_block))
+        .drop("_block", "_rows", "_before")
     )
 
 

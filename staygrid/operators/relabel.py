@@ -43,20 +43,21 @@ def _new_labels(rule: Rule) -> str:
     return f"CAST(array({', '.join(map(text_literal, rule.new_labels))}) AS ARRAY<STRING>)"
 
 
-def _relabelled(label: str, rules: Sequence[Rule]) -> str:
+def relabelled(label: str, rules: Sequence[Rule]) -> str:
+    """SQL for the array of labels that a label, itself given as SQL, becomes."""
     return _first_fit(label, ((rule, _new_labels(rule)) for rule in rules), f"array({label})")
 
 
 def relabel(rows: DataFrame, column: str, rules: Sequence[Rule]) -> DataFrame:
     """Replace each row by one row per new label. Labels that no rule fits, and nulls, stay."""
-    return rows.withColumn(column, F.explode(F.expr(_relabelled(quoted(column), rules))))
+    return rows.withColumn(column, F.explode(F.expr(relabelled(quoted(column), rules))))
 
 
 def relabelled_set(column: str, rules: Sequence[Rule] = ()) -> Column:
     """The distinct non-null labels of a list after the rules, in byte order; empty for a null list."""
     labels = f"coalesce(array_compact({quoted(column)}), array())"
     if rules:
-        labels = f"flatten(transform({labels}, label -> {_relabelled('label', rules)}))"
+        labels = f"flatten(transform({labels}, label -> {relabelled('label', rules)}))"
     return F.expr(f"sort_array(array_distinct({labels}))")
 
 

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygrid.operators.flags import MAX_FLAGS
 from staygrid.plans.lineage import CHAINS, MART, MODELS, TABLES, Model, with_upstream
 from staygrid.quality.suite import Findings, check_model, raise_on_failures, store_report
 from staygrid.runtime import local_table, run_together
@@ -19,6 +20,9 @@ from staygrid.sources.warehouse import NotBuiltError, Warehouse
 
 STATUS_TABLE = "build_status"
 
+# The updates merged into these tables are kept nowhere else. The other two can be made again from them.
+_HOLD_UPDATES = ("listings_clean", "verifications_wide", "listing_dimension", "calendar_daily", "amenity_history")
+
 _log = logging.getLogger(__name__)
 
 
@@ -26,6 +30,10 @@ class BuildStoppedError(RuntimeError):
     """The build was told to stop. The tables that it had finished are published."""
 
 
+class MergedUpdatesError(RuntimeError):
+    """A build from the raw tables would undo updates that have been merged since the last one."""
+
+
 @dataclass
 class Build:
     """Builds and checks models in one warehouse.
@@ -35,6 +43,9 @@ class Build:
 
     ``input_id`` identifies the content of the sources, such as their ``fingerprint``. It is recorded with
     each table, and a later build with the same id and settings keeps the tables that are finished.
+
+    More than ``max_flags`` labels in a wide table are an error. So is replacing a table into which feeds have
+    been merged, unless ``discard_updates`` says that the sources have caught up with them.
     """
 
     warehouse: Warehouse
@@ -42,6 +53,8 @@ class Build:
     as_of: dt.date = field(default_factory=dt.date.today)
     strict: bool = False
     input_id: str | None = None
+    max_flags: int = MAX_FLAGS
+    discard_updates: bool = False
     _current_views: set[str] = field(default_factory=set, init=False, repr=False)
 
     def run(self, select: Collection[str] = MODELS, should_stop: Callable[[str], bool] | None = None) -> None:
@@ -106,6 +119,13 @@ class Build:
             with suppress(NotBuiltError):
                 self.read(name).createOrReplaceTempView(self.warehouse.view_prefix + name)
 
+    def guard_updates(self, select: Collection[str] = MODELS) -> None:
+        """Raise ``MergedUpdatesError`` if building these models would lose merged updates."""
+        stored = self.warehouse.tables
+        merged = [name for name in _HOLD_UPDATES if name in select and name in stored and stored[name].merges]
+        if (lost := [name for name in merged if not self._is_finished(name)]) and not self.discard_updates:
+            raise MergedUpdatesError(f"Rebuilding would discard the updates merged into {', '.join(lost)}")
+
     def _define(self, model: Model) -> DataFrame:
         settings = {setting: getattr(self, setting) for setting in model.settings}
         return model.define(*map(self.read, model.inputs), **settings)
@@ -126,6 +146,7 @@ class Build:
     def _in_order(self, select: Collection[str], step: Callable[[Model], None]) -> None:
         if unknown := set(select) - set(MODELS):
             raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
+        self.guard_updates(select)
 
         def follow(chain: Sequence[Model]) -> None:
             for model in chain:
@@ -145,7 +166,7 @@ class Build:
     def _is_finished(self, name: str) -> bool:
         """Whether the table and those it is made from are of this input, and none of them is newer."""
         stored = self.warehouse.tables
-        if self.input_id is None or name not in stored:
+        if self.input_id is None or name not in stored or name not in TABLES:
             return False
         lineage = [stored[table].notes if table in stored else {} for table in with_upstream(name) & set(TABLES)]
         same_input = all(self._stamp().items() <= notes.items() for notes in lineage)
@@ -159,15 +180,22 @@ def _status(model: str, found: Findings | None) -> tuple:
 
 
 def build_delivery(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date | None = None, checks: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: dt.date | None = None,
+    checks: bool = False,
+    **settings,
 ) -> Warehouse:
     """Load a folder of CSV files and build every model from it, replacing all tables under ``output_dir``.
 
-    With ``checks``, a failed check skips what depends on it and ends in ``ChecksFailedError``.
+    With ``checks``, a failed check skips what depends on it and ends in ``ChecksFailedError``. Further
+    ``settings`` are those of ``Build``.
     """
     warehouse = Warehouse(spark, output_dir)
+    build = Build(warehouse, as_of=as_of or dt.date.today(), **settings)
+    build.guard_updates()
     load_delivery(warehouse, input_dir)
-    build = Build(warehouse, as_of=as_of or dt.date.today())
     if checks:
         build.run_with_checks()
     else:

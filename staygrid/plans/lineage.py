@@ -40,12 +40,12 @@ CHAINS = (
         Model(amenities.amenity_history, ("amenity_changes_clean",), amenities.HISTORY_LAYOUT, ("as_of",)),
         Model(amenities.amenities_long, ("amenity_history",)),
         Model(amenities.amenities_standardized, ("amenities_long",)),
-        Model(amenities.amenities_wide, ("amenities_standardized",), listings.BY_LISTING),
+        Model(amenities.amenities_wide, ("amenities_standardized",), listings.BY_LISTING, ("max_flags",)),
     ),
     (
         Model(listings.listings_clean, ("listings",), settings=("strict",)),
         Model(listings.verifications_long, ("listings_clean",)),
-        Model(listings.verifications_wide, ("verifications_long",), listings.BY_LISTING),
+        Model(listings.verifications_wide, ("verifications_long",), listings.BY_LISTING, ("max_flags",)),
         Model(listings.listing_dimension, ("listings_clean", "verifications_wide"), listings.DIMENSION_LAYOUT),
     ),
 )

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Iterable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygrid.incremental.tables import refresh_mart
 from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.market import AS_OF
 from staygrid.models.mart import mart_digest, mart_overview
 from staygrid.operators.checks import repeated_keys
+from staygrid.operators.stacking import stack
 from staygrid.plans import quarantine
 from staygrid.plans.build import STATUS_TABLE, Build, BuildStoppedError, build_delivery
-from staygrid.plans.inspection import amenity_changes_between, inventory
-from staygrid.plans.lineage import MART, TABLES, with_downstream
+from staygrid.plans.inspection import amenity_changes_between, inventory, published_sizes
+from staygrid.plans.lineage import MART, MODELS, TABLES, with_downstream
+from staygrid.plans.publishing import publish_models, read_dates
 from staygrid.quality.suite import REPORT_TABLE, ChecksFailedError
 from staygrid.sources.queries import land_delivery
-from staygrid.sources.tables import fingerprint, read_exports, read_table
+from staygrid.sources.tables import FEEDS, fingerprint, read_exports, read_table
 from staygrid.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -105,3 +110,30 @@ def resume_build(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
     resumed = start()
     resumed.run()
     return inventory(resumed.warehouse, TABLES).select("model", "written_in_run", "row_count", "listing_count")
+
+
+def catalog_publish(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """What another session finds under the models' catalog names, once built and again after a refresh."""
+    namespace = namespace or f"staygrid_{uuid.uuid4().hex}"
+    build = _built(spark, data_dir, "catalog_publish", as_of)
+    publish_models(build, namespace)
+    built = published_sizes(spark, namespace, MODELS)
+
+    refresh_mart(build.warehouse, *(read_table(spark, data_dir, feed) for feed in FEEDS))
+    publish_models(build, namespace)
+    fed = set().union(*map(with_downstream, ["listings_clean", "calendar_daily", "amenity_history"]))
+    return stack({"built": built, "refreshed": published_sizes(spark, namespace, sorted(fed))}, "stage")
+
+
+def mart_on_dates(
+    spark: SparkSession,
+    data_dir: str,
+    dates: Iterable[dt.date | tuple[dt.date, dt.date]] = (dt.date(2021, 7, 12), dt.date(2022, 7, 11)),
+    as_of: dt.date = AS_OF,
+) -> DataFrame:
+    """Build and publish the mart, and return a digest of its rows on some dates, read by its name."""
+    namespace = f"staygrid_{uuid.uuid4().hex}"
+    publish_models(_built(spark, data_dir, "mart_on_dates", as_of), namespace)
+    return mart_digest(read_dates(spark, f"{namespace}.{MART.name}", dates))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,10 +16,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staygrid.sources.files import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 class TooManyRowsError(ValueError):
     """A result that has to fit in one process is larger than its stated bound."""
@@ -53,10 +59,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: far smaller for many rows, and of a size that the planner knows."""
     folder = scratch_folder(rows.sparkSession, "intermediate")
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize_as_table`` made within it, and no others."""
+    made: list[str] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Share a scan out over all cores before costly work per row. A large scan is left as it is."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
@@ -81,5 +102,5 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent jobs side by side and return their results. All end before an error is raised."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

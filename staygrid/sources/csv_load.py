@@ -19,7 +19,7 @@ from staygrid.functions.text import quoted, text_literal
 from staygrid.operators.stacking import stack
 from staygrid.runtime import run_together, spread
 from staygrid.sources.tables import SCHEMAS
-from staygrid.sources.warehouse import Warehouse
+from staygrid.sources.warehouse import DESTINATION, Warehouse
 
 # The datasets of a delivery and the raw tables that they fill.
 DATASETS = {
@@ -100,7 +100,7 @@ def read_records(spark: SparkSession, path: str, schema: StructType, multiline:
 def load_csv(warehouse: Warehouse, table: str, path: str, schema: StructType, multiline: bool = True) -> None:
     """Replace a table with the sound records and its table of rejects with the rest, in one pass."""
     destination = F.when(F.isnull("rejected_reason"), table).otherwise(rejects_of(table))
-    records = read_records(warehouse.spark, path, schema, multiline).withColumn("destination", destination)
+    records = read_records(warehouse.spark, path, schema, multiline).withColumn(DESTINATION, destination)
     warehouse.replace_split(records, {table: schema.names, rejects_of(table): REJECT_COLUMNS})
 
 

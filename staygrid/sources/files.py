@@ -48,3 +48,7 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._files.rename(unfinished, self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for a scratch folder that the caller has just made."""
+        self._files.delete(self._path_class(self.path), True)

@@ -46,11 +46,11 @@ class Layout:
         return cls((column, *cluster_by), f"{column}-bucket", f"pmod(xxhash64({column}), {buckets})")
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that these rows belong to."""
-        values = rows.selectExpr(self.partition_value).distinct()
+        """The partitions that these rows belong to. A table without partition folders has only partition 0."""
+        values = rows.selectExpr(self.partition_value or "0").distinct()
         return {value for (value,) in collect_at_most(values, MAX_PARTITIONS, "partitions")}
 
-    def with_slice(self, rows: DataFrame, least_slices: int = 1) -> DataFrame:
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, the unit in which rows go to writing tasks: some keys of one partition.
 
         A task then writes a few large files, where a shuffle by key alone would give it a small one for
@@ -60,7 +60,7 @@ class Layout:
         if not self.partition_name:
             return rows.selectExpr("*", f"hash({key}) AS {quoted(SLICE)}")
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = max(tasks // _TASKS_PER_SLICE, least_slices)
+        slices = max(tasks // _TASKS_PER_SLICE, 1)
         return rows.selectExpr("*", f"hash({self.partition_value}, pmod(hash({key}), {slices})) AS {quoted(SLICE)}")
 
     def sort(self, rows: DataFrame) -> DataFrame:
@@ -68,13 +68,16 @@ class Layout:
         partition = [F.expr(self.partition_value)] if self.partition_name else []
         return rows.sortWithinPartitions(*partition, *self.cluster_by)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are written, with the partition column added.
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Group and sort rows for writing. Adaptive execution merges small slices and splits those of a busy key."""
+        if not self.cluster_by:
+            return rows.hint("rebalance")
+        return self.sort(self._with_slice(rows).hint("rebalance", F.col(SLICE)).drop(SLICE))
 
-        Adaptive execution merges small slices and splits those of a busy key.
-        """
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written, with the partition column added."""
         if self.cluster_by and not self.prearranged:
-            rows = self.sort(self.with_slice(rows).hint("rebalance", F.col(SLICE)).drop(SLICE))
+            rows = self.cluster(rows)
         if self.partition_name:
             rows = rows.selectExpr("*", f"{self.partition_value} AS {quoted(self.partition_name)}")
         return rows

@@ -3,6 +3,9 @@
 Overwriting Parquet in place deletes the old files before the new ones are whole, and cannot change
 two tables or two partitions at once. Here every write goes to a new folder, and one small numbered
 manifest then says which folders make up each table. Nothing is ever deleted.
+
+A merge writes only its new rows and the keys of the rows that they replace, both marked with its number.
+Reading is then an anti join with the keys of later merges, until a compaction folds them in.
 """
 
 from __future__ import annotations
@@ -15,15 +18,20 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from staygrid.operators.stacking import union_all
+from staygrid.functions.text import quoted
 from staygrid.runtime import local_table, run_together, scratch_folder
 from staygrid.sources.files import Folder
 from staygrid.sources.layout import Layout
 
+DESTINATION = "destination-table"
+MERGE_NUMBER = "merge-number"
+
 _MANIFESTS = "_manifests"
 
 
@@ -31,22 +39,74 @@ class NotBuiltError(LookupError):
     """The warehouse has no table or view of that name."""
 
 
+@dataclass(frozen=True)
+class ReplacedKeys:
+    """A folder with the keys whose rows a merge replaced, and the partitions in which those rows lie."""
+
+    folder: str
+    columns: list[str]
+    partitions: list[int]
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in the manifest. ``notes`` is what its writer wants remembered with it."""
+    """A table's entry in the manifest.
+
+    ``notes`` is what its writer wants remembered with it, and ``merges`` counts the merges since it was last
+    written whole. ``defaults`` has SQL for the columns that older files lack and that are not to be null there.
+    """
 
     schema: dict
     layout: Layout
     folders: list[str]
     notes: dict = field(default_factory=dict)
+    merges: int = 0
+    replaced: list[ReplacedKeys] = field(default_factory=list)
+    defaults: dict[str, str] = field(default_factory=dict)
 
     @property
     def partitions(self) -> set[int]:
-        return set(map(_partition_of, self.folders))
+        return set(map(self.partition_of, self.folders))
+
+    @property
+    def key_folders(self) -> dict[tuple[str, ...], list[str]]:
+        """The folders of replaced keys, by their columns."""
+        grouped: dict[tuple[str, ...], list[str]] = {}
+        for keys in self.replaced:
+            grouped.setdefault(tuple(keys.columns), []).append(keys.folder)
+        return grouped
+
+    def partition_of(self, folder: str) -> int:
+        return int(folder.rpartition("=")[2]) if self.layout.partition_name else 0
+
+    def file_schema(self, columns: Collection[str] | None = None) -> StructType:
+        """Some or all columns, followed by the number of the merge that wrote a row, which is null if none did."""
+        fields = [column for column in StructType.fromJson(self.schema) if columns is None or column.name in columns]
+        return StructType([*fields, StructField(MERGE_NUMBER, IntegerType())]).toNullable()
+
+    def within(self, partitions: Collection[int]) -> StoredTable:
+        """The part of the table that is needed to read these partitions."""
+        folders = [folder for folder in self.folders if self.partition_of(folder) in partitions]
+        replaced = [keys for keys in self.replaced if not set(keys.partitions).isdisjoint(partitions)]
+        return replace(self, folders=folders, replaced=replaced)
+
+    def written_after(self, merge: int) -> StoredTable:
+        """The part of the table that the merges after this one wrote."""
+        folders = [folder for folder in self.folders if _merge_of(folder) > merge]
+        replaced = [keys for keys in self.replaced if _merge_of(keys.folder) > merge]
+        return replace(self, folders=folders, replaced=replaced)
 
 
-def _partition_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def is_replaced(columns: Sequence[str]) -> str:
+    """SQL for whether a row of ``replaced`` keys does away with a ``stored`` row."""
+    number = quoted(MERGE_NUMBER)
+    same_key = (f"stored.{quoted(name)} <=> replaced.{quoted(name)}" for name in columns)
+    return " AND ".join([*same_key, f"coalesce(stored.{number}, 0) < replaced.{number}"])
+
+
+def _merge_of(folder: str) -> int:
+    number, dash, _ = folder.split("/")[2].partition("-")
+    return int(number) if dash else 0
 
 
 def _manifest(version: int) -> str:
@@ -72,7 +132,8 @@ class Warehouse:
         self._version = self._latest_version()
         if self._version:
             for name, entry in json.loads(self._folder.read_text(_manifest(self._version))).items():
-                self._tables[name] = StoredTable(**{**entry, "layout": Layout(**entry["layout"])})
+                replaced = [ReplacedKeys(**keys) for keys in entry.get("replaced", ())]
+                self._tables[name] = StoredTable(**{**entry, "layout": Layout(**entry["layout"]), "replaced": replaced})
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -97,10 +158,29 @@ class Warehouse:
         if name not in self._tables:
             raise NotBuiltError(f"{name} has not been built in {self.root}")
         table = self._tables[name]
-        schema = StructType.fromJson(table.schema)
-        folders = [f for f in table.folders if partitions is None or _partition_of(f) in partitions]
+        return self.read_part(table if partitions is None else table.within(partitions))
+
+    def read_part(self, part: StoredTable) -> DataFrame:
+        """The current rows in some of a table's folders."""
+        rows = self.scan(part.folders, part.file_schema()).alias("stored")
+        for columns, folders in part.key_folders.items():
+            keys = self.scan(folders, part.file_schema(columns)).alias("replaced")
+            rows = rows.join(keys, F.expr(is_replaced(columns)), "left_anti")
+        if not part.defaults:
+            return rows.drop(MERGE_NUMBER)
+
+        def filled(column: StructField) -> Column | str:
+            if column.name not in part.defaults:
+                return quoted(column.name)
+            value = F.coalesce(quoted(column.name), F.expr(part.defaults[column.name]))
+            return value.alias(column.name, metadata=column.metadata)
+
+        return rows.select(*map(filled, StructType.fromJson(part.schema)))
+
+    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """All records in these folders, replaced ones included."""
         if not folders:
-            return local_table(self.spark, [], schema.toNullable())
+            return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
@@ -124,31 +204,56 @@ class Warehouse:
     def replace_split(
         self, rows: DataFrame, columns: Mapping[str, Sequence[str]], layout: Layout = Layout()
     ) -> None:
-        """Replace several tables in one pass. Each row goes to the table named in its ``destination``.
+        """Replace several tables in one pass. Each row goes to the table named in its ``DESTINATION``.
 
         ``columns`` gives the tables and the columns that each one shows.
         """
-        written = self._write(next(iter(columns)), rows, layout, "destination")
+        written = self._write(next(iter(columns)), rows, layout, DESTINATION)
         tables = {}
         for name, shown in columns.items():
             schema = StructType([rows.schema[column] for column in shown])
-            folders = self._folders_in(f"{written}/destination={name}", layout)
+            folders = self._folders_in(f"{written}/{DESTINATION}={name}", layout)
             tables[name] = StoredTable(schema.jsonValue(), layout, folders)
         self._publish(tables)
 
-    def replace_partitions(self, name: str, partitions: Collection[int], *parts: DataFrame) -> None:
-        """Store the rows of all ``parts`` in place of these partitions; all others keep their files."""
+    def merge(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[DataFrame] = (),
+        partitions: Collection[int] = (),
+        defaults: Mapping[str, str] | None = None,
+    ) -> None:
+        """Add rows in place of the stored ones that match any of the ``keys``, which all lie in ``partitions``.
+
+        No stored file is read or rewritten. The table takes on the columns of ``rows``.
+        """
         table = self._tables[name]
-        # A union would lose the order of prearranged parts, so those are written side by side.
-        parts = parts if table.layout.prearranged else [union_all(parts)]
-        writes = run_together(self.spark, [partial(self._write, name, part, table.layout) for part in parts])
-        kept = [f for f in table.folders if not partitions or _partition_of(f) not in partitions]
-        added = [folder for written in writes for folder in self._folders_in(written, table.layout)]
-        self._publish({name: replace(table, schema=parts[-1].schema.jsonValue(), folders=kept + added)})
+        merged = replace(
+            table,
+            schema=rows.schema.jsonValue(),
+            merges=table.merges + 1,
+            defaults={**table.defaults, **(defaults or {})},
+        )
+        affected = sorted(table.partitions.intersection(partitions))
+        self._publish({name: self._with_files(name, merged, rows, table.layout, keys if affected else (), affected)})
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table as new files."""
-        self.replace_partitions(name, (), rows)
+        self.merge(name, rows)
+
+    def rewrite(self, name: str, part: StoredTable, rows: DataFrame, keys: Sequence[DataFrame] = ()) -> None:
+        """Exchange the files of a part of the table for these clustered rows, and the keys that still matter."""
+        table = self._tables[name]
+        old_folders = set(part.folders)
+        rest = replace(
+            table,
+            folders=[folder for folder in table.folders if folder not in old_folders],
+            replaced=[replaced for replaced in table.replaced if replaced not in part.replaced],
+        )
+        affected = sorted({partition for replaced in part.replaced for partition in replaced.partitions})
+        rewritten = self._with_files(name, rest, rows, replace(table.layout, prearranged=True), keys, affected)
+        self._publish({name: rewritten if rest.folders else replace(rewritten, defaults={})})
 
     def add_columns(self, name: str, columns: str) -> None:
         """Declare more columns. No file is written; they are null in the rows stored so far."""
@@ -174,11 +279,22 @@ class Warehouse:
         )
 
     def superseded_folders(self) -> list[str]:
-        """The writes that no table uses any more, which a retention job may remove while no job is running."""
-        in_use = {"/".join(f.split("/")[:3]) for table in self._tables.values() for f in table.folders}
-        tables = (f"tables/{name}" for name in self._folder.names("tables"))
-        writes = (f"{table}/{write}" for table in tables for write in self._folder.names(table))
-        return [f"{self.root}/{write}" for write in writes if write not in in_use]
+        """The writes, and the partitions of writes, that no table uses any more.
+
+        A retention job may remove them while no job is running, once the catalog has been brought up to date.
+        """
+        in_use = {folder for table in self._tables.values() for folder in table.folders}
+        in_use |= {keys.folder for table in self._tables.values() for keys in table.replaced}
+        around = {str(parent) for folder in in_use for parent in PurePosixPath(folder).parents}
+
+        def unused(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in self._folder.names(parent)):
+                if folder in around:
+                    yield from unused(folder)
+                elif folder not in in_use:
+                    yield f"{self.root}/{folder}"
+
+        return [folder for name in self._folder.names("tables") for folder in unused(f"tables/{name}")]
 
     def _latest_version(self) -> int:
         """Manifests are numbered without gaps, so a few probes find the last without listing them all."""
@@ -188,8 +304,31 @@ class Warehouse:
             version, step = (version + step, step * 2) if found else (version, step // 2)
         return version
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout, *split_by: str) -> str:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
+    def _with_files(
+        self,
+        name: str,
+        table: StoredTable,
+        rows: DataFrame,
+        layout: Layout,
+        keys: Sequence[DataFrame],
+        affected: list[int],
+    ) -> StoredTable:
+        """The entry with these rows and keys written and added. Keys keep the merge number that they have."""
+
+        def write(records: DataFrame, arranged_by: Layout) -> str:
+            if MERGE_NUMBER not in records.columns:
+                records = records.selectExpr("*", f"{table.merges} AS {quoted(MERGE_NUMBER)}")
+            return self._write(name, records, arranged_by, merge=table.merges)
+
+        key_writes = (partial(write, some.hint("rebalance"), Layout()) for some in keys)
+        written, *key_folders = run_together(self.spark, [partial(write, rows, layout), *key_writes])
+        columns = (some.drop(MERGE_NUMBER).columns for some in keys)
+        replaced = [ReplacedKeys(*described, affected) for described in zip(key_folders, columns)]
+        folders = self._folders_in(written, layout)
+        return replace(table, folders=table.folders + folders, replaced=table.replaced + replaced)
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout, *split_by: str, merge: int = 0) -> str:
+        folder = f"tables/{name}/{merge}-{uuid.uuid4().hex}"
         partition_by = [*split_by, layout.partition_name] if layout.partition_name else list(split_by)
         layout.arrange(rows).write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return folder

@@ -1,6 +1,6 @@
 """File streams that keep warehouse tables current.
 
 A redelivery or correction may come any time later and must still count, so no watermark could ever drop
-state. The state therefore lives in partitioned tables, of which a batch reads only what it touches, and
-not in the executors' state stores, where it would grow without bound.
+state. The state therefore lives in partitioned tables, and not in the executors' state stores, where it would
+grow without bound. A batch reads only the partitions that it touches and writes only the rows that it changes.
 """

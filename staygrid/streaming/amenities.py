@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.incremental.merge import replace_keys
+from staygrid.incremental.merge import append_rows, replace_keys
 from staygrid.models.amenities import amenity_changes_clean, standard_set
 from staygrid.models.listings import BY_LISTING
-from staygrid.runtime import materialize, run_together
+from staygrid.runtime import materialize_as_table, run_together
 from staygrid.sources.warehouse import Warehouse
 from staygrid.streaming.job import StreamJob
 
@@ -38,7 +38,7 @@ class CurrentAmenities(StreamJob):
 
     def apply(self, draft: Warehouse, batch: DataFrame) -> None:
         timed = amenity_changes_clean(batch).where("change_at IS NOT NULL")
-        changes = materialize(timed.withColumnRenamed("change_at", "changed_at"))
+        changes = materialize_as_table(timed.withColumnRenamed("change_at", "changed_at"))
         listings = changes.select("listing_id").distinct()
         buckets = draft.partitions_of(self.table, changes)
 
@@ -61,7 +61,7 @@ class CurrentAmenities(StreamJob):
             draft.spark,
             [
                 partial(replace_keys, draft, self.table, current, listings, partitions=buckets),
-                partial(draft.append, self.change_times, new_times),
+                partial(append_rows, draft, self.change_times, new_times),
             ],
         )
 

@@ -7,16 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.analyses.inputs import equipped_nights, month_of_day, sums
+from staygrid.analyses.inputs import equipped_periods, month_of_day, sums
 from staygrid.analyses.revenue import NIGHT_REVENUE, monthly_shares
-from staygrid.incremental.merge import newer_than_stored, replace_keys, unseen
+from staygrid.incremental.merge import append_rows, newer_than_stored, replace_keys, unseen
 from staygrid.incremental.tables import NIGHT_VERSION, updated_days
 from staygrid.models.calendar import BY_DAY, DAY_KEYS, nights_of_days
 from staygrid.models.listings import listing_neighborhoods
 from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import with_neighbors
+from staygrid.operators.periods import join_point_in_time
 from staygrid.operators.stacking import union_all
-from staygrid.runtime import materialize, run_together
+from staygrid.runtime import materialize_as_table, run_together
 from staygrid.sources.layout import Layout
 from staygrid.sources.warehouse import Warehouse
 from staygrid.streaming.calendar import BY_ARRIVAL, FEED_SCHEMA, append_unseen, cleaned_updates
@@ -87,7 +88,7 @@ class BookingPace(StreamJob):
 
     def __init__(self, warehouse: Warehouse, listings: DataFrame, window_days: int = 7):
         super().__init__(warehouse)
-        self._neighborhoods = materialize(listing_neighborhoods(listings))
+        self._neighborhoods = materialize_as_table(listing_neighborhoods(listings))
         self._window_days = window_days
 
     def prepare(self, draft: Warehouse) -> None:
@@ -97,12 +98,12 @@ class BookingPace(StreamJob):
 
     def apply(self, draft: Warehouse, batch: DataFrame) -> None:
         bookings = cleaned_updates(batch).where("reservation_id IS NOT NULL")
-        fresh = materialize(unseen(draft, self.counted, bookings.where("NOT is_late")))
+        fresh = materialize_as_table(unseen(draft, self.counted, bookings.where("NOT is_late")))
         run_together(
             draft.spark,
             [
                 partial(self._add_to_windows, draft, fresh),
-                partial(draft.append, self.counted, fresh),
+                partial(append_rows, draft, self.counted, fresh),
                 partial(append_unseen, draft, self.too_late, bookings.where("is_late")),
             ],
         )
@@ -115,7 +116,7 @@ class BookingPace(StreamJob):
         booked_on = "CAST(updated_at AS DATE)"
         starts = f"explode(sequence(date_sub(booked_on, {self._window_days - 1}), booked_on)) AS window_start"
         dated = bookings.selectExpr("*", f"{booked_on} AS booked_on")
-        added = (
+        added = materialize_as_table(
             dated.join(self._neighborhoods, "listing_id", "left")
             .groupBy("booked_on", "host_neighborhood")
             .agg(
@@ -125,9 +126,11 @@ class BookingPace(StreamJob):
             )
             .selectExpr(starts, "host_neighborhood", *self._TOTALS)
         )
-        months = draft.partitions_of(self.table, dated.selectExpr(starts))
-        windows = draft.read(self.table, months).unionByName(added).groupBy(*self._KEYS).agg(*sums(*self._TOTALS))
-        draft.replace_partitions(self.table, months, windows)
+        months, changed = draft.partitions_of(self.table, added), added.select(*self._KEYS).distinct()
+        stored = draft.read(self.table, months)
+        earlier = stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in self._KEYS], "left_semi")
+        windows = earlier.unionByName(added).groupBy(*self._KEYS).agg(*sums(*self._TOTALS))
+        replace_keys(draft, self.table, windows, changed, partitions=months)
 
 
 class LiveRevenue(StreamJob):
@@ -149,7 +152,7 @@ class LiveRevenue(StreamJob):
 
     def __init__(self, warehouse: Warehouse, history: DataFrame, amenity: str):
         super().__init__(warehouse)
-        self._history = history
+        self._periods = materialize_as_table(equipped_periods(history, [amenity]))
         self._amenity = amenity
 
     def prepare(self, draft: Warehouse) -> None:
@@ -187,7 +190,7 @@ class LiveRevenue(StreamJob):
     def _totals(self, signed_nights: DataFrame) -> DataFrame:
         """Counters that can be added and taken back, from which the report's nulls can be told as well."""
         return (
-            equipped_nights(signed_nights, self._history, [self._amenity])
+            join_point_in_time(signed_nights, self._periods, "listing_id", "calendar_date")
             .groupBy(month_of_day("revenue_month"), "is_equipped")
             .agg(
                 F.expr("sum(sign) AS days"),

@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from staygrid.incremental.merge import replace_keys, unseen
-from staygrid.models.calendar import DAILY_LAYOUT, DAY_KEYS, HAS_DAY_KEYS, calendar_clean, calendar_daily
-from staygrid.runtime import materialize, run_together
+from staygrid.incremental.merge import append_rows, replace_keys, unseen
+from staygrid.models.calendar import BY_DAY, DAY_KEYS, HAS_DAY_KEYS, calendar_clean, calendar_daily
+from staygrid.runtime import materialize_as_table, run_together
 from staygrid.sources.layout import Layout
 from staygrid.sources.tables import SCHEMAS
 from staygrid.sources.warehouse import Warehouse
@@ -38,7 +38,7 @@ def cleaned_updates(updates: DataFrame) -> DataFrame:
 
 
 def append_unseen(warehouse: Warehouse, name: str, updates: DataFrame) -> None:
-    warehouse.append(name, unseen(warehouse, name, updates))
+    append_rows(warehouse, name, unseen(warehouse, name, updates))
 
 
 class CalendarIngest(StreamJob):
@@ -65,7 +65,7 @@ class LiveCalendar(StreamJob):
     alerts = "double_booking_alerts"
 
     def prepare(self, draft: Warehouse) -> None:
-        draft.create_if_missing(self.table, _DAILY_SCHEMA, DAILY_LAYOUT)
+        draft.create_if_missing(self.table, _DAILY_SCHEMA, BY_DAY)
         draft.create_if_missing(self.alerts, _ALERT_SCHEMA, Layout(cluster_by=DAY_KEYS))
 
     def apply(self, draft: Warehouse, batch: DataFrame) -> None:
@@ -81,12 +81,12 @@ class LiveCalendar(StreamJob):
             .selectExpr("* EXCEPT (record_count)", "if(place > 0, 0, record_count) AS record_count")
         )
         merged = calendar_daily(records.union(earlier.select(*records.columns)), summed=["record_count"])
-        days = materialize(merged.selectExpr("*", "reservation_count > 1 AS is_double_booked"))
+        days = materialize_as_table(merged.selectExpr("*", "reservation_count > 1 AS is_double_booked"))
         alerts = days.where("is_double_booked").join(stored.where("is_double_booked"), keys, "left_anti")
         run_together(
             draft.spark,
             [
                 partial(replace_keys, draft, self.table, days, days.select(*keys), partitions=months),
-                partial(draft.append, self.alerts, alerts.select(*keys, "reservation_ids")),
+                partial(append_rows, draft, self.alerts, alerts.select(*keys, "reservation_ids")),
             ],
         )

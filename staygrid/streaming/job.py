@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from staygrid.incremental.merge import one_batch
 from staygrid.sources.tables import SCHEMAS
 from staygrid.sources.warehouse import Warehouse
 
@@ -62,6 +63,6 @@ class StreamJob(ABC):
         if number < last:
             raise RuntimeError(f"{self.table} holds batch {last}, but the stream's checkpoint is at {number}")
         if number > last:
-            with self.warehouse.transaction() as draft:
+            with one_batch(self.warehouse) as draft:
                 self.apply(draft, batch)
                 draft.annotate(self.table, last_batch=number)

@@ -13,7 +13,7 @@ from staygrid.analyses.queries import REVENUE_AMENITY
 from staygrid.incremental.feeds import arrival_batches
 from staygrid.models.calendar import DAILY_LAYOUT
 from staygrid.models.market import AS_OF, Market
-from staygrid.runtime import materialize, run_together
+from staygrid.runtime import run_together
 from staygrid.sources.tables import read_table
 from staygrid.sources.warehouse import Warehouse
 from staygrid.streaming.amenities import CurrentAmenities
@@ -67,5 +67,5 @@ def stream_monthly_revenue(
     """The monthly revenue by an amenity after all bookings, cancellations and price changes in the feed."""
     market, warehouse = Market(spark, data_dir, as_of), Warehouse.scratch(spark, "live_revenue")
     store_calendar = partial(warehouse.replace, "calendar_daily", market.daily, DAILY_LAYOUT)
-    history, _ = run_together(spark, [partial(materialize, market.periods), store_calendar])
-    return _play(LiveRevenue(warehouse, history, amenity), data_dir, batches)
+    job, _ = run_together(spark, [partial(LiveRevenue, warehouse, market.periods, amenity), store_calendar])
+    return _play(job, data_dir, batches)

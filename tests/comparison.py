@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from staygrid.sources.tables import SCHEMAS
@@ -65,3 +67,8 @@ def sql_frame(data_dir: str, query: str) -> pd.DataFrame:
     filled = re.sub(r"\{(\w+)\}", lambda match: f"({statement(match[1])})", query)
     connection = connect(data_dir)
     return pa.table(connection.sql(filled)).to_pandas()
+
+
+def stored_files(folder: str) -> dict[Path, int]:
+    """Every Parquet file under a local folder, with its number of rows."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet")}

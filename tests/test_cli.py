@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from staygrid.cli import main
+from staygrid.runtime import TooManyRowsError
 from staygrid.sources.warehouse import Warehouse
 from tests.samples import TINY_DELIVERY, at, day, write_delivery, write_tables
 
@@ -35,6 +36,16 @@ def test_load_build_ask_and_refresh(staygrid, tmp_path):
     assert "|BackBay|75.0|" in staygrid("price-change")
     staygrid("check")
 
+    assert "discardtheupdatesmergedintocalendar_daily" in staygrid("run", status=1)
+    assert "calendar_date_month=202207" in staygrid("compact")
+    staygrid("publish", "from_the_command_line")
+    assert "|170|" in staygrid("sql", "SELECT max(nightly_price) FROM from_the_command_line.listings_daily_mart")
+
+
+def test_the_number_of_flags_can_be_limited(staygrid, small_dir):
+    with pytest.raises(TooManyRowsError, match="more than 2 "):
+        staygrid("run", "--data", small_dir, "--select", "+amenities_wide", "--max-flags", "2")
+
 
 def test_failed_checks_give_a_status_and_quarantine_gets_past_them(staygrid, tmp_path):
     staygrid("load", write_delivery(tmp_path / "delivery", {**TINY_DELIVERY, "LISTINGS": [{"id": 1}]}))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
+from staygrid.models.listings import WIDE_TABLE_KEYS
+from staygrid.models.queries import flag_column_names
 from staygrid.operators import flags
 from staygrid.runtime import TooManyRowsError, local_table
 from tests.comparison import assert_same_rows, rows_of
+from tests.samples import write_tables
 
 
 def pivoted(spark, rows):
@@ -26,6 +31,8 @@ def test_names_are_spelled_safely_and_never_clash():
         "ID": "id_1",
         "": "_1",
         "...": "_2",
+        "kapi": "kapi",
+        "kapı": "kapı",
     }
     assert {flag.label: flag.column for flag in flags.name_flags("tag", list(expected), ["id"])} == expected
 
@@ -60,3 +67,11 @@ def test_many_flags_survive_packing(spark):
 def test_too_many_labels_are_an_error_and_not_cut_off(spark):
     with pytest.raises(TooManyRowsError):
         flags.discover_labels(spark.range(6).selectExpr("string(id) AS label"), "label", limit=5)
+
+
+def test_more_labels_than_can_be_columns_are_still_named(spark, tmp_path):
+    clashing = ["a", "A", "a 1", "a_1_1", "a.", "", ".", "_1", "valid to", "valid to 1", "kapi", "kapı", "İ", "R&D"]
+    labels = sorted([*clashing, *(f"way {number}" for number in range(flags.MAX_FLAGS))])
+    folder = write_tables(tmp_path, {"listings": [{"id": 1, "host_verifications": json.dumps([x])} for x in labels]})
+    named = enumerate(flags.name_flags("verification", labels, WIDE_TABLE_KEYS), 1)
+    assert rows_of(flag_column_names(spark, folder)) == [(f.family, f.label, place, f.column, 1) for place, f in named]

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from staygrid.incremental import snapshots, tables
+from staygrid.incremental import queries, snapshots, tables
+from staygrid.incremental.compaction import compact
 from staygrid.incremental.feeds import arrival_batches
 from staygrid.models.listings import BY_LISTING
 from staygrid.models.market import AS_OF, Market
 from staygrid.models.mart import mart_digest
 from staygrid.operators.flags import flags_of, fold_flags
-from staygrid.plans.build import Build
-from staygrid.plans.lineage import with_upstream
+from staygrid.plans.build import Build, MergedUpdatesError
+from staygrid.plans.lineage import MART, with_upstream
 from staygrid.sources.tables import FEEDS, read_exports, read_table
 from staygrid.sources.warehouse import Warehouse
-from tests.comparison import assert_matches_definition, rows_of
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, stored_files
 from tests.samples import at, day, raw, tiny_exports
 
 
@@ -117,3 +118,42 @@ def test_a_late_export_splits_the_version_around_it(spark, warehouse):
     split = [(1, 2, ["a", "b"], 1), (2, 3, [], 1), (3, None, ["a", "b"], 1)]
     assert apply((2, "[]")) == split
     assert apply((2, "[]")) == split
+
+
+def test_updating_one_listing_writes_only_its_rows(spark, warehouse, small_dir):
+    Build(warehouse, read_exports(spark, small_dir), AS_OF).run()
+    mart = warehouse.read(MART.name)
+    listing = mart.where("wifi").selectExpr("min(listing_id)").first()[0]
+    day_count = mart.where(f"listing_id = {listing}").select("calendar_date").distinct().count()
+    before = stored_files(warehouse.root)
+    update = {"update_id": 1, "id": listing, "host_verifications": '["wifi"]', "exported_at": at("2022-01-01")}
+    tables.refresh_mart(warehouse, *(raw(spark, feed, [update] if feed == "listing_updates" else []) for feed in FEEDS))
+
+    written = sum(rows for file, rows in stored_files(warehouse.root).items() if file not in before)
+    assert day_count <= written <= day_count + 10 < mart.count() / 20
+    refreshed = warehouse.read(MART.name)
+    others = refreshed.where(f"listing_id != {listing}")
+    assert_same_rows(others.drop("wifi_1"), mart.where(f"listing_id != {listing}"))
+    assert others.where("wifi_1 IS DISTINCT FROM if(email IS NULL, NULL, false)").isEmpty()
+    assert refreshed.where("wifi_1").count() == day_count
+
+    compact(warehouse, MART.name)
+    assert_same_rows(warehouse.read(MART.name), refreshed)
+    assert flags_of(warehouse.read(MART.name)) == flags_of(refreshed)
+
+
+def test_a_rebuild_does_not_silently_discard_merged_updates(spark, warehouse):
+    sources, history = tiny_exports(spark), with_upstream("amenity_history")
+    Build(warehouse, sources, AS_OF).run(history)
+    tables.merge_history(warehouse, raw(spark, "amenity_updates", [(1, 4, at("2021-01-01"), "[]", at("2022-01-01"))]))
+    compact(warehouse, "amenity_history")
+    with pytest.raises(MergedUpdatesError, match="amenity_history"):
+        Build(warehouse, sources, AS_OF).run(history)
+    assert warehouse.read("amenity_history").count() == 5
+    Build(warehouse, sources, AS_OF, discard_updates=True).run(history)
+    assert warehouse.read("amenity_history").count() == 4
+
+
+def test_a_compacted_calendar_stores_each_day_once(spark, awkward_dir):
+    months = queries.compact_stored_table(spark, awkward_dir)
+    assert_matches_definition(months.where("file_count >= 1").drop("file_count"), "compacted_months", awkward_dir)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from staygrid.models.calendar import DAILY_LAYOUT
 from staygrid.models.market import Market
+from staygrid.runtime import shared_folder
 from staygrid.sources.tables import read_table
 from staygrid.sources.warehouse import Warehouse
 from staygrid.streaming.amenities import CurrentAmenities
 from staygrid.streaming.bookings import BookingEvents, BookingPace, LiveRevenue
 from staygrid.streaming.calendar import CalendarIngest, LiveCalendar
-from tests.comparison import assert_matches_definition, rows_of, sql_frame
+from tests.comparison import assert_matches_definition, rows_of, sql_frame, stored_files
+from tests.samples import at, day, raw
 
 JOBS = {
     "stream_calendar_ingest": lambda warehouse, market: CalendarIngest(warehouse),
@@ -97,3 +101,30 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, awkward_dir, tmp_
     finally:
         stream.stop()
     assert_matches_definition(job.result(), "stream_calendar_ingest", awkward_dir)
+
+
+@pytest.mark.parametrize("job_type", [CalendarIngest, BookingEvents])
+def test_what_small_batches_write_does_not_follow_the_table(spark, warehouse, job_type):
+    def apply(number: int, ids: range) -> int:
+        times = (at("2022-01-01"), at("2022-01-01"))
+        updates = [(key, key, day("2022-02-01"), "f", "7", 100, 1, 9, *times) for key in ids]
+        before = stored_files(warehouse.root)
+        job.apply_once(raw(spark, job.source, updates), number)
+        return sum(rows for file, rows in stored_files(warehouse.root).items() if file not in before)
+
+    job = job_type(warehouse)
+    job.prepare(warehouse)
+    apply(0, range(1_000, 6_000))
+    warehouse.replace(job.table, warehouse.read(job.table), warehouse.tables[job.table].layout)
+
+    written = [apply(number, range(5 * number, 5 * number + 5)) for number in range(1, 21)]
+    assert written[0] == written[18] <= 10 and sum(written) <= 3 * 20 * written[0]
+    assert len(warehouse.tables[job.table].folders) <= 3 and job.result().count() == 5_100
+
+
+def test_a_batch_leaves_no_intermediate_tables(spark, warehouse, awkward_dir):
+    job = CurrentAmenities(warehouse)
+    job.prepare(warehouse)
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    job.apply_once(read_table(spark, awkward_dir, job.source), 0)
+    assert set(Path(shared_folder(spark)).glob("*/*")) <= before and job.result().count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -9,10 +10,13 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from staygrid.runtime import shared_folder
+from staygrid.incremental.compaction import compact
+from staygrid.incremental.merge import replace_keys
+from staygrid.runtime import local_table, materialize_as_table, run_together, shared_folder, temporary_tables
 from staygrid.sources.layout import Layout
 from staygrid.sources.warehouse import NotBuiltError, Warehouse
-from tests.comparison import rows_of
+from tests.comparison import rows_of, stored_files
+from tests.samples import day
 
 BY_MONTH = Layout.monthly("date", "key", "date")
 
@@ -37,13 +41,50 @@ def test_files_hold_one_partition_each_in_cluster_order(warehouse, days):
         assert {f"date_month={date:%Y%m}" for _, date in rows} == {path.parent.name}
 
 
-def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(warehouse, days):
+def test_merging_and_compacting_leave_other_partitions_and_earlier_readers_alone(warehouse, days):
     warehouse.replace("days", days, BY_MONTH)
     before, january = warehouse.read("days"), warehouse.read("days", [202201]).inputFiles()
-    warehouse.replace_partitions("days", [202202, 202203], days.where("date = '2022-02-01'"))
+    later_dates = days.where("date >= '2022-02-01'").select("date").distinct()
+    warehouse.merge("days", days.where("date = '2022-02-01'"), [later_dates], [202202, 202203])
+    merged = rows_of(reopened(warehouse).read("days"))
+    assert warehouse.superseded_folders() == []
+
+    compact(warehouse, "days")
     assert warehouse.tables["days"].partitions == {202201, 202202}
     assert warehouse.read("days", [202201]).inputFiles() == january
-    assert (before.count(), warehouse.read("days").count()) == (900, 320)
+    assert (before.count(), len(merged)) == (900, 320) and rows_of(reopened(warehouse).read("days")) == merged
+
+    dead = {file for folder in warehouse.superseded_folders() for file in stored_files(folder)}
+    live = {Path(unquote(urlparse(url).path)) for url in warehouse.read("days").inputFiles()}
+    compact(warehouse, "days")
+    assert dead == stored_files(warehouse.root).keys() - live
+
+
+@pytest.mark.parametrize("layout", [BY_MONTH, Layout()], ids=["by month", "unpartitioned"])
+def test_any_series_of_merges_and_compactions_reads_like_a_dictionary(spark, warehouse, layout):
+    chance, state = random.Random(1), {}
+    schema, dates = "key int, date date, value int", [day(f"2022-0{month}-01") for month in (1, 2, 3)]
+    warehouse.create_if_missing("values", schema, layout)
+    for number in range(18):
+        key, date = chance.choice([None, 1, 2]), chance.choice(dates)
+        row = local_table(spark, [(key, date, number)], schema)
+        if number % 5 == 4:
+            state = {old: value for old, value in state.items() if old[0] != key}
+            replace_keys(warehouse, "values", row, row.select("key"), partitions=[0, 202201, 202202, 202203])
+        else:
+            replace_keys(warehouse, "values", row, row.select("key", "date"))
+        state[key, date] = number
+        if number == 5:
+            compact(warehouse, "values")
+        found = warehouse.read("values").collect()
+        assert len(found) == len(state) and {(key, date): value for key, date, value in found} == state
+
+
+def test_only_the_tables_made_within_a_temporary_block_are_removed(spark):
+    kept = materialize_as_table(spark.range(3))
+    with temporary_tables(spark):
+        (passing,) = run_together(spark, [lambda: materialize_as_table(spark.range(3)).inputFiles()])
+    assert kept.count() == 3 and not Path(urlparse(passing[0]).path).parent.exists()
 
 
 def test_a_failed_write_publishes_nothing(spark, warehouse):
