@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staygrid.functions.parsing import typed_field
 from staygrid.functions.text import quoted
-from staygrid.runtime import collect_at_most, local_table, spread
+from staygrid.runtime import collect_at_most, local_table, materialize_as_table, temporary_tables
+from staygrid.sources.csv_load import store_records, typed_records
+from staygrid.sources.csv_records import csv_records, fields_of
+from staygrid.sources.warehouse import Warehouse
 
 # Columns that stay text whatever they hold, since the models read ``NULL`` and ``$`` in them.
 FORCED_TYPES = {("CALENDAR", "RESERVATION_ID"): "string", ("LISTINGS", "PRICE"): "string"}
@@ -22,7 +25,6 @@ FORCED_TYPES = {("CALENDAR", "RESERVATION_ID"): "string", ("LISTINGS", "PRICE"):
 MAX_COLUMNS = 20_000
 
 _RECORD = r'((?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++)'
-_FIELD_AFTER_COMMA = r',((?:"[^"]*+")++|[^,]*+)'
 
 # Each type has a bit, set for the values that fit it. The lowest bit that a column keeps is its type.
 _TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
@@ -32,28 +34,29 @@ def _storage_type(type_name: str) -> str:
     return "timestamp_ntz" if type_name == "timestamp" else type_name
 
 
-def _fields(record: str) -> str:
-    return f"regexp_extract_all(',' || {record}, r'{_FIELD_AFTER_COMMA}')"
+def _named_values(records: DataFrame) -> DataFrame:
+    """One row per field of the records that match their header. The header's own fields have a null ``value``."""
+    return records.selectExpr(
+        "*", "posexplode(if(size(fields) = size(header), fields, NULL)) AS (position, field)"
+    ).selectExpr("*", "header[position] AS column_name", "if(is_header, NULL, field) AS value")
 
 
-def _unquoted(field: str) -> str:
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
-
-
-def _named_values(files: DataFrame) -> DataFrame:
-    """One row per field, under its header name. The header's own fields have a null ``value``."""
+def _narrowest_types(values: DataFrame, *keys: str) -> DataFrame:
+    """For each group of ``_named_values``: its type, its counts, and its least name and position."""
+    fits = F.when(F.expr("value IS NULL OR value = ''"), None)
+    for type_name, bit in _TYPE_BITS.items():
+        also_double = _TYPE_BITS["double"] if type_name == "bigint" else 0
+        fits = fits.when(F.isnotnull(typed_field("value", _storage_type(type_name))), bit | also_double)
+    narrowest = " ".join(f"WHEN bit_and(fits) & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
     return (
-        files.selectExpr("dataset", f"regexp_extract_all(csv_text, r'{_RECORD}') AS records")
-        .selectExpr("dataset", "records", f"{_fields('get(records, 0)')} AS header")
-        .selectExpr("dataset", "header", "posexplode(records) AS (line, record)")
-        .selectExpr("dataset", "header", "line", f"{_fields('record')} AS fields")
-        .selectExpr("*", "posexplode(if(size(fields) = size(header), fields, NULL)) AS (position, field)")
-        .selectExpr(
-            "dataset",
-            "position",
-            f"{_unquoted('header[position]')} AS column_name",
-            f"if(line > 0, {_unquoted('field')}, NULL) AS value",
+        values.withColumn("fits", fits.otherwise(0))
+        .groupBy(*map(F.expr, keys))
+        .agg(
+            F.expr(f"CASE {narrowest} ELSE 'string' END AS found_type"),
+            F.expr("count(fits) AS value_count"),
+            F.expr("count_if(value = '') AS empty_count"),
+            F.expr("min(column_name) AS name"),
+            F.expr("min(position) AS position"),
         )
     )
 
@@ -63,31 +66,24 @@ def infer_types(files: DataFrame, forced: Mapping[tuple[str, str], str] = FORCED
 
     ``files`` has ``dataset`` and ``csv_text``. ``forced`` fixes the types of some datasets' columns.
     """
-    fits = F.when(F.expr("value IS NULL OR value = ''"), None)
-    for type_name, bit in _TYPE_BITS.items():
-        also_double = _TYPE_BITS["double"] if type_name == "bigint" else 0
-        fits = fits.when(F.isnotnull(typed_field("value", _storage_type(type_name))), bit | also_double)
-    narrowest = " ".join(f"WHEN fits & {bit} > 0 THEN '{type_name}'" for type_name, bit in _TYPE_BITS.items())
+    records = (
+        files.selectExpr("dataset", f"regexp_extract_all(csv_text, r'{_RECORD}') AS records")
+        .selectExpr("dataset", "records", f"{fields_of('get(records, 0)')} AS header")
+        .selectExpr("dataset", "header", "posexplode(records) AS (line, record)")
+        .selectExpr("dataset", "header", "line = 0 AS is_header", f"{fields_of('record')} AS fields")
+    )
     overrides = local_table(
         files.sparkSession,
         [(*column, type_name) for column, type_name in forced.items()],
         "dataset string, column_name string, forced_type string",
     )
     return (
-        _named_values(files)
-        .withColumn("fits", fits.otherwise(0))
-        .groupBy("dataset", "column_name")
-        .agg(
-            F.expr("bit_and(fits) AS fits"),
-            F.expr("count(fits) AS value_count"),
-            F.expr("count_if(value = '') AS empty_count"),
-            F.expr("min(position) AS position"),
-        )
+        _narrowest_types(_named_values(records), "dataset", "column_name")
         .join(F.broadcast(overrides), ["dataset", "column_name"], "left")
         .selectExpr(
             "dataset",
             "column_name",
-            f"coalesce(forced_type, CASE {narrowest} ELSE 'string' END) AS inferred_type",
+            "coalesce(forced_type, found_type) AS inferred_type",
             "forced_type IS NOT NULL AS is_forced",
             "value_count",
             "empty_count",
@@ -96,12 +92,31 @@ def infer_types(files: DataFrame, forced: Mapping[tuple[str, str], str] = FORCED
     )
 
 
-def infer_schema(spark: SparkSession, path: str, forced: Mapping[str, str] | None = None) -> StructType:
-    """A schema for ``load_csv`` from files that share a header, each small enough for a task to hold."""
-    texts = spread(spark.read.text(path, wholetext=True, recursiveFileLookup=True), "value")
-    files = texts.selectExpr("'' AS dataset", "value AS csv_text")
-    inferred = infer_types(files, {("", column): type_name for column, type_name in (forced or {}).items()})
-    columns = sorted(collect_at_most(inferred, MAX_COLUMNS, "columns"), key=lambda column: column.position)
-    return StructType.fromDDL(
-        ", ".join(f"{quoted(column.column_name)} {_storage_type(column.inferred_type)}" for column in columns)
-    )
+def infer_schema(records: DataFrame, forced: Mapping[str, str] | None = None) -> StructType:
+    """A column for every name in any header of these ``csv_records``. Names that differ only in case are one."""
+    fixed = {name.lower(): type_name for name, type_name in (forced or {}).items()}
+    found = collect_at_most(_narrowest_types(_named_values(records), "lower(column_name)"), MAX_COLUMNS, "columns")
+    types = {
+        column.name: _storage_type(fixed.get(column.name.lower(), column.found_type))
+        for column in sorted(found, key=lambda column: (column.position, column.name))
+    }
+    return StructType.fromDDL(", ".join(f"{quoted(name)} {type_name}" for name, type_name in types.items()))
+
+
+def load_inferred(
+    warehouse: Warehouse,
+    table: str,
+    path: str,
+    forced: Mapping[str, str] | None = None,
+    if_empty: str = "value string",
+    multiline: bool = True,
+) -> None:
+    """Load CSV files without a declared schema, each under the names in its own header.
+
+    Files may order their columns differently, and lack or add some. ``if_empty`` are the columns of the table
+    if there is not even a header.
+    """
+    with temporary_tables(warehouse.spark):
+        records = materialize_as_table(csv_records(warehouse.spark, path, multiline))
+        schema = infer_schema(records, forced) or StructType.fromDDL(if_empty)
+        store_records(warehouse, table, typed_records(records, schema, by_name=True))

@@ -1,7 +1,7 @@
 """Loading CSV deliveries into typed raw tables, with every malformed record set aside.
 
 A delivery is a folder in which each dataset is a file, several files or a subfolder whose name starts
-with the dataset's, such as ``CALENDAR.csv``. Spark reads each file in one task, because a quoted field
+with the dataset's, such as ``CALENDAR.csv``. Each file passes through one task, because a quoted field
 may hold a line break; a large dataset should come as many files, or be read with ``multiline=False``.
 """
 
@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from staygrid.functions.parsing import typed_field
 from staygrid.functions.text import quoted, text_literal
 from staygrid.operators.stacking import stack
 from staygrid.runtime import run_together, spread
+from staygrid.sources.csv_records import csv_records
 from staygrid.sources.tables import SCHEMAS
 from staygrid.sources.warehouse import DESTINATION, Warehouse
 
@@ -30,9 +31,6 @@ DATASETS = {
 
 REJECT_COLUMNS = ("rejected_file", "rejected_reason", "rejected_record")
 
-# A quote inside quotes is doubled, and spaces around a field belong to it.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 
 def rejects_of(table: str) -> str:
     """The name of the table that holds the records which a raw table turned away."""
@@ -49,59 +47,50 @@ def land_files(files: DataFrame, folder: str, datasets: Iterable[str] = DATASETS
     run_together(files.sparkSession, [partial(land, dataset) for dataset in datasets])
 
 
-def _read_fields(spark: SparkSession, path: str, fields: list[str], multiline: bool) -> DataFrame:
-    """Each record's fields as text. ``_record`` is its whole text if it has another number of them."""
-    declared = StructType([StructField(name, StringType()) for name in [*fields, "_record"]])
-    # Left to guess the line ending, Spark takes one per file and rewrites it inside quoted fields too.
-    # So records end at LF, and the CR that this leaves on an unquoted last field is taken off here.
-    records = (
-        spark.read.schema(declared)
-        .options(**_DIALECT, header=True, multiLine=multiline, lineSep="\n", recursiveFileLookup=True)
-        .csv(path, columnNameOfCorruptRecord="_record")
-        .selectExpr("*", "_metadata.file_path AS rejected_file")
-    )
-    last = fields[-1]
-    has_line_end = rf"endswith({last}, char(13)) AND NOT {last} RLIKE r'[\x22,\n]'"
-    without_line_end = f"if({has_line_end}, nullif(left({last}, length({last}) - 1), ''), {last})"
-    is_empty_line = f"{fields[0]} <=> char(13) AND coalesce(_record, '') IN ('', char(13))"
-    return records.where(f"NOT ({is_empty_line})").withColumn(last, F.expr(without_line_end))
-
+def typed_records(records: DataFrame, schema: StructType, by_name: bool = False) -> DataFrame:
+    """The data rows of ``csv_records`` in the types of the schema, followed by the ``REJECT_COLUMNS``.
 
-def read_records(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
-    """Every record of the files under ``path``, typed by position, followed by the ``REJECT_COLUMNS``.
-
-    Those are null for a sound record. For any other they hold its file, its first fault and its text.
+    Those are null for a sound record. For any other they hold its file, its first fault and its delivered text.
+    Fields go to columns by position, or ``by_name`` in any case; then a column that a file lacks is null.
     """
-    fields = [f"_field_{position}" for position in range(len(schema))]
-    types = [column.dataType.simpleString() for column in schema]
-    values = {f"{name}_value": typed_field(name, type_name) for name, type_name in zip(fields, types)}
-    misfits = " ".join(
-        f"WHEN {name} IS NOT NULL AND {name}_value IS NULL THEN {text_literal(f'{column} is no {type_name}')}"
-        for name, column, type_name in zip(fields, schema.names, types)
-        if type_name != "string"
-    )
-    reason = f"CASE WHEN _record IS NOT NULL THEN 'not {len(fields)} fields' {misfits} END"
-    is_rejected = F.isnotnull("rejected_reason")
-    text = F.coalesce("_record", F.to_csv(F.struct(*fields), _DIALECT))
+    texts, values, faults = {}, {}, {}
+    if by_name:
+        records = records.withColumn("header", F.transform("header", lambda name: F.lower(name)))
+        faults["size(array_distinct(header)) < size(header)"] = "'the header repeats a name'"
+    width = "size(header)" if by_name else len(schema)
+    faults[f"size(fields) != {width}"] = f"'not ' || {width} || ' fields'"
+
+    for position, column in enumerate(schema):
+        text, value, type_name = f"_text_{position}", f"_value_{position}", column.dataType.simpleString()
+        place = f"int(array_position(header, lower({text_literal(column.name)}))) - 1" if by_name else position
+        texts[text], values[value] = F.expr(f"nullif(get(fields, {place}), '')"), typed_field(text, type_name)
+        if type_name != "string":
+            faults[f"{text} IS NOT NULL AND {value} IS NULL"] = text_literal(f"{column.name} is no {type_name}")
+    cases = " ".join(f"WHEN {fault} THEN {reason}" for fault, reason in faults.items())
     return (
-        _read_fields(spark, path, fields, multiline)
+        records.where("NOT is_header")
+        .withColumns(texts)
         .withColumns(values)
-        .withColumn("rejected_reason", F.expr(reason))
-        .withColumns(
-            {
-                "rejected_file": F.when(is_rejected, F.col("rejected_file")),
-                "rejected_record": F.when(is_rejected, text),
-            }
+        .withColumn("rejected_reason", F.expr(f"CASE {cases} END"))
+        .selectExpr(
+            *(f"{value} AS {quoted(name)}" for value, name in zip(values, schema.names)),
+            "if(rejected_reason IS NULL, NULL, file) AS rejected_file",
+            "rejected_reason",
+            "if(rejected_reason IS NULL, NULL, record) AS rejected_record",
         )
-        .selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(values, schema.names)), *REJECT_COLUMNS)
     )
 
 
-def load_csv(warehouse: Warehouse, table: str, path: str, schema: StructType, multiline: bool = True) -> None:
-    """Replace a table with the sound records and its table of rejects with the rest, in one pass."""
+def store_records(warehouse: Warehouse, table: str, typed: DataFrame) -> None:
+    """Replace a table with the sound ``typed_records`` and its table of rejects with the rest, in one pass."""
     destination = F.when(F.isnull("rejected_reason"), table).otherwise(rejects_of(table))
-    records = read_records(warehouse.spark, path, schema, multiline).withColumn(DESTINATION, destination)
-    warehouse.replace_split(records, {table: schema.names, rejects_of(table): REJECT_COLUMNS})
+    columns = {table: typed.drop(*REJECT_COLUMNS).columns, rejects_of(table): REJECT_COLUMNS}
+    warehouse.replace_split(typed.withColumn(DESTINATION, destination), columns)
+
+
+def load_csv(warehouse: Warehouse, table: str, path: str, schema: StructType, multiline: bool = True) -> None:
+    """Load the files under ``path`` by the position of their fields, whatever their headers say."""
+    store_records(warehouse, table, typed_records(csv_records(warehouse.spark, path, multiline), schema))
 
 
 def load_delivery(

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from staygrid.runtime import spread
-from staygrid.sources.csv_inference import FORCED_TYPES, infer_schema, infer_types
-from staygrid.sources.csv_load import DATASETS, land_files, load_csv, load_delivery, load_summary
+from staygrid.functions.text import quoted, text_literal
+from staygrid.operators.stacking import stack
+from staygrid.runtime import run_together, spread
+from staygrid.sources.csv_inference import FORCED_TYPES, infer_types, load_inferred
+from staygrid.sources.csv_load import DATASETS, land_files, load_delivery, load_summary, rejects_of
 from staygrid.sources.tables import SCHEMAS, read_table
 from staygrid.sources.warehouse import Warehouse
 
@@ -49,16 +51,34 @@ def csv_infer_types(
     return infer_types(spread(read_table(spark, data_dir, "csv_files"), "file_name"), forced).drop("position")
 
 
+def _load_inferred(files: DataFrame, dataset: str) -> Warehouse:
+    warehouse, table = Warehouse.scratch(files.sparkSession, "load_inferred"), DATASETS[dataset]
+    land_files(files, f"{warehouse.root}/delivery", [dataset])
+    forced = {column: type_name for (owner, column), type_name in FORCED_TYPES.items() if owner == dataset}
+    load_inferred(warehouse, table, f"{warehouse.root}/delivery/{dataset}", forced, if_empty=SCHEMAS[table])
+    return warehouse
+
+
 def csv_scan_inferred(spark: SparkSession, data_dir: str, dataset: str = "CALENDAR") -> DataFrame:
     """One delivered dataset loaded without a declared schema, under its header names and inferred types."""
-    warehouse = Warehouse.scratch(spark, "csv_scan_inferred")
-    path = f"{land_delivery(warehouse, data_dir, [dataset])}/{dataset}"
-    forced = {column: type_name for (owner, column), type_name in FORCED_TYPES.items() if owner == dataset}
-    table = DATASETS[dataset]
-    # Without a single file there is no header to go by.
-    schema = infer_schema(spark, path, forced) or StructType.fromDDL(SCHEMAS[table])
-    load_csv(warehouse, table, path, schema)
-    return warehouse.read(table)
+    return _load_inferred(read_table(spark, data_dir, "csv_files"), dataset).read(DATASETS[dataset])
+
+
+def csv_mixed_header_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files of ``csv_mixed_files``, whose headers differ, and tell how well each column is filled."""
+
+    def describe(dataset: str) -> DataFrame:
+        warehouse, table = _load_inferred(read_table(spark, data_dir, "csv_mixed_files"), dataset), DATASETS[dataset]
+        loaded = warehouse.read(table)
+        columns = (f"{text_literal(name)}, '{type_name}', count({quoted(name)})" for name, type_name in loaded.dtypes)
+        return loaded.selectExpr(
+            f"stack({len(loaded.columns)}, {', '.join(columns)}) AS (column_name, inferred_type, value_count)",
+            "count(*) AS row_count",
+            f"{warehouse.read(rejects_of(table)).count()}L AS rejected_count",
+        )
+
+    described = run_together(spark, [partial(describe, dataset) for dataset in DATASETS])
+    return stack(dict(zip(DATASETS, described)), "dataset")
 
 
 def csv_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

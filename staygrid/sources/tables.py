@@ -15,6 +15,7 @@ _CALENDAR_RECORD = """
     minimum_nights int, maximum_nights int
 """
 _AMENITY_CHANGE = "listing_id bigint, change_at timestamp_ntz, amenities string"
+_CSV_FILE = "file_name string, dataset string, csv_text string"
 
 SCHEMAS = {
     "listings": _LISTING,
@@ -26,7 +27,8 @@ SCHEMAS = {
     ),
     "amenity_updates": f"update_id bigint, {_AMENITY_CHANGE}, received_at timestamp_ntz",
     "amenity_rules": "rule_no bigint, all_of array<string>, any_of array<string>, new_labels array<string>",
-    "csv_files": "file_name string, dataset string, csv_text string",
+    "csv_files": _CSV_FILE,
+    "csv_mixed_files": _CSV_FILE,
 }
 
 EXPORTS = ("listings", "listing_calendar", "amenities_changelog")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from staygrid.runtime import local_table
 from staygrid.sources import queries
-from staygrid.sources.csv_inference import infer_schema, infer_types
+from staygrid.sources.csv_inference import infer_schema, infer_types, load_inferred
 from staygrid.sources.csv_load import load_csv, load_delivery
+from staygrid.sources.csv_records import csv_records
 from tests.comparison import rows_of, sql_frame
 from tests.samples import TINY_DELIVERY, at, day, write_delivery
 
@@ -36,7 +38,7 @@ def load(warehouse, tmp_path):
 
 def test_any_text_survives_a_round_trip_with_mixed_line_ends(load):
     chance = random.Random(3)
-    pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r\n", "#", "'", "NULL", "é", "🏠"]
+    pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "'", "NULL", "é", "🏠"]
     rows = [
         (number, *("".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 3, 9]))) or None for _ in range(2)))
         for number in range(4000)
@@ -52,12 +54,12 @@ def test_any_text_survives_a_round_trip_with_mixed_line_ends(load):
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_every_record_is_accepted_or_rejected_with_its_text(load, line_end, multiline):
-    lines = ["ID,DATE,NOTE", "1,2022-01-31, x ", "", ",,"]
-    lines += ["2,2022-01-31", "3,2022-01-31,x,", " 4,,x", '5,2022-02-30,"a,b"']
+    lines = ["", "ID,DATE,NOTE", "1,2022-01-31, x ", "", ",,"]
+    lines += ["2,2022-01-31", "3,2022-01-31,x,", " 4,,x", '"5",2022-02-30,"a,b"']
     accepted, rejected = load(line_end.join(lines), "id int, date date, note string", multiline)
     assert accepted == [(None, None, None), (1, day("2022-01-31"), " x ")]
     assert rejected == [
-        ("date is no date", '5,2022-02-30,"a,b"'),
+        ("date is no date", '"5",2022-02-30,"a,b"'),
         ("id is no int", " 4,,x"),
         ("not 3 fields", "2,2022-01-31"),
         ("not 3 fields", "3,2022-01-31,x,"),
@@ -101,7 +103,7 @@ def test_one_misfit_in_any_file_decides_a_type(spark):
 def test_an_inferred_schema_loads_its_files(spark, load, tmp_path):
     text = "Open?,since,zip\nt,2022-03-13 02:30:00,02134\n"
     (tmp_path / "sample.csv").write_text(text)
-    schema = infer_schema(spark, str(tmp_path / "sample.csv"), {"zip": "string"})
+    schema = infer_schema(csv_records(spark, str(tmp_path / "sample.csv")), {"zip": "string"})
     assert load(text, schema.toDDL()) == ([(True, at("2022-03-13 02:30"), "02134")], [])
 
 
@@ -121,3 +123,33 @@ def test_the_inferred_load_keeps_every_complete_calendar_record(spark, medium_di
     types = sql_frame(medium_dir, "SELECT column_name, inferred_type FROM {csv_infer_types} WHERE dataset = 'CALENDAR'")
     assert set(loaded.dtypes) == set(types.itertuples(index=False))
     assert sorted(tuple(map(as_written, row)) for row in loaded.collect()) == sorted(records)
+
+
+def test_a_quote_inside_an_unquoted_field_swallows_no_lines(load):
+    text = 'ID,NOTE\n1,a 5" nail\n2,"two\n\nlines"\n3,x'
+    assert load(text, "id int, note string") == ([(1, 'a 5" nail'), (2, "two\n\nlines"), (3, "x")], [])
+
+
+def test_each_file_is_loaded_under_its_own_header(warehouse, tmp_path):
+    texts = ["PRICE,NIGHTS\n500,2\n", "\r\nnights,price\r\n3,600\r\n", 'PRICE,"A.B, c",NIGHTS\n700,t,4\n', "X,x\n1,2\n"]
+    (tmp_path / "files").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / "files" / f"{number}.csv").write_bytes(text.encode())
+    load_inferred(warehouse, "loaded", str(tmp_path / "files"))
+    loaded = rows_of(warehouse.read("loaded").selectExpr("PRICE", "NIGHTS", "`A.B, c` AS added"))
+    assert loaded == [(500, 2, None), (600, 3, None), (700, 4, True)]
+    assert rows_of(warehouse.read("loaded_rejects").drop("rejected_file")) == [("the header repeats a name", "1,2")]
+
+
+def test_files_with_mixed_headers_lose_no_value(spark, medium_dir):
+    values, rejected = Counter(), Counter()
+    for file in pq.read_table(f"{medium_dir}/csv_mixed_files.parquet").to_pylist():
+        header, *records = [*filter(None, csv.reader(io.StringIO(file["csv_text"], newline="")))] or [[]]
+        for record in records:
+            if len(record) == len(header):
+                values.update((file["dataset"], name.upper()) for name, field in zip(header, record) if field)
+            else:
+                rejected[file["dataset"]] += 1
+    found = queries.csv_mixed_header_columns(spark, medium_dir).collect()
+    assert Counter({(row.dataset, row.column_name.upper()): row.value_count for row in found}) == values
+    assert Counter({row.dataset: row.rejected_count for row in found}) == rejected
