@@ -1,8 +1,8 @@
-"""An exact self-join of sets by Jaccard similarity.
+"""An exact self-join of sets by Jaccard similarity, through partition signatures (Deng et al., 2015).
 
-With all elements in one order, rarest first, two sets that share at least ``k`` elements have their first
-``n`` shared elements among the first ``size - k + n`` of each (Wang, Li and Feng, 2012). So a set is filed
-under each combination of ``n`` elements of that prefix, and only sets filed together are compared.
+Similar sets differ in few elements. If the elements are hashed into more than half as many parts, the two sets
+differ by at most one element in some part. So a set is filed under each of its parts, whole and with each
+element left out, and is compared only with the sets filed under one of its whole parts.
 """
 
 from __future__ import annotations
@@ -13,79 +13,70 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.operators.joins import lookup
-from staygrid.runtime import materialize
+from staygrid.runtime import materialize_as_table
 
-# A single element is shared by too many sets when the vocabulary is small; three rare ones are not.
-_SIGNATURE_LENGTH = 3
+# Two sets must be cut alike to meet, so only these numbers of parts are used; each set then needs few of them.
+_PART_COUNTS = sorted({round(1.3**step) for step in range(82)})
 
-# Beyond this length a prefix has too many combinations, and its pairs are found by single elements.
-_LONGEST_COMBINED_PREFIX = 16
 
+def _ratio(threshold: float) -> tuple[int, int]:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(str(threshold)).as_integer_ratio()
 
-def _rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
-    members = sets.selectExpr("set_id", *block, "explode(elements) AS element")
-    return (
-        members.join(lookup(members.groupBy("element").count()), "element")
-        .groupBy("set_id", *block)
-        .agg(F.expr("sort_array(collect_list(struct(count, xxhash64(element) AS code))).code AS codes"))
-    )
 
+def _signatures(sets: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
+    """A pair is cut as its smaller set requires, so each set is cut for itself and for all smaller partners."""
+    shared, whole = _ratio(threshold)
+    counts = f"array({', '.join(map(str, _PART_COUNTS))})"
+
+    def parts_for(size: str) -> str:
+        most_differences = f"{size} * {whole - shared}L div {shared}"
+        return f"array_min(filter({counts}, parts -> 2L * parts > {most_differences}))"
 
-def _signatures(ordered: DataFrame, block: Sequence[str], length: int) -> DataFrame:
-    """A hash of the block and each combination of ``length`` elements of a set's prefix."""
-    partial = ordered.selectExpr(
-        "set_id", "size", f"xxhash64({', '.join(block)}) AS signature", f"slice(codes, 1, spare + {length}) AS rest"
+    smallest_partner = f"((size * {shared}L + {whole - 1}) div {whole})"
+    return (
+        sets.selectExpr("set_id", *block, "size(elements) AS size", "transform(elements, it -> xxhash64(it)) AS codes")
+        .selectExpr("*", f"{parts_for(smallest_partner)} AS fewest", f"{parts_for('size')} AS own")
+        .selectExpr("*", f"explode(filter({counts}, parts -> parts BETWEEN fewest AND own)) AS parts")
+        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        .selectExpr("*", "filter(codes, code -> pmod(code, parts) = part) AS held")
+        .selectExpr("*", f"aggregate(held, xxhash64({', '.join(block)}, parts, part), (a, b) -> a ^ b) AS digest")
+        .selectExpr("*", "explode(array_append(held, 0L)) AS left_out")
+        .selectExpr("set_id", "size", "parts = own AS is_own", "left_out", "digest ^ left_out AS signature")
     )
-    for _ in range(length):
-        partial = partial.selectExpr("*", "posexplode(rest) AS (place, code)").selectExpr(
-            "set_id", "size", "xxhash64(signature, code) AS signature", "slice(rest, place + 2, size(rest)) AS rest"
-        )
-    return partial.drop("rest")
 
 
 def _side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({column: f"{column}_{suffix}" for column in columns})
 
 
+def candidate_pairs(sets: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
+    """``set_id_a`` below ``set_id_b`` for all the pairs of ``similar_sets``, and few others."""
+    shared, whole = _ratio(threshold)
+    filed = materialize_as_table(_signatures(sets, block, threshold))
+    columns = ("set_id", "size", "is_own")
+    return (
+        _side(filed.where("left_out = 0"), "a", *columns)
+        .join(_side(filed, "b", *columns), "signature")
+        .where("set_id_a != set_id_b AND (is_own_a OR is_own_b)")
+        .where(f"least(size_a, size_b) * {whole}L >= greatest(size_a, size_b) * {shared}L")
+        .select(F.least("set_id_a", "set_id_b").alias("set_id_a"), F.greatest("set_id_a", "set_id_b").alias("set_id_b"))
+        .distinct()
+    )
+
+
 def similar_sets(sets: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
     """All pairs of sets that agree in ``block`` and have at least this Jaccard similarity.
 
     ``sets`` has a unique ``set_id``, the ``block`` columns and ``elements``, an array without repeats; it is
     read several times. Returns ``set_id_a`` below ``set_id_b``, the block, ``shared_count`` and ``similarity``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    shared, whole = Fraction(str(threshold)).as_integer_ratio()
-
-    def least_shared(size: str) -> str:
-        return f"int(({size} * {shared}L + {whole - 1}) div {whole})"
-
-    # A set can spare all the elements that a partner need not share.
-    ordered = materialize(
-        _rarest_first(sets, block)
-        .selectExpr("*", "size(codes) AS size")
-        .selectExpr("*", f"size - {least_shared('size')} AS spare", f"size * {whole}L div {shared} AS largest_partner")
-    )
-    is_short = f"spare + {_SIGNATURE_LENGTH} <= {_LONGEST_COMBINED_PREFIX}"
-    may_share_few = f"size - spare < {_SIGNATURE_LENGTH}"
-    may_meet_long = (
-        f"largest_partner - {least_shared('largest_partner')} + {_SIGNATURE_LENGTH} > {_LONGEST_COMBINED_PREFIX}"
-    )
-    filed = _signatures(ordered.where(is_short), block, _SIGNATURE_LENGTH).union(
-        _signatures(ordered.where(f"{may_share_few} OR {may_meet_long}"), block, 1)
-    )
-    # Spark cannot foresee how far the signatures multiply the rows, and might otherwise broadcast them.
-    candidates = (
-        _side(filed, "a", "set_id", "size")
-        .join(_side(filed, "b", "set_id", "size").hint("merge"), "signature")
-        .where(f"set_id_a < set_id_b AND least(size_a, size_b) * {whole}L >= greatest(size_a, size_b) * {shared}L")
-        .select("set_id_a", "set_id_b")
-        .distinct()
-    )
-    contents = sets.select("set_id", *block, "elements")
+    shared, whole = _ratio(threshold)
+    contents = sets.select("set_id", *block, "elements").where("size(elements) > 0")
     return (
-        candidates.join(_side(contents, "a", "set_id", "elements"), "set_id_a")
+        candidate_pairs(contents, block, threshold)
+        .join(_side(contents, "a", "set_id", "elements"), "set_id_a")
         .join(_side(contents, "b", "set_id", "elements"), ["set_id_b", *block])
         .selectExpr("*", "size(array_intersect(elements_a, elements_b)) AS shared_count")
         .selectExpr("*", "size(elements_a) + size(elements_b) - shared_count AS either_count")

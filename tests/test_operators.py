@@ -16,7 +16,7 @@ from staygrid.operators.ordering import with_global_rank, with_neighbors, with_p
 from staygrid.operators.periods import changelog_to_periods, join_point_in_time
 from staygrid.operators.relabel import match_rule_table
 from staygrid.operators.series import change_between_dates, consecutive_runs, missing_stretches
-from staygrid.operators.similarity import similar_sets
+from staygrid.operators.similarity import candidate_pairs, similar_sets
 from staygrid.runtime import local_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import at, day, raw
@@ -165,3 +165,10 @@ def test_similar_sets_equal_brute_force(spark, threshold):
     ]
     table = local_table(spark, sets, "set_id bigint, block string, elements array<int>")
     assert expected and rows_of(similar_sets(table, ["block"], threshold)) == expected
+
+
+def test_few_pairs_of_long_unrelated_sets_are_compared(spark):
+    chance = random.Random(3)
+    sets = [(number, "a", chance.sample(range(125), 60)) for number in range(600)]
+    table = local_table(spark, sets, "set_id bigint, block string, elements array<int>")
+    assert candidate_pairs(table, ["block"], 0.8).count() < 0.05 * 600 * 599 / 2
