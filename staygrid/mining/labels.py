@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from staygrid.models.amenities import standard_set
 from staygrid.operators.components import linked_groups
 from staygrid.operators.joins import lookup
-from staygrid.operators.ordering import latest_per_key
-from staygrid.runtime import materialize
+from staygrid.operators.ordering import latest_per_key, with_neighbors
+from staygrid.runtime import materialize, run_together
 
 # In shorter labels one character makes another word.
 LEAST_SPELLING_LENGTH = 4
@@ -22,6 +22,8 @@ _SYNONYM_OVERLAP = 0.01
 _ASSOCIATION_SHAPE = 4
 # The log odds that two labels are synonyms before any counting: with nothing in common, and worded alike.
 _PRIOR_UNLIKE, _PRIOR_ALIKE = -9, -1
+# Any two labels are allowed this many swaps beyond chance, so that a single one proves nothing.
+_STRAY_SWAPS = 0.5
 
 
 def spelling_groups(changes: DataFrame) -> DataFrame:
@@ -59,61 +61,91 @@ def _letter_pairs(label: str) -> str:
 
 
 def _comparable_pairs(labels: DataFrame, listing_total: int) -> DataFrame:
-    """Each label with the more used labels that it should meet by chance, and how often.
+    """Each label with the more used labels that it should meet by chance.
 
     These expectations add up to the label pairs that the listings hold, and each is at least
     ``_LEAST_EXPECTED``. So the pairs grow at most in step with the listings, however many labels there are.
     """
     least_partner = f"greatest(listing_count, {_LEAST_EXPECTED * listing_total}L / listing_count)"
-    partners = labels.selectExpr(
-        "amenity AS suggested_label",
-        "listing_count AS suggested_listing_count",
-        "letter_pairs AS suggested_letter_pairs",
-        "floor(log2(listing_count)) AS magnitude",
-    )
+    partners = labels.selectExpr("amenity AS suggested_label", "floor(log2(listing_count)) AS magnitude")
     return (
         labels.where(f"{least_partner} <= {listing_total}")
         .selectExpr("*", f"explode(sequence(floor(log2({least_partner})), floor(log2({listing_total})))) AS magnitude")
         .join(partners, "magnitude")
-        .where("(suggested_listing_count, amenity) > (listing_count, suggested_label)")
-        .selectExpr("*", f"listing_count / {listing_total} * suggested_listing_count AS expected_together")
-        .where(f"expected_together >= {_LEAST_EXPECTED}")
+        .select("amenity", "suggested_label")
     )
 
 
-def synonym_suggestions(changes: DataFrame, least_confidence: float = 0.5) -> DataFrame:
-    """Labels that the standard rules leave apart but that seem to mean the same as a more used one.
+def _swaps(versions: DataFrame) -> DataFrame:
+    """For two labels, the listings in which one replaced the other between versions, and how many would by chance."""
+    steps = with_neighbors(versions.dropna(), ["listing_id"], "change_at", ["amenities"], ["amenities"])
+    swaps = materialize(
+        steps.selectExpr("*", "explode(array_except(previous.amenities, amenities)) AS lost")
+        .selectExpr("listing_id", "lost", "explode(array_except(amenities, previous.amenities)) AS gained")
+        .selectExpr("listing_id", "stack(2, lost, gained, gained, lost) AS (amenity, suggested_label)")
+        .groupBy("amenity", "suggested_label")
+        .agg(F.expr("count(DISTINCT listing_id) AS swap_count"))
+    )
+    total = swaps.selectExpr("coalesce(sum(swap_count), 1)").first()[0]
+    by_label = lookup(swaps.groupBy("amenity").agg(F.expr("sum(swap_count) AS own")))
+    return (
+        swaps.where("swap_count > 1")
+        .join(by_label, "amenity")
+        .join(by_label.toDF("suggested_label", "other"), "suggested_label")
+        .selectExpr("* EXCEPT (own, other)", f"own / {total}L * other + {_STRAY_SWAPS}D AS by_chance")
+    )
 
-    A host names an amenity once, so synonyms are found together far less often than chance would have it.
-    ``confidence`` weighs that evidence, from each listing's latest list, against how alike the two are
-    worded; labels with no wording in common need many more listings to be suggested.
-    """
-    marked = changes.selectExpr("*", "array_max(amenities_list) IS NOT NULL AS has_labels")
-    latest = latest_per_key(marked, ["listing_id"], ["has_labels", "change_at", "amenities_list"]).where("has_labels")
-    sets = materialize(latest.groupBy(standard_set().alias("amenities")).agg(F.expr("count(*) AS listings")))
-    listing_total = sets.selectExpr("coalesce(sum(listings), 1)").first()[0]
 
-    held = sets.selectExpr("*", "explode(amenities) AS amenity")
-    labels = held.groupBy("amenity").agg(F.expr("sum(listings) AS listing_count"))
+def _counted_pairs(changes: DataFrame) -> DataFrame:
+    """Pairs of a label and a more used one, with all their counts. A listing's versions share a weight of one."""
+    labelled = changes.select("listing_id", "change_at", standard_set().alias("amenities"))
+    versions = materialize(labelled.where("size(amenities) > 0").distinct())
+    shares = versions.groupBy("listing_id").agg(F.expr("1 / count(*) AS share"))
+    listing_total = max(shares.count(), 1)
+    sets = versions.join(lookup(shares), "listing_id").groupBy("amenities").agg(F.expr("sum(share) AS listings"))
+    held = materialize(sets).selectExpr("*", "explode(amenities) AS amenity")
+
+    usage = held.groupBy("amenity").agg(F.expr("greatest(round(sum(listings), 6), 1e-6) AS listing_count"))
+    labels = materialize(usage.selectExpr("*", f"{_letter_pairs('amenity')} AS letter_pairs"))
+    pair = ["amenity", "suggested_label"]
     together = (
         held.selectExpr("amenity", "listings", "explode(amenities) AS suggested_label")
-        .groupBy("amenity", "suggested_label")
-        .agg(F.expr("sum(listings) AS seen_together"))
+        .groupBy(*pair)
+        .agg(F.expr("round(sum(listings), 6) AS seen_together"))
     )
+    return (
+        _comparable_pairs(labels, listing_total)
+        .join(_swaps(versions), pair, "full")
+        .join(together, pair, "left")
+        .join(labels, "amenity")
+        .join(labels.toDF("suggested_label", "suggested_listing_count", "suggested_letter_pairs"), "suggested_label")
+        .where("(suggested_listing_count, amenity) > (listing_count, suggested_label)")
+        .selectExpr("*", f"listing_count / {listing_total} * suggested_listing_count AS expected_together")
+        .fillna(0, ["seen_together", "swap_count"])
+        .where(f"expected_together >= {_LEAST_EXPECTED} OR swap_count > 0")
+    )
+
+
+def synonym_suggestions(changes: DataFrame, least_confidence: float = 0.5) -> DataFrame:
+    """Labels that the standard rules leave apart but that seem to mean the same as a more used one.
 
-    # The count is negative binomial either way, around a mean that is far lower for synonyms.
+    A host names an amenity once, so synonyms are found together far less often than chance would have it, and
+    one replaces the other from version to version far more often. ``confidence`` weighs both, over all versions
+    of all listings, against how alike the two are worded. Counts of listings can be fractions, since a listing
+    counts once, divided among its versions.
+    """
+    # The count together is negative binomial either way, around a mean that is far lower for synonyms.
     shape, overlap = _ASSOCIATION_SHAPE, _SYNONYM_OVERLAP
     surprise = f"ln(({shape} + expected_together) / ({shape} + {overlap} * expected_together))"
-    evidence = f"({shape} + seen_together) * {surprise} + seen_together * ln({overlap})"
+    avoidance = f"({shape} + seen_together) * {surprise} + seen_together * ln({overlap})"
+    replacement = "if(swap_count > by_chance, swap_count * ln(swap_count / by_chance) - swap_count + by_chance, 0)"
     prior = f"{_PRIOR_UNLIKE} + {_PRIOR_ALIKE - _PRIOR_UNLIKE} * wording_similarity"
     shared_wording = "size(array_intersect(letter_pairs, suggested_letter_pairs))"
     shorter_wording = "greatest(least(size(letter_pairs), size(suggested_letter_pairs)), 1)"
     likely = (
-        _comparable_pairs(labels.selectExpr("*", f"{_letter_pairs('amenity')} AS letter_pairs"), listing_total)
-        .join(together, ["amenity", "suggested_label"], "left")
-        .fillna(0, "seen_together")
+        _counted_pairs(changes)
         .selectExpr("*", f"{shared_wording} / {shorter_wording} AS wording_similarity")
-        .selectExpr("*", f"1 / (1 + exp(-({prior} + {evidence}))) AS confidence")
+        .selectExpr("*", f"1 / (1 + exp(-({prior} + {avoidance} + {replacement}))) AS confidence")
         .where(F.col("confidence") >= least_confidence)
     )
     return latest_per_key(likely, ["amenity"], ["confidence", "suggested_label"]).select(
@@ -123,6 +155,23 @@ def synonym_suggestions(changes: DataFrame, least_confidence: float = 0.5) -> Da
         "suggested_listing_count",
         "expected_together",
         "seen_together",
+        "swap_count",
         "wording_similarity",
         "confidence",
     )
+
+
+def label_wordings(changes: DataFrame) -> DataFrame:
+    """Each ``amenity`` that is a variant spelling or a synonym of others, with the most used ``wording`` of them."""
+    standard = changes.withColumn("amenities_list", standard_set())
+    spellings, synonyms = run_together(
+        changes.sparkSession,
+        [lambda: materialize(spelling_groups(standard)), lambda: materialize(synonym_suggestions(changes))],
+    )
+    pairs = spellings.unionByName(synonyms, allowMissingColumns=True)
+    roots = linked_groups(pairs.selectExpr("stack(2, amenity, suggested_label) AS item", "amenity AS key"))
+    grouped = spellings.join(roots.toDF("amenity", "root"), "amenity", "left").selectExpr(
+        "amenity", "listing_count", "coalesce(root, amenity) AS root"
+    )
+    leaders = grouped.groupBy("root").agg(F.expr("min(struct(-listing_count, amenity)).amenity AS wording"))
+    return grouped.join(lookup(leaders), "root").where("amenity != wording").select("amenity", "wording")

@@ -105,3 +105,13 @@ def test_as_many_segments_are_used_as_the_sets_allow(spark, warehouse, different
     result = segments.listing_segments(warehouse, amenity_sets(spark, sets))
     assert result.select("segment").distinct().count() == min(different_sets, 6)
     assert result.select("amenity_count", "segment").distinct().count() == different_sets
+
+
+def test_a_label_that_only_old_versions_use_is_matched_with_its_successor(spark):
+    chance, rows = random.Random(6), []
+    for listing in range(200):
+        for year, wording in ((2020, "icebox"), (2021, "refrigerator")):
+            labels = [label for label in ("pool", "oven", "gym", "crib", "iron") if chance.random() < 0.5]
+            rows.append((listing, at(f"{year}-01-01"), json.dumps(labels + [wording] * (listing < 30))))
+    suggestions = synonym_suggestions(amenity_changes_clean(raw(spark, "amenities_changelog", rows)))
+    assert [(sorted(row[:2]), row.swap_count) for row in suggestions.collect()] == [(["icebox", "refrigerator"], 30)]
