@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from staygrid.models.mart import listings_daily_mart
 from staygrid.operators.checks import null_counts, overlapping_periods, repeated_keys, unaccepted_values
 from staygrid.operators.stacking import labelled, stack, union_all
 from staygrid.quality import audits, suite
+from staygrid.runtime import materialize_as_table, run_together
 from staygrid.sources.tables import read_exports, read_table
 
 # The values that the raw columns behind the availability and room flags should hold.
@@ -28,32 +30,40 @@ def _periods(market: Market) -> DataFrame:
     return amenities.amenities_wide(market.standardized, flags=[])
 
 
-def _listing_models(market: Market) -> dict[str, DataFrame]:
-    verified = listings.verifications_wide(market.verifications, flags=[])
+def _listing_models(cleaned: DataFrame) -> dict[str, DataFrame]:
+    methods = listings.verifications_long(cleaned)
+    verified = listings.verifications_wide(methods, flags=[])
     return {
-        "listings_clean": market.listings,
-        "verifications_long": market.verifications,
+        "listings_clean": cleaned,
+        "verifications_long": methods,
         "verifications_wide": verified,
-        "listing_dimension": listings.listing_dimension(market.listings, verified),
+        "listing_dimension": listings.listing_dimension(cleaned, verified),
     }
 
 
 def check_not_null(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The listings whose rows lack a required value, per model and column."""
+    """The listings whose rows lack a required value, per model and column.
+
+    The models that others are made from are stored first, so that each is derived once.
+    """
     market = Market(spark, data_dir, as_of)
+    daily, history, cleaned = run_together(
+        spark, [partial(materialize_as_table, rows) for rows in (market.daily, market.history, market.listings)]
+    )
+    labels = amenities.amenities_long(history)
+    standardized = amenities.amenities_standardized(labels)
+    periods = materialize_as_table(amenities.amenities_wide(standardized, flags=[]))
     models = {
-        **_listing_models(market),
+        **_listing_models(cleaned),
         "calendar_clean": market.records,
-        "calendar_daily": market.daily,
+        "calendar_daily": daily,
         "amenity_changes_clean": market.changes,
-        "amenity_history": market.history,
-        "amenities_long": market.labels,
-        "amenities_standardized": market.standardized,
-        "amenities_wide": _periods(market),
+        "amenity_history": history,
+        "amenities_long": labels,
+        "amenities_standardized": standardized,
+        "amenities_wide": periods,
     }
-    models["listings_daily_mart"] = listings_daily_mart(
-        market.daily, models["listing_dimension"], models["amenities_wide"]
-    )
+    models["listings_daily_mart"] = listings_daily_mart(daily, models["listing_dimension"], periods)
     found = {name: null_counts(rows, suite.CHECKS[name].not_null, "listing_id") for name, rows in models.items()}
     return stack(found, "model")
 
@@ -61,7 +71,7 @@ def check_not_null(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing ids and history keys that repeat in a model which declares them unique."""
     market = Market(spark, data_dir)
-    models = {**_listing_models(market), "amenity_history": market.history}
+    models = {**_listing_models(market.listings), "amenity_history": market.history}
     return union_all(
         labelled(
             repeated_keys(rows, [column]).selectExpr(f"string({column}) AS repeated_value", "row_count"),

@@ -38,7 +38,7 @@ def largest_task_share(rows) -> float:
     return max(counts) / sum(counts)
 
 
-@pytest.mark.parametrize("name", ready_made_queries("analyses", "quality"))
+@pytest.mark.parametrize("name", ready_made_queries("analyses", "quality", "mining", "prediction"))
 def test_no_query_joins_all_with_all_or_leaves_the_jvm(spark, plan_of, awkward_dir, name):
     plan = plan_of(ready_made_queries()[name](spark, awkward_dir))
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)
@@ -52,9 +52,21 @@ def test_price_change_reads_only_two_dates_and_three_columns(spark, plan_of, sma
     assert "ReadSchema: struct<id:bigint,neighborhood:string>" in plan
 
 
-def test_daily_calendar_is_one_scan_and_two_shuffles(spark, plan_of, small_dir):
+def test_daily_calendar_is_one_scan_and_one_shuffle(spark, plan_of, small_dir):
     plan = plan_of(Market(spark, small_dir).daily)
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window")) == (1, 2, 0)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Window")) == (1, 1, 0)
+
+
+def test_daily_calendar_is_spread_evenly_over_many_tasks(spark, medium_dir):
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        assert largest_task_share(Market(spark, medium_dir).daily) < 1.5 / 200
+
+
+def test_the_check_for_nulls_reads_derived_models_from_storage(spark, plan_of, small_dir):
+    plan = plan_of(ready_made_queries()["check_not_null"](spark, small_dir))
+    assert "Window" not in plan and "collect_set" not in plan
+    assert plan.count("listing_calendar.parquet") == plan.count("amenities_changelog.parquet") == 1
 
 
 def test_a_day_may_have_any_number_of_reservations(spark):
