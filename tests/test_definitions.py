@@ -13,7 +13,7 @@ from tests.comparison import assert_same_table, connect
 
 QUERIES = ready_made_queries()
 
-# These estimate or learn, so no SQL states their result. Each has tests of its own.
+# These estimate, learn or depend on files, so no SQL states their result. Each has tests of its own.
 WITHOUT_DEFINITION = {
     "amenity_price_premiums",
     "amenity_recommendations",
@@ -22,6 +22,8 @@ WITHOUT_DEFINITION = {
     "approx_price_quantiles",
     "approx_source_profile",
     "booking_probability_model",
+    "compact_stored_table",
+    "csv_mixed_header_columns",
     "csv_scan_inferred",
     "listing_price_model",
     "listing_segments",
