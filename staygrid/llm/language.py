@@ -16,7 +16,7 @@ from staygrid.llm.byte_network import ByteNetwork, train_network
 from staygrid.llm.tables import column
 from staygrid.llm.texts import byte_class, in_class, joined_bytes, with_text_fields
 from staygrid.operators.ordering import top_per_key
-from staygrid.runtime import collect_at_most
+from staygrid.runtime import collect_at_most, local_table
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -69,7 +69,7 @@ def train_language_model(
     """Learn from a sample of at most ``rows_per_language`` rows of each label.
 
     Each sampled row gives ``EXCERPT_CHARACTERS`` from a random place in its text; the key only draws the sample.
-    Rows without a label or a letter are skipped. A sample larger than ``max_languages`` allow is an error.
+    Rows without a label or a letter are skipped. More than ``max_languages`` labels are an error.
     Raise ``filters`` for more than about ten languages.
     """
     rows = documents.select(
@@ -77,12 +77,13 @@ def train_language_model(
         column(text).cast("string").alias("text"),
         F.xxhash64(column(key), column(text)).alias("draw"),
     )
+    sizes = collect_at_most(rows.where("label IS NOT NULL").groupBy("label").count(), max_languages, "languages")
+    sized = rows.join(F.broadcast(local_table(rows.sparkSession, sizes, "label string, row_count long")), "label")
+    # Only a few times the rows needed are shuffled, however many a language has.
+    thinned = sized.where(f"pmod(draw, row_count) < {4 * rows_per_language}").where(F.col("text").rlike(_LETTER))
     start = f"int(pmod(draw, greatest(length(text) - {EXCERPT_CHARACTERS}, 0) + 1)) + 1"
-    excerpts = rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER)).selectExpr(
-        "label", "draw", f"substring(text, {start}, {EXCERPT_CHARACTERS}) AS excerpt"
-    )
-    drawn = top_per_key(excerpts, ["label"], ["draw"], rows_per_language).select("label", "excerpt")
-    sample = sorted(collect_at_most(drawn, rows_per_language * max_languages, "sampled rows; check the labels"))
+    excerpts = thinned.selectExpr("label", "draw", f"substring(text, {start}, {EXCERPT_CHARACTERS}) AS excerpt")
+    sample = sorted(top_per_key(excerpts, ["label"], ["draw"], rows_per_language).select("label", "excerpt").collect())
     if not sample:
         return LanguageModel((), None)
 

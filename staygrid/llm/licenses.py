@@ -59,7 +59,10 @@ def _has_legal_term(text: str) -> Column:
 
 def _background(documents: DataFrame, text: str, limit: int) -> DataFrame:
     """One ordinary paragraph from each of at most ``limit`` documents."""
-    paragraphs = documents.select(F.split(column(text), "\n").alias("lines"), F.xxhash64(column(text)).alias("draw"))
+    texts = documents.select(column(text).cast("string").alias("text"), F.xxhash64(column(text)).alias("draw"))
+    # Only a few times the rows needed are shuffled, however many there are.
+    thinned = texts.where(f"pmod(draw, {max(documents.count(), 1)}L) < {4 * limit}")
+    paragraphs = thinned.select("draw", F.split("text", "\n").alias("lines"))
     chosen = paragraphs.selectExpr("draw", "lines[int(pmod(draw, size(lines)))] AS text").where("text != ''")
     return chosen.orderBy("draw").limit(limit).where(~_has_legal_term("text")).distinct()
 
