@@ -16,6 +16,13 @@ from staygrid.runtime import collect_at_most
 
 # A model's weights travel to every task, so its width needs a bound.
 MAX_FEATURES = 1_000_000
+MAX_ITERATIONS = 2_000
+
+_MOST_SOLVED_EXACTLY = 4_096
+
+
+class NotConvergedError(RuntimeError):
+    """The iterative solver ran out of steps before the weights had settled."""
 
 
 @dataclass(frozen=True)
@@ -24,10 +31,18 @@ class LinearFit:
     weights: list[float]
 
 
-def token_counts(rows: DataFrame, column: str, least: int = 1) -> dict[str, int]:
-    """In byte order, the tokens that at least ``least`` rows have in an array column, with their counts."""
-    counted = rows.select(F.explode(column).alias("token")).groupBy("token").count().where(f"count >= {least}")
-    return dict(sorted(collect_at_most(counted, MAX_FEATURES, f"distinct values in {column}")))
+def _counted(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(F.explode(column).alias("token")).groupBy("token").count()
+
+
+def token_counts(rows: DataFrame, column: str) -> dict[str, int]:
+    """In byte order, the tokens in an array column, with their counts."""
+    return dict(sorted(collect_at_most(_counted(rows, column), MAX_FEATURES, f"distinct values in {column}")))
+
+
+def commonest_tokens(rows: DataFrame, column: str, count: int) -> list[str]:
+    """That many tokens of an array column, the most frequent first."""
+    return [row.token for row in _counted(rows, column).orderBy(F.desc("count"), "token").limit(count).collect()]
 
 
 def with_features(rows: DataFrame, tokens: str, vocabulary: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
@@ -41,11 +56,14 @@ def with_features(rows: DataFrame, tokens: str, vocabulary: Sequence[str], numbe
     return rows
 
 
-def fit_ridge(examples: DataFrame, target: str, penalty: float, weight: str | None = None) -> LinearFit | None:
+def fit_ridge(
+    examples: DataFrame, target: str, penalty: float, weight: str | None = None, max_iterations: int = MAX_ITERATIONS
+) -> LinearFit | None:
     """Minimize the mean squared error plus ``penalty`` times the squared weights; None without examples.
 
     The ``features`` are not scaled and the intercept is not penalized. Up to 4,096 features, Spark solves
-    this exactly from one pass over the data.
+    this exactly from one pass over the data. With more it iterates until the gradient vanishes, and needing
+    ``max_iterations`` for that is an error.
     """
     weighted = examples.selectExpr("features", f"{target} AS label", f"double({weight or 1}) AS weight")
     mean = "sum(weight * label) / sum(weight)"
@@ -53,6 +71,7 @@ def fit_ridge(examples: DataFrame, target: str, penalty: float, weight: str | No
         F.expr(f"{mean} AS mean"),
         F.expr(f"sqrt(greatest(sum(weight * label * label) / sum(weight) - pow({mean}, 2), 0)) AS deviation"),
         F.expr("min(label) < max(label) AS target_varies"),
+        F.expr("sum(weight * weight) / pow(sum(weight), 2) AS share_of_one"),
     ).first()
     if spread.mean is None:
         return None
@@ -64,15 +83,18 @@ def fit_ridge(examples: DataFrame, target: str, penalty: float, weight: str | No
     if not (varying and spread.target_varies):
         return LinearFit(spread.mean, weights.tolist())
 
+    # Spark divides its penalty by the deviation of the target, which is that of a sample when it iterates.
+    correction = (1 - spread.share_of_one) ** -0.5 if len(varying) > _MOST_SOLVED_EXACTLY else 1
     trainer = LinearRegression(
         featuresCol="varying",
         weightCol="weight",
-        # Spark divides its penalty by the deviation of the target.
-        regParam=penalty * spread.deviation,
+        regParam=penalty * spread.deviation * correction,
         standardization=False,
-        tol=1e-12,
-        maxIter=1_000,
+        tol=0.0,
+        maxIter=max_iterations,
     )
     model = trainer.fit(VectorSlicer(inputCol="features", outputCol="varying", indices=varying).transform(weighted))
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConvergedError(f"The fit of {len(varying)} features has not settled in {max_iterations} steps")
     weights[varying] = model.coefficients.toArray()
     return LinearFit(model.intercept, weights.tolist())

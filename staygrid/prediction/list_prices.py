@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import itertools
 import math
+import sys
 from functools import partial
 
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.operators.regression import fit_ridge, token_counts, with_features
+from staygrid.operators.joins import lookup
+from staygrid.operators.regression import commonest_tokens, fit_ridge, token_counts, with_features
 from staygrid.runtime import local_table, materialize, run_together
 from staygrid.sources.warehouse import Warehouse
 
@@ -19,14 +21,14 @@ ERRORS_TABLE = "price_model_errors"
 _USABLE_PRICE = "if(price > 0 AND price < double('Infinity'), price, NULL)"
 _SIZE_AND_ROOM = ("accommodates_count", "bedrooms_count", "bathroom_count", "is_entire_property", "is_private_room")
 
-# A trait is learned if this share of the listings has it, and three at least. That also bounds their number.
-_LEAST_TRAIT_SHARE = 1e-4
+# The commonest traits are fitted together, by exact equations. Every other trait is then fitted to what they leave.
+JOINT_TRAITS = 1_000
 # The penalty weighs as much as this many listings, so it matters less the more there are.
 _PRIOR_LISTINGS = 8
 # One amenity is expected to move the price by this fraction of what size or place do, and is penalized to match.
 _AMENITY_SCALE = 0.3
-# Counts beyond this many steps are told apart no further.
-_MOST_STEPS = 16
+# Beyond this count, steps widen in proportion to it.
+_EVEN_STEPS = 16
 
 
 def amenity_price_premiums(listings: DataFrame, amenity_sets: DataFrame, penalty: float = 0.01) -> DataFrame:
@@ -56,11 +58,13 @@ def amenity_price_premiums(listings: DataFrame, amenity_sets: DataFrame, penalty
 
 
 def _steps(name: str, count: str) -> str:
-    """SQL for a token per whole step up to a listing's count.
+    """SQL for a token per step up to a listing's count.
 
     Neighboring sizes then share most of their weights, and an absurd one cannot run away with a prediction.
     """
-    steps = f"sequence(0, int(least(greatest(max({count}), 0), {_MOST_STEPS})))"
+    size = f"least(greatest(double(max({count})), 0), {sys.float_info.max}D)"
+    scaled = f"if({size} <= {_EVEN_STEPS}, {size}, {_EVEN_STEPS} + 4 * log2({size} / {_EVEN_STEPS}))"
+    steps = f"sequence(0, int({scaled}))"
     return f"if(max({count}) IS NULL, array('{name}:unknown'), transform({steps}, step -> '{name}:' || step))"
 
 
@@ -83,10 +87,10 @@ def _traits(listings: DataFrame, amenity_sets: DataFrame) -> DataFrame:
     )
 
 
-def _weights_by_fold(described: DataFrame, folds: int) -> DataFrame:
-    """For each ``fold``, the ``weight`` of each ``trait`` and of the intercept, learned from the other folds."""
+def _joint_weights(described: DataFrame, folds: int, joint_traits: int) -> DataFrame:
+    """For each ``fold``, the ``weight`` of each common ``trait`` and of the intercept, learned from the other folds."""
     spark, total = described.sparkSession, described.count()
-    traits = list(token_counts(described, "traits", max(3, math.ceil(total * _LEAST_TRAIT_SHARE))))
+    traits = commonest_tokens(described, "traits", joint_traits)
     scales = [_AMENITY_SCALE if trait.startswith("amenity:") else 1.0 for trait in traits]
 
     def learn(fold: int) -> list[tuple]:
@@ -105,16 +109,38 @@ def _weights_by_fold(described: DataFrame, folds: int) -> DataFrame:
     return local_table(spark, itertools.chain(*learned), "fold int, trait string, weight double")
 
 
-def fair_prices(warehouse: Warehouse, listings: DataFrame, amenity_sets: DataFrame, folds: int = 5) -> DataFrame:
+def _rare_weights(held: DataFrame, joint: DataFrame) -> DataFrame:
+    """The same for all other traits: the mean error of the joint fit on their listings, shrunk by the same penalty."""
+    priced = held.where("actual_price IS NOT NULL").withColumnRenamed("fold", "own_fold")
+    residuals = (
+        priced.join(joint, "trait")
+        .where("fold != own_fold")
+        .groupBy("listing_id", "fold")
+        .agg(F.expr("ln(max(actual_price)) - sum(weight) AS residual"))
+    )
+    penalty = f"{_PRIOR_LISTINGS} / if(startswith(trait, 'amenity:'), {_AMENITY_SCALE**2}D, 1)"
+    return (
+        priced.join(joint, "trait", "left_anti")
+        .join(residuals, "listing_id")
+        .groupBy("fold", "trait")
+        .agg(F.expr(f"sum(residual) / (count(*) + {penalty}) AS weight"))
+    )
+
+
+def fair_prices(
+    warehouse: Warehouse, listings: DataFrame, amenity_sets: DataFrame, folds: int = 5, joint_traits: int = JOINT_TRAITS
+) -> DataFrame:
     """A predicted list price for every listing, from a model that has not seen the listing's own price.
 
     Listings fall into folds by their id, and each fold is scored by a ridge regression of the log price
-    trained on the others. Stores the table ``price_model_errors``, whose errors are therefore out of sample.
+    trained on the others. Every trait gets a weight, however rare it is. Stores the table
+    ``price_model_errors``, whose errors are out of sample.
     """
     described = materialize(_traits(listings, amenity_sets).selectExpr("*", f"pmod(hash(listing_id), {folds}) AS fold"))
+    held = described.selectExpr("* EXCEPT (traits)", "explode(array_append(traits, 'intercept')) AS trait")
+    joint = _joint_weights(described, folds, joint_traits)
     predictions = materialize(
-        described.selectExpr("*", "explode(array_append(traits, 'intercept')) AS trait")
-        .join(_weights_by_fold(described, folds), ["fold", "trait"], "left")
+        held.join(lookup(joint.union(_rare_weights(held, joint))), ["fold", "trait"], "left")
         .groupBy("listing_id", "actual_price")
         .agg(F.expr("exp(sum(weight)) AS predicted_price"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.analyses.inputs import labelled_periods, month_of_day, night_totals, sums
-from staygrid.mining.labels import synonym_suggestions
+from staygrid.mining.labels import label_wordings
 from staygrid.models.amenities import amenity_periods, current_amenity_sets
 from staygrid.models.listings import listings_clean
 from staygrid.operators.joins import lookup
@@ -21,26 +21,48 @@ from staygrid.runtime import local_table, materialize, run_together
 _PRIOR_LISTINGS = 100
 # Revenue beyond this multiple of the peers' is taken for a pricing error.
 _GREATEST_RATIO = 5
+# A listing is compared with the narrowest circle of peers that has this many.
+LEAST_PEERS = 20
 
 
-def _peer_groups(listings: DataFrame) -> DataFrame:
-    """Peers share their neighborhood, whether the whole place is let, and a size class."""
-    size_class = "least(ceil(max(accommodates_count) / 2), 3)"
-    traits = f"struct(min(host_neighborhood), bool_or(is_entire_property), {size_class})"
-    return listings.groupBy("listing_id").agg(F.expr(f"to_json({traits}) AS peers"))
+def _peer_groups(listings: DataFrame, least_peers: int) -> DataFrame:
+    """Each listing's ``peers`` in three circles, and whether each circle ``is_usable`` and ``is_closest``.
+
+    The first circle shares neighborhood, size class and whether the whole place is let. The second does without
+    the neighborhood, and the third is the market.
+    """
+    kind = "bool_or(is_entire_property), least(ceil(max(accommodates_count) / 2), 3)"
+    circles = f"array(xxhash64(0, min(host_neighborhood), {kind}), xxhash64(1, {kind}), 2L)"
+    members = listings.groupBy("listing_id").agg(F.expr(f"{circles} AS circles"))
+    members = members.selectExpr("listing_id", "posexplode(circles) AS (circle, peers)")
+    return (
+        members.join(lookup(members.groupBy("peers").agg(F.expr("count(*) AS peer_count"))), "peers")
+        .selectExpr("*", f"peer_count >= {least_peers} OR circle = 2 AS is_usable")
+        .selectExpr("*", "circle = min(if(is_usable, circle, NULL)) OVER (PARTITION BY listing_id) AS is_closest")
+    )
+
+
+def _reworded(sets: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The ``amenities`` of all rows that are otherwise equal, united and each in its usual wording."""
+    return (
+        sets.selectExpr("* EXCEPT (amenities)", "explode(amenities) AS amenity")
+        .join(wordings, "amenity", "left")
+        .groupBy(*sets.drop("amenities").columns)
+        .agg(F.expr("collect_set(coalesce(wording, amenity)) AS amenities"))
+    )
 
 
 def _performance(nights: DataFrame, periods: DataFrame, peer_groups: DataFrame) -> DataFrame:
-    """Per listing and amenity period: days, revenue, and what its peers earned on as many days then."""
+    """Per listing and amenity period: days, revenue, and what its closest peers earned on as many days then."""
     monthly = materialize(
         join_point_in_time(nights, periods.drop("amenities"), "listing_id", "calendar_date")
         .groupBy("listing_id", "valid_from", month_of_day("month"))
         .agg(*night_totals())
-        .join(peer_groups, "listing_id")
-    )
+    ).join(peer_groups, "listing_id")
     usual = monthly.groupBy("peers", "month").agg(F.expr("sum(revenue) / sum(listing_days) AS usual_per_day"))
     return (
-        monthly.join(lookup(usual), ["peers", "month"])
+        monthly.where("is_closest")
+        .join(lookup(usual), ["peers", "month"])
         .groupBy("listing_id", "valid_from")
         .agg(*sums("listing_days", "revenue"), F.expr("sum(listing_days * usual_per_day) AS peer_revenue"))
     )
@@ -60,30 +82,19 @@ def _uplifts(performance: DataFrame, periods: DataFrame) -> DataFrame:
     return local_table(performance.sparkSession, gains, "amenity string, revenue_uplift double")
 
 
-def _options(current: DataFrame, uplifts: DataFrame, least_peer_share: float) -> DataFrame:
-    """For each peer group, the paying amenities that enough of its listings offer."""
-    return (
-        current.selectExpr("peers", "explode(amenities) AS amenity")
+def _proposals(owned: DataFrame, peer_groups: DataFrame, uplifts: DataFrame, least_peer_share: float) -> DataFrame:
+    """The paying amenities that a listing lacks, each from the narrowest usable circle in which enough offer it."""
+    members = peer_groups.join(owned, "listing_id", "left")
+    options = (
+        members.selectExpr("peers", "peer_count", "explode(amenities) AS amenity")
         .groupBy("peers", "amenity")
-        .count()
-        .join(current.groupBy("peers").agg(F.expr("count(*) AS peer_count")), "peers")
-        .selectExpr("*", "count / peer_count AS peer_share")
+        .agg(F.expr("count(*) / max(peer_count) AS peer_share"))
         .where(F.col("peer_share") >= least_peer_share)
         .join(uplifts, "amenity")
     )
-
-
-def _owned(amenity_sets: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """``owned``: every label in any of a listing's sets, together with the labels that mean the same."""
-    both_ways = synonyms.selectExpr("stack(2, amenity, suggested_label, suggested_label, amenity) AS (amenity, other)")
-    others = both_ways.groupBy("amenity").agg(F.expr("collect_set(other) AS others"))
-    return (
-        amenity_sets.selectExpr("listing_id", "explode(amenities) AS amenity")
-        .join(lookup(others), "amenity", "left")
-        .selectExpr("listing_id", "explode(array_append(coalesce(others, array()), amenity)) AS label")
-        .groupBy("listing_id")
-        .agg(F.expr("collect_set(label) AS owned"))
-    )
+    offered = members.where("is_usable").join(lookup(options), "peers")
+    lacking = offered.where("amenities IS NULL OR NOT array_contains(amenities, amenity)").drop("amenities")
+    return top_per_key(lacking.repartition("listing_id"), ["listing_id", "amenity"], ["circle"])
 
 
 def amenity_recommendations(
@@ -93,33 +104,30 @@ def amenity_recommendations(
     as_of: dt.date | None = None,
     top: int = 3,
     least_peer_share: float = 0.1,
+    least_peers: int = LEAST_PEERS,
 ) -> DataFrame:
-    """For each listing with an amenity history, the ``top`` amenities that it lacks and that promise most.
+    """For each exported listing, the ``top`` amenities that it lacks and that promise most.
 
     ``revenue_uplift`` is the share of its peers' revenue that listings earn on top while they have the
-    amenity; ``gain_per_day`` is that in money for this listing. An amenity is proposed only if
-    ``least_peer_share`` of the peers offer it, and neither the listing's export nor its latest change names
-    it in any wording. These are associations, which hosts' own choices can bias, and no proof of an effect.
+    amenity, in any spelling or wording; ``gain_per_day`` is that in money for this listing. An amenity is
+    proposed only if ``least_peer_share`` of the peers offer it, and neither the listing's export nor its latest
+    change names it. Where the closest peers are fewer than ``least_peers`` or have too little to propose,
+    wider circles stand in. These are associations, which hosts' own choices can bias, and no proof of an effect.
     """
-    changes = materialize(changes)
+    spark, changes = nights.sparkSession, materialize(changes)
     periods = materialize(labelled_periods(amenity_periods(changes, as_of))).where("size(amenities) > 0")
-    peer_groups = _peer_groups(listings_clean(raw_listings))
-    latest = latest_per_key(periods, ["listing_id"], ["valid_from"]).select("listing_id", "amenities")
-    performance, current, synonyms = run_together(
-        nights.sparkSession,
-        [
-            lambda: materialize(_performance(nights, periods, peer_groups)),
-            lambda: materialize(latest.join(peer_groups, "listing_id")),
-            lambda: materialize(synonym_suggestions(changes)),
-        ],
+    peer_groups = materialize(_peer_groups(listings_clean(raw_listings), least_peers))
+    performance, wordings = run_together(
+        spark,
+        [lambda: materialize(_performance(nights, periods, peer_groups)), lambda: materialize(label_wordings(changes))],
     )
-    owned = _owned(current.drop("peers").unionByName(current_amenity_sets(raw_listings)), synonyms)
-    options = _options(current, _uplifts(performance, periods), least_peer_share)
+    latest = latest_per_key(periods, ["listing_id"], ["valid_from"]).select("listing_id", "amenities")
+    owned = materialize(_reworded(latest.unionByName(current_amenity_sets(raw_listings)), wordings))
+    proposals = _proposals(owned, peer_groups, _uplifts(performance, _reworded(periods, wordings)), least_peer_share)
     potential = performance.groupBy("listing_id").agg(F.expr("sum(peer_revenue) / sum(listing_days) AS per_day"))
-    proposals = current.join(owned, "listing_id").join(lookup(options), "peers")
-    lacking = proposals.where("NOT array_contains(owned, amenity)")
+    best_first = ["circle", F.desc("revenue_uplift"), "amenity"]
     return (
-        top_per_key(lacking, ["listing_id"], [F.desc("revenue_uplift"), "amenity"], top, "recommendation_rank")
+        top_per_key(proposals, ["listing_id"], best_first, top, "recommendation_rank")
         .join(potential, "listing_id", "left")
         .selectExpr(
             "listing_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staygrid.models.amenities import amenity_changes_clean
 from staygrid.models.market import AS_OF, Market
+from staygrid.operators.regression import NotConvergedError, fit_ridge, with_features
 from staygrid.prediction import bookings, list_prices, queries
 from staygrid.prediction.forecast import occupancy_forecast
 from staygrid.prediction.recommendations import amenity_recommendations
@@ -151,7 +152,8 @@ def test_later_outcomes_do_not_move_the_forecast(spark, small_dir):
 def test_recommendations_find_the_amenity_that_pays_and_not_the_one_of_dear_places(spark):
     """A sauna adds 30%. A piano adds nothing, but is common in the neighborhood where everything costs more.
 
-    A few listings word their sauna differently, and a few have a new one that only the export knows.
+    A few listings word their sauna differently, and a few have a new one that only the export knows. One has
+    no changelog, and one has no peers in its neighborhood.
     """
     chance = random.Random(5)
     listings, changes, nights, without_sauna = [], [], [], set()
@@ -167,6 +169,9 @@ def test_recommendations_find_the_amenity_that_pays_and_not_the_one_of_dear_plac
         nights.append((listing, day("2022-01-01"), False, True, int(price)))
         if "sauna" not in amenities and not exported:
             without_sauna.add(listing)
+    listings += [{"id": 5000, "neighborhood": "Area 0"}, {"id": 5001, "neighborhood": "Far", "accommodates": 9}]
+    changes.append((5001, at("2021-01-01"), '["wifi"]'))
+    without_sauna |= {5000, 5001}
 
     schema = "listing_id bigint, calendar_date date, is_available boolean, is_reserved boolean, nightly_price bigint"
     result = amenity_recommendations(
@@ -179,3 +184,35 @@ def test_recommendations_find_the_amenity_that_pays_and_not_the_one_of_dear_plac
     assert set(saunas.listing_id) == without_sauna and (saunas.recommendation_rank == 1).all()
     assert saunas.revenue_uplift.between(0.2, 0.3).all()
     assert (result.drop(saunas.index).revenue_uplift < 0.02).all()
+
+
+def test_a_small_neighborhood_keeps_its_premium_beyond_the_joint_fit(spark, warehouse, tmp_path):
+    prices = {"Large": (100, 600), "Small": (400, 40), "Tiny": (30, 30)}
+    placed = [(name, price) for name, (price, count) in prices.items() for _ in range(count)]
+    listings = [{"id": key, "neighborhood": name, "price": f"${price}"} for key, (name, price) in enumerate(placed)]
+    market = Market(spark, write_tables(tmp_path / "raw", {"listings": listings}))
+    result = list_prices.fair_prices(warehouse, market.listings, market.amenity_sets, joint_traits=3).toPandas()
+    predicted = result.groupby("actual_price").predicted_price
+    assert predicted.min()[400] > 270 and predicted.max()[30] < 46
+
+
+def test_sizes_beyond_sixteen_are_told_apart(spark, warehouse, tmp_path):
+    listings = [{"id": key, "accommodates": size, "price": f"${10 * size}"} for key, size in enumerate([20, 80] * 100)]
+    market = Market(spark, write_tables(tmp_path / "raw", {"listings": listings}))
+    result = list_prices.fair_prices(warehouse, market.listings, market.amenity_sets).toPandas()
+    np.testing.assert_allclose(result.predicted_price, result.actual_price, rtol=0.05)
+
+
+def test_a_fit_too_wide_for_exact_equations_reaches_the_same_weights(spark):
+    random, width, penalty = np.random.default_rng(1), 4_200, 0.01
+    features = (random.random((300, width)) < 0.01) | (np.arange(width) % 300 == np.arange(300)[:, None])
+    target = random.normal(size=300)
+    centred = features - features.mean(axis=0)
+    weights = centred.T @ np.linalg.solve(centred @ centred.T + 300 * penalty * np.eye(300), target - target.mean())
+
+    rows = [([str(at) for at in np.flatnonzero(row)], value) for row, value in zip(features, target)]
+    table = local_table(spark, rows, "tokens array<string>, target double").coalesce(1)
+    examples = with_features(table, "tokens", [str(at) for at in range(width)])
+    np.testing.assert_allclose(fit_ridge(examples, "target", penalty).weights, weights, atol=1e-7)
+    with pytest.raises(NotConvergedError):
+        fit_ridge(examples, "target", penalty, max_iterations=3)
