@@ -38,10 +38,10 @@ def replace_keys(
     """
     if partitions is None:
         partitions = warehouse.partitions_of(name, keys[0])
-    if partitions:
-        stored = warehouse.read(name, ())
-        named = with_flag_names_of(stored, rows)
-        warehouse.merge(name, named, keys, partitions, new_flag_values(stored, named))
+    stored = warehouse.read(name, ())
+    named = with_flag_names_of(stored, rows)
+    if (new_flags := new_flag_values(stored, named)) or partitions:
+        warehouse.merge(name, named, keys, partitions, new_flags)
         fold_recent_merges(warehouse, name)
 
 

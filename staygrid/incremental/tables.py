@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.incremental.merge import newer_than_stored, one_batch, replace_keys, upsert
+from staygrid.incremental.merge import newer_than_stored, one_batch, replace_keys, unseen, upsert
 from staygrid.models import amenities, calendar, listings
 from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.listings import EXPORT_VERSION
@@ -19,6 +19,8 @@ from staygrid.runtime import materialize_as_table, run_together
 from staygrid.sources.warehouse import Warehouse
 
 NIGHT_VERSION = ("updated_at", "update_id")
+# The cleaned exports merged into the dimension since it was built. Unlike it, they keep their lists of methods.
+APPLIED_EXPORTS = "applied_listing_exports"
 
 
 def updated_days(updates: DataFrame) -> DataFrame:
@@ -64,8 +66,9 @@ def _refresh_dimension(draft: Warehouse, updates: DataFrame, max_flags: int) ->
     flags = listings.verification_flags(methods, flags_of(draft.read("verifications_wide", ())), max_flags)
     wide = listings.verifications_wide(methods, flags)
     replacements = {"verifications_wide": wide, "listing_dimension": listings.listing_dimension(winners, wide)}
-    if "listings_clean" in draft.tables:
-        replacements["listings_clean"] = winners
+    if not draft.tables["listing_dimension"].merges:
+        draft.create(APPLIED_EXPORTS, winners.schema.toDDL(), listings.BY_LISTING)
+    replacements[APPLIED_EXPORTS] = winners
     run_together(draft.spark, [partial(replace_keys, draft, *table, changed) for table in replacements.items()])
     return changed
 
@@ -73,16 +76,13 @@ def _refresh_dimension(draft: Warehouse, updates: DataFrame, max_flags: int) ->
 def _history_with(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """The new history of just those listings for which there is an update that the table lacks."""
     as_of = dt.date.fromisoformat(warehouse.tables["amenity_history"].notes["as_of"])
-    delivered = amenities.amenity_changes_clean(updates.distinct(), carry=["update_id"])
-    stored = warehouse.read("amenity_history")
-    known = stored.selectExpr(
-        "listing_id",
-        "valid_from AS change_at",
-        "amenities_list",
-        "update_id" if "update_id" in stored.columns else "bigint(NULL) AS update_id",
-    )
-    fresh = materialize_as_table(delivered.join(known.where("update_id IS NOT NULL"), "update_id", "left_anti"))
-    changes = known.join(lookup(fresh.select("listing_id").distinct()), "listing_id", "left_semi").unionByName(fresh)
+    if "update_id" not in warehouse.read("amenity_history", ()).columns:
+        warehouse.add_columns("amenity_history", "update_id bigint")
+    cleaned = amenities.amenity_changes_clean(updates, carry=["update_id"]).withColumnRenamed("change_at", "valid_from")
+    fresh = materialize_as_table(unseen(warehouse, "amenity_history", cleaned))
+    named = lookup(fresh.select("listing_id").distinct())
+    known = warehouse.read("amenity_history").join(named, "listing_id", "left_semi").select(*fresh.columns)
+    changes = known.union(fresh).withColumnRenamed("valid_from", "change_at")
     return materialize_as_table(amenities.amenity_history(changes, as_of, carry=["update_id"]))
 
 
@@ -139,7 +139,7 @@ def refresh_mart(
     amenity_updates: DataFrame,
     max_flags: int = MAX_FLAGS,
 ) -> None:
-    """Apply a batch of each feed to all six tables of a build, and to a stored ``listings_clean``, as one change.
+    """Apply a batch of each feed to all six tables of a build, as one change.
 
     Joined and written are only the changed days and the days of listings whose attributes or amenities changed.
     """

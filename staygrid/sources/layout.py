@@ -66,7 +66,7 @@ class Layout:
     def sort(self, rows: DataFrame) -> DataFrame:
         """Put each task's rows in the order in which they are written."""
         partition = [F.expr(self.partition_value)] if self.partition_name else []
-        return rows.sortWithinPartitions(*partition, *self.cluster_by)
+        return rows.sortWithinPartitions(*partition, *self.cluster_by) if partition or self.cluster_by else rows
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Group and sort rows for writing. Adaptive execution merges small slices and splits those of a busy key."""

@@ -191,10 +191,14 @@ class Warehouse:
         """Name a plan without storing its rows."""
         self._publish({}, {name: rows})
 
+    def create(self, name: str, schema: str, layout: Layout = Layout()) -> None:
+        """Declare an empty table, in place of any other of this name."""
+        self._publish({name: StoredTable(StructType.fromDDL(schema).jsonValue(), layout, [])})
+
     def create_if_missing(self, name: str, schema: str, layout: Layout = Layout()) -> None:
         """Declare an empty table, unless one of this name exists."""
         if name not in self._tables:
-            self._publish({name: StoredTable(StructType.fromDDL(schema).jsonValue(), layout, [])})
+            self.create(name, schema, layout)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout(), **notes) -> None:
         """Store the rows as the whole table."""
