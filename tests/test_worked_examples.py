@@ -132,3 +132,110 @@ def test_a_closed_or_missing_day_ends_a_window(answer):
         (1, day("2022-01-04"), day("2022-01-04"), 1, 1, None, 10, False),
         (1, day("2022-01-06"), day("2022-01-06"), 1, None, None, 10, False),
     ]
+
+
+def test_only_the_check_in_day_limits_a_stay(answer):
+    nights = [
+        night(f"2022-01-0{date}", listing, available="t", price=None if date == 9 else 10, minimum_nights=date % 3 * 4)
+        for date in range(1, 10)
+        for listing in (1, 2)
+    ]
+    listings = [{"id": 1, "accommodates": 4}, {"id": 1, "accommodates": 2}, {"id": 2, "accommodates": 3}]
+    assert answer("bookable_stays", listings=listings, listing_calendar=nights) == [
+        (1, day("2022-01-01"), day("2022-01-08"), 70),
+        (1, day("2022-01-03"), day("2022-01-10"), None),
+    ]
+
+
+JANUARY, FEBRUARY = day("2022-01-01"), day("2022-02-01")
+MARKET = {
+    "listings": [
+        {"id": 1, "host_id": 10, "neighborhood": "Quay", "host_verifications": '["email"]'},
+        {"id": 2, "host_id": 20, "neighborhood": "Quay", "host_verifications": '["email", "phone"]'},
+        {"id": 2, "host_id": 21, "neighborhood": "West"},
+        {"id": 4, "host_id": 40},
+    ],
+    "listing_calendar": [
+        night("2022-01-10", 1, price=100, reservation_id="1"),
+        night("2022-01-11", 1, price=900, available="t"),
+        night("2022-02-09", 1, price=200, reservation_id="2"),
+        night("2022-01-10", 2, price=300, reservation_id="3"),
+        night("2022-01-10", 3, price=100, reservation_id="4"),
+    ],
+    "amenities_changelog": CHANGES,
+}
+
+
+def test_revenue_shares_count_the_days_without_amenities(answer):
+    assert answer("monthly_revenue_all_amenities", **MARKET) == [
+        (JANUARY, "shower essentials", 2, 1, 100, 0.2),
+        (JANUARY, "wifi", 2, 1, 100, 0.2),
+        (FEBRUARY, "shower essentials", 1, 1, 200, 1),
+    ]
+
+
+def test_listings_are_ranked_in_their_least_neighborhood(answer):
+    assert answer("top_listings_by_revenue", **MARKET) == [
+        ("Quay", JANUARY, 1, 2, 1, 300, 0.75),
+        ("Quay", JANUARY, 2, 1, 1, 100, 0.25),
+        ("Quay", FEBRUARY, 1, 1, 1, 200, 1),
+    ]
+
+
+def test_hosts_with_equal_revenue_share_a_rank(answer):
+    assert answer("host_portfolios", **MARKET) == [
+        (10, 1, 3, 2, 300, 1, 1),
+        (20, 1, 1, 1, 300, 1, 1),
+        (40, 1, 0, 0, 0, 3, 1),
+    ]
+
+
+def test_an_unknown_listing_neither_has_nor_lacks_a_method(answer):
+    assert answer("revenue_by_verification", **MARKET) == [
+        ("email", None, 1, 1, 1, 100),
+        ("email", True, 2, 4, 0.75, 600),
+        ("phone", None, 1, 1, 1, 100),
+        ("phone", False, 1, 3, 2 / 3, 300),
+        ("phone", True, 1, 1, 1, 300),
+    ]
+
+
+def test_occupancy_and_its_change_by_month(answer):
+    assert answer("occupancy_by_neighborhood", **MARKET) == [
+        (None, JANUARY, 1, 1, 1, 0, 100, 1, 100, None),
+        ("Quay", JANUARY, 2, 3, 2, 1, 400, 2 / 3, 200, None),
+        ("Quay", FEBRUARY, 1, 1, 1, 0, 200, 1, 200, -200),
+    ]
+
+
+def test_the_rolling_window_spans_thirty_dates(answer):
+    assert answer("rolling_occupancy", **MARKET)[:3] == [
+        (1, day("2022-01-10"), 1, 1, 100, 1),
+        (1, day("2022-01-11"), 2, 1, 100, 0.5),
+        (1, day("2022-02-09"), 2, 1, 200, 0.5),
+    ]
+
+
+def test_a_dear_newcomer_does_not_raise_the_price_index(answer):
+    nights = [night(JANUARY, price=100), night(FEBRUARY, price=150), night(FEBRUARY, 2, price=5_000)]
+    found = answer("seasonal_price_index", listing_calendar=nights)
+    assert found == [(JANUARY, 1, 100), (FEBRUARY, 2, pytest.approx(150, rel=1e-5))]
+
+
+def test_an_outlier_is_strictly_beyond_five_times_the_median(answer):
+    prices = [0, 19, 20, 90, 110, 500, 501, None]
+    nights = [night(f"2022-01-0{date}", price=price) for date, price in enumerate(prices, 1)]
+    assert answer("audit_price_outliers", listing_calendar=nights) == [
+        (1, day("2022-01-01"), 0, 100, "not_positive"),
+        (1, day("2022-01-02"), 19, 100, "low"),
+        (1, day("2022-01-07"), 501, 100, "high"),
+    ]
+
+
+def test_intended_nulls_are_not_unreadable(answer):
+    listings = [{"id": 2, "price": ""}, {"id": 1, "price": "", "host_verifications": "{}"}, {"price": "free"}]
+    nights = [night(JANUARY, reservation_id=text) for text in (" NULL ", "", "null")]
+    assert answer("audit_unreadable_values", listings=listings, listing_calendar=nights) == [
+        ("listing_calendar", "reservation_id", "null", 1, 1),
+        ("listings", "price", "", 2, 1),
+    ]
