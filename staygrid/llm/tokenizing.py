@@ -17,7 +17,8 @@ from staygrid.llm.texts import byte_class, chunks, in_class, joined_bytes, split
 from staygrid.runtime import spread
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 500_000
+# At about 150 bytes each, per Python worker.
+MAX_REMEMBERED_WORDS = 1_500_000
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 _LETTERS = byte_class(rb"[A-Za-z]")
@@ -31,22 +32,22 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = joined_bytes(texts)
     cuts = 1 + np.flatnonzero(in_class(data, _LETTERS)[:-1] & in_class(data, _STOPS)[1:])
     words = split_words(data, bounds, _WORD_BYTES, cuts)
-    return words.values.view(pa.string()), words.counts
+    return words.values, words.counts
 
 
 class Encoder:
     """Turns texts into ids without special tokens, truncation or padding.
 
     If a trial shows that the tokenizer drops white space and encodes each word alone, a word is encoded once
-    and then remembered, which is many times faster. Other tokenizers are given whole texts.
+    and then remembered in ``known``, which is many times faster. Other tokenizers are given whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known: dict[bytes, bytes] | None = None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        trial_words = _words(pa.array([_TRIAL_TEXT]))[0].to_pylist()
+        self._known = {} if known is None else known
+        trial_words = _words(pa.array([_TRIAL_TEXT]))[0].cast(pa.string()).to_pylist()
         self.by_words = self._ids(_TRIAL_TEXT) == list(chain.from_iterable(map(self._ids, trial_words)))
         if self.by_words:
             # No word holds a line break, so as a token of its own it shows where each word's ids end.
@@ -55,12 +56,15 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[str]) -> None:
-        lines = ("\n".join(words[at : at + _WORDS_AT_ONCE]) + "\n" for at in range(0, len(words), _WORDS_AT_ONCE))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), TOKEN_ID)
+    def _learn(self, words: list[bytes]) -> np.ndarray:
+        lines = (b"\n".join(words[at : at + _WORDS_AT_ONCE]) + b"\n" for at in range(0, len(words), _WORDS_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(self._ids(line.decode(errors="replace")) for line in lines), TOKEN_ID)
         is_end = ids == self._tokenizer.token_to_id("\n")
-        sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
-        self._known.update(zip(words, binary_array(ids[~is_end], sizes).to_numpy(False), strict=True))
+        encoded = binary_array(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1).to_numpy(False)
+        if len(self._known) > MAX_REMEMBERED_WORDS:
+            self._known.clear()
+        self._known.update(zip(words, encoded, strict=True))
+        return encoded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and each text's number of them. Null counts as empty."""
@@ -70,11 +74,11 @@ class Encoder:
 
         words, counts = _words(texts)
         coded = words.dictionary_encode()
-        vocabulary = coded.dictionary.to_numpy(False).tolist()
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in vocabulary if word not in self._known])
-        data, bounds = joined_bytes(pa.array(map(self._known.get, vocabulary), pa.binary()).take(coded.indices))
+        vocabulary = coded.dictionary.to_numpy(False)
+        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
+        is_new = np.equal(encoded, None)
+        encoded[is_new] = self._learn(vocabulary[is_new].tolist())
+        data, bounds = joined_bytes(pa.array(encoded, pa.binary()).take(coded.indices))
         return np.frombuffer(data, TOKEN_ID), np.diff(bounds[bounds_of(counts)]) // TOKEN_ID.itemsize
 
 
@@ -90,9 +94,11 @@ def token_pieces(
     ``tokenizer_file`` is a JSON file of the tokenizers library. It is read here and sent with the job.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast value, so what one task adds to it serves the next.
+    known = documents.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = Encoder(definition, known.value)
         for chunk in chunks(batches):
             ids, counts = encoder.encode(chunk["text"])
             ids, totals = np.insert(ids, np.cumsum(counts), end_id), counts + 1
