@@ -128,7 +128,7 @@ def score_clauses(tokens: Tokens, text_count: int, learned: Mapping[str, float])
     word scores nothing, so the grammar runs only on the others.
     """
     classes = _look_up(tokens.vocabulary, {word: symbol for symbol, words in WORDS.items() for word in words.split()})
-    severities = sum(_look_up(entries, learned) for entries in entries_for(tokens.vocabulary)).astype(float)
+    severities = np.max([_look_up(entries, learned) for entries in entries_for(tokens.vocabulary)], 0).astype(float)
     for symbol, severity in SEVERITY.items():
         severities[classes == symbol] += severity
     classes[(classes == PLAIN) & (severities > 0)] = INSULT

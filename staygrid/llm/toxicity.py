@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygrid.llm.abuse_grammar import Tokens, entries_for, score_clauses, tokenize
+from staygrid.llm.abuse_grammar import STEM_LENGTHS, Tokens, entries_for, score_clauses, tokenize
 from staygrid.llm.arrays import flatten, list_array, owners_of, struct_array
 from staygrid.llm.tables import column
 from staygrid.llm.texts import chunks, with_text_fields
@@ -25,6 +25,8 @@ CANDIDATE_ENTRIES = 2_000
 _TRIED_SEVERITIES = (1.0, 2.0, 3.0, 4.0)
 # The log-likelihood that a new entry must add. Chance alone gives one of 100,000 entries about this much.
 _LEAST_GAIN = 10.0
+# How many times more frequent a candidate must be in toxic texts than in the others.
+_LEAST_RATIO = 6
 _PRIOR_STRENGTH = 0.5
 _TOTALS = "abuse double, excused double, clauses double, words double"
 
@@ -64,30 +66,35 @@ def _distinct_words(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(tokens.texts * size + tokens.codes, return_counts=True)[0], size)
 
 
-def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk, how often toxic and other texts use each possible entry. The entry ``*`` counts all words."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk, the number of toxic and of other texts that use each word."""
     for chunk in chunks(batches):
         tokens = tokenize(chunk["text"])
         texts, codes = _distinct_words(tokens)
         is_toxic = chunk["toxic"].to_numpy(False)[texts]
         uses = [np.bincount(codes[chosen], minlength=len(tokens.vocabulary)) for chosen in (is_toxic, ~is_toxic)]
-        for entries in (*entries_for(tokens.vocabulary), pa.repeat("*", len(tokens.vocabulary))):
-            counts = pa.table([entries, *uses], ["entry", "toxic", "other"]).drop_null()
-            sums = counts.group_by("entry", use_threads=False).aggregate([("toxic", "sum"), ("other", "sum")])
-            yield from sums.select(["entry", "toxic_sum", "other_sum"]).to_batches()
+        yield pa.record_batch([tokens.vocabulary, *uses], ["word", "toxic", "other"])
 
 
-def _candidate_entries(examples: DataFrame) -> list[str]:
-    """The words and stems that most clearly occur at a much higher rate in toxic texts."""
-    counts = examples.mapInArrow(_count_entries, "entry string, toxic_sum long, other_sum long")
-    sums = counts.groupBy("entry").agg(F.expr("sum(toxic_sum) AS toxic"), F.expr("sum(other_sum) AS other"))
-    frequent = materialize_as_table(sums.where("toxic >= 3"))
+def _candidate_entries(examples: DataFrame) -> dict[str, float]:
+    """The words and stems that are far more frequent in toxic texts, with the gain that each must bring.
+
+    Copies of one text can make any of its words frequent, but not many forms of a stem. So those need less.
+    """
+    sums = F.expr("sum(toxic) AS toxic"), F.expr("sum(other) AS other")
+    words = examples.mapInArrow(_count_words, "word string, toxic long, other long").groupBy("word").agg(*sums)
+    stems = ", ".join(f"if(length(word) > {size}, left(word, {size}) || '*', NULL)" for size in (0, *STEM_LENGTHS))
+    entries = words.selectExpr("*", f"explode(array_compact(array(word, {stems}))) AS entry").groupBy("entry")
+    frequent = materialize_as_table(entries.agg(*sums, F.expr("count_if(toxic > 0) AS forms")).where("toxic >= 3"))
     overall = frequent.where("entry = '*'").first()
     if overall is None or not overall.other:
-        return []
-    ratio = F.col("toxic") / (F.col("other") + 1) * (overall.other / overall.toxic)
-    best = frequent.where(ratio >= 6).orderBy(F.desc(F.col("toxic") * F.log(ratio)), "entry").limit(CANDIDATE_ENTRIES)
-    return sorted((row.entry for row in best.collect()), key=lambda entry: ("*" in entry, -len(entry), entry))
+        return {}
+
+    rated = frequent.withColumn("ratio", F.col("toxic") / (F.col("other") + 1) * (overall.other / overall.toxic))
+    best = rated.where(f"ratio >= {_LEAST_RATIO}").orderBy(F.expr("-toxic * ln(ratio)"), "entry")
+    needed = f"greatest({_LEAST_GAIN} - (forms - 1) * ln(ratio / {_LEAST_RATIO}), {_LEAST_GAIN / 20})"
+    found = best.limit(CANDIDATE_ENTRIES).selectExpr("entry", needed).collect()
+    return dict(sorted(found, key=lambda row: ("*" in row.entry, -len(row.entry), row.entry)))
 
 
 def _describe(texts: pa.Array, candidates: list[str]) -> pa.Array:
@@ -101,7 +108,11 @@ def _describe(texts: pa.Array, candidates: list[str]) -> pa.Array:
     return struct_array(abuse=abuse, matched=list_array(matched[matched >= 0], sizes))
 
 
-def _select_entries(described: pa.Table, candidates: list[str]) -> dict[str, float]:
+def _covers(entry: str, other: str) -> bool:
+    return entry == other or (entry.endswith("*") and other.startswith(entry[:-1]))
+
+
+def _select_entries(described: pa.Table, candidates: dict[str, float]) -> dict[str, float]:
     """Add the entry that best explains the labels, until none helps. Mere companions of known insults add nothing."""
     entries, sizes = flatten(described["matched"])
     pairs, uses = np.unique(owners_of(sizes) * len(candidates) + entries, return_counts=True)
@@ -113,14 +124,17 @@ def _select_entries(described: pa.Table, candidates: list[str]) -> dict[str, flo
         return np.bincount(entries, np.logaddexp(0, signs * (logits[texts] + severity * uses)), len(candidates))
 
     while True:
-        gains = (losses(0)[:, None] - np.column_stack([losses(severity) for severity in _TRIED_SEVERITIES])).round(6)
+        to_beat = losses(0) - list(candidates.values())
+        gains = (to_beat[:, None] - np.column_stack([losses(severity) for severity in _TRIED_SEVERITIES])).round(6)
         entry, tried = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[entry, tried] < _LEAST_GAIN:
+        if gains[entry, tried] < 0:
             return lexicon
-        lexicon[candidates[entry]] = _TRIED_SEVERITIES[tried]
-        chosen = entries == entry
-        logits[texts[chosen]] += _TRIED_SEVERITIES[tried] * uses[chosen]
-        uses[chosen] = 0
+        name, chosen = list(candidates)[entry], entries == entry
+        lexicon[name] = _TRIED_SEVERITIES[tried]
+        taken = np.bincount(texts[chosen], uses[chosen], len(logits))
+        logits += lexicon[name] * taken
+        overlaps = np.array([_covers(name, other) or _covers(other, name) for other in candidates])
+        uses = np.maximum(uses - taken[texts] * overlaps[entries], 0)
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
@@ -157,7 +171,7 @@ def train_toxicity_model(
 
     model = ToxicityModel()
     if candidates := _candidate_entries(examples):
-        described = gathered(partial(_describe, candidates=candidates), "abuse double, matched array<int>")
+        described = gathered(partial(_describe, candidates=list(candidates)), "abuse double, matched array<int>")
         model = ToxicityModel(_select_entries(described, candidates))
     totals = gathered(lambda batch: struct_array(**model.totals(batch)), _TOTALS)
     return ToxicityModel(model.lexicon, _calibrate(_evidence(totals), totals["toxic"].to_numpy()))
