@@ -25,7 +25,7 @@ from staygrid.runtime import materialize_as_table, spread
 BLOCK_SETS = 1_024
 BLOCK_SHINGLES = 400_000
 
-_COLUMNS_AT_ONCE = 4_096
+_CELLS_AT_ONCE = 1 << 22
 
 Lists = tuple[np.ndarray, np.ndarray]
 
@@ -45,8 +45,9 @@ def _overlaps(left: Lists, right: Lists) -> np.ndarray:
     """The number of values that each left list has in common with each right list."""
     vocabulary = np.intersect1d(left[0], right[0])
     counts = np.zeros((len(left[1]), len(right[1])), np.int64)
-    for start in range(0, len(vocabulary), _COLUMNS_AT_ONCE):
-        part = vocabulary[start : start + _COLUMNS_AT_ONCE]
+    width = _CELLS_AT_ONCE // max(counts.shape)
+    for start in range(0, len(vocabulary), width):
+        part = vocabulary[start : start + width]
         counts += (_incidence(left, part) @ _incidence(right, part).T).astype(np.int64)
     return counts
 

@@ -38,9 +38,13 @@ BUCKET_SHINGLES = 2_000_000
 COMMON_IN_CHUNK = 4
 # The most common shingles that are broadcast. Any others are counted like rare ones.
 MAX_COMMON = 500_000
+# Of a set with this many copies only one is dealt out, and of the others one per chunk. At most MAX_COMMON such
+# sets are broadcast, the most copied first.
+MANY_COPIES = 32
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 _FIRST_COMMON_RANK = 1 << 30
+_TASKS_PER_PARTITION = 4
 
 
 class ShingleSets(NamedTuple):
@@ -50,11 +54,11 @@ class ShingleSets(NamedTuple):
     sizes: np.ndarray
     items: np.ndarray
 
-    def without_copies(self) -> tuple[np.ndarray, np.ndarray]:
-        """The shingles of the different sets, and the set that each is from."""
-        items, firsts = np.unique(self.items, return_index=True)
-        sizes = self.sizes[firsts]
-        return self.shingles[ranges(bounds_of(self.sizes)[firsts], sizes)], np.repeat(items, sizes)
+    def without_copies(self, among: np.ndarray | slice = np.s_[:]) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of the different sets among some or all texts, and the set that each is from."""
+        items, firsts = np.unique(self.items[among], return_index=True)
+        starts, sizes = bounds_of(self.sizes)[:-1][among][firsts], self.sizes[among][firsts]
+        return self.shingles[ranges(starts, sizes)], np.repeat(items, sizes)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
@@ -114,16 +118,16 @@ def _pack(buckets: np.ndarray, **fields: np.ndarray) -> pa.Table:
     ordered = buckets[order]
     sizes = run_sizes(ordered)
     packed = {name: binary_array(values[order], sizes) for name, values in fields.items()}
-    return pa.table({"bucket": ordered[starts_run(ordered)], **packed})
+    return pa.table({"bucket": ordered[starts_run(ordered)].astype(np.int32), **packed})
 
 
 def _unpack(packed: pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(joined_bytes(part)[0] for part in packed.chunks if len(part)), dtype)
 
 
-def _common_ranks(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Each shingle's place among the common ones, or -1."""
-    return pc.index_in(shingles, pa.array(common)).fill_null(-1).to_numpy()
+def _places(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Each value's place in the list, or -1."""
+    return pc.index_in(values, pa.array(listed)).fill_null(-1).to_numpy()
 
 
 def _rank_shared(bucket: pa.Table, common: np.ndarray, buckets: int) -> pa.Table:
@@ -132,13 +136,13 @@ def _rank_shared(bucket: pa.Table, common: np.ndarray, buckets: int) -> pa.Table
     order = np.argsort(shingles)
     shingles = shingles[order]
     is_first = starts_run(shingles)
-    repeats = ~(is_first & np.roll(is_first, -1)) | (_common_ranks(shingles, common) >= 0)
+    repeats = ~(is_first & np.roll(is_first, -1)) | (_places(shingles, common) >= 0)
     shingles, items = shingles[repeats], _unpack(bucket["items"])[order[repeats]]
 
     order = np.lexsort((items, shingles))
     order = order[starts_run(shingles[order], items[order])]
     shingles, items = shingles[order], items[order]
-    holders, common_ranks = run_sizes(shingles), _common_ranks(shingles, common)
+    holders, common_ranks = run_sizes(shingles), _places(shingles, common)
     ranks = np.where(common_ranks >= 0, _FIRST_COMMON_RANK + common_ranks, np.repeat(holders, holders))
 
     shared = np.flatnonzero(ranks > 1)
@@ -172,14 +176,18 @@ def linkable_sets(
     ``size - ceil(threshold * size) + 1`` of each. The shingles that no other set has come first and can match
     nothing, so ``prefix`` is what they leave of that number; a set with nothing left is left out.
     """
-    spark = documents.sparkSession
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = items.agg(F.sum("size")).first()[0] or 0
-    buckets = max(math.ceil(total / BUCKET_SHINGLES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(math.ceil(total / BUCKET_SHINGLES), partitions)
+    most_copied = items.where(f"copies >= {MANY_COPIES}").orderBy(F.desc("copies"), "item").limit(MAX_COMMON)
+    copied, leaders = map(np.array, most_copied.select("item", F.xxhash64("least_id")).toArrow().columns)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            shingles, owners = shingle_sets(chunk["text"], width).without_copies()
-            routes = np.where(_common_ranks(shingles, common) >= 0, owners + shingles, shingles)
+            sets = shingle_sets(chunk["text"], width)
+            is_dealt = (_places(sets.items, copied) < 0) | (_places(chunk["id"].to_numpy(), leaders) >= 0)
+            shingles, owners = sets.without_copies(is_dealt)
+            routes = np.where(_places(shingles, common) >= 0, owners + shingles, shingles)
             yield from _pack(routes % buckets, items=owners, shingles=shingles).to_batches()
 
     def rank(bucket: pa.Table) -> pa.Table:
@@ -188,8 +196,11 @@ def linkable_sets(
     def assemble(replies: pa.Table, sets: pa.Table) -> pa.Table:
         return _assemble(replies, sets, threshold)
 
-    dealt = documents.select("text").mapInArrow(deal, "bucket long, items binary, shingles binary")
-    ranked = dealt.groupBy("bucket").applyInArrow(rank, "bucket long, items binary, shingles binary, ranks binary")
-    sized = items.select(F.pmod("item", F.lit(buckets)).alias("bucket"), "item", "size", "copies")
+    texts = documents.select(F.xxhash64("id").alias("id"), "text")
+    dealt = texts.mapInArrow(deal, "bucket int, items binary, shingles binary")
+    # Buckets go to the tasks in turn; by their hash, some tasks would get five times their share.
+    by_bucket = dealt.repartitionById(min(buckets, _TASKS_PER_PARTITION * partitions), "bucket").groupBy("bucket")
+    ranked = by_bucket.applyInArrow(rank, "bucket int, items binary, shingles binary, ranks binary")
+    sized = items.select(F.expr(f"int(pmod(item, {buckets})) AS bucket"), "item", "size", "copies")
     together = ranked.groupBy("bucket").cogroup(sized.groupBy("bucket"))
     return together.applyInArrow(assemble, "item long, size long, copies long, prefix long, shared array<long>")

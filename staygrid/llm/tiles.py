@@ -8,6 +8,7 @@ returns one row per linked item, and a huge group of near copies becomes many ti
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -22,14 +23,21 @@ from staygrid.runtime import materialize_as_table
 
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
+# No block is cut into more parts than this for the sake of busy tasks.
+_FINEST_CUT = 12
+
 
 def _assign_blocks(postings: DataFrame) -> DataFrame:
-    """Each item's block. Items gather by their most widely held key, as near copies tend to agree on it."""
+    """Each item's block. Items gather by their most widely held key, as near copies tend to agree on it.
+
+    A gathering too small to give every task a tile of full blocks is cut into smaller ones.
+    """
+    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = f"ceil(greatest(sum(weight), least(sum(weight) * {_FINEST_CUT}, {math.isqrt(2 * tasks)})))"
     anchored = postings.groupBy("item", "weight").agg(F.expr("max(struct(holders, key)).key AS anchor"))
-    loads = anchored.groupBy("anchor").agg(F.expr("sum(weight) AS load"))
-    return anchored.join(lookup(loads), "anchor").selectExpr(
-        "item", "xxhash64(anchor, pmod(xxhash64(item), bigint(ceil(load)))) AS block"
-    )
+    cuts = anchored.groupBy("anchor").agg(F.expr(f"bigint({blocks}) AS blocks"))
+    block = "xxhash64(anchor, pmod(xxhash64(item), blocks)) AS block"
+    return anchored.join(lookup(cuts), "anchor").selectExpr("item", block)
 
 
 def _visits(postings: DataFrame) -> DataFrame:
