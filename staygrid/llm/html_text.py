@@ -2,14 +2,13 @@
 
 Every element gets a density: its characters per tag, lowered the more of them are links. The element whose
 children's densities have the greatest sum is the core of the content. The least density on the path from the body
-to it is the threshold that decides about the blocks around and within it. Elements that declare themselves page
-furniture add tags but no text, and are never output.
+to it is the threshold that decides about the blocks around and within it. Page furniture adds
+tags but no text, and is never output.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -19,21 +18,14 @@ from pyspark.sql import DataFrame
 
 from staygrid.llm.arrays import struct_array
 from staygrid.llm.dom import HEADINGS, Element, Run, parse_page
+from staygrid.llm.furniture import build_of, find_furniture, is_article
 from staygrid.llm.texts import with_text_fields
 
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select textarea".split())
-# Words in a class, id or role that name page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog discussion disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
-)
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _TABLE_PARTS = frozenset("table tbody td th thead tr".split())
 _PROSE = _PARAGRAPHS | _TABLE_PARTS | frozenset("blockquote dd dl dt figure li ol ul".split())
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The block that the headline opens counts this many times, so that a short article beats a long notice.
+_HEADLINE_BONUS = 3
 
 
 @dataclass
@@ -65,43 +57,6 @@ def _path_to_body(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
-
-
-def _declares_furniture(element: Element, in_content: bool) -> bool:
-    attributes = element.attributes
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
-    words = {part.lower() for part in _NAME_PART.findall(names)}
-    return bool(
-        element.tag in _FURNITURE_TAGS
-        or words & _FURNITURE_WORDS
-        or ((element.tag == "header" or names.split() == ["header"]) and not in_content)
-        or "hidden" in attributes
-        or _HIDING_STYLE.search(attributes.get("style", ""))
-    )
-
-
-def _furniture(elements: list[Element], runs: list[Run]) -> set[Element]:
-    """The elements within declared furniture. One with the headline and most of the text only wraps the page."""
-    characters, headed = dict.fromkeys(elements, 0), set()
-    for run in runs:
-        characters[run.element] += 0 if run.element.in_link else len(run.text.strip())
-    for element in elements[:0:-1]:
-        characters[element.parent] += characters[element]
-        if element in headed or element.tag in ("h1", "main"):
-            headed.update((element, element.parent))
-
-    found, in_content = set(), set()
-    for element in elements[1:]:
-        if element.parent in in_content or element.tag == "main" or _is_article(element):
-            in_content.add(element)
-        wraps_page = element in headed and element.tag != "header" and 2 * characters[element] > characters[elements[0]]
-        if element.parent in found or (not wraps_page and _declares_furniture(element, element in in_content)):
-            found.add(element)
-    return found
-
-
 def measure_page(elements: list[Element], runs: list[Run]) -> dict[Element, Measure]:
     """Each element's measure. Text that lies directly in a container counts as a paragraph of it."""
     measures = {element: Measure() for element in elements}
@@ -131,27 +86,34 @@ def measure_page(elements: list[Element], runs: list[Run]) -> dict[Element, Meas
     return measures
 
 
+def _opened_by_headline(elements: list[Element], measures: dict[Element, Measure]) -> Element | None:
+    """Of the last main heading's container and the block that follows the heading, the one of greater density sum."""
+    headings = [element for element in elements if element.tag == "h1" and measures[element].density]
+    for element, parent in pairwise(_path_to_body(headings[-1] if headings else None)):
+        later = [child for child in parent.children[parent.children.index(element) + 1 :] if measures[child].density]
+        if later:
+            return max(parent, later[0], key=lambda it: measures[it].density_sum) if parent.parent else None
+    return None
+
+
 def _core(elements: list[Element], measures: dict[Element, Measure]) -> Element:
     """The element of the greatest density sum, or the article that the page declares around or within it."""
-    with_text = (element for element in reversed(elements) if measures[element].density_sum)
-    core = max(with_text, key=lambda element: measures[element].density_sum, default=elements[0])
-    around = [element for element in _path_to_body(core) if _is_article(element)]
+    sums = {element: measures[element].density_sum for element in reversed(elements)}
+    if opened := _opened_by_headline(elements, measures):
+        sums[opened] *= _HEADLINE_BONUS
+    core = max(filter(sums.get, sums), key=sums.get, default=elements[0])
+    around = [element for element in _path_to_body(core) if is_article(element)]
     if around:
         return around[-1]
 
     def plain_text(element: Element) -> int:
         return measures[element].characters - measures[element].link_characters
 
-    article = max(filter(_is_article, elements), key=plain_text, default=core)
+    article = max(filter(is_article, elements), key=plain_text, default=core)
     is_headed = any(child.tag == "h1" for child in article.children)
     return article if plain_text(article) * (10 if is_headed else 2) >= plain_text(core) else core
 
 
-def _build(element: Element) -> tuple:
-    """What the parts of a divided article have in common: tag, class, and id but for its numbers."""
-    return element.tag, element.attributes.get("class"), _NAME_PART.findall(element.attributes.get("id", ""))
-
-
 def _continuations(core: Element, measures: dict[Element, Measure], threshold: float) -> Iterator[Element]:
     """The blocks beside the path to the body that carry on the core: prose, and dense blocks built like it."""
     is_layout_cell = core.tag == "td" and len(core.children) > 1
@@ -167,8 +129,8 @@ def _continuations(core: Element, measures: dict[Element, Measure], threshold: f
             if sibling.tag in prose or sibling.tag == element.tag == "section":
                 carries_on = is_near or (is_dense and level == 0)
             else:
-                is_alike = _build(sibling) == _build(element)
-                carries_on = is_alike and is_dense and (is_large or (is_near and "class" in element.attributes))
+                is_alike = build_of(sibling) == build_of(element)
+                carries_on = is_alike and ((is_dense and is_large) or (is_near and "class" in element.attributes))
             if carries_on:
                 yield sibling
 
@@ -191,14 +153,14 @@ def _headline(elements: list[Element], core: Element, measures: dict[Element, Me
 def main_text(html: str | None) -> str:
     """The content of a page: one line per block, with single spaces in it."""
     elements, runs = parse_page(html or "")
-    furniture = _furniture(elements, runs)
+    furniture = find_furniture(elements, runs)
     runs = [run for run in runs if run.element not in furniture]
     measures = measure_page(elements, runs)
     core = _core(elements, measures)
     threshold = min(measures[element].density for element in _path_to_body(core))
 
     content = {core, *_headline(elements, core, measures)}
-    if not _is_article(core):
+    if not is_article(core):
         content.update(_continuations(core, measures, threshold))
     for element in elements:
         if element.parent in content and not _is_noise(element, measures[element], threshold):

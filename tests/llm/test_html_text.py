@@ -33,6 +33,9 @@ LAYOUTS = {
         <div class="x">{LINKS}</div><div class="part"><p>{SECOND}<p>{THIRD}</div></div>""",
     "lists and quotes": f"""<div>{LINKS}</div><div><h1>{TITLE}</h1><p>{FIRST}<blockquote><p>{SHORT}</blockquote>
         <ol><li>{SECOND}<li>{THIRD}</ol></div>""",
+    "nested replies": f"""<div class="with-sidebar"><article>{STORY}<section><h3>Replies</h3>
+        {COMMENTS.replace("div>", "article>")}</section></article></div><footer>{NOTICE * 30}</footer>""",
+    "no headline": f"<div>{LINKS}</div><div><h2>{TITLE}</h2>{PARAGRAPHS}</div><div>{COMMENTS * 9}</div>",
     "bare": f"<title>Site</title><div>{LINKS}</div>{STORY}",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><p hidden>{NOTICE}</p></form>",
 }
@@ -78,3 +81,31 @@ def test_odd_pages(spark):
     pages = {None: "", "": "", "<div>" * 20_000 + "deep": "deep", "<p>long" * 30_000: "\n".join(["long"] * 30_000)}
     table = local_table(spark, [(None, html, "extra") for html in [*pages] * 2], "id int, html string, text string")
     assert in_order(extract_main_text(table).select("html", "text").collect()) == in_order([*pages.items()] * 2)
+
+
+def random_page(chance: random.Random) -> tuple[str, list[str]]:
+    """A page whose class names say nothing, often with more text around the article than in it."""
+
+    def box(content: str, tag: str = "div") -> str:
+        return f'<{tag} class="c{chance.randrange(10**6)}">{content}</{tag}>'
+
+    def maybe(content: str) -> str:
+        return content * (chance.random() < 0.7)
+
+    lines = [prose(chance, 6), *(prose(chance, chance.choice([3, 20, 50, 90])) for _ in range(chance.randint(1, 7)))]
+    forms = chance.choice([["<p>{}</p>"] * 5 + ["<h2>{}</h2>", "<ul><li>{}</li></ul>"], ['<div class="t">{}</div>']])
+    lines.append(prose(chance, 30))
+    body = "".join(chance.choice(forms).format(line) for line in lines[1:-1]) + forms[0].format(lines[-1])
+    story = box(f"<h1>{lines[0]}</h1>" + (box(body) if chance.random() < 0.3 else body))
+    author = chance.choice(['<a href="/u">{}</a>', "<b>{}</b>", '<div class="u">{}</div>'])
+    remarks = (author.format(prose(chance, 2)) + f"<p>{prose(chance, chance.randint(5, 120))}</p>" for _ in range(9))
+    thread = box("<h3>What readers say</h3>" + "".join(f'<div class="r">{remark}</div>' for remark in remarks))
+    side = box(f"<h3>About</h3><p>{prose(chance, 30)}</p>{LINKS}")
+    middle = box(story + maybe(thread), chance.choice(["div", "main"])) + maybe(side)
+    return box(LINKS) + maybe(box(NOTICE)) + box(middle) + maybe(box(f"{prose(chance, 15)} <a href=/>x</a>")), lines
+
+
+def test_pages_without_hints_are_nearly_always_right():
+    chance = random.Random(3)
+    pages = [random_page(chance) for _ in range(400)]
+    assert sum(main_text(html).split("\n") == lines for html, lines in pages) >= 380
