@@ -91,12 +91,14 @@ def jaccard_join(
     threshold: float = 0.8,
     shingle_words: int = 5,
     orders: int = 3,
+    count_links: bool = True,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Returns one row per input row: the key, ``n_shingles``, ``component_id`` (the least key reachable by links)
-    and ``n_links`` (the other rows linked directly, copies included). Other columns are ignored.
+    and ``n_links`` (the other rows linked directly, copies included). Other columns are ignored. Without
+    ``count_links`` that last column is left out, and a large group of near copies no longer takes quadratic time.
 
     Words are split at ASCII white space, with A-Z lower-cased, and texts of any length are used whole. A null or
     blank text has no shingles and links with nothing. A similarity exactly at the threshold is a link. Repeated
@@ -116,10 +118,11 @@ def jaccard_join(
         f"greatest(1 / {block_sets}, size(shared) / {BLOCK_SHINGLES}) AS weight",
         "explode(slice(shared, 1, int(prefix))) AS key",
     )
-    links = link_in_tiles(sets, postings, partial(_similar_pairs, threshold=ratio, orders=orders))
-    return with_components(members, items, links).select(
+    links = link_in_tiles(sets, postings, partial(_similar_pairs, threshold=ratio, orders=orders), count_links)
+    result = with_components(members, items, links).select(
         F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -128,11 +131,11 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     Of rows that repeat both key and text, one stays. Rows that share only their key, null included, stay or go
     together: they stay if any of them leads a component. Texts without words all stay.
     """
-    groups = jaccard_join(documents, key, text, **options)
-    verdicts = groups.groupBy(column(key).alias("id")).agg(
+    groups = jaccard_join(documents, key, text, count_links=False, **options)
+    of_key = groups.groupBy(column(key).alias("id")).agg(
         F.bool_or(column(key).eqNullSafe(F.col("component_id"))).alias("leads"), F.expr("count(*) AS row_count")
     )
-    exceptions = materialize_as_table(verdicts.where("NOT leads OR row_count > 1"))
+    exceptions = materialize_as_table(of_key.where("NOT leads OR row_count > 1"))
 
     def joined(ids: DataFrame, how: str) -> DataFrame:
         stored = id_set(ids.select("id"))

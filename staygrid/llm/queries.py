@@ -53,7 +53,7 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a similarity of 0.8 or more."""
-    return jaccard_join(_texts(spark, data_dir))
+    return jaccard_join(_texts(spark, data_dir), count_links=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

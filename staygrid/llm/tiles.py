@@ -1,9 +1,12 @@
 """From candidate keys to link counts and components, without ever listing pairs.
 
-Equal rows are one *item*. Items that share a key are candidates. They are gathered into blocks of bounded
-weight, and two blocks with a key in common form a *tile*, which one call compares as a matrix. A pair of items
-lies in exactly one tile, however many keys it shares, so links can be counted where they are found. A tile
-returns one row per linked item, and a huge group of near copies becomes many tiles of ordinary size.
+Equal rows are one *item*. Items that share a key are candidates. Items with the same least candidate, as near
+copies tend to have, are a *party*, which is cut into blocks of bounded weight. Two blocks with a key in common form
+a *tile*, which one call compares as a matrix. A pair of items lies in exactly one tile, however many keys it shares,
+so links can be counted where they are found, and a tile returns one row per linked item.
+
+Counting takes time quadratic in a group of near copies. Components alone do not: the members of a large party are
+first compared with its least candidate, and those that turn out to be connected to it never meet each other.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,30 +29,43 @@ Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 _FINEST_CUT = 12
 
 
-def _assign_blocks(postings: DataFrame) -> DataFrame:
-    """Each item's block. Items gather by their most widely held key, as near copies tend to agree on it.
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` of each item's ``party``, and the ``block`` that it is in.
 
-    A gathering too small to give every task a tile of full blocks is cut into smaller ones.
+    A party too small to give every task a tile of full blocks is cut into smaller ones.
     """
-    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = f"ceil(greatest(sum(weight), least(sum(weight) * {_FINEST_CUT}, {math.isqrt(2 * tasks)})))"
-    anchored = postings.groupBy("item", "weight").agg(F.expr("max(struct(holders, key)).key AS anchor"))
-    cuts = anchored.groupBy("anchor").agg(F.expr(f"bigint({blocks}) AS blocks"))
-    block = "xxhash64(anchor, pmod(xxhash64(item), blocks)) AS block"
-    return anchored.join(lookup(cuts), "anchor").selectExpr("item", block)
-
-
-def _visits(postings: DataFrame) -> DataFrame:
-    """The tiles in which each item has a candidate, as ``low`` and ``high`` block, and its side in them."""
-    holders = postings.groupBy("key").agg(F.expr("count(*) AS holders")).where("holders > 1")
-    shared = materialize_as_table(postings.join(lookup(holders), "key"))
-    placed = shared.select("item", "key").join(materialize_as_table(_assign_blocks(shared)), "item")
-    partners = placed.selectExpr("key", "block AS partner").distinct()
+    cuts = members.groupBy("party").agg(F.expr(f"bigint({blocks}) AS blocks"))
+    cut = members.join(lookup(cuts), "party")
+    return materialize_as_table(cut.withColumn("block", F.expr("pmod(xxhash64(item), blocks)")))
+
+
+def _home_visits(members: DataFrame) -> DataFrame:
+    """Each block as a tile of its own, with the party's least candidate as a guest."""
+    seated = members.selectExpr("stack(2, item, party) AS item", "xxhash64(party, block) AS low").distinct()
+    return seated.selectExpr("*", "low AS high", "true AS is_left")
+
+
+def _settle(members: DataFrame, home_links: DataFrame) -> DataFrame:
+    """Move the items that their home tile connects with the party's least candidate to a settled party."""
+    connected = home_links.selectExpr("item", "key AS party", "true AS is_settled").distinct()
+    marked = members.select("item", "weight", "party").join(connected, ["item", "party"], "left").fillna(False)
+    return _with_blocks(marked.withColumn("party", F.xxhash64("party", "is_settled")))
+
+
+def _visits(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """The tiles in which each item may have a candidate, as ``low`` and ``high`` block, and its side in them."""
+    placed = postings.select("item", "key").join(members, "item")
+    held = placed.selectExpr("key", "party AS other", "block AS first", "block AS last")
+    span = F.expr("min(first) AS first"), F.expr("max(last) AS last")
     return (
-        placed.join(partners, "key")
-        .selectExpr("item", "least(block, partner) AS low", "greatest(block, partner) AS high", "block")
-        .distinct()
-        .selectExpr("item", "low", "high", "block = low AS is_left")
+        placed.join(held.groupBy("key", "other").agg(*span), "key")
+        .where("NOT (is_settled AND party = other)")
+        .groupBy("item", F.expr("xxhash64(party, block) AS own"), "other")
+        .agg(*span)
+        .selectExpr("item", "own", "explode(transform(sequence(first, last), block -> xxhash64(other, block))) AS met")
+        .selectExpr("item", "least(own, met) AS low", "greatest(own, met) AS high", "own <= met AS is_left")
     )
 
 
@@ -65,14 +80,21 @@ def _least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
     return roots
 
 
-def _link_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
+def _linked_rows(tile: pa.Table, compare: Comparison) -> tuple[np.ndarray, np.ndarray]:
+    if tile["low"][0] == tile["high"][0]:
+        return np.nonzero(np.triu(compare(tile, tile), 1))
     is_left = tile["is_left"].to_numpy()
-    if is_left.all():
-        first, second = np.nonzero(np.triu(compare(tile, tile), 1))
-    else:
-        rows, columns = np.nonzero(compare(tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))))
-        first, second = np.flatnonzero(is_left)[rows], np.flatnonzero(~is_left)[columns]
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    if not (len(left) and len(right)):
+        return left[:0], right[:0]
+    rows, columns = np.nonzero(compare(tile.take(left), tile.take(right)))
+    return left[rows], right[columns]
 
+
+def _link_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
+    """Each linked item's number of ``partners`` in the tile, and as ``key`` the least item connected with it."""
+    tile = tile.take(np.argsort(tile["item"].to_numpy()))
+    first, second = _linked_rows(tile, compare)
     items, copies = tile["item"].to_numpy(), tile["copies"].to_numpy()
     partners = np.zeros(len(items), np.int64)
     np.add.at(partners, first, copies[second])
@@ -82,20 +104,33 @@ def _link_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     return pa.table({"item": items[linked], "partners": partners[linked], "key": roots[linked]})
 
 
-def link_in_tiles(items: DataFrame, postings: DataFrame, compare: Comparison) -> DataFrame:
-    """Compare all items that share a key; the result is for ``with_components``.
+def link_in_tiles(items: DataFrame, postings: DataFrame, compare: Comparison, count_links: bool = True) -> DataFrame:
+    """Compare the items that share a key; the result is for ``with_components``.
 
     ``items`` has ``item``, ``copies`` and whatever ``compare`` needs to tell, as a boolean matrix, which rows of
     one table link with which of another. ``postings`` has distinct pairs of ``item`` and ``key``, and the item's
-    ``weight``: the share of a block that it fills.
+    ``weight``: the share of a block that it fills. Without ``count_links`` the components are the same, but the
+    numbers of links mean nothing.
     """
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, compare)
 
-    exactly_weighted = postings.withColumn("weight", F.col("weight").cast("decimal(18, 9)"))
-    tiles = _visits(exactly_weighted).join(items, "item").groupBy("low", "high")
-    return materialize_as_table(tiles.applyInArrow(link, "item long, partners long, key long"))
+    def links_of(visits: DataFrame) -> DataFrame:
+        tiles = visits.join(items, "item").groupBy("low", "high")
+        return materialize_as_table(tiles.applyInArrow(link, "item long, partners long, key long"))
+
+    holders = postings.groupBy("key").agg(F.expr("min(item) AS least"), F.expr("count(*) AS holders"))
+    shared = materialize_as_table(postings.join(lookup(holders.where("holders > 1").drop("holders")), "key"))
+    # As decimals, weights add up to the same total in any order.
+    of_item = shared.groupBy("item", F.col("weight").cast("decimal(18, 9)").alias("weight"))
+    members = _with_blocks(of_item.agg(F.expr("min(least) AS party"), F.expr("false AS is_settled")))
+
+    divided = members.where("blocks > 1")
+    if count_links or divided.isEmpty():
+        return links_of(_visits(shared, members))
+    home_links = links_of(_home_visits(divided))
+    return home_links.union(links_of(_visits(shared, _settle(members, home_links))))
 
 
 def items_of(members: DataFrame, *constants: str) -> DataFrame:

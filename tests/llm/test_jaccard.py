@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from staygrid.llm import queries
+from staygrid.llm import jaccard, queries
 from staygrid.llm import shingles as shingle_counting
 from staygrid.llm.jaccard import candidate_pairs, drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, linked_by_brute_force, prose, shingles
@@ -61,7 +61,26 @@ def test_other_settings_and_more_common_shingles_than_are_broadcast(spark, rows,
 def test_the_query_equals_brute_force(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet")
     stored = list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-    assert in_order(queries.jaccard_components(spark, medium_dir).collect()) == expected(stored)
+    assert in_order(queries.jaccard_components(spark, medium_dir).collect()) == [row[:3] for row in expected(stored)]
+
+
+def test_components_are_the_same_without_counting_links(spark, rows):
+    joined = jaccard_join(documents(spark, rows), count_links=False, block_sets=8)
+    assert in_order(joined.collect()) == in_order(row[:3] for row in expected(rows))
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, compared, compare = random.Random(2), spark.sparkContext.accumulator(0), jaccard._similar_pairs
+
+    def counting(left, right, **settings):
+        compared.add(len(left) * len(right))
+        return compare(left, right, **settings)
+
+    monkeypatch.setattr(jaccard, "_similar_pairs", counting)
+    template = prose(chance, 200)
+    table = documents(spark, [(key, edited(chance, template, 1)) for key in range(3_000)])
+    assert {row.component_id for row in jaccard_join(table, count_links=False, block_sets=30).collect()} == {0}
+    assert 0 < compared.value < 3_000 * 60
 
 
 def test_further_orders_remove_candidates_that_the_first_lets_through():
