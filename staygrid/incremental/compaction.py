@@ -42,7 +42,7 @@ def fold_recent_merges(warehouse: Warehouse, name: str) -> None:
     """After every 4th merge combine the files of the last 4, after every 16th those of the last 16, and so on.
 
     The folders of a partition, and the times a merged row is rewritten, then grow only with the logarithm of the
-    number of merges. The files from before the first merge are never read.
+    number of merges. The files of a build or a compaction are never read.
     """
     table, span = warehouse.tables[name], 1
     while table.merges and table.merges % (span * MERGES_PER_FOLD) == 0:
@@ -54,7 +54,7 @@ def fold_recent_merges(warehouse: Warehouse, name: str) -> None:
             warehouse.scan(folders, part.file_schema(columns)).groupBy(*map(quoted, columns)).agg(latest)
             for columns, folders in part.key_folders.items()
         ]
-        warehouse.rewrite(name, part, _clustered_rows(warehouse, part), keys)
+        warehouse.rewrite(name, part, _clustered_rows(warehouse, part), keys, table.merges)
 
 
 def stored_records(warehouse: Warehouse, name: str, column: str) -> DataFrame:

@@ -246,18 +246,24 @@ class Warehouse:
         """Add rows to a table as new files."""
         self.merge(name, rows)
 
-    def rewrite(self, name: str, part: StoredTable, rows: DataFrame, keys: Sequence[DataFrame] = ()) -> None:
-        """Exchange the files of a part of the table for these clustered rows, and the keys that still matter."""
+    def rewrite(
+        self, name: str, part: StoredTable, rows: DataFrame, keys: Sequence[DataFrame] = (), merge: int = 0
+    ) -> None:
+        """Exchange the files of a part of the table for these clustered rows, and the keys that still matter.
+
+        The new files count as written by that ``merge``, or as older than all merges.
+        """
         table = self._tables[name]
         old_folders = set(part.folders)
         rest = replace(
             table,
             folders=[folder for folder in table.folders if folder not in old_folders],
+            merges=merge,
             replaced=[replaced for replaced in table.replaced if replaced not in part.replaced],
         )
         affected = sorted({partition for replaced in part.replaced for partition in replaced.partitions})
         rewritten = self._with_files(name, rest, rows, replace(table.layout, prearranged=True), keys, affected)
-        self._publish({name: rewritten if rest.folders else replace(rewritten, defaults={})})
+        self._publish({name: replace(rewritten, merges=table.merges, defaults=table.defaults if rest.folders else {})})
 
     def add_columns(self, name: str, columns: str) -> None:
         """Declare more columns. No file is written; they are null in the rows stored so far."""

@@ -76,8 +76,10 @@ def test_any_series_of_merges_and_compactions_reads_like_a_dictionary(spark, war
         state[key, date] = number
         if number == 5:
             compact(warehouse, "values")
+            compacted = {folder for folder in warehouse.tables["values"].folders if "/0-" in folder}
         found = warehouse.read("values").collect()
         assert len(found) == len(state) and {(key, date): value for key, date, value in found} == state
+    assert compacted and compacted <= set(warehouse.tables["values"].folders)
 
 
 def test_only_the_tables_made_within_a_temporary_block_are_removed(spark):
