@@ -2,8 +2,8 @@
 
 Every element gets a density: its characters per tag, lowered the more of them are links. The element whose
 children's densities have the greatest sum is the core of the content. The least density on the path from the body
-to it is the threshold that decides about the blocks around and within it. Page furniture adds
-tags but no text, and is never output.
+to it is the threshold that decides about the blocks around and within it. Page furniture adds tags but no text,
+and is never output.
 """
 
 from __future__ import annotations
@@ -136,7 +136,7 @@ def _continuations(core: Element, measures: dict[Element, Measure], threshold: f
 
 
 def _is_noise(element: Element, measure: Measure, threshold: float) -> bool:
-    """Whether a block within the content is a list of links, or a container with links below the threshold."""
+    """Whether a block within the content is a list or container that is mostly links, and not above the threshold."""
     if element.block is not element or element.tag in _PROSE - {"ul", "ol"} or not measure.links:
         return False
     return measure.link_characters > measure.characters / 2 and measure.density <= threshold
