@@ -17,8 +17,8 @@ from staygrid.llm.texts import byte_class, chunks, in_class, joined_bytes, split
 from staygrid.runtime import spread
 
 TOKEN_ID = np.dtype("<u4")
-# At about 150 bytes each, per Python worker.
-MAX_REMEMBERED_WORDS = 1_500_000
+# At about 180 bytes each, per Python worker. Beyond this it forgets them all and starts again.
+MAX_REMEMBERED_WORDS = 600_000
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 _LETTERS = byte_class(rb"[A-Za-z]")
