@@ -26,6 +26,8 @@ UNKNOWN = "unknown"
 CLASSES = (UNKNOWN, *NOTICES)
 VARIANTS_PER_NOTICE = 60
 
+# Any line break but one after 50 to 120 characters that end no sentence, which is how wrapped text looks.
+_PARAGRAPH_END = r"\n(?<!(?:^|\n)[^\n]{49,119}[^.!?\r\n]\r?\n)"
 _TEMPERATURES = (0.4, 0.55, 0.7, 0.85, 1.0, 1.25, 1.5, 2.0)
 _UNKNOWN_SHIFTS = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
 
@@ -144,7 +146,7 @@ def scan_licenses(
     min_probability: float = 0.5,
     min_coverage: float = 0.6,
 ) -> DataFrame:
-    """Classify every paragraph (line) that uses a legal term.
+    """Classify every paragraph that uses a legal term. A paragraph is a line, or lines wrapped in mid-sentence.
 
     Returns one row for each: the key, ``paragraph`` (its number from 0), ``family`` (``unknown`` unless a family
     reaches ``min_probability``), the ``probability`` of that answer, ``coverage`` (the greatest share of a notice's
@@ -154,8 +156,9 @@ def scan_licenses(
     and a null key is a key like any other. A tie goes to the earlier of ``CLASSES``. Other columns are ignored.
     """
     texts = documents.select(column(key).alias("id"), column(text).cast("string").alias("text"))
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    worded = lines.where(_has_legal_term("line")).withColumns({"words": _words("line"), "digest": F.xxhash64("line")})
+    paragraphs = F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "body")
+    legal = texts.where(_has_legal_term("text")).select("id", paragraphs).where(_has_legal_term("body"))
+    worded = legal.withColumns({"words": _words("body"), "digest": F.xxhash64("body")})
     described = worded.select("id", "paragraph", "digest", _grams(F.col("words")).alias("grams"))
 
     calibration = {"temperature": F.lit(model.temperature), "unknown_shift": F.lit(model.unknown_shift)}

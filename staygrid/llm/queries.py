@@ -19,6 +19,7 @@ from staygrid.llm.sharding import assign_shards
 from staygrid.llm.tables import is_held_out, read_corpus_table
 from staygrid.llm.tokenizing import token_pieces
 from staygrid.llm.toxicity import score_toxicity, train_toxicity_model
+from staygrid.operators.joins import lookup
 from staygrid.runtime import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -109,14 +110,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's confirmed license families, and its number of legal paragraphs that name none for sure."""
-    texts = _texts(spark, data_dir)
-    findings = scan_licenses(texts, train_license_model(texts))
-    summaries = findings.groupBy("doc_id").agg(
+    # The hash tells apart rows whose ids are null or repeated.
+    texts = _texts(spark, data_dir).withColumn("identity", F.struct("doc_id", F.xxhash64("text").alias("content")))
+    findings = scan_licenses(texts, train_license_model(texts), key="identity")
+    summaries = findings.groupBy("identity").agg(
         F.expr("sort_array(collect_set(family) FILTER (WHERE confirmed)) AS families"),
         F.expr("max(struct(probability, family)) FILTER (WHERE confirmed) AS surest"),
         F.expr("count_if(NOT confirmed) AS n_unconfirmed"),
     )
-    return texts.join(summaries, "doc_id", "left").selectExpr(
+    return texts.join(lookup(summaries), "identity", "left").selectExpr(
         "doc_id",
         "nvl(surest.family, if(n_unconfirmed > 0, 'unknown', 'none')) AS license",
         "surest.probability",

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import pytest
 
+from staygrid.llm import queries
 from staygrid.llm.license_notices import LEGAL_TERMS, NOTICES
 from staygrid.llm.licenses import scan_licenses, train_license_model
+from staygrid.runtime import local_table
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -52,3 +55,32 @@ def test_odd_rows_and_several_licenses_in_a_long_text(spark, model):
         (50, 0, "mit"),
         (50, 50_001, "proprietary"),
     ]
+
+
+def test_notices_wrapped_over_several_lines_are_one_paragraph(spark, model):
+    layouts = [(72, "", "\n"), (80, " * ", "\r\n"), (100, "# ", "\n")]
+    families, texts = [], []
+    for family in ("mit", "bsd", "gpl", "lgpl", "agpl"):
+        for width, margin, end in layouts:
+            lines = textwrap.wrap(max(NOTICES[family], key=len), width, initial_indent=margin, subsequent_indent=margin)
+            families.append(family)
+            texts.append(end.join(["A title", *lines, "All rights reserved."]))
+    found = scan_licenses(documents(spark, enumerate(texts)), model)
+    assert rows_of(found, "doc_id", "paragraph", "family", "confirmed") == [
+        row for key, family in enumerate(families) for row in ((key, 1, family, True), (key, 2, "proprietary", True))
+    ]
+
+
+def test_the_query_judges_rows_with_null_or_repeated_ids_by_their_own_text(spark, model, tmp_path, monkeypatch):
+    mit, reserved = "Released under the MIT License.", "All rights reserved."
+    rows = [(None, mit), (None, None), (1, mit), (1, reserved), (1, reserved), (2, "My fishing license ran out.")]
+    local_table(spark, rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "train_license_model", lambda _: model)
+    assert rows_of(queries.document_licenses(spark, str(tmp_path)), "doc_id", "license") == [
+        (None, "mit"),
+        (None, "none"),
+        (1, "mit"),
+        (1, "proprietary"),
+        (1, "proprietary"),
+        (2, "unknown"),
+    ]
