@@ -11,6 +11,7 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 from functools import partial
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ _DATE_LAYOUTS = {
     rf"(?P<day>[1-9]\d?) (?P<month>{'|'.join(_MONTHS)}) (?P<year>\d{{4}})": "{day} {name} {year}",
     rf"(?P<month>{'|'.join(_MONTHS)}) (?P<day>[1-9]\d?), (?P<year>\d{{4}})": "{name} {day}, {year}",
 }
+_DAY_FIRST_LAYOUT = "{day:02}/{month:02}/{year}"
 _OCTETS_BY_LENGTH = (range(10), range(10, 100), range(100, 256))
 _ACCENTED = "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 # Hexadecimal letters have alphabets of their own, so that a hexadecimal secret stays one.
@@ -105,18 +107,34 @@ def _ip_address(value: str, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.of_symbols(octets, _OCTETS_BY_LENGTH, "ip address")))
 
 
+def _ipv6_address(value: str, permutation: Permutation) -> str | None:
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    return _secret(value, permutation)
+
+
+def _other_date(date: dt.date, permutation: Permutation) -> dt.date:
+    days = permutation.of_number((date - FIRST_DATE).days, (LAST_DATE - FIRST_DATE).days + 1, "date")
+    return FIRST_DATE + dt.timedelta(days)
+
+
 def _date(value: str, permutation: Permutation) -> str | None:
     parts = next(filter(None, (re.fullmatch(pattern, value) for pattern in _DATE_LAYOUTS)))
     month = int(parts["month"]) if parts["month"].isdigit() else _MONTHS.index(parts["month"]) + 1
+    year, day, is_day_first = int(parts["year"]), int(parts["day"]), "/" in value and month > 12
     try:
-        date = dt.date(int(parts["year"]), month, int(parts["day"]))
+        date = dt.date(year, day, month) if is_day_first else dt.date(year, month, day)
     except ValueError:
         return None
     if not FIRST_DATE <= date <= LAST_DATE:
         return None
-    days = permutation.of_number((date - FIRST_DATE).days, (LAST_DATE - FIRST_DATE).days + 1, "date")
-    new = FIRST_DATE + dt.timedelta(days)
-    layout = _DATE_LAYOUTS[parts.re.pattern]
+    new = _other_date(date, permutation)
+    # With a lower day, the pseudonym would be read month first and could be that of another date.
+    while is_day_first and new.day <= 12:
+        new = _other_date(new, permutation)
+    layout = _DAY_FIRST_LAYOUT if is_day_first else _DATE_LAYOUTS[parts.re.pattern]
     return layout.format(year=new.year, month=new.month, day=new.day, name=_MONTHS[new.month - 1])
 
 
@@ -146,6 +164,7 @@ _REPLACEMENTS = {
     "card": _card,
     "social_security": _social_security,
     "ip_address": _ip_address,
+    "ipv6_address": _ipv6_address,
     "phone": _phone,
 }
 _ANY_DATE = re.sub(r"\?P<\w+>", "?:", "|".join(_DATE_LAYOUTS)).replace(" ", "[ ]")
@@ -156,6 +175,7 @@ _CANDIDATE = re.compile(
       | (?P<email> [\w{_ACCENTED}] [\w{_ACCENTED}.%+-]{{0,63}}+ @ (?:[A-Za-z0-9-]{{1,63}}\.){{1,8}} [A-Za-z]{{2,24}} )
       | (?P<access_key> A[KS]IA [A-Z0-9]{{16}} ) \b
       | (?P<iban> [A-Z]{{2}} \d\d (?: [A-Z0-9]{{11,30}} | (?:[ ][A-Z0-9]{{4}}){{3,7}} (?:[ ]\d{{1,3}})? ) ) \b
+      | (?P<ipv6_address> [\dA-Fa-f]{{4}} (?: ::? [\dA-Fa-f]{{1,4}} ){{1,7}} ) \b
       | (?<!\d[./-])
         (?: (?P<date> {_ANY_DATE} )
           | (?P<card> [2-6]\d{{3}} (?: \d{{9,15}} | (?:[ -]\d{{4}}){{3}} | [ -]\d{{6}}[ -]\d{{4,5}} ) )
@@ -177,13 +197,15 @@ _RESULT = pa.struct([("changed", pa.string()), ("spans", pa.list_(_SPAN))])
 
 def replace_values(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with its pseudonyms, and the kind, start and length of each in the new text."""
-    parts, spans, done, shift = [], [], 0, 0
-    for match in _CANDIDATE.finditer(text):
+    parts, spans, done, shift, position = [], [], 0, 0, 0
+    while match := _CANDIDATE.search(text, position):
         kind = match.lastgroup
         if (new := _REPLACEMENTS[kind](match[kind], permutation)) is not None:
             parts += [text[done : match.start(kind)], new]
             spans.append((kind, match.start(kind) + shift, len(new)))
             done, shift = match.end(kind), shift + len(new) - len(match[kind])
+        # A real value may start within a lookalike, as a card number does after a year.
+        position = max(done, match.start() + 1)
     return "".join([*parts, text[done:]]), spans
 
 
@@ -198,11 +220,15 @@ def pseudonymize(documents: DataFrame, secret: str, text: str = "text", reverse:
     """Replace personal data in the text column, and add ``pseudonyms``: their ``kind``, ``start`` and ``length``.
 
     Replaced are card numbers and IBANs with right check digits, issuable US social security numbers, phone
-    numbers, IPv4 addresses, real dates from 1900 to 2099, the names in e-mail addresses, cloud access keys, and
+    numbers, IP addresses, real dates from 1900 to 2099, the names in e-mail addresses, cloud access keys, and
     passwords or tokens with a digit that follow such a word. Separators, card networks, country codes and mail
     domains stay, and one value written in two ways gets one pseudonym. With ``reverse``, the same secret gives
     the original back. Whoever has the secret can do that, so this is not anonymization.
 
+    There are two exceptions. A date with slashes is read day first only if it starts above 12, and may then get
+    another pseudonym than its other writings. And a value that starts within a lookalike is replaced, but cannot
+    be given back if its pseudonym happens to make the lookalike valid.
+
     Texts of any length are read whole; null stays null, and a text without such values stays as it is. Repeated
     rows get the same result. A column named ``pseudonyms`` is replaced. No rows give no rows.
     """
