@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,13 +18,14 @@ from staygrid.llm.texts import byte_class, chunks, in_class, joined_bytes, split
 from staygrid.runtime import spread
 
 TOKEN_ID = np.dtype("<u4")
-# At about 180 bytes each, per Python worker. Beyond this it forgets them all and starts again.
-MAX_REMEMBERED_WORDS = 600_000
+# Per Python worker, for about a million words. Beyond this it forgets the later half, as frequent words come early.
+MAX_REMEMBERED_BYTES = 40 << 20
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 _LETTERS = byte_class(rb"[A-Za-z]")
 _STOPS = byte_class(rb"[.,]")
 _WORDS_AT_ONCE = 256
+_PAGE_BYTES = 1 << 20
 _TRIAL_TEXT = " The cat's  bowl,\tempty...\r\nIt  was 12.5 cm, n'est-ce pas? Größe.\x0b\x0c(a.b,c) \n"
 
 
@@ -39,14 +41,15 @@ class Encoder:
     """Turns texts into ids without special tokens, truncation or padding.
 
     If a trial shows that the tokenizer drops white space and encodes each word alone, a word is encoded once
-    and then remembered in ``known``, which is many times faster. Other tokenizers are given whole texts.
+    and then remembered, which is many times faster. Other tokenizers are given whole texts. ``known`` holds the
+    remembered words in pages of ``word`` and ``ids``, which take a fifth of the memory of a dictionary.
     """
 
-    def __init__(self, definition: str, known: dict[bytes, bytes] | None = None):
+    def __init__(self, definition: str, known: list[pa.RecordBatch] | None = None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = {} if known is None else known
+        self._known = [] if known is None else known
         trial_words = _words(pa.array([_TRIAL_TEXT]))[0].cast(pa.string()).to_pylist()
         self.by_words = self._ids(_TRIAL_TEXT) == list(chain.from_iterable(map(self._ids, trial_words)))
         if self.by_words:
@@ -56,15 +59,30 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[bytes]) -> np.ndarray:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         lines = (b"\n".join(words[at : at + _WORDS_AT_ONCE]) + b"\n" for at in range(0, len(words), _WORDS_AT_ONCE))
         ids = np.fromiter(chain.from_iterable(self._ids(line.decode(errors="replace")) for line in lines), TOKEN_ID)
         is_end = ids == self._tokenizer.token_to_id("\n")
-        encoded = binary_array(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1).to_numpy(False)
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        self._known.update(zip(words, encoded, strict=True))
-        return encoded
+        return binary_array(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        if sum(held.nbytes for held in self._known) > MAX_REMEMBERED_BYTES:
+            del self._known[len(self._known) // 2 :]
+        if self._known and self._known[-1].nbytes < _PAGE_BYTES:
+            page = pa.concat_batches([self._known.pop(), page])
+        self._known.append(page)
+
+    def _recall(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes. Those not yet known are encoded and remembered."""
+        known = pa.Table.from_batches(self._known, pa.schema({"word": pa.binary(), "ids": pa.binary()}))
+        places = pc.index_in(known["word"], vocabulary)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), old)
+        words = vocabulary.take(new)
+        page = pa.record_batch({"word": words, "ids": self._encode_words(words.to_pylist())})
+        self._remember(page)
+        encoded = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, page["ids"]])
+        return encoded.take(np.argsort(np.concatenate([old, new])))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and each text's number of them. Null counts as empty."""
@@ -74,11 +92,7 @@ class Encoder:
 
         words, counts = _words(texts)
         coded = words.dictionary_encode()
-        vocabulary = coded.dictionary.to_numpy(False)
-        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        is_new = np.equal(encoded, None)
-        encoded[is_new] = self._learn(vocabulary[is_new].tolist())
-        data, bounds = joined_bytes(pa.array(encoded, pa.binary()).take(coded.indices))
+        data, bounds = joined_bytes(self._recall(coded.dictionary).take(coded.indices))
         return np.frombuffer(data, TOKEN_ID), np.diff(bounds[bounds_of(counts)]) // TOKEN_ID.itemsize
 
 
@@ -95,7 +109,7 @@ def token_pieces(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A Python worker keeps its copy of a broadcast value, so what one task adds to it serves the next.
-    known = documents.sparkSession.sparkContext.broadcast({})
+    known = documents.sparkSession.sparkContext.broadcast([])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition, known.value)

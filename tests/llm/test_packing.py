@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from staygrid.llm import queries
+from staygrid.llm import queries, tokenizing
 from staygrid.llm.packing import assemble_sequences, pack_pieces, plan_packing
 from staygrid.llm.tokenizing import TOKEN_ID, Encoder, token_pieces
 from staygrid.runtime import local_table, materialize_as_table
@@ -63,6 +63,17 @@ def test_remembering_words_changes_no_id(name, by_words):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_remembered_words_stay_within_their_bound(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 8_000)
+    monkeypatch.setattr(tokenizing, "_PAGE_BYTES", 1_000)
+    chance, known, plain = random.Random(4), [], Tokenizer.from_file(tokenizer_file())
+    encoder = Encoder(Path(tokenizer_file()).read_text(), known)
+    for _ in range(200):
+        text = prose(chance, 20)
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert 0 < sum(page.nbytes for page in known) < 9_000
+
+
 def test_every_id_comes_back_from_the_sequences(spark):
     chance, plain = random.Random(3), Tokenizer.from_file(tokenizer_file())
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *["same"] * 200, *(prose(chance, count) for count in range(60))]
