@@ -16,7 +16,7 @@ from staygrid.llm.language import keep_identified, train_language_model
 from staygrid.llm.pseudonyms import pseudonymize
 from staygrid.llm.queries import packing_layout, pseudonym_secret
 from staygrid.llm.tables import is_held_out, read_corpus_table
-from staygrid.runtime import materialize_as_table, spread
+from staygrid.runtime import scratch_folder, spread, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet in the shared folder, under its stage's name, and read again. The tables that
+    a stage made on the way are removed before the next one starts.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_tables(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
