@@ -6,12 +6,13 @@ import inspect
 import random
 import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from staygrid.llm import queries
-from staygrid.runtime import local_table, materialize_as_table, run_together
+from staygrid.runtime import local_table, materialize_as_table, run_together, scratch_folder
 from tests.llm.corpus import CLASHING, edited, prose
 
 SCHEMAS = {
@@ -66,6 +67,14 @@ def test_each_stage_does_its_own_work_and_leaves_clean_documents_alone(spark, tm
     assert {piece.doc_id for piece in layout} == set(final)
 
 
+def test_a_run_leaves_only_the_result_of_each_stage(spark, small_dir):
+    scratch = Path(scratch_folder(spark, "unused")).parent
+    before = set(scratch.glob("*"))
+    layout = corpus_pipeline.run(spark, small_dir)
+    left = sorted(folder.name.rpartition("-")[0] for folder in set(scratch.glob("*")) - before)
+    assert left == sorted(name for name, _ in corpus_pipeline.STAGES) and layout.count() > 100
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory) -> dict:
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"))
