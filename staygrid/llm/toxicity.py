@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.llm.abuse_grammar import STEM_LENGTHS, Tokens, entries_for, score_clauses, tokenize
-from staygrid.llm.arrays import flatten, list_array, owners_of, struct_array
+from staygrid.llm.arrays import flatten, list_array, owners_of, ranges, slices_of, struct_array
 from staygrid.llm.tables import column
 from staygrid.llm.texts import chunks, with_text_fields
 from staygrid.runtime import materialize_as_table
 
 # Log-odds before any label is seen, by the inputs of ``_evidence``. One insult aimed at someone is enough.
 PRIOR_COEFFICIENTS = (-5.0, 2.8, 0.0, 0.0)
-CANDIDATE_ENTRIES = 2_000
 
 _TRIED_SEVERITIES = (1.0, 2.0, 3.0, 4.0)
 # The log-likelihood that a new entry must add. Chance alone gives one of 100,000 entries about this much.
@@ -28,6 +28,7 @@ _LEAST_GAIN = 10.0
 # How many times more frequent a candidate must be in toxic texts than in the others.
 _LEAST_RATIO = 6
 _PRIOR_STRENGTH = 0.5
+_CHUNK_MATCHES = 1 << 19
 _TOTALS = "abuse double, excused double, clauses double, words double"
 
 
@@ -77,7 +78,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_entries(examples: DataFrame) -> dict[str, float]:
-    """The words and stems that are far more frequent in toxic texts, with the gain that each must bring.
+    """All words and stems that are far more frequent in toxic texts, with the gain that each must bring.
 
     Copies of one text can make any of its words frequent, but not many forms of a stem. So those need less.
     """
@@ -91,9 +92,8 @@ def _candidate_entries(examples: DataFrame) -> dict[str, float]:
         return {}
 
     rated = frequent.withColumn("ratio", F.col("toxic") / (F.col("other") + 1) * (overall.other / overall.toxic))
-    best = rated.where(f"ratio >= {_LEAST_RATIO}").orderBy(F.expr("-toxic * ln(ratio)"), "entry")
     needed = f"greatest({_LEAST_GAIN} - (forms - 1) * ln(ratio / {_LEAST_RATIO}), {_LEAST_GAIN / 20})"
-    found = best.limit(CANDIDATE_ENTRIES).selectExpr("entry", needed).collect()
+    found = rated.where(f"ratio >= {_LEAST_RATIO}").selectExpr("entry", needed).collect()
     return dict(sorted(found, key=lambda row: ("*" in row.entry, -len(row.entry), row.entry)))
 
 
@@ -112,29 +112,62 @@ def _covers(entry: str, other: str) -> bool:
     return entry == other or (entry.endswith("*") and other.startswith(entry[:-1]))
 
 
-def _select_entries(described: pa.Table, candidates: dict[str, float]) -> dict[str, float]:
-    """Add the entry that best explains the labels, until none helps. Mere companions of known insults add nothing."""
-    entries, sizes = flatten(described["matched"])
-    pairs, uses = np.unique(owners_of(sizes) * len(candidates) + entries, return_counts=True)
-    texts, entries = np.divmod(pairs, len(candidates))
-    signs = np.where(described["toxic"].to_numpy(), -1.0, 1.0)[texts]
-    logits, lexicon = PRIOR_COEFFICIENTS[0] + described["abuse"].to_numpy(), {}
+class _Choice(NamedTuple):
+    """An entry of the lexicon, and the entries that can match the same words, as places among the candidates."""
 
-    def losses(severity: float) -> np.ndarray:
-        return np.bincount(entries, np.logaddexp(0, signs * (logits[texts] + severity * uses)), len(candidates))
+    entry: int
+    severity: float
+    overlapping: np.ndarray
 
-    while True:
-        to_beat = losses(0) - list(candidates.values())
-        gains = (to_beat[:, None] - np.column_stack([losses(severity) for severity in _TRIED_SEVERITIES])).round(6)
-        entry, tried = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[entry, tried] < 0:
-            return lexicon
-        name, chosen = list(candidates)[entry], entries == entry
-        lexicon[name] = _TRIED_SEVERITIES[tried]
+
+def _gains(described: pa.RecordBatch, choices: tuple[_Choice, ...], needed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The log-likelihood that each candidate and severity would add on these texts, after the choices made."""
+    matched, sizes = flatten(described["matched"])
+    pairs, uses = np.unique(matched.astype(np.int64) * len(sizes) + owners_of(sizes), return_counts=True)
+    entries, texts = np.divmod(pairs, len(sizes))
+    logits = PRIOR_COEFFICIENTS[0] + described["abuse"].to_numpy()
+    for entry, severity, overlapping in choices:
+        chosen = slice(*np.searchsorted(entries, [entry, entry + 1]))
         taken = np.bincount(texts[chosen], uses[chosen], len(logits))
-        logits += lexicon[name] * taken
-        overlaps = np.array([_covers(name, other) or _covers(other, name) for other in candidates])
-        uses = np.maximum(uses - taken[texts] * overlaps[entries], 0)
+        logits += severity * taken
+        starts, stops = np.searchsorted(entries, [overlapping, overlapping + 1])
+        shared = ranges(starts, stops - starts)
+        uses[shared] = np.maximum(uses[shared] - taken[texts[shared]], 0)
+
+    signs = np.where(described["toxic"].to_numpy(False), -1.0, 1.0)[texts]
+    present, places = np.unique(entries, return_inverse=True)
+    losses = np.logaddexp(0, signs * logits[texts])
+    for severity in _TRIED_SEVERITIES:
+        gains = np.bincount(places, losses - np.logaddexp(0, signs * (logits[texts] + severity * uses)))
+        columns = [present, np.full(len(present), severity), needed[present], gains]
+        yield pa.record_batch(columns, ["entry", "severity", "needed", "gain"])
+
+
+def _gains_in_chunks(batches: Iterator[pa.RecordBatch], **state) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices_of(batch["matched"].value_lengths().to_numpy(), _CHUNK_MATCHES):
+            yield from _gains(batch[part], **state)
+
+
+def _select_entries(examples: DataFrame, candidates: dict[str, float]) -> dict[str, float]:
+    """Add the entry that best explains the labels, until none helps. Mere companions of known insults add nothing.
+
+    Each step weighs every candidate in Spark and fetches only the best, since long texts can match very many.
+    """
+    names, needed = list(candidates), np.array(list(candidates.values()))
+    rows = with_text_fields(examples, "text", partial(_describe, candidates=names), "abuse double, matched array<int>")
+    described = materialize_as_table(rows.drop("text").where("size(matched) > 0"))
+    choices: list[_Choice] = []
+    while True:
+        weigh = partial(_gains_in_chunks, choices=tuple(choices), needed=needed)
+        gains = described.mapInArrow(weigh, "entry long, severity double, needed double, gain double")
+        surpluses = gains.groupBy("entry", "severity").agg(F.expr("round(sum(gain) - max(needed), 6) AS surplus"))
+        best = surpluses.orderBy(F.desc("surplus"), "entry", "severity").first()
+        if best is None or best.surplus < 0:
+            return {names[choice.entry]: choice.severity for choice in choices}
+        name = names[best.entry]
+        overlapping = np.flatnonzero([_covers(name, other) or _covers(other, name) for other in names])
+        choices.append(_Choice(best.entry, best.severity, overlapping))
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
@@ -166,14 +199,11 @@ def train_toxicity_model(
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
 
-    def gathered(compute: Callable[[pa.Array], pa.Array], fields: str) -> pa.Table:
-        return with_text_fields(examples, "text", compute, fields).drop("text").limit(max_examples).toArrow()
-
     model = ToxicityModel()
     if candidates := _candidate_entries(examples):
-        described = gathered(partial(_describe, candidates=list(candidates)), "abuse double, matched array<int>")
-        model = ToxicityModel(_select_entries(described, candidates))
-    totals = gathered(lambda batch: struct_array(**model.totals(batch)), _TOTALS)
+        model = ToxicityModel(_select_entries(examples, candidates))
+    scored = with_text_fields(examples, "text", lambda batch: struct_array(**model.totals(batch)), _TOTALS)
+    totals = scored.drop("text").limit(max_examples).toArrow()
     return ToxicityModel(model.lexicon, _calibrate(_evidence(totals), totals["toxic"].to_numpy()))
 
 

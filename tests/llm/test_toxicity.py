@@ -81,6 +81,19 @@ def test_a_new_stem_is_learned_and_its_companions_are_not(spark):
     assert {row.doc_id for row in scored if row.score >= queries.TOXIC_FROM} == set(range(50))
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    chance = random.Random(3)
+    copied = f"zorblax zorblim zorblot zorblun {prose(chance, 4_000, 'de')}"
+    texts = [f"{copied} {number}" for number in range(300)]
+    for stem in ("zorbl", "grumv"):
+        texts += [f"{prose(chance, 20)} {stem}{prose(chance, 1)} {stem}{prose(chance, 1)}" for _ in range(30)]
+    texts += [prose(chance, 4_000) for _ in range(300)]
+    marks = local_table(spark, [(key, int(key < 360)) for key in range(len(texts))], LABELS)
+    model = train_toxicity_model(documents(spark, enumerate(texts)), marks)
+    assert list(model.lexicon) == ["zorbl*", "grumv*"]
+    assert score("you grumvest", model) > 0.5 > queries.TOXIC_FROM > score(f"you {prose(chance, 50, 'de')}", model)
+
+
 def test_the_end_of_a_long_text_counts():
     assert score("Fine. " * 200_000 + "You idiot") > 0.5 and math.isclose(score(None), score("Fine."))
 
