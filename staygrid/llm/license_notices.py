@@ -93,5 +93,5 @@ LOOKALIKES = (
     "The redistribution of income is a subject of public debate.",
 )
 
-# A paragraph can state a license only if it has one of these; every notice above does.
+# A paragraph with one of these is reported even if it resembles no notice, as it may state a license not listed here.
 LEGAL_TERMS = ("licen", "right", "permission", "redistribut", "domain", "rechte", "droits", "derechos")

@@ -14,7 +14,7 @@ from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygrid.llm.license_notices import LEGAL_TERMS, LOOKALIKES, NOTICES
@@ -25,6 +25,7 @@ from staygrid.runtime import materialize_as_table
 UNKNOWN = "unknown"
 CLASSES = (UNKNOWN, *NOTICES)
 VARIANTS_PER_NOTICE = 60
+MIN_COVERAGE = 0.6
 
 # Any line break but one after 50 to 120 characters that end no sentence, which is how wrapped text looks.
 _PARAGRAPH_END = r"\n(?<!(?:^|\n)[^\n]{49,119}[^.!?\r\n]\r?\n)"
@@ -46,9 +47,12 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\d]+"), 0)
 
 
+def _pairs(words: Column) -> Column:
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
+
+
 def _bigrams(words: Column) -> Column:
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_distinct(F.array_compact(_pairs(words)))
 
 
 def _grams(words: Column) -> Column:
@@ -59,6 +63,23 @@ def _has_legal_term(text: str) -> Column:
     return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, map(lowered.contains, LEGAL_TERMS)))
 
 
+def _templates(spark: SparkSession) -> DataFrame:
+    """``family`` and ``templates``: the bigrams of each of its notices."""
+    notices = table_literal(spark, NOTICES.items(), "family string, notices array<string>")
+    return notices.select("family", F.transform("notices", lambda it: _bigrams(_words(it))).alias("templates"))
+
+
+def _coverage(templates: Column | str, grams: Column | str) -> Column:
+    """The greatest share of a template's bigrams that is among ``grams``."""
+    shares = F.transform(templates, lambda template: F.size(F.array_intersect(template, grams)) / F.size(template))
+    return F.zeroifnull(F.array_max(shares))
+
+
+def _has_notice_bigram(text: str, templates: DataFrame) -> Column:
+    wanted = sorted({bigram for row in templates.collect() for template in row.templates for bigram in template})
+    return F.exists(F.array(_words(text)), lambda words: F.exists(_pairs(words), lambda pair: pair.isin(wanted)))
+
+
 def _background(documents: DataFrame, text: str, limit: int) -> DataFrame:
     """One ordinary paragraph from each of at most ``limit`` documents."""
     texts = documents.select(column(text).cast("string").alias("text"), F.xxhash64(column(text)).alias("draw"))
@@ -66,7 +87,11 @@ def _background(documents: DataFrame, text: str, limit: int) -> DataFrame:
     thinned = texts.where(f"pmod(draw, {max(documents.count(), 1)}L) < {4 * limit}")
     paragraphs = thinned.select("draw", F.split("text", "\n").alias("lines"))
     chosen = paragraphs.selectExpr("draw", "lines[int(pmod(draw, size(lines)))] AS text").where("text != ''")
-    return chosen.orderBy("draw").limit(limit).where(~_has_legal_term("text")).distinct()
+    drawn = chosen.orderBy("draw").limit(limit).where(~_has_legal_term("text")).distinct()
+    # A notice needs no legal term, and must not be learned as ordinary text.
+    templates = _templates(documents.sparkSession).agg(F.expr("flatten(collect_list(templates)) AS templates"))
+    compared = drawn.withColumn("bigrams", _bigrams(_words("text"))).crossJoin(F.broadcast(templates))
+    return compared.where(_coverage("templates", "bigrams") < MIN_COVERAGE).select("draw", "text")
 
 
 def _examples(background: DataFrame) -> DataFrame:
@@ -144,39 +169,43 @@ def scan_licenses(
     key: str = "doc_id",
     text: str = "text",
     min_probability: float = 0.5,
-    min_coverage: float = 0.6,
+    min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
-    """Classify every paragraph that uses a legal term. A paragraph is a line, or lines wrapped in mid-sentence.
+    """Find the paragraphs that speak of a license. A paragraph is a line, or lines wrapped in mid-sentence.
 
     Returns one row for each: the key, ``paragraph`` (its number from 0), ``family`` (``unknown`` unless a family
     reaches ``min_probability``), the ``probability`` of that answer, ``coverage`` (the greatest share of a notice's
     bigrams that it has, among the notices of its family) and ``confirmed`` (whether that reaches ``min_coverage``).
+    Every confirmed paragraph is returned, and any other that has some coverage or uses a legal term.
 
     Texts of any length are read whole; a null or empty one gives no row. Repeated rows give their findings once,
     and a null key is a key like any other. A tie goes to the earlier of ``CLASSES``. Other columns are ignored.
     """
     texts = documents.select(column(key).alias("id"), column(text).cast("string").alias("text"))
     paragraphs = F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "body")
-    legal = texts.where(_has_legal_term("text")).select("id", paragraphs).where(_has_legal_term("body"))
-    worded = legal.withColumns({"words": _words("body"), "digest": F.xxhash64("body")})
-    described = worded.select("id", "paragraph", "digest", _grams(F.col("words")).alias("grams"))
+    templates = _templates(documents.sparkSession)
+    candidates = texts.select("id", paragraphs).withColumn("is_legal", _has_legal_term("body"))
+    if min_coverage > 0:
+        # Without a bigram of any notice the coverage is 0, whatever the classifier would answer.
+        candidates = candidates.where(F.col("is_legal") | _has_notice_bigram("body", templates))
+    worded = candidates.withColumns({"words": _words("body"), "digest": F.xxhash64("body")})
+    grams = F.filter(F.concat("words", _pairs(F.col("words"))), lambda gram: gram.isin(list(model.weights)))
+    described = worded.select("id", "paragraph", "digest", "is_legal", F.array_distinct(grams).alias("grams"))
 
     calibration = {"temperature": F.lit(model.temperature), "unknown_shift": F.lit(model.unknown_shift)}
     classified = _with_probabilities(_with_margins(described, model).withColumns(calibration))
     # Stored, or Spark would copy the whole classifier into every condition on its answers.
-    scored = materialize_as_table(classified.select("id", "paragraph", "probabilities", "known"))
+    scored = materialize_as_table(classified.select("id", "paragraph", "is_legal", "probabilities", "known"))
     best = F.array_max("probabilities")
     place = F.when(best >= min_probability, F.array_position("probabilities", best).cast("int") - 1)
     answered = scored.withColumn("place", place.otherwise(CLASSES.index(UNKNOWN))).withColumns(
         {"family": array_literal(CLASSES, "string")[F.col("place")], "probability": F.expr("probabilities[place]")}
     )
 
-    notices = table_literal(documents.sparkSession, NOTICES.items(), "family string, notices array<string>")
-    templates = notices.select("family", F.transform("notices", lambda it: _bigrams(_words(it))).alias("templates"))
-    shares = "transform(templates, template -> size(array_intersect(template, known)) / size(template))"
     return (
         answered.join(F.broadcast(templates), "family", "left")
-        .withColumn("coverage", F.zeroifnull(F.array_max(F.expr(shares))))
+        .withColumn("coverage", _coverage("templates", "known"))
         .withColumn("confirmed", (F.col("family") != UNKNOWN) & (F.col("coverage") >= min_coverage))
+        .where("confirmed OR coverage > 0 OR is_legal")
         .select(F.col("id").alias(key), "paragraph", "family", "probability", "coverage", "confirmed")
     )

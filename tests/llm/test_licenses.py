@@ -26,6 +26,11 @@ STATEMENTS = {
     "Licensed under the Example Corp Evaluation License.": None,
     "MIT students have the right to a license.": None,
 }
+WITHOUT_LEGAL_TERMS = {
+    "Released under the GNU GPL.": "gpl",
+    "Available under CC BY-NC 4.0.": "cc-by-nc",
+    "Photo: CC BY-SA 4.0": "cc-by-sa",
+}
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +52,24 @@ def test_new_wordings_are_confirmed_and_lookalikes_are_not(spark, model):
     assert all(0 <= row.probability <= 1 for row in found)
 
 
+def test_notices_need_no_legal_term_and_ordinary_text_is_not_reported(spark, model):
+    ordinary = ["The end of the road is in the hills.", "This is a copy of the map.", "Wir fahren mit dem Zug."]
+    found = scan_licenses(documents(spark, enumerate([*WITHOUT_LEGAL_TERMS, *ordinary])), model)
+    assert rows_of(found, "doc_id", "family", "confirmed") == [
+        (key, family, True) for key, family in enumerate(WITHOUT_LEGAL_TERMS.values())
+    ]
+
+
+def test_notices_that_are_common_in_the_corpus_are_not_learned_as_ordinary_text(spark, tmp_path):
+    chance = random.Random(2)
+    lines = [*WITHOUT_LEGAL_TERMS, "The end of the road."] * 200
+    table = documents(spark, enumerate(f"{prose(chance, 30)}.\n{line}" for line in lines))
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.document_licenses(spark, str(tmp_path)), "doc_id", "license") == [
+        (key, WITHOUT_LEGAL_TERMS.get(line, "none")) for key, line in enumerate(lines)
+    ]
+
+
 def test_odd_rows_and_several_licenses_in_a_long_text(spark, model):
     long = "Released under the MIT License.\n" + "filler\n" * 50_000 + "All rights reserved."
     rows = [*enumerate(ODD_TEXTS), (50, long), (50, long), (None, "All rights reserved")]
