@@ -109,7 +109,9 @@ def _core(elements: list[Element], measures: dict[Element, Measure]) -> Element:
     def plain_text(element: Element) -> int:
         return measures[element].characters - measures[element].link_characters
 
-    article = max(filter(is_article, elements), key=plain_text, default=core)
+    start = elements.index(core)
+    within = elements[start : start + measures[core].tags + 1]
+    article = max(filter(is_article, within), key=plain_text, default=core)
     is_headed = any(child.tag == "h1" for child in article.children)
     return article if plain_text(article) * (10 if is_headed else 2) >= plain_text(core) else core
 
@@ -135,6 +137,18 @@ def _continuations(core: Element, measures: dict[Element, Measure], threshold: f
                 yield sibling
 
 
+def _body_after(article: Element, measures: dict[Element, Measure]) -> Element | None:
+    """The block after a declared article, if it has more paragraphs and more text, so that the article is its lead."""
+
+    def paragraphs(element: Element) -> int:
+        return sum(child.tag == "p" and measures[child].density > 0 for child in element.children)
+
+    siblings = article.parent.children if article.parent else [article]
+    after = next((it for it in siblings[siblings.index(article) + 1 :] if measures[it].density), article)
+    is_longer = measures[after].characters - measures[after].link_characters > measures[article].characters
+    return after if is_longer and paragraphs(after) > max(paragraphs(article), 1) else None
+
+
 def _is_noise(element: Element, measure: Measure, threshold: float) -> bool:
     """Whether a block within the content is a list or container that is mostly links, and not above the threshold."""
     if element.block is not element or element.tag in _PROSE - {"ul", "ol"} or not measure.links:
@@ -143,11 +157,13 @@ def _is_noise(element: Element, measure: Measure, threshold: float) -> bool:
 
 
 def _headline(elements: list[Element], core: Element, measures: dict[Element, Measure]) -> list[Element]:
-    """The last main heading before the core, unless the core has one of its own."""
+    """The last main heading before the core, or the article that it heads, unless the core has one of its own."""
     start = elements.index(core)
     headings = (at for at, element in enumerate(elements) if element.tag == "h1" and measures[element].density)
     last = max((at for at in headings if at <= start + measures[core].tags), default=start)
-    return [elements[last]] if last < start else []
+    if last >= start:
+        return []
+    return [next(filter(is_article, _path_to_body(elements[last])), elements[last])]
 
 
 def main_text(html: str | None) -> str:
@@ -162,6 +178,8 @@ def main_text(html: str | None) -> str:
     content = {core, *_headline(elements, core, measures)}
     if not is_article(core):
         content.update(_continuations(core, measures, threshold))
+    elif body := _body_after(core, measures):
+        content.update([body, *_continuations(body, measures, threshold)])
     for element in elements:
         if element.parent in content and not _is_noise(element, measures[element], threshold):
             content.add(element)

@@ -46,6 +46,29 @@ def test_exactly_the_article_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>").split("\n") == LINES
 
 
+@pytest.mark.parametrize("lead_words", [5, 30, 60, 120])
+@pytest.mark.parametrize("heading", [f"<h1>{TITLE}</h1>", f"<header><h1>{TITLE}</h1></header>"], ids=["bare", "nested"])
+def test_an_article_of_headline_and_lead_keeps_the_body_beside_it(heading, lead_words):
+    lead = prose(random.Random(4), lead_words)
+    html = f"<div>{LINKS}</div><article>{heading}<p>{lead}</p></article><div>{PARAGRAPHS}</div><div>{NOTICE}</div>"
+    assert main_text(html).split("\n") == [TITLE, lead, *LINES[1:]]
+
+
+def test_an_article_elsewhere_does_not_replace_the_densest_block():
+    teaser = f"<article><p>{prose(random.Random(5), 130)}</p></article>"
+    assert main_text(f"<main><div>{STORY}</div></main><div>{teaser}{LINKS}</div>").split("\n") == LINES
+
+
+def test_a_long_notice_after_a_short_article_is_not_its_body():
+    html = f"<article><h1>{TITLE}</h1><p>{THIRD}</p></article><div><p>{NOTICE * 4}</p></div>"
+    assert main_text(html).split("\n") == [TITLE, THIRD]
+
+
+def test_a_box_after_an_article_with_nested_paragraphs_is_not_its_body():
+    html = f"<article><div>{STORY}</div></article><div><p>{NOTICE * 2}<p>{NOTICE}</div>"
+    assert main_text(html).split("\n") == LINES
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
