@@ -53,8 +53,8 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, by five-word shingles and a similarity of 0.8 or more."""
-    return jaccard_join(_texts(spark, data_dir), count_links=False)
+    """Each document's group of near duplicates and number of links, by five-word shingles at a similarity from 0.8."""
+    return jaccard_join(_texts(spark, data_dir))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
