@@ -71,3 +71,22 @@ def test_a_published_mart_meets_many_replaced_keys_in_one_packed_shuffle(
     assert_same_rows(mart, expected)
     chosen = read_dates(spark, f"{namespace}.{MART.name}", [day("2021-07-13")])
     assert_same_rows(chosen, expected.where("calendar_date = '2021-07-13'"))
+
+
+def test_a_refreshed_mart_meets_many_replaced_keys_in_one_packed_shuffle(refreshed, no_broadcasts, shuffles_of):
+    build, expected = refreshed
+    mart = build.warehouse.read(MART.name)
+    (carried,) = shuffles_of(mart, "nightly_price")
+    assert "lockbox" not in carried and flags_of(mart) == flags_of(expected)
+    assert_same_rows(mart, expected)
+
+
+def test_many_replaced_keys_may_be_null_repeated_and_of_unrelated_columns(spark, warehouse, no_broadcasts):
+    def table(*rows):
+        return runtime.local_table(spark, rows, "key int, date date")
+
+    first, second = day("2022-01-01"), day("2022-01-02")
+    warehouse.replace("values", table((None, first), (1, first), (1, first), (2, second), (3, None)))
+    warehouse.merge("values", table((None, second)), [table((None, None), (None, None)).select("key")], [0])
+    warehouse.merge("values", table((4, second)), [table((4, second)).select("date")], [0])
+    assert_same_rows(warehouse.read("values"), table((1, first), (1, first), (3, None), (4, second)))
