@@ -10,12 +10,13 @@ import pytest
 from staygrid import runtime
 from staygrid.incremental.tables import refresh_mart
 from staygrid.models.market import AS_OF
-from staygrid.operators.flags import flags_of
+from staygrid.operators.flags import Flag, flags_of
 from staygrid.plans.build import Build
+from staygrid.plans.inspection import amenity_changes_between
 from staygrid.plans.lineage import MART
 from staygrid.plans.publishing import publish_models, read_dates, read_published
 from staygrid.sources.warehouse import Warehouse
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import at, day, raw, tiny_exports
 from tests.settings import session_settings
 
@@ -90,3 +91,19 @@ def test_many_replaced_keys_may_be_null_repeated_and_of_unrelated_columns(spark,
     warehouse.merge("values", table((None, second)), [table((None, None), (None, None)).select("key")], [0])
     warehouse.merge("values", table((4, second)), [table((4, second)).select("date")], [0])
     assert_same_rows(warehouse.read("values"), table((1, first), (1, first), (3, None), (4, second)))
+
+
+def test_marts_are_compared_without_shuffling_their_days(spark, shuffles_of):
+    def mart(*rows):
+        schema = "listing_id bigint, calendar_date date, amenities_valid_from timestamp_ntz, wifi boolean"
+        marked = Flag("amenity", "wifi", "wifi", "wifi").as_field().metadata
+        return runtime.local_table(spark, [(1, *row) for row in rows], schema).withMetadata("wifi", marked)
+
+    same, last, dropped, added = map(day, ("2022-01-01", "2022-01-31", "2022-01-05", "2022-02-28"))
+    early, late = at("2021-01-01"), at("2021-06-01")
+    before = mart((same, early, True), (last, early, True), (last, early, True), (dropped, early, True))
+    after = mart((same, early, True), (last, late, False), (added, late, True), (day("2022-03-01"), None, None))
+    changes = amenity_changes_between(before, after)
+    assert shuffles_of(changes, "listing_id") and not shuffles_of(changes, "calendar_date")
+    expected = [(1, dropped, early, None, 0, 1), (1, last, early, late, 0, 1), (1, added, None, late, 1, 0)]
+    assert rows_of(changes) == expected
