@@ -23,8 +23,10 @@ def _scattered(table: StoredTable) -> StoredTable:
 
 
 def _clustered_rows(warehouse: Warehouse, part: StoredTable) -> DataFrame:
+    """Rows that were shuffled to meet their replaced keys are grouped by key already, and only need sorting."""
     rows = warehouse.read_part(part)
-    return unpack_like(part.layout.cluster(pack_like(rows, rows)), rows)
+    arrange = part.layout.sort if warehouse.has_many_replaced(part) else part.layout.cluster
+    return unpack_like(arrange(pack_like(rows, rows)), rows)
 
 
 def compact(warehouse: Warehouse, name: str) -> None:

@@ -8,7 +8,9 @@ import uuid
 import pytest
 
 from staygrid import runtime
+from staygrid.incremental.compaction import compact
 from staygrid.incremental.tables import refresh_mart
+from staygrid.models.calendar import BY_DAY, DAY_KEYS
 from staygrid.models.market import AS_OF
 from staygrid.operators.flags import Flag, flags_of
 from staygrid.plans.build import Build
@@ -45,6 +47,29 @@ def shuffles_of(capsys):
     return find
 
 
+@pytest.fixture
+def writes(spark, monkeypatch) -> list:
+    """The DataFrames that have been written so far."""
+    written, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or writer(rows)))
+    return written
+
+
+@pytest.fixture
+def calendar(spark):
+    """Raw records of 100 listings on 60 days."""
+    return spark.range(6_000).selectExpr(
+        "id % 100 AS listing_id",
+        "date_add(DATE '2022-01-01', int(id div 100)) AS calendar_date",
+        "'f' AS available",
+        "string(id) AS reservation_id",
+        "id AS price",
+        "1 AS minimum_nights",
+        "9 AS maximum_nights",
+    )
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, tmp_path_factory):
     """A build in which a day, a listing and a listing's amenities were replaced, and its mart."""
@@ -107,3 +132,12 @@ def test_marts_are_compared_without_shuffling_their_days(spark, shuffles_of):
     assert shuffles_of(changes, "listing_id") and not shuffles_of(changes, "calendar_date")
     expected = [(1, dropped, early, None, 0, 1), (1, last, early, late, 0, 1), (1, added, None, late, 1, 0)]
     assert rows_of(changes) == expected
+
+
+def test_compacting_after_large_merges_shuffles_the_rows_once(warehouse, calendar, no_broadcasts, writes, shuffles_of):
+    changed = calendar.where("price % 7 = 0")
+    warehouse.replace("days", calendar, BY_DAY)
+    warehouse.merge("days", changed, [changed.select(*DAY_KEYS)], warehouse.tables["days"].partitions)
+    compact(warehouse, "days")
+    assert len(shuffles_of(writes[-1], "price")) == 1 and not warehouse.tables["days"].replaced
+    assert_same_rows(warehouse.read("days"), calendar)
