@@ -6,11 +6,12 @@ import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from staygrid import runtime
 from staygrid.incremental.compaction import compact
 from staygrid.incremental.tables import refresh_mart
-from staygrid.models.calendar import BY_DAY, DAY_KEYS
+from staygrid.models.calendar import BY_DAY, DAY_KEYS, calendar_clean, calendar_daily
 from staygrid.models.market import AS_OF
 from staygrid.operators.flags import Flag, flags_of
 from staygrid.plans.build import Build
@@ -23,6 +24,10 @@ from tests.samples import at, day, raw, tiny_exports
 from tests.settings import session_settings
 
 
+def largest_task(rows) -> int:
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 300, raising=False)
@@ -141,3 +146,8 @@ def test_compacting_after_large_merges_shuffles_the_rows_once(warehouse, calenda
     compact(warehouse, "days")
     assert len(shuffles_of(writes[-1], "price")) == 1 and not warehouse.tables["days"].replaced
     assert_same_rows(warehouse.read("days"), calendar)
+
+
+def test_the_tasks_of_the_daily_calendar_do_not_grow_with_it(calendar, small_tasks):
+    days = calendar_daily(calendar_clean(calendar))
+    assert days.count() == 6_000 and largest_task(days) < 600
