@@ -21,6 +21,7 @@ from staygrid.operators.flags import (
 )
 from staygrid.operators.joins import left_join_with_fan_out
 from staygrid.operators.periods import join_point_in_time
+from staygrid.runtime import shuffled, tasks_for
 from staygrid.sources.layout import Layout
 
 MART_LAYOUT = Layout.monthly("calendar_date", *DAY_KEYS, prearranged=True)
@@ -28,6 +29,9 @@ MART_LAYOUT = Layout.monthly("calendar_date", *DAY_KEYS, prearranged=True)
 _MART_NAMES = {"price": "listing_price", "valid_from": "amenities_valid_from", "valid_to": "amenities_valid_to"}
 _PERIOD_BOUNDS = ("amenities_valid_from", "amenities_valid_to")
 
+# With its listing's attributes, a day takes about the memory of this many narrow rows.
+_ROW_WEIGHT = 2
+
 
 def listings_daily_mart(daily: DataFrame, dimension: DataFrame, amenities: DataFrame) -> DataFrame:
     """Join the daily calendar, the listing dimension and the wide amenity table.
@@ -36,7 +40,8 @@ def listings_daily_mart(daily: DataFrame, dimension: DataFrame, amenities: DataF
     comes more than once only where the dimension repeats its listing.
 
     The calendar is shuffled once, by listing and while it is still narrow. Both joins and the
-    sort for ``MART_LAYOUT`` reuse that, and the flags travel packed until the very end.
+    sort for ``MART_LAYOUT`` reuse that, and the flags travel packed until the very end. The days are
+    counted first, so that there are enough tasks for each to sort its rows in memory.
     """
     attributes = (name for name in plain_columns(dimension) if name not in ("listing_id", *EXPORT_VERSION))
     fixed = [*DAILY_COLUMNS, *(_MART_NAMES.get(name, name) for name in attributes)]
@@ -44,9 +49,11 @@ def listings_daily_mart(daily: DataFrame, dimension: DataFrame, amenities: DataF
     verification_flags = place_flags(flags_of(dimension), taken)
     amenity_flags = place_flags(flags_of(amenities), [*taken, *(flag.column for flag in verification_flags)])
 
-    days = daily.select(*DAILY_COLUMNS).repartition("listing_id")
-    equipped = join_point_in_time(days, pack_flags(amenities, amenity_flags), "listing_id", "calendar_date")
-    joined = left_join_with_fan_out(equipped, pack_flags(dimension, verification_flags), "listing_id")
+    tasks = tasks_for(daily.sparkSession, daily.count() * _ROW_WEIGHT)
+    days = shuffled(daily.select(*DAILY_COLUMNS), tasks, "listing_id")
+    periods = shuffled(pack_flags(amenities, amenity_flags), tasks, "listing_id")
+    equipped = join_point_in_time(days, periods, "listing_id", "calendar_date")
+    joined = left_join_with_fan_out(equipped, pack_flags(dimension, verification_flags), "listing_id", tasks=tasks)
     return unpack_flags(
         MART_LAYOUT.sort(joined.withColumnsRenamed(_MART_NAMES)),
         [*fixed, *verification_flags, *_PERIOD_BOUNDS, *amenity_flags],

@@ -25,13 +25,14 @@ def lookup(table: DataFrame) -> DataFrame:
 
 
 def left_join_with_fan_out(
-    left: DataFrame, right: DataFrame, key: str, copies_per_task: int = COPIES_PER_TASK
+    left: DataFrame, right: DataFrame, key: str, copies_per_task: int = COPIES_PER_TASK, tasks: int | None = None
 ) -> DataFrame:
     """``left.join(right, key, "left")``, with the output of much repeated right keys spread over tasks.
 
     Adaptive execution can split only the left side of a left join, so a key with many right rows
     would have all its output made by one task. The right rows of the most repeated keys are dealt
-    out to salts, and the left rows go to each salt. All other keys are joined as they are.
+    out to salts, and the left rows go to each salt. All other keys are joined as they are. Salting
+    takes another shuffle, to ``tasks`` tasks if that is given.
     """
     repeats = right.groupBy(key).count().where(f"count > {copies_per_task} AND {quoted(key)} IS NOT NULL")
     busiest = repeats.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
@@ -54,4 +55,6 @@ def left_join_with_fan_out(
     copied = left.join(salts, key, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
+    if tasks:
+        copied = copied.repartition(tasks, key, "_salt")
     return copied.join(dealt.hint("merge"), [key, "_salt"], "left").drop("_salt")

@@ -151,3 +151,9 @@ def test_compacting_after_large_merges_shuffles_the_rows_once(warehouse, calenda
 def test_the_tasks_of_the_daily_calendar_do_not_grow_with_it(calendar, small_tasks):
     days = calendar_daily(calendar_clean(calendar))
     assert days.count() == 6_000 and largest_task(days) < 600
+
+
+def test_the_tasks_of_the_mart_do_not_grow_with_it(refreshed, calendar, small_tasks):
+    build, _ = refreshed
+    mart = MART.define(calendar_daily(calendar_clean(calendar)), *map(build.read, MART.inputs[1:]))
+    assert mart.count() == 6_000 and largest_task(mart) < 600
