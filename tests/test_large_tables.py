@@ -18,7 +18,8 @@ from staygrid.plans.build import Build
 from staygrid.plans.inspection import amenity_changes_between
 from staygrid.plans.lineage import MART
 from staygrid.plans.publishing import publish_models, read_dates, read_published
-from staygrid.sources.warehouse import Warehouse
+from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
+from staygrid.sources.warehouse import DESTINATION, Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import at, day, raw, tiny_exports
 from tests.settings import session_settings
@@ -157,3 +158,11 @@ def test_the_tasks_of_the_mart_do_not_grow_with_it(refreshed, calendar, small_ta
     build, _ = refreshed
     mart = MART.define(calendar_daily(calendar_clean(calendar)), *map(build.read, MART.inputs[1:]))
     assert mart.count() == 6_000 and largest_task(mart) < 600
+
+
+def test_calendar_records_are_set_aside_without_sorting_them(spark, warehouse, writes):
+    unknown = (1, day("2021-07-20"), "?", "NULL", 100, 1, 9)
+    build_with_quarantine(warehouse, tiny_exports(spark, listing_calendar=[unknown]), AS_OF)
+    assert not any({"reservation_id", DESTINATION} <= set(rows.columns) for rows in writes)
+    assert warehouse.read("calendar_clean").count() == 13
+    assert rows_of(warehouse.read(quarantine_of("calendar_clean")), "quarantine_reason") == [("unknown_availability",)]
