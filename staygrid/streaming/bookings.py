@@ -17,7 +17,7 @@ from staygrid.operators.joins import lookup
 from staygrid.operators.ordering import with_neighbors
 from staygrid.operators.periods import join_point_in_time
 from staygrid.operators.stacking import union_all
-from staygrid.runtime import materialize_as_table, run_together
+from staygrid.runtime import materialize_as_table, run_together, shuffled
 from staygrid.sources.layout import Layout
 from staygrid.sources.warehouse import Warehouse
 from staygrid.streaming.calendar import BY_ARRIVAL, FEED_SCHEMA, append_unseen, cleaned_updates
@@ -158,17 +158,21 @@ class LiveRevenue(StreamJob):
     def prepare(self, draft: Warehouse) -> None:
         draft.create_if_missing(self.updated_nights, self._NIGHTS_SCHEMA, BY_DAY)
         if self.table not in draft:
-            draft.replace(self.table, self._totals(self._signed(nights_of_days(draft.read("calendar_daily")), 1)))
+            tasks = draft.tasks_to_shuffle(draft.tables["calendar_daily"])
+            nights = shuffled(nights_of_days(draft.read("calendar_daily")), tasks, "listing_id")
+            draft.replace(self.table, self._totals(self._signed(nights, 1)))
 
     def apply(self, draft: Warehouse, batch: DataFrame) -> None:
         keys = list(DAY_KEYS)
         updates = nights_of_days(updated_days(batch), *NIGHT_VERSION).select(*self._NIGHT, *NIGHT_VERSION)
         months = draft.partitions_of(self.updated_nights, updates)
-        updated = draft.read(self.updated_nights, months)
-        untouched = nights_of_days(draft.read("calendar_daily", months)).join(updated, keys, "left_anti")
+        winners = newer_than_stored(draft.read(self.updated_nights, months), updates, DAY_KEYS, NIGHT_VERSION)
 
-        winners = newer_than_stored(updated, updates, DAY_KEYS, NIGHT_VERSION)
-        replaced = (self._signed(nights.join(winners, keys, "left_semi"), -1) for nights in (updated, untouched))
+        updated = materialize_as_table(draft.read_keys(self.updated_nights, winners.select(*keys), months))
+        original = nights_of_days(draft.read_keys("calendar_daily", winners.select(*keys), months))
+        marks = updated.selectExpr(*keys, "true AS was_updated")
+        untouched = original.join(marks, keys, "left").where("was_updated IS NULL")
+        replaced = (self._signed(nights, -1) for nights in (updated, untouched))
         change = self._totals(union_all([self._signed(winners, 1), *replaced]))
         totals = draft.read(self.table).unionByName(change).groupBy("revenue_month", "is_equipped")
         run_together(

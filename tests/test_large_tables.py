@@ -20,7 +20,8 @@ from staygrid.plans.lineage import MART
 from staygrid.plans.publishing import publish_models, read_dates, read_published
 from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
 from staygrid.sources.warehouse import DESTINATION, Warehouse
-from tests.comparison import assert_same_rows, rows_of
+from staygrid.streaming import queries as streams
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.samples import at, day, raw, tiny_exports
 from tests.settings import session_settings
 
@@ -37,6 +38,7 @@ def small_tasks(monkeypatch):
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("staygrid.sources.warehouse.MAX_BROADCAST_KEY_BYTES", 0, raising=False)
+    monkeypatch.setattr("staygrid.sources.warehouse.MAX_BROADCAST_KEYS", 0, raising=False)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -166,3 +168,18 @@ def test_calendar_records_are_set_aside_without_sorting_them(spark, warehouse, w
     assert not any({"reservation_id", DESTINATION} <= set(rows.columns) for rows in writes)
     assert warehouse.read("calendar_clean").count() == 13
     assert rows_of(warehouse.read(quarantine_of("calendar_clean")), "quarantine_reason") == [("unknown_availability",)]
+
+
+def test_many_keys_are_looked_up_in_one_shuffle(warehouse, calendar, no_broadcasts, small_tasks, shuffles_of):
+    changed, wanted = calendar.where("price % 7 = 0"), calendar.where("price % 3 > 0")
+    warehouse.replace("days", calendar, BY_DAY)
+    months = warehouse.tables["days"].partitions
+    warehouse.merge("days", changed, [changed.select(*DAY_KEYS)], months)
+    found = warehouse.read_keys("days", wanted.union(wanted).select(*DAY_KEYS), months)
+    assert len(shuffles_of(found, "price")) == 1 and largest_task(found) < 400
+    assert_same_rows(found, wanted)
+
+
+def test_live_revenue_is_the_same_when_batches_are_large(spark, awkward_dir, no_broadcasts):
+    revenue = streams.stream_monthly_revenue(spark, awkward_dir)
+    assert_matches_definition(revenue, "stream_monthly_revenue", awkward_dir)
