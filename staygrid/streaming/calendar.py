@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from staygrid.incremental.merge import append_rows, replace_keys, unseen
-from staygrid.models.calendar import BY_DAY, DAY_KEYS, HAS_DAY_KEYS, calendar_clean, calendar_daily
+from staygrid.incremental.compaction import fold_recent_merges
+from staygrid.incremental.merge import append_rows, unseen
+from staygrid.models.calendar import DAILY_LAYOUT, DAY_KEYS, HAS_DAY_KEYS, calendar_clean, calendar_daily
 from staygrid.runtime import materialize_as_table, run_together
 from staygrid.sources.layout import Layout
 from staygrid.sources.tables import SCHEMAS
@@ -65,28 +66,32 @@ class LiveCalendar(StreamJob):
     alerts = "double_booking_alerts"
 
     def prepare(self, draft: Warehouse) -> None:
-        draft.create_if_missing(self.table, _DAILY_SCHEMA, BY_DAY)
+        draft.create_if_missing(self.table, _DAILY_SCHEMA, DAILY_LAYOUT)
         draft.create_if_missing(self.alerts, _ALERT_SCHEMA, Layout(cluster_by=DAY_KEYS))
 
     def apply(self, draft: Warehouse, batch: DataFrame) -> None:
         keys = list(DAY_KEYS)
         records = calendar_clean(batch).selectExpr("*", "1L AS record_count")
         months = draft.partitions_of(self.table, records)
-        stored = draft.read(self.table, months)
+        known = materialize_as_table(draft.read_keys(self.table, records.select(*keys), months))
 
         # A stored day stands in for its records so far, as one record per reservation.
-        earlier = (
-            stored.join(records.select(*keys).distinct(), keys, "left_semi")
-            .selectExpr("*", "posexplode_outer(reservation_ids) AS (place, reservation_id)")
-            .selectExpr("* EXCEPT (record_count)", "if(place > 0, 0, record_count) AS record_count")
+        earlier = known.selectExpr("*", "posexplode_outer(reservation_ids) AS (place, reservation_id)").selectExpr(
+            "* EXCEPT (record_count)", "if(place > 0, 0, record_count) AS record_count"
         )
         merged = calendar_daily(records.union(earlier.select(*records.columns)), summed=["record_count"])
-        days = materialize_as_table(merged.selectExpr("*", "reservation_count > 1 AS is_double_booked"))
-        alerts = days.where("is_double_booked").join(stored.where("is_double_booked"), keys, "left_anti")
+        days = merged.selectExpr("*", "reservation_count > 1 AS is_double_booked")
+
+        # New days replace nothing, so readers have to look out for only the known ones.
+        last_merge = draft.tables[self.table].merges
+        draft.merge(self.table, days, [known.select(*keys)], draft.partitions_of(self.table, known))
+        written = draft.tables[self.table].written_after(last_merge)
+        double_booked = draft.scan(written.folders, written.file_schema()).where("is_double_booked")
+        alerts = double_booked.join(known.where("is_double_booked"), keys, "left_anti")
         run_together(
             draft.spark,
             [
-                partial(replace_keys, draft, self.table, days, days.select(*keys), partitions=months),
+                partial(fold_recent_merges, draft, self.table),
                 partial(append_rows, draft, self.alerts, alerts.select(*keys, "reservation_ids")),
             ],
         )

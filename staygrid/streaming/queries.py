@@ -27,10 +27,11 @@ def _play(job: StreamJob, data_dir: str, batches: int) -> DataFrame:
     spark, inbox = job.warehouse.spark, f"{job.warehouse.root}/inbox"
     rows = read_table(spark, data_dir, job.source)
     if "update_id" in rows.columns:
-        for delivery in arrival_batches(rows, batches):
-            delivery.write.parquet(inbox, mode="append")
+        deliveries = arrival_batches(rows, batches)
     else:
-        rows.withColumn("delivery", F.pmod(F.xxhash64("*"), batches)).write.parquet(inbox, partitionBy="delivery")
+        deliveries = [rows.where(F.pmod(F.xxhash64(*rows.columns), batches) == number) for number in range(batches)]
+    for delivery in deliveries:
+        delivery.write.parquet(inbox, mode="append")
     files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
     return job.catch_up(inbox, math.ceil(len(files) / batches))
 

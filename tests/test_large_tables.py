@@ -21,7 +21,8 @@ from staygrid.plans.publishing import publish_models, read_dates, read_published
 from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
 from staygrid.sources.warehouse import DESTINATION, Warehouse
 from staygrid.streaming import queries as streams
-from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
+from staygrid.streaming.calendar import LiveCalendar
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, stored_files
 from tests.samples import at, day, raw, tiny_exports
 from tests.settings import session_settings
 
@@ -183,3 +184,13 @@ def test_many_keys_are_looked_up_in_one_shuffle(warehouse, calendar, no_broadcas
 def test_live_revenue_is_the_same_when_batches_are_large(spark, awkward_dir, no_broadcasts):
     revenue = streams.stream_monthly_revenue(spark, awkward_dir)
     assert_matches_definition(revenue, "stream_monthly_revenue", awkward_dir)
+
+
+def test_the_live_calendar_marks_only_known_days_as_replaced(warehouse, calendar, no_broadcasts):
+    job = LiveCalendar(warehouse)
+    job.prepare(warehouse)
+    job.apply_once(calendar.where("price < 3000"), 0)
+    job.apply_once(calendar.where("price >= 2990").withColumn("reservation_id", F.lit("1")), 1)
+    (keys,) = warehouse.tables[job.table].replaced
+    assert sum(stored_files(f"{warehouse.root}/{keys.folder}").values()) == warehouse.read(job.alerts).count() == 10
+    assert rows_of(job.result().groupBy("record_count").count()) == [(1, 5_990), (2, 10)]
