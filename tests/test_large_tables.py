@@ -201,3 +201,9 @@ def test_repeated_days_are_counted_in_small_tasks(calendar, small_tasks):
     keyless = calendar.limit(2).withColumn("listing_id", F.lit(None).cast("bigint"))
     repeated = suite.repeated_days(calendar.union(calendar.where("price > 0")).union(keyless))
     assert rows_of(repeated.groupBy("row_count").count()) == [(2, 5_999)] and largest_task(repeated) < 400
+
+
+@pytest.mark.parametrize("model", ["calendar_daily", MART.name])
+def test_the_report_checks_the_grain_in_small_tasks(calendar, small_tasks, model):
+    (search,) = suite.CHECKS[model].searches.values()
+    assert largest_task(search(calendar.union(calendar))) < 400
