@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staygrid.runtime import materialize_as_table
+from staygrid.runtime import materialize_as_table, shuffled, tasks_for
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_QUOTED_TEXT}\z"
 
+# Lines are sorted several times over, so this many of their bytes take about the memory of one narrow row.
+_BYTES_PER_ROW = 32
+
 
 def fields_of(record: str) -> str:
     """SQL for the fields of a record without their quotes. A quote inside an unquoted field is ordinary text."""
@@ -28,6 +31,15 @@ def _without_line_end(text: str) -> str:
     return f"if(endswith({text}, char(13)), left({text}, length({text}) - 1), {text})"
 
 
+def _by_file(lines: DataFrame) -> DataFrame:
+    """Deal whole files out to as many tasks as keep their lines in memory.
+
+    Lines compress so well that the size of their shuffle, by which Spark would choose, says little about that.
+    """
+    (size,) = lines.selectExpr("zeroifnull(sum(octet_length(file) + octet_length(line)))").first()
+    return shuffled(lines, tasks_for(lines.sparkSession, size / _BYTES_PER_ROW), "file")
+
+
 def _joined_records(lines: DataFrame) -> DataFrame:
     """Join each line that ends inside quotes to the next, and take each file's first record as its header.
 
@@ -73,7 +85,7 @@ def csv_records(spark: SparkSession, path: str, multiline: bool = True) -> DataF
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         "value AS line",
     )
-    records = _joined_records(lines) if multiline else _single_line_records(lines)
+    records = _joined_records(_by_file(lines)) if multiline else _single_line_records(lines)
     return records.selectExpr(
         "file", "head.names AS header", "place = head.place AS is_header", "record", f"{fields_of('record')} AS fields"
     )

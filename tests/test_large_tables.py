@@ -20,6 +20,7 @@ from staygrid.plans.lineage import MART
 from staygrid.plans.publishing import publish_models, read_dates, read_published
 from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
 from staygrid.quality import suite
+from staygrid.sources.csv_records import csv_records
 from staygrid.sources.warehouse import DESTINATION, Warehouse
 from staygrid.streaming import queries as streams
 from staygrid.streaming.calendar import LiveCalendar
@@ -207,3 +208,19 @@ def test_repeated_days_are_counted_in_small_tasks(calendar, small_tasks):
 def test_the_report_checks_the_grain_in_small_tasks(calendar, small_tasks, model):
     (search,) = suite.CHECKS[model].searches.values()
     assert largest_task(search(calendar.union(calendar))) < 400
+
+
+@pytest.fixture
+def csv_folder(tmp_path) -> str:
+    """A delivery of 100 calendar files, each with a header and 20 records."""
+    folder = tmp_path / "delivery"
+    (folder / "CALENDAR").mkdir(parents=True)
+    for listing in range(100):
+        records = (f"{listing},2022-01-{date:02},t,NULL,100,1,9\n" for date in range(1, 21))
+        (folder / "CALENDAR" / f"{listing}.csv").write_text("A,B,C,D,E,F,G\n" + "".join(records))
+    return str(folder)
+
+
+def test_the_tasks_that_cut_records_do_not_grow_with_the_delivery(spark, csv_folder, small_tasks):
+    records = csv_records(spark, csv_folder)
+    assert records.count() == 2_100 and largest_task(records) < 250
