@@ -20,6 +20,7 @@ from staygrid.plans.lineage import MART
 from staygrid.plans.publishing import publish_models, read_dates, read_published
 from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
 from staygrid.quality import suite
+from staygrid.sources.csv_load import load_delivery
 from staygrid.sources.csv_records import csv_records
 from staygrid.sources.warehouse import DESTINATION, Warehouse
 from staygrid.streaming import queries as streams
@@ -224,3 +225,9 @@ def csv_folder(tmp_path) -> str:
 def test_the_tasks_that_cut_records_do_not_grow_with_the_delivery(spark, csv_folder, small_tasks):
     records = csv_records(spark, csv_folder)
     assert records.count() == 2_100 and largest_task(records) < 250
+
+
+def test_a_large_delivery_is_typed_and_stored_in_small_tasks(warehouse, csv_folder, small_tasks):
+    load_delivery(warehouse, csv_folder, ["CALENDAR"])
+    written = stored_files(warehouse.root).values()
+    assert warehouse.read("listing_calendar").count() == 2_000 and max(written) < 250
