@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staygrid.models import amenities, listings
-from staygrid.models.calendar import DAY_KEYS
 from staygrid.models.market import AS_OF, Market
 from staygrid.models.mart import listings_daily_mart
 from staygrid.operators.checks import null_counts, overlapping_periods, repeated_keys, unaccepted_values
@@ -113,7 +112,8 @@ def check_daily_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing and date pairs with several rows, before and after records are merged into days."""
     market = Market(spark, data_dir)
     models = {"calendar_clean": market.records, "calendar_daily": market.daily}
-    return stack({name: repeated_keys(rows, DAY_KEYS) for name, rows in models.items()}, "model")
+    record_count = market.records.count()
+    return stack({name: suite.repeated_days(rows, record_count) for name, rows in models.items()}, "model")
 
 
 def check_single_reservation(spark: SparkSession, data_dir: str) -> DataFrame:

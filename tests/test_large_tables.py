@@ -20,6 +20,7 @@ from staygrid.plans.lineage import MART
 from staygrid.plans.publishing import publish_models, read_dates, read_published
 from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
 from staygrid.quality import suite
+from staygrid.quality.queries import check_daily_grain
 from staygrid.sources.csv_load import load_delivery
 from staygrid.sources.csv_records import csv_records
 from staygrid.sources.warehouse import DESTINATION, Warehouse
@@ -231,3 +232,10 @@ def test_a_large_delivery_is_typed_and_stored_in_small_tasks(warehouse, csv_fold
     load_delivery(warehouse, csv_folder, ["CALENDAR"])
     written = stored_files(warehouse.root).values()
     assert warehouse.read("listing_calendar").count() == 2_000 and max(written) < 250
+
+
+def test_the_daily_grain_is_checked_in_small_tasks(spark, calendar, small_tasks, tmp_path):
+    calendar.union(calendar).write.parquet(str(tmp_path / "listing_calendar.parquet"))
+    repeated = check_daily_grain(spark, str(tmp_path))
+    assert rows_of(repeated.groupBy("model", "row_count").count()) == [("calendar_clean", 2, 6_000)]
+    assert largest_task(repeated) < 400
