@@ -239,3 +239,21 @@ def test_the_daily_grain_is_checked_in_small_tasks(spark, calendar, small_tasks,
     repeated = check_daily_grain(spark, str(tmp_path))
     assert rows_of(repeated.groupBy("model", "row_count").count()) == [("calendar_clean", 2, 6_000)]
     assert largest_task(repeated) < 400
+
+
+def writing_tasks(rows) -> int:
+    return len({re.search(r"/part-(\d+)", file)[1] for file in rows.inputFiles()})
+
+
+@pytest.fixture
+def large_build(spark, warehouse, calendar, small_tasks) -> Build:
+    return Build(warehouse, {**tiny_exports(spark), "listing_calendar": calendar}, AS_OF, input_id="first")
+
+
+def test_a_date_is_found_in_a_mart_written_by_many_tasks(spark, large_build):
+    namespace = f"test_{uuid.uuid4().hex}"
+    large_build.run()
+    publish_models(large_build, namespace)
+    chosen = read_dates(spark, f"{namespace}.{MART.name}", [day("2022-02-01")])
+    assert rows_of(chosen, "listing_id") == [(listing,) for listing in range(100)]
+    assert writing_tasks(large_build.read(MART.name)) >= 20
