@@ -257,3 +257,9 @@ def test_a_date_is_found_in_a_mart_written_by_many_tasks(spark, large_build):
     chosen = read_dates(spark, f"{namespace}.{MART.name}", [day("2022-02-01")])
     assert rows_of(chosen, "listing_id") == [(listing,) for listing in range(100)]
     assert writing_tasks(large_build.read(MART.name)) >= 20
+
+
+def test_a_large_build_writes_its_daily_tables_in_many_tasks(large_build):
+    large_build.run()
+    for stored in map(large_build.read, ("calendar_daily", MART.name)):
+        assert stored.count() == 6_000 and writing_tasks(stored) >= 20
