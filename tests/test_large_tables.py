@@ -263,3 +263,10 @@ def test_a_large_build_writes_its_daily_tables_in_many_tasks(large_build):
     large_build.run()
     for stored in map(large_build.read, ("calendar_daily", MART.name)):
         assert stored.count() == 6_000 and writing_tasks(stored) >= 20
+
+
+def test_a_delivery_loaded_by_many_tasks_passes_its_checks(warehouse, csv_folder, small_tasks):
+    load_delivery(warehouse, csv_folder, ["CALENDAR"])
+    Build(warehouse, as_of=AS_OF).run_with_checks(["calendar_clean", "calendar_daily"])
+    assert rows_of(warehouse.read("build_status"), "status", "row_count") == [("passed", 2_000)] * 2
+    assert writing_tasks(warehouse.read("listing_calendar")) > 12
