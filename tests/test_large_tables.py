@@ -14,7 +14,7 @@ from staygrid.incremental.tables import refresh_mart
 from staygrid.models.calendar import BY_DAY, DAY_KEYS, calendar_clean, calendar_daily
 from staygrid.models.market import AS_OF
 from staygrid.operators.flags import Flag, flags_of
-from staygrid.plans.build import Build
+from staygrid.plans.build import Build, BuildStoppedError
 from staygrid.plans.inspection import amenity_changes_between
 from staygrid.plans.lineage import MART
 from staygrid.plans.publishing import publish_models, read_dates, read_published
@@ -270,3 +270,11 @@ def test_a_delivery_loaded_by_many_tasks_passes_its_checks(warehouse, csv_folder
     Build(warehouse, as_of=AS_OF).run_with_checks(["calendar_clean", "calendar_daily"])
     assert rows_of(warehouse.read("build_status"), "status", "row_count") == [("passed", 2_000)] * 2
     assert writing_tasks(warehouse.read("listing_calendar")) > 12
+
+
+def test_a_resumed_build_sizes_its_tasks_by_the_calendar_that_it_keeps(large_build, warehouse):
+    with pytest.raises(BuildStoppedError):
+        large_build.run(should_stop=lambda table: table == MART.name)
+    large_build.run()
+    assert [warehouse.tables[name].notes["run"] for name in ("calendar_daily", MART.name)] == [1, 2]
+    assert writing_tasks(warehouse.read(MART.name)) >= 20
