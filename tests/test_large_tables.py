@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from staygrid.plans.publishing import publish_models, read_dates, read_published
 from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
 from staygrid.quality import suite
 from staygrid.quality.queries import check_daily_grain
-from staygrid.sources.csv_load import load_delivery
+from staygrid.sources.csv_load import load_delivery, load_summary
 from staygrid.sources.csv_records import csv_records
 from staygrid.sources.warehouse import DESTINATION, Warehouse
 from staygrid.streaming import queries as streams
@@ -278,3 +279,11 @@ def test_a_resumed_build_sizes_its_tasks_by_the_calendar_that_it_keeps(large_bui
     large_build.run()
     assert [warehouse.tables[name].notes["run"] for name in ("calendar_daily", MART.name)] == [1, 2]
     assert writing_tasks(warehouse.read(MART.name)) >= 20
+
+
+def test_the_summary_counts_the_records_of_all_loading_tasks(warehouse, csv_folder, small_tasks):
+    for dataset in ("LISTINGS", "AMENITIES_CHANGELOG"):
+        Path(csv_folder, f"{dataset}.csv").write_text("ID\n")
+    load_delivery(warehouse, csv_folder)
+    assert rows_of(load_summary(warehouse)) == [("listing_calendar", None, 2_000)]
+    assert writing_tasks(warehouse.read("listing_calendar")) > 12
