@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staygrid import runtime
 from staygrid.incremental.compaction import compact
-from staygrid.incremental.tables import refresh_mart
+from staygrid.incremental.tables import refresh_mart, upsert_calendar
 from staygrid.models.calendar import BY_DAY, DAY_KEYS, calendar_clean, calendar_daily
 from staygrid.models.market import AS_OF
 from staygrid.operators.flags import Flag, flags_of
@@ -287,3 +287,12 @@ def test_the_summary_counts_the_records_of_all_loading_tasks(warehouse, csv_fold
     load_delivery(warehouse, csv_folder)
     assert rows_of(load_summary(warehouse)) == [("listing_calendar", None, 2_000)]
     assert writing_tasks(warehouse.read("listing_calendar")) > 12
+
+
+def test_an_updated_calendar_is_read_in_small_tasks(large_build, warehouse, calendar, no_broadcasts):
+    large_build.run(["calendar_daily"])
+    versions = ("price AS update_id", "TIMESTAMP_NTZ '2022-01-01' AS updated_at")
+    upsert_calendar(warehouse, calendar.where("price % 3 = 0").selectExpr("*", *versions))
+    days = warehouse.read("calendar_daily")
+    assert rows_of(days.selectExpr("count(*)", "count(update_id)")) == [(6_000, 2_000)]
+    assert largest_task(days) < 700
