@@ -22,6 +22,7 @@ from staygrid.plans.publishing import publish_models, read_dates, read_published
 from staygrid.plans.quarantine import build_with_quarantine, quarantine_of
 from staygrid.quality import suite
 from staygrid.quality.queries import check_daily_grain
+from staygrid.sources.csv_inference import load_inferred
 from staygrid.sources.csv_load import load_delivery, load_summary
 from staygrid.sources.csv_records import csv_records
 from staygrid.sources.warehouse import DESTINATION, Warehouse
@@ -296,3 +297,8 @@ def test_an_updated_calendar_is_read_in_small_tasks(large_build, warehouse, cale
     days = warehouse.read("calendar_daily")
     assert rows_of(days.selectExpr("count(*)", "count(update_id)")) == [(6_000, 2_000)]
     assert largest_task(days) < 700
+
+
+def test_records_for_an_inferred_load_are_cut_in_small_tasks(warehouse, csv_folder, small_tasks, writes):
+    load_inferred(warehouse, "loaded", csv_folder)
+    assert warehouse.read("loaded").count() == 2_000 and largest_task(writes[0]) < 250
