@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that its predecessor kept, and the data folder. All but the last return
 documents with the columns they were given. No stage fails on nulls, empty or very long texts, repeated rows, extra
 columns or an empty table; the operators say what each of these gives.
+
+The stages share their executors, whose heap stays as large as the hungriest one made it. So each stage limits the
+session's Arrow batches, which need memory beside that heap.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from staygrid.llm.decontamination import drop_contaminated
 from staygrid.llm.jaccard import drop_near_duplicates
 from staygrid.llm.language import keep_identified, train_language_model
+from staygrid.llm.memory import limit_batches
 from staygrid.llm.pseudonyms import pseudonymize
 from staygrid.llm.queries import packing_layout, pseudonym_secret
 from staygrid.llm.tables import is_held_out, read_corpus_table
@@ -21,21 +25,25 @@ from staygrid.runtime import scratch_folder, spread, temporary_tables
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters, or of which no learned language makes up half."""
+    limit_batches(spark)
     return keep_identified(spread(docs, "doc_id"), train_language_model(docs.where(~is_held_out())))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the least id."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat a passage of the benchmark."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data, and correct ``n_chars`` where the text has changed."""
+    limit_batches(spark)
     replaced = pseudonymize(docs.select(F.struct("*").alias("row"), "text"), pseudonym_secret(spark))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -45,6 +53,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece its place in a training sequence."""
+    limit_batches(spark)
     return packing_layout(docs)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygrid.llm.arrays import binary_array, slices_of
+from staygrid.llm.memory import release_freed, share_allocator
 from staygrid.llm.tables import column
 
 CHUNK_BYTES = 2 << 20
@@ -65,15 +66,19 @@ def _chunk_slices(texts: pa.Array) -> list[slice]:
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose column ``text`` has about ``CHUNK_BYTES``. No text is cut."""
+    share_allocator()
+    release_freed()
     for batch in batches:
         for part in _chunk_slices(batch["text"]):
             yield batch[part]
+    release_freed()
 
 
 def with_text_fields(rows: DataFrame, text: str, compute: Callable[[pa.Array], pa.Array], fields: str) -> DataFrame:
     """Add the ``fields`` of the structs that ``compute`` makes from chunks of texts, replacing equal names."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
+        share_allocator()
         return pa.concat_arrays([compute(texts[part]) for part in _chunk_slices(texts)])
 
     # Otherwise Spark would copy the call into any later filter and run it twice.
