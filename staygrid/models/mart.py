@@ -32,6 +32,18 @@ _PERIOD_BOUNDS = ("amenities_valid_from", "amenities_valid_to")
 # With its listing's attributes, a day takes about the memory of this many narrow rows.
 _ROW_WEIGHT = 2
 
+# What seldom changes from one day to the next comes first, so that a shuffle compresses it as one run of bytes.
+_SHUFFLED_DAY = (
+    "reservation_count",
+    "is_available",
+    "reservation_ids",
+    "listing_id",
+    "minimum_nights",
+    "maximum_nights",
+    "nightly_price",
+    "calendar_date",
+)
+
 
 def listings_daily_mart(daily: DataFrame, dimension: DataFrame, amenities: DataFrame) -> DataFrame:
     """Join the daily calendar, the listing dimension and the wide amenity table.
@@ -50,7 +62,7 @@ def listings_daily_mart(daily: DataFrame, dimension: DataFrame, amenities: DataF
     amenity_flags = place_flags(flags_of(amenities), [*taken, *(flag.column for flag in verification_flags)])
 
     tasks = tasks_for(daily.sparkSession, daily.count() * _ROW_WEIGHT)
-    days = shuffled(daily.select(*DAILY_COLUMNS), tasks, "listing_id")
+    days = shuffled(daily.select(*_SHUFFLED_DAY), tasks, "listing_id")
     periods = shuffled(pack_flags(amenities, amenity_flags), tasks, "listing_id")
     equipped = join_point_in_time(days, periods, "listing_id", "calendar_date")
     joined = left_join_with_fan_out(equipped, pack_flags(dimension, verification_flags), "listing_id", tasks=tasks)
