@@ -31,6 +31,7 @@ from staygrid.streaming.calendar import LiveCalendar
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of, stored_files
 from tests.samples import at, day, raw, tiny_exports
 from tests.settings import session_settings
+from tests.shuffles import shuffled_columns
 
 
 def largest_task(rows) -> int:
@@ -302,3 +303,11 @@ def test_an_updated_calendar_is_read_in_small_tasks(large_build, warehouse, cale
 def test_records_for_an_inferred_load_are_cut_in_small_tasks(warehouse, csv_folder, small_tasks, writes):
     load_inferred(warehouse, "loaded", csv_folder)
     assert warehouse.read("loaded").count() == 2_000 and largest_task(writes[0]) < 250
+
+
+def test_a_stopped_and_resumed_build_shuffles_records_and_days_once_each(large_build, writes):
+    with pytest.raises(BuildStoppedError):
+        large_build.run(should_stop=lambda table: table == MART.name)
+    large_build.run()
+    carried = [sorted(columns) for rows in writes for columns in shuffled_columns(rows, "nightly_price")]
+    assert carried == [sorted(large_build.read(name).columns) for name in ("calendar_clean", "calendar_daily")]
