@@ -1,8 +1,8 @@
 """Loading CSV deliveries into typed raw tables, with every malformed record set aside.
 
 A delivery is a folder in which each dataset is a file, several files or a subfolder whose name starts
-with the dataset's, such as ``CALENDAR.csv``. Each file passes through one task, because a quoted field
-may hold a line break; a large dataset should come as many files, or be read with ``multiline=False``.
+with the dataset's, such as ``CALENDAR.csv``. A quoted field may hold a line break, unless the files are
+read with ``multiline=False``. Large files are shared among tasks either way.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from staygrid.functions.parsing import typed_field
 from staygrid.functions.text import quoted, text_literal
 from staygrid.operators.stacking import stack
-from staygrid.runtime import run_together, spread
+from staygrid.runtime import run_together, spread, temporary_tables
 from staygrid.sources.csv_records import csv_records
 from staygrid.sources.tables import SCHEMAS
 from staygrid.sources.warehouse import DESTINATION, Warehouse
@@ -90,7 +90,8 @@ def store_records(warehouse: Warehouse, table: str, typed: DataFrame) -> None:
 
 def load_csv(warehouse: Warehouse, table: str, path: str, schema: StructType, multiline: bool = True) -> None:
     """Load the files under ``path`` by the position of their fields, whatever their headers say."""
-    store_records(warehouse, table, typed_records(csv_records(warehouse.spark, path, multiline), schema))
+    with temporary_tables(warehouse.spark):
+        store_records(warehouse, table, typed_records(csv_records(warehouse.spark, path, multiline), schema))
 
 
 def load_delivery(

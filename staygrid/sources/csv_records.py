@@ -1,7 +1,8 @@
 """CSV files as records that keep their delivered text, each beside the header of its own file.
 
 Spark's CSV reader takes one header and one line ending for granted, and forgets how a field was quoted. Here
-files are read as lines, and the lines of a quoted field are joined again by a window over their file.
+files are read as lines, and the lines of a quoted field are joined again by a window over their file,
+or over their part of a large file.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ _ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_QUOTED_TEXT}\z"
 
 # Lines are sorted several times over, so this many of their bytes take about the memory of one narrow row.
 _BYTES_PER_ROW = 32
+# Large files are cut this much finer than a task's share, so that hashing their parts fills the tasks evenly.
+_SECTIONS_PER_TASK = 16
 
 
 def fields_of(record: str) -> str:
@@ -31,42 +34,88 @@ def _without_line_end(text: str) -> str:
     return f"if(endswith({text}, char(13)), left({text}, length({text}) - 1), {text})"
 
 
-def _by_file(lines: DataFrame) -> DataFrame:
-    """Deal whole files out to as many tasks as keep their lines in memory.
-
-    Lines compress so well that the size of their shuffle, by which Spark would choose, says little about that.
-    """
-    (size,) = lines.selectExpr("zeroifnull(sum(octet_length(file) + octet_length(line)))").first()
-    return shuffled(lines, tasks_for(lines.sparkSession, size / _BYTES_PER_ROW), "file")
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside quotes if it starts outside them, ``if_closed``, or inside, ``if_open``."""
+    has_quote = """contains(line, '"')"""
+    return lines.selectExpr(
+        "*",
+        f"{has_quote} AND line RLIKE r'{_ENDS_IN_QUOTES}' AS if_closed",
+        f"""NOT {has_quote} OR '"' || line RLIKE r'{_ENDS_IN_QUOTES}' AS if_open""",
+    )
 
 
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """Join each line that ends inside quotes to the next, and take each file's first record as its header.
+def _joined_records(lines: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Join each line that ends inside quotes to the next with its ``keys``, whose first record is the ``head``.
 
     A line either decides by itself whether it ends inside quotes, or keeps or flips the state that it starts in.
     So that state follows from the last deciding line and the number of flips since.
     """
-    in_file = Window.partitionBy("file").orderBy("place")
+    in_file = Window.partitionBy(*keys).orderBy("place")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
-    has_quote = """contains(line, '"')"""
     decided = F.expr("if(if_closed = if_open, int(if_open) + flips, NULL)")
     return (
-        lines.selectExpr(
-            "*",
-            f"{has_quote} AND line RLIKE r'{_ENDS_IN_QUOTES}' AS if_closed",
-            f"""NOT {has_quote} OR '"' || line RLIKE r'{_ENDS_IN_QUOTES}' AS if_open""",
-        )
+        _with_quote_states(shuffled(lines, tasks, *keys))
         .withColumn("flips", F.sum(F.expr("int(if_closed AND NOT if_open)")).over(so_far))
         .withColumn("ends", 1 - (F.zeroifnull(F.last(decided, ignorenulls=True).over(so_far)) + F.col("flips")) % 2)
         .withColumn("number", F.sum("ends").over(so_far) - F.col("ends"))
-        .groupBy("file", "number")
+        .groupBy(*keys, "number")
         .agg(F.expr("array_join(sort_array(collect_list(struct(place, line))).line, char(10)) AS text"))
-        .selectExpr("file", "number AS place", f"{_without_line_end('text')} AS record")
+        .selectExpr(*keys, "number AS place", f"{_without_line_end('text')} AS record")
         .where("record != ''")
         .withColumn("head", F.first(F.struct("place", F.expr(fields_of("record")).alias("names"))).over(so_far))
     )
 
 
+def _parts_of_sections(lines: DataFrame) -> DataFrame:
+    """The ``part`` of each ``file`` and ``section``. No record spans two parts, and part 0 has the header.
+
+    A section starts a new part if the last line before it that can change the state surely ends outside quotes.
+    """
+    in_file = Window.partitionBy("file").orderBy("section")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    may_start_open = F.last("may_end_open", ignorenulls=True).over(earlier).eqNullSafe(True)
+    return (
+        _with_quote_states(lines)
+        .groupBy("file", "section")
+        .agg(
+            F.expr("max_by(if_closed, if(if_closed OR NOT if_open, place.line, NULL)) AS may_end_open"),
+            F.expr("bool_or(line NOT IN ('', char(13))) AS has_text"),
+        )
+        .withColumn("is_cut", F.max("has_text").over(earlier) & ~may_start_open)
+        .select("file", "section", F.sum(F.expr("if(is_cut, 1, 0)")).over(in_file).alias("part"))
+    )
+
+
+def _records_in_parts(lines: DataFrame, large_files: DataFrame, section_lines: int, tasks: int) -> DataFrame:
+    """The ``_joined_records`` of all files, with the large ones cut between records and shared among tasks."""
+    # The lines are stored because another scan might number them differently.
+    section = f"struct(place.block, place.line div {section_lines} AS number) AS section"
+    stored = materialize_as_table(lines).selectExpr("*", section)
+    parts = materialize_as_table(_parts_of_sections(stored.join(F.broadcast(large_files), "file", "left_semi")))
+    parted = stored.join(F.broadcast(parts), ["file", "section"], "left").drop("section")
+
+    firsts = _joined_records(parted.where("part = 0"), tasks, "file").where("place = head.place")
+    headers = materialize_as_table(firsts.select("file", "head.names"))
+    records = _joined_records(parted, tasks, "file", "part").join(F.broadcast(headers), "file", "left")
+    return records.withColumn("head", F.expr("if(part > 0, struct(-1L AS place, names), head)"))
+
+
+def _multiline_records(lines: DataFrame) -> DataFrame:
+    """Deal files, or the parts of those too large for one task, out to as many tasks as keep their lines in memory.
+
+    Lines compress so well that the size of their shuffle, by which Spark would choose, says little about that.
+    """
+    files = lines.groupBy("file").agg(
+        F.expr("sum(octet_length(file) + octet_length(line)) AS size"), F.expr("count(*) AS line_count")
+    )
+    size, largest, line_count = files.selectExpr("zeroifnull(sum(size))", "max(size)", "sum(line_count)").first()
+    tasks = tasks_for(lines.sparkSession, size / _BYTES_PER_ROW)
+    if not tasks or largest <= size // tasks:
+        return _joined_records(lines, tasks, "file")
+    section_lines = max(line_count // (tasks * _SECTIONS_PER_TASK), 1)
+    return _records_in_parts(lines, files.where(f"size > {size // tasks}").select("file"), section_lines, tasks)
+
+
 def _single_line_records(lines: DataFrame) -> DataFrame:
     records = lines.selectExpr("file", "place", f"{_without_line_end('line')} AS record").where("record != ''")
     firsts = records.groupBy("file").agg(F.expr("min(struct(place, record)) AS head"))
@@ -77,15 +126,15 @@ def _single_line_records(lines: DataFrame) -> DataFrame:
 def csv_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """``file``, ``header``, ``is_header``, ``record`` and ``fields`` for each non-empty record under ``path``.
 
-    Records end at LF or CRLF. The lines of one file are sorted in one task, on disk if need be. Without
-    ``multiline`` no field may hold a line break, and large files are read by many tasks and never sorted.
+    Records end at LF or CRLF. Lines are sorted in tasks of bounded size, for which large files are cut between
+    records. Without ``multiline`` no field may hold a line break, and lines are never joined.
     """
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
         "value AS line",
     )
-    records = _joined_records(_by_file(lines)) if multiline else _single_line_records(lines)
+    records = _multiline_records(lines) if multiline else _single_line_records(lines)
     return records.selectExpr(
         "file", "head.names AS header", "place = head.place AS is_header", "record", f"{fields_of('record')} AS fields"
     )
