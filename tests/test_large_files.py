@@ -7,7 +7,11 @@ import csv
 import pytest
 
 from staygrid import runtime
+from staygrid.models.market import AS_OF
+from staygrid.plans.build import Build
+from staygrid.sources.csv_load import load_delivery
 from staygrid.sources.csv_records import csv_records
+from tests.comparison import rows_of, stored_files
 from tests.settings import session_settings
 from tests.test_large_tables import largest_task
 
@@ -32,3 +36,22 @@ def test_a_large_file_is_cut_between_its_records_and_shared_among_tasks(spark, t
         found = sorted(map(tuple, records.select("header", "is_header", "fields").collect()))
         assert found == sorted((rows[0], row is rows[0], row) for rows in files.values() for row in rows)
         assert largest_task(records) < 300
+
+
+@pytest.fixture
+def delivery(tmp_path) -> str:
+    """One calendar file with 2,000 sound records and 20 short ones, and two files with only a header."""
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    records = (f"{n},2022-01-01,t,NULL,100,1,9\n" if n % 101 else f"{n},short\n" for n in range(2_020))
+    (folder / "CALENDAR.csv").write_text("A,B,C,D,E,F,G\n" + "".join(records))
+    for dataset in ("LISTINGS", "AMENITIES_CHANGELOG"):
+        (folder / f"{dataset}.csv").write_text("ID\n")
+    return str(folder)
+
+
+def test_a_calendar_in_one_file_is_loaded_in_small_tasks_and_passes_its_checks(warehouse, delivery):
+    load_delivery(warehouse, delivery, ["CALENDAR"])
+    assert max(stored_files(warehouse.root).values()) < 300
+    Build(warehouse, as_of=AS_OF).run_with_checks(["calendar_clean", "calendar_daily"])
+    assert rows_of(warehouse.read("build_status"), "status", "row_count") == [("passed", 2_000)] * 2
