@@ -9,7 +9,7 @@ import pytest
 from staygrid import runtime
 from staygrid.models.market import AS_OF
 from staygrid.plans.build import Build
-from staygrid.sources.csv_load import load_delivery
+from staygrid.sources.csv_load import load_delivery, load_summary
 from staygrid.sources.csv_records import csv_records
 from tests.comparison import rows_of, stored_files
 from tests.settings import session_settings
@@ -55,3 +55,10 @@ def test_a_calendar_in_one_file_is_loaded_in_small_tasks_and_passes_its_checks(w
     assert max(stored_files(warehouse.root).values()) < 300
     Build(warehouse, as_of=AS_OF).run_with_checks(["calendar_clean", "calendar_daily"])
     assert rows_of(warehouse.read("build_status"), "status", "row_count") == [("passed", 2_000)] * 2
+
+
+def test_the_summary_counts_the_records_of_all_parts_of_a_file(warehouse, delivery):
+    load_delivery(warehouse, delivery)
+    assert max(stored_files(warehouse.root).values()) < 300
+    counts = dict(load_summary(warehouse).select("rejected_reason", "record_count").collect())
+    assert counts == {None: 2_000, "not 7 fields": 20}
