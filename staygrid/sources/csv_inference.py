@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from staygrid.functions.parsing import typed_field
 from staygrid.functions.text import quoted
 from staygrid.runtime import collect_at_most, local_table, materialize_as_table, temporary_tables
-from staygrid.sources.csv_load import store_records, typed_records
+from staygrid.sources.csv_load import REJECT_COLUMNS, rejects_of, typed_records
 from staygrid.sources.csv_records import csv_records, fields_of
 from staygrid.sources.warehouse import Warehouse
 
@@ -41,8 +41,11 @@ def _named_values(records: DataFrame) -> DataFrame:
     ).selectExpr("*", "header[position] AS column_name", "if(is_header, NULL, field) AS value")
 
 
-def _narrowest_types(values: DataFrame, *keys: str) -> DataFrame:
-    """For each group of ``_named_values``: its type, its counts, and its least name and position."""
+def _narrowest_types(values: DataFrame, *keys: str, ignore_case: bool = False) -> DataFrame:
+    """For each key and name of ``_named_values``: its type, its counts, and its least name and position.
+
+    The fields are first reduced to a row per name. Looking for the least name among them would make Spark sort them.
+    """
     fits = F.when(F.expr("value IS NULL OR value = ''"), None)
     for type_name, bit in _TYPE_BITS.items():
         also_double = _TYPE_BITS["double"] if type_name == "bigint" else 0
@@ -50,11 +53,18 @@ def _narrowest_types(values: DataFrame, *keys: str) -> DataFrame:
     narrowest = " ".join(f"WHEN bit_and(fits) & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
     return (
         values.withColumn("fits", fits.otherwise(0))
-        .groupBy(*map(F.expr, keys))
+        .groupBy(*keys, "column_name")
         .agg(
-            F.expr(f"CASE {narrowest} ELSE 'string' END AS found_type"),
+            F.expr("bit_and(fits) AS fits"),
             F.expr("count(fits) AS value_count"),
             F.expr("count_if(value = '') AS empty_count"),
+            F.expr("min(position) AS position"),
+        )
+        .groupBy(*keys, F.lower("column_name") if ignore_case else "column_name")
+        .agg(
+            F.expr(f"CASE {narrowest} ELSE 'string' END AS found_type"),
+            F.expr("coalesce(sum(value_count), 0) AS value_count"),
+            F.expr("coalesce(sum(empty_count), 0) AS empty_count"),
             F.expr("min(column_name) AS name"),
             F.expr("min(position) AS position"),
         )
@@ -78,7 +88,7 @@ def infer_types(files: DataFrame, forced: Mapping[tuple[str, str], str] = FORCED
         "dataset string, column_name string, forced_type string",
     )
     return (
-        _narrowest_types(_named_values(records), "dataset", "column_name")
+        _narrowest_types(_named_values(records), "dataset")
         .join(F.broadcast(overrides), ["dataset", "column_name"], "left")
         .selectExpr(
             "dataset",
@@ -95,7 +105,7 @@ def infer_types(files: DataFrame, forced: Mapping[tuple[str, str], str] = FORCED
 def infer_schema(records: DataFrame, forced: Mapping[str, str] | None = None) -> StructType:
     """A column for every name in any header of these ``csv_records``. Names that differ only in case are one."""
     fixed = {name.lower(): type_name for name, type_name in (forced or {}).items()}
-    found = collect_at_most(_narrowest_types(_named_values(records), "lower(column_name)"), MAX_COLUMNS, "columns")
+    found = collect_at_most(_narrowest_types(_named_values(records), ignore_case=True), MAX_COLUMNS, "columns")
     types = {
         column.name: _storage_type(fixed.get(column.name.lower(), column.found_type))
         for column in sorted(found, key=lambda column: (column.position, column.name))
@@ -119,4 +129,8 @@ def load_inferred(
     with temporary_tables(warehouse.spark):
         records = materialize_as_table(csv_records(warehouse.spark, path, multiline))
         schema = infer_schema(records, forced) or StructType.fromDDL(if_empty)
-        store_records(warehouse, table, typed_records(records, schema, by_name=True))
+        # Splitting the records in one write would sort all that a task scans. Two filters need no memory.
+        typed = materialize_as_table(typed_records(records, schema, by_name=True))
+        with warehouse.transaction() as draft:
+            draft.replace(table, typed.where("rejected_reason IS NULL").drop(*REJECT_COLUMNS))
+            draft.replace(rejects_of(table), typed.where("rejected_reason IS NOT NULL").select(*REJECT_COLUMNS))

@@ -311,3 +311,18 @@ def test_a_stopped_and_resumed_build_shuffles_records_and_days_once_each(large_b
     large_build.run()
     carried = [sorted(columns) for rows in writes for columns in shuffled_columns(rows, "nightly_price")]
     assert carried == [sorted(large_build.read(name).columns) for name in ("calendar_clean", "calendar_daily")]
+
+
+def test_an_inferred_load_sorts_neither_fields_nor_typed_records(warehouse, csv_folder, writes, monkeypatch, capsys):
+    def explained(rows, *bound):
+        rows.explain()
+        return runtime.collect_at_most(rows, *bound)
+
+    monkeypatch.setattr("staygrid.sources.csv_inference.collect_at_most", explained)
+    Path(csv_folder, "other.csv").write_text("e,a\n1.5,7\n8\n")
+    load_inferred(warehouse, "loaded", csv_folder)
+    scanning = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in scanning and "Sort" not in scanning
+    assert not any(DESTINATION in rows.columns for rows in writes)
+    assert rows_of(warehouse.read("loaded").groupBy("E").count()) == [(1.5, 1), (100.0, 2_000)]
+    assert rows_of(warehouse.read("loaded_rejects"), "rejected_record") == [("8",)]
