@@ -305,7 +305,9 @@ def test_records_for_an_inferred_load_are_cut_in_small_tasks(warehouse, csv_fold
     assert warehouse.read("loaded").count() == 2_000 and largest_task(writes[0]) < 250
 
 
-def test_a_stopped_and_resumed_build_shuffles_records_and_days_once_each(large_build, writes):
+def test_a_stopped_and_resumed_build_shuffles_records_and_days_once_each(large_build, calendar, writes):
+    # Stored first, because Spark leaves columns that it knows to be constant out of a shuffle.
+    large_build.sources = {**large_build.sources, "listing_calendar": runtime.materialize_as_table(calendar)}
     with pytest.raises(BuildStoppedError):
         large_build.run(should_stop=lambda table: table == MART.name)
     large_build.run()
