@@ -1,8 +1,8 @@
 """CSV files as records that keep their delivered text, each beside the header of its own file.
 
 Spark's CSV reader takes one header and one line ending for granted, and forgets how a field was quoted. Here
-files are read as lines, and the lines of a quoted field are joined again by a window over their file,
-or over their part of a large file.
+small files are cut into records one at a time, where they are read. Others are read as lines, and the lines of a
+quoted field are joined again by a window over their file, or over their part of a large file.
 """
 
 from __future__ import annotations
@@ -10,16 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staygrid import runtime
 from staygrid.runtime import materialize_as_table, shuffled, tasks_for
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_QUOTED_TEXT}\z"
+_FIELD_IN_FILE = rf'(?:{_QUOTED_TEXT}"?+)?+[^,\n]*+'
+_RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)\n?"
+_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\z"
 
 # Lines are sorted several times over, so this many of their bytes take about the memory of one narrow row.
 _BYTES_PER_ROW = 32
 # Large files are cut this much finer than a task's share, so that hashing their parts fills the tasks evenly.
 _SECTIONS_PER_TASK = 16
+# Until a file is read, its records are taken to be this short.
+_BYTES_PER_RECORD = 8
 
 
 def fields_of(record: str) -> str:
@@ -116,6 +122,48 @@ def _multiline_records(lines: DataFrame) -> DataFrame:
     return _records_in_parts(lines, files.where(f"size > {size // tasks}").select("file"), section_lines, tasks)
 
 
+def _records_of_files(files: DataFrame) -> DataFrame:
+    """The records in the ``content`` of each ``file``, the same as its lines would give, without any sort."""
+    unmarked = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+    unended = "if(endswith(content, X'0A'), substring(content, 1, length(content) - 1), content)"
+    cut = f"""if(contains(text, '"'), regexp_extract_all(text, r'{_RECORD}'), split(text, char(10)))"""
+    return (
+        files.withColumn("content", F.expr(unmarked))
+        .withColumn("content", F.expr(unended))
+        # A pattern would replace the bytes that are not UTF-8, so such a file is cut with a character for each byte.
+        .withColumn("is_utf8", F.expr("is_valid_utf8(string(content))"))
+        .withColumn("text", F.expr("if(is_utf8, string(content), decode(content, 'ISO-8859-1'))"))
+        .withColumn("texts", F.expr(cut))
+        .withColumn("texts", F.expr("if(is_utf8, texts, transform(texts, one -> string(encode(one, 'ISO-8859-1'))))"))
+        .withColumn("records", F.expr(f"array_remove(transform(texts, one -> {_without_line_end('one')}), '')"))
+        .withColumn("head", F.expr(f"struct(0 AS place, {fields_of('get(records, 0)')} AS names)"))
+        # For an inner explode, Spark would cut each file again to see whether it has records.
+        .selectExpr("file", "posexplode_outer(records) AS (place, record)", "head")
+        .where("place IS NOT NULL")
+    )
+
+
+def _small_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """``file`` and ``content`` in tasks of bounded size, or None if any file may hold more than a section."""
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    section_bytes = runtime.ROWS_PER_TASK * _BYTES_PER_ROW // _SECTIONS_PER_TASK
+    may_be_large = f"length > {section_bytes} OR path RLIKE r'{_COMPRESSED_NAME}'"
+    size, large_files = listed.selectExpr("zeroifnull(sum(length))", f"count_if({may_be_large})").first()
+    if large_files:
+        return None
+    files = listed.selectExpr("_metadata.file_path AS file", "content")
+    tasks = tasks_for(spark, size / _BYTES_PER_RECORD)
+    return shuffled(files, tasks, "file") if tasks and files.rdd.getNumPartitions() < tasks else files
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
+        "value AS line",
+    )
+
+
 def _single_line_records(lines: DataFrame) -> DataFrame:
     records = lines.selectExpr("file", "place", f"{_without_line_end('line')} AS record").where("record != ''")
     firsts = records.groupBy("file").agg(F.expr("min(struct(place, record)) AS head"))
@@ -126,15 +174,16 @@ def _single_line_records(lines: DataFrame) -> DataFrame:
 def csv_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """``file``, ``header``, ``is_header``, ``record`` and ``fields`` for each non-empty record under ``path``.
 
-    Records end at LF or CRLF. Lines are sorted in tasks of bounded size, for which large files are cut between
-    records. Without ``multiline`` no field may hold a line break, and lines are never joined.
+    Records end at LF or CRLF. If all files are small, a task holds one of them at a time. Otherwise lines are sorted
+    in tasks of bounded size, for which large files are cut between records. Without ``multiline`` no field may hold a
+    line break, and lines are never joined.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
-        "value AS line",
-    )
-    records = _multiline_records(lines) if multiline else _single_line_records(lines)
+    if not multiline:
+        records = _single_line_records(_lines(spark, path))
+    elif (files := _small_files(spark, path)) is not None:
+        records = _records_of_files(files)
+    else:
+        records = _multiline_records(_lines(spark, path))
     return records.selectExpr(
         "file", "head.names AS header", "place = head.place AS is_header", "record", f"{fields_of('record')} AS fields"
     )
