@@ -143,27 +143,34 @@ def _records_of_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _small_files(spark: SparkSession, path: str) -> DataFrame | None:
-    """``file`` and ``content`` in tasks of bounded size, or None if any file may hold more than a section."""
-    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    section_bytes = runtime.ROWS_PER_TASK * _BYTES_PER_ROW // _SECTIONS_PER_TASK
-    may_be_large = f"length > {section_bytes} OR path RLIKE r'{_COMPRESSED_NAME}'"
-    size, large_files = listed.selectExpr("zeroifnull(sum(length))", f"count_if({may_be_large})").first()
-    if large_files:
-        return None
-    files = listed.selectExpr("_metadata.file_path AS file", "content")
-    tasks = tasks_for(spark, size / _BYTES_PER_RECORD)
-    return shuffled(files, tasks, "file") if tasks and files.rdd.getNumPartitions() < tasks else files
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+def _lines(spark: SparkSession, path: str, of_files: str = "true") -> DataFrame:
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return text.where(of_files).selectExpr(
         "_metadata.file_path AS file",
         "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS line) AS place",
         "value AS line",
     )
 
 
+def _records_by_file_size(spark: SparkSession, path: str) -> DataFrame:
+    """Cut the files whole that surely hold no more than a section, in tasks of bounded size, and others by lines."""
+    section_bytes = runtime.ROWS_PER_TASK * _BYTES_PER_ROW // _SECTIONS_PER_TASK
+    is_small = f"(_metadata.file_size <= {section_bytes} AND _metadata.file_name NOT RLIKE r'{_COMPRESSED_NAME}')"
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    small_bytes, others = listed.selectExpr(f"sum(if({is_small}, length, 0))", f"count_if(NOT {is_small})").first()
+    if not small_bytes:
+        return _multiline_records(_lines(spark, path))
+
+    files = listed.where(is_small).selectExpr("_metadata.file_path AS file", "content")
+    tasks = tasks_for(spark, small_bytes / _BYTES_PER_RECORD)
+    if tasks and files.rdd.getNumPartitions() < tasks:
+        files = shuffled(files, tasks, "file")
+    records = _records_of_files(files)
+    if not others:
+        return records
+    return records.union(_multiline_records(_lines(spark, path, f"NOT {is_small}")).select(*records.columns))
+
+
 def _single_line_records(lines: DataFrame) -> DataFrame:
     records = lines.selectExpr("file", "place", f"{_without_line_end('line')} AS record").where("record != ''")
     firsts = records.groupBy("file").agg(F.expr("min(struct(place, record)) AS head"))
@@ -174,16 +181,11 @@ def _single_line_records(lines: DataFrame) -> DataFrame:
 def csv_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """``file``, ``header``, ``is_header``, ``record`` and ``fields`` for each non-empty record under ``path``.
 
-    Records end at LF or CRLF. If all files are small, a task holds one of them at a time. Otherwise lines are sorted
-    in tasks of bounded size, for which large files are cut between records. Without ``multiline`` no field may hold a
-    line break, and lines are never joined.
+    Records end at LF or CRLF. A task holds one small file at a time. The lines of large and of compressed files are
+    sorted in tasks of bounded size, for which those files are cut between records. Without ``multiline`` no field may
+    hold a line break, and lines are never joined.
     """
-    if not multiline:
-        records = _single_line_records(_lines(spark, path))
-    elif (files := _small_files(spark, path)) is not None:
-        records = _records_of_files(files)
-    else:
-        records = _multiline_records(_lines(spark, path))
+    records = _records_by_file_size(spark, path) if multiline else _single_line_records(_lines(spark, path))
     return records.selectExpr(
         "file", "head.names AS header", "place = head.place AS is_header", "record", f"{fields_of('record')} AS fields"
     )

@@ -5,8 +5,11 @@ from __future__ import annotations
 import gzip
 import random
 
+from staygrid import runtime
 from staygrid.sources import csv_records as cutting
+from staygrid.sources.csv_load import load_delivery, load_summary
 from tests.comparison import rows_of
+from tests.settings import session_settings
 
 
 def test_small_files_are_cut_without_a_sort_or_a_shuffle(spark, tmp_path, capsys):
@@ -34,3 +37,28 @@ def test_any_bytes_give_the_same_records_whether_cut_whole_or_by_lines(spark, tm
 
     whole = read("*.csv")
     assert len(whole) > 500 and whole == read("*.gz")
+
+
+def test_a_large_file_takes_no_small_ones_with_it_into_the_sort(spark, warehouse, tmp_path, monkeypatch):
+    folder, record = tmp_path / "delivery", "1,2022-01-01,t,NULL,100,1,9\n"
+    texts = {"CALENDAR_large": record * 100, "CALENDAR_small": record, "LISTINGS": "", "AMENITIES_CHANGELOG": ""}
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(f"HEADER\n{text}short\n")
+    sorted_files, by_lines = set(), cutting._multiline_records
+
+    def noting(lines):
+        sorted_files.update(file.rpartition("/")[2] for (file,) in rows_of(lines, "file"))
+        return by_lines(lines)
+
+    monkeypatch.setattr(cutting, "_multiline_records", noting)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 500)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        load_delivery(warehouse, str(folder))
+    assert sorted_files == {"CALENDAR_large.csv"}
+    assert rows_of(load_summary(warehouse)) == [
+        ("amenities_changelog", "not 3 fields", 1),
+        ("listing_calendar", None, 101),
+        ("listing_calendar", "not 7 fields", 2),
+        ("listings", "not 20 fields", 1),
+    ]
